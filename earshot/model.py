@@ -34,8 +34,9 @@ class Settings:
             raise ValueError("rank, iterations and regularisation must be positive")
 
 
+# For scores that rank: the artists that a user likes, and those that a user has yet to find.
 PREFERENCE_SETTINGS = Settings(implicit=True, regularisation=0.1)
-DISCOVERY_SETTINGS = Settings(implicit=True, regularisation=0.1)
+DISCOVERY_SETTINGS = Settings(implicit=True, rank=10, regularisation=0.3)
 
 
 @dataclass(frozen=True)

@@ -97,7 +97,9 @@ class Catalogue:
         users = users.withColumn("_user_block", own_user_block).withColumn(
             "_artist_block", F.explode(F.sequence(F.lit(0), F.lit(artist_blocks - 1)))
         )
-        artists = self._artists.withColumn("_artist_block", own_artist_block).withColumn(
+        # Fresh column names, because both sides of the cogroup may stem from one table.
+        artists = self._artists.toDF(*self._artists.columns)
+        artists = artists.withColumn("_artist_block", own_artist_block).withColumn(
             "_user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))
         )
         if marked is not None:

@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.deliveries import jobs
-from earshot.sources import feeds, files
-from earshot.sources.delivery import read_delivery, unpack_delivery
+from earshot.sources import feeds
+from earshot.sources.delivery import unpacked_feed
 from earshot.sources.scratch import scratch_path
 
 
 def read_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered play log files as four text columns."""
-    return feeds.read_activity(spark, unpacked(spark, sf_dir, feeds.ACTIVITY))
+    folder = unpacked_feed(spark, sf_dir, feeds.ACTIVITY)
+    return feeds.read_activity(spark, folder)
 
 
 def read_song_artist(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered song credit files, with bad artist ids as null."""
-    return feeds.read_song_artist(spark, unpacked(spark, sf_dir, feeds.SONG_ARTIST))
+    folder = unpacked_feed(spark, sf_dir, feeds.SONG_ARTIST)
+    return feeds.read_song_artist(spark, folder)
 
 
 def read_notification_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered click log files, with bad notification ids as null."""
-    return feeds.read_notification_clicks(spark, unpacked(spark, sf_dir, feeds.NOTIFICATION_CLICKS))
+    folder = unpacked_feed(spark, sf_dir, feeds.NOTIFICATION_CLICKS)
+    return feeds.read_notification_clicks(spark, folder)
 
 
 def read_notification_artist(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered files that name each notification's artists, with bad ids as null."""
-    return feeds.read_notification_artist(spark, unpacked(spark, sf_dir, feeds.NOTIFICATION_ARTIST))
+    folder = unpacked_feed(spark, sf_dir, feeds.NOTIFICATION_ARTIST)
+    return feeds.read_notification_artist(spark, folder)
 
 
 def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,10 +55,3 @@ def merge_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_notification_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The notification report after the delivered clicks and notifications are added."""
     return jobs.refresh_report(spark, sf_dir, sf_dir, sf_dir, scratch_path(spark, "report"))
-
-
-def unpacked(spark: SparkSession, sf_dir: str, feed: feeds.Feed) -> str:
-    """The path of a CSV folder that holds the delivered files of `feed`."""
-    folder = scratch_path(spark, "delivery")
-    unpack_delivery(read_delivery(spark, sf_dir), folder, [feed])
-    return files.child(folder, feed.folder)

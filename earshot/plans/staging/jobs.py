@@ -39,7 +39,7 @@ class Staged(NamedTuple):
 
 
 def prepare(
-    spark: SparkSession, input_folder: str, staging_folder: str, mode: int | str = TRAINING_MODE
+    spark: SparkSession, input_folder: str, staging_folder: str, mode: str | int = TRAINING_MODE
 ) -> Staged:
     """Stage the training table in mode 1, and the evaluation table in any other mode."""
     step = stage_training if str(mode) == TRAINING_MODE else stage_evaluation

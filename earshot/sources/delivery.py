@@ -9,6 +9,7 @@ from earshot.concurrency import run_each
 from earshot.operators.ordering import numbered_within
 from earshot.sources import files
 from earshot.sources.feeds import FEEDS, Feed, parse_lines
+from earshot.sources.scratch import scratch_path
 
 _SCHEMA = "folder string, file_name string, line_no bigint, line_text string"
 
@@ -55,3 +56,10 @@ def unpack_delivery(lines: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS
         text.write.mode("overwrite").text(files.child(folder, feed.folder))
 
     run_each(lines.sparkSession, write, feeds)
+
+
+def unpacked_feed(spark: SparkSession, delivery_folder: str, feed: Feed) -> str:
+    """Unpack one feed of a delivery into scratch space, and return the path of its CSV folder."""
+    folder = scratch_path(spark, "delivery")
+    unpack_delivery(read_delivery(spark, delivery_folder), folder, [feed])
+    return files.child(folder, feed.folder)

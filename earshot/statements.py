@@ -10,11 +10,12 @@ _PACKAGE = Path(__file__).parent
 _TERMS = _PACKAGE / "plans" / "terms.sql"
 
 
+def with_terms(sql: str) -> str:
+    """`sql` as a self-contained statement in which the shared terms are defined."""
+    return f"{_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{sql}\n)"
+
+
 def all_statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
-    terms = _TERMS.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.rglob("*.sql"))
-        if path != _TERMS
-    }
+    paths = (path for path in sorted(_PACKAGE.rglob("*.sql")) if path != _TERMS)
+    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in paths}

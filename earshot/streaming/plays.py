@@ -1,5 +1,7 @@
 """Jobs on the live play log."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,9 +32,16 @@ HOURLY_PLAYS = Table("hourly_plays", tables.summed_by("artist_id", "hour_start")
 USER_VECTORS = Table("user_vectors", _latest_vectors)
 
 
+class Ingestion(NamedTuple):
+    """The two running queries of `ingest_activity`, one for each table."""
+
+    plays: StreamingQuery
+    rejected: StreamingQuery
+
+
 def ingest_activity(
     spark: SparkSession, landing_folder: str, output_folder: str, pace: Pace = Pace()
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> Ingestion:
     """Load play log files as they land into ``plays``, stored by day, each line exactly once.
 
     A bad time or date becomes null. Lines that lack a field go to ``rejected`` with their file's
@@ -46,8 +55,8 @@ def ingest_activity(
         "song_id",
         parse_day(F.col("play_date")).alias("play_day"),
     )
-    rejected = rows.where(F.array_size(F.array_compact(F.array(*ACTIVITY.columns))) < 4)
-    return (
+    rejected = rows.where(F.exists(F.array(*ACTIVITY.columns), F.isnull))
+    return Ingestion(
         to_files(plays, files.child(output_folder, "plays"), pace, "play_day"),
         to_files(rejected.select(*lines.columns), files.child(output_folder, "rejected"), pace),
     )
