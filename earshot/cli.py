@@ -113,18 +113,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("`", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=parameter.annotation)
-            elif dataclasses.is_dataclass(parameter.default):
-                for field in dataclasses.fields(parameter.default):
-                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            _add_parameter(command, parameter)
         returned = inspect.signature(job).return_annotation
         if DataFrame in (returned, *typing.get_args(returned)):
-            command.add_argument("--save-to", help="replace this folder with the result, as Parquet")
+            command.add_argument("--save-to", help="a folder to replace with the result")
     return parser
 
 
@@ -134,10 +129,22 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if not isinstance(parameter.default, tuple)]
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    default = parameter.default
+    if default is parameter.empty:
+        command.add_argument(parameter.name, type=parameter.annotation)
+    elif dataclasses.is_dataclass(default):
+        for field in dataclasses.fields(default):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+    else:
+        _add_option(command, parameter.name, parameter.annotation, default)
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default) -> None:
     kind = (typing.get_args(annotation) or [annotation])[0]
     how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **how)
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, default=default, help=f"default: {default}", **how)
 
 
 def _arguments(job: Callable, given: dict) -> dict:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,12 @@ def run_each(
 ) -> list[Result]:
     """Call `job` on every item, so that one job's tail does not leave the cluster idle.
 
-    The threads inherit the caller's job group and scheduler pool. Results keep the items' order.
+    The threads inherit the caller's job group, scheduler pool and context variables. Results keep
+    the order of the items.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -31,7 +31,7 @@ def field_text(fields: Column, position: int) -> Column:
 
 
 def parse_id(text: Column) -> Column:
-    """An optional sign and ASCII digits, spaces around allowed, that fit a signed 32-bit integer."""
+    """An optional sign and ASCII digits, maybe between spaces, within a signed 32-bit integer."""
     return F.when(text.rlike(r"\A *+[+-]?[0-9]++ *+\z"), text.try_cast("int")).cast("bigint")
 
 

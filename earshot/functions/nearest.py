@@ -1,4 +1,4 @@
-"""Exact top-k by dot product between two in-memory blocks of vectors."""
+"""Top-k by dot product between two in-memory blocks of vectors."""
 
 from typing import NamedTuple
 
@@ -10,6 +10,9 @@ from earshot.functions.vectors import paired_dots
 _TILE_CELLS = 250_000
 # Far above the relative error that another order of summation can cause.
 _SLACK = 1e-12
+# A shortlist is complete once it holds all but this share of the matches of so many new queries.
+_PILOT_MISSES = 0.01
+_PILOT_QUERIES = 256
 
 
 class Matches(NamedTuple):
@@ -31,8 +34,8 @@ def best_matches(
 
     `barred` lists (query, target) row numbers that must not match, ordered by query.
 
-    A fast matrix product only shortlists. The shortlist is scored again in a fixed order of
-    summation, because the product may round equal vectors differently.
+    A fast matrix product only picks candidates. They are scored again in a fixed order of
+    summation, because the product may give equal vectors slightly different scores.
     """
     k = min(k, len(targets))
     step = max(1, _TILE_CELLS // len(targets))
@@ -41,7 +44,7 @@ def best_matches(
     for start in range(0, len(queries), step):
         tile = slice(start, start + step)
         rough = queries[tile] @ targets.T
-        # A zero vector ties with everything; this keeps its shortlist short.
+        # A zero vector ties with everything; this keeps its candidates few.
         rough[slack[tile] == 0] = -np.arange(len(targets))
         if barred is not None:
             within = slice(*np.searchsorted(barred[0], [start, start + step]))
@@ -52,6 +55,23 @@ def best_matches(
     return Matches(*(np.concatenate(column) for column in zip(*found)))
 
 
+def shortlist(queries: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
+    """The rows of the targets that nearly all queries have their `k` best matches among.
+
+    Randomly drawn queries are searched exactly, a pilot at a time. Each pilot first tests the list
+    so far and then extends it, so the list grows for as long as the data calls for.
+    """
+    order = np.random.default_rng(0).permutation(len(queries))
+    listed = np.zeros(len(targets), bool)
+    for start in range(0, len(queries), _PILOT_QUERIES):
+        best = best_matches(queries[order[start : start + _PILOT_QUERIES]], targets, k).target
+        missed = np.mean(~listed[best])
+        listed[best] = True
+        if missed <= _PILOT_MISSES:
+            break
+    return np.flatnonzero(listed)
+
+
 def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, a value that at least `k` scores reach: the k-th highest of some stripes' maxima."""
     width = scores.shape[1]

@@ -31,7 +31,7 @@ def audience_lists(pairs: DataFrame, group: str = "artist_id") -> DataFrame:
 
 
 def assign_cluster_ids(audiences: DataFrame) -> DataFrame:
-    """(artist_id, cluster_id, artist_cnt, user_cnt); equal audiences share the smallest artist's id.
+    """(artist_id, cluster_id, artist_cnt, user_cnt); a cluster's id is its smallest artist's.
 
     `audiences` is a written table with one row per artist and user. All columns but `artist_id` are
     compared, so with a count among them repeats matter. Audiences are matched by a fingerprint that

@@ -38,7 +38,7 @@ def evaluation_rows(clicks: DataFrame, notification_artist: DataFrame) -> DataFr
 
 
 def distinct_clicks(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
-    """The click triples: each evaluation row once. No user has more of them than there are links."""
+    """The click triples: each evaluation row once. No user has more than there are links."""
     return clicks_with_artists(clickers(clicks), distinct_links(notification_artist))
 
 

@@ -42,8 +42,8 @@ def score_quantiles(users: DataFrame, artists: DataFrame, fractions: Sequence[fl
             yield {"artist_id": [artist_id], **_pack(*_thin(np.sort(scores), ones))}
 
     def merge(summaries: pa.Table) -> pa.Table:
-        keys = summaries.select(["artist_id", "branch"]).slice(0, 1)
-        return pa.table({**dict(zip(keys.column_names, keys)), **_pack(*_thin(*_unpack(summaries)))})
+        keys = {name: summaries[name][:1] for name in ("artist_id", "branch")}
+        return pa.table({**keys, **_pack(*_thin(*_unpack(summaries)))})
 
     def cut(summaries: pa.Table) -> pa.Table:
         scores, weights = _unpack(summaries)

@@ -138,7 +138,8 @@ def _user_days(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
     """(artist_id, user_key, play_day, count) for the plays with a valid date."""
     play_day = parse_day(F.col("play_date")).alias("play_day")
     plays = drop_incomplete(activity, need_times=False).select("user_key", "song_id", play_day)
-    credited = plays_with_artists(plays.where(F.isnotnull("play_day")), distinct_credits(song_artist))
+    dated = plays.where(F.isnotnull("play_day"))
+    credited = plays_with_artists(dated, distinct_credits(song_artist))
     return credited.groupBy("artist_id", "user_key", "play_day").count()
 
 

@@ -26,7 +26,7 @@ def audience_overlap(listeners: DataFrame) -> DataFrame:
     """
     listeners = materialize(listeners, "listeners")
     sizes = materialize(listener_counts(listeners), "audience-sizes")
-    artist_cnt, row_cnt = sizes.agg(F.count("*"), F.coalesce(F.sum("listener_cnt"), F.lit(0))).first()
+    artist_cnt, row_cnt = sizes.selectExpr("count(*)", "coalesce(sum(listener_cnt), 0)").first()
     blocks = max(1, math.ceil(artist_cnt / ARTISTS_PER_BLOCK))
     slices = max(1, math.ceil(row_cnt / ROWS_PER_GROUP))
     if row_cnt > ROWS_PER_GROUP // 10:

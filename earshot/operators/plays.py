@@ -33,7 +33,9 @@ def plays_with_artists(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
     return join_skewed(plays, usable_credits(song_artist), "song_id")
 
 
-def training_rows(activity: DataFrame, song_artist: DataFrame, need_times: bool = True) -> DataFrame:
+def training_rows(
+    activity: DataFrame, song_artist: DataFrame, need_times: bool = True
+) -> DataFrame:
     """(user_key, artist_id) for every complete play and every credit of its song."""
     plays = drop_incomplete(activity, need_times).select("user_key", "song_id")
     return plays_with_artists(plays, song_artist).select("user_key", "artist_id")
@@ -43,7 +45,7 @@ def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool =
     """(user_key, artist_id, play_cnt): the training rows of each pair.
 
     Everything downstream starts from these counts, in which no user has more rows than there are
-    artists, however many plays share the key.
+    artists, however many plays share the key. Each task counts its rows before the shuffle.
     """
     rows = training_rows(activity, song_artist, need_times)
     return rows.groupBy("user_key", "artist_id").agg(F.count("*").alias("play_cnt"))

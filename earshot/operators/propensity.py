@@ -18,9 +18,7 @@ def click_propensity(examples: DataFrame, penalty: float = 0.001) -> DataFrame:
     never, always = examples.agg(F.bool_and(~F.col("clicked")), F.bool_and("clicked")).first()
     if never is None or never or always:
         return examples.withColumn("probability", F.col("clicked").cast("double"))
-    inputs = examples.select(
-        F.log("play_cnt").alias("log_plays"), "score", F.col("clicked").cast("double").alias("label")
-    )
+    inputs = examples.selectExpr("ln(play_cnt) AS log_plays", "score", "double(clicked) AS label")
     # MLlib halves its penalty. The tolerance lets it run until the loss stops falling.
     fitted = LogisticRegression(
         regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=200

@@ -6,7 +6,7 @@ qualifies whatever its sign, and results are exact unless a name says otherwise.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.functions.nearest import best_matches
+from earshot.functions.nearest import Matches, best_matches, shortlist
 from earshot.functions.vectors import paired_dots
 from earshot.operators.catalogue import BlockPair, Catalogue
 from earshot.operators.distributions import RANK_ERROR, score_quantiles
 from earshot.operators.ordering import first_per_group, numbered_within
 
-# The approximate search is tried out on this many users for each artist in the catalogue.
-PILOT_USERS_PER_ARTIST = 2
-
 
 def top_artists(
     users: DataFrame, artists: DataFrame, k: int = 5, exclude: DataFrame | None = None
@@ -32,17 +29,11 @@ def top_artists(
     `exclude` lists distinct pairs, by `artist_id` and one column of `users`, that are taken out
     before the cut.
     """
-    _check(k)
 
-    def kernel(pair: BlockPair) -> Iterator[dict]:
-        best = best_matches(pair.users.vectors, pair.artists.vectors, k, pair.marked)
-        yield _rows(pair, best.query, best.target, score=best.score, rank=best.rank)
+    def search(pair: BlockPair) -> Matches:
+        return best_matches(pair.users.vectors, pair.artists.vectors, k, pair.marked)
 
-    catalogue = Catalogue(artists)
-    best = catalogue.scan(users, kernel, _schema(users).add("rank", "integer"), exclude)
-    if catalogue.is_split:
-        best = first_per_group(best, ["user_id"], [F.desc("score"), "artist_id"], k)
-    return best.select(*_user_columns(users), "rank", "artist_id", "score")
+    return _search_per_user(users, artists, k, search, exclude)
 
 
 def top_users(users: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
@@ -75,7 +66,7 @@ def top_share_of_users(users: DataFrame, artists: DataFrame, percent: float = 1)
     quantile = float(1 - share) - RANK_ERROR
     if quantile > 0:
         cuts = score_quantiles(users, artists, [quantile])
-        artists = artists.join(cuts.select("artist_id", F.col("cuts")[0].alias("floor")), "artist_id")
+        artists = artists.join(cuts.selectExpr("artist_id", "cuts[0] AS floor"), "artist_id")
     else:
         artists = artists.withColumn("floor", F.lit(float("-inf")))
 
@@ -91,19 +82,18 @@ def top_share_of_users(users: DataFrame, artists: DataFrame, percent: float = 1)
 
 
 def approx_top_artists(users: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
-    """Like `top_artists`, but searching only the artists that a pilot sample of users was given.
+    """Like `top_artists`, but about one row in a hundred may be a near miss; scores stay true.
 
-    In a low-rank model few artists ever reach anyone's top. One who belongs in the top of a share p
-    of users escapes a pilot of n with probability (1 - p)^n. With two pilot users per artist the
-    expected share of wrong rows is thus below 1 / (2ek) for any model: 3.7% for k = 5.
+    In a low-rank model few artists ever reach anyone's top. Each block of users finds those from a
+    pilot of its own members and searches only them.
     """
-    pilot_size = PILOT_USERS_PER_ARTIST * max(artists.count(), 500)
-    user_cnt = users.count()
-    if user_cnt > 2 * pilot_size:
-        drawn = F.pmod(F.xxhash64("user_id"), F.lit(user_cnt)) < pilot_size
-        given = top_artists(users.select("user_id", "features").where(drawn), artists, k)
-        artists = artists.join(given.select("artist_id").distinct(), "artist_id", "left_semi")
-    return top_artists(users, artists, k)
+
+    def search(pair: BlockPair) -> Matches:
+        listed = shortlist(pair.users.vectors, pair.artists.vectors, k)
+        best = best_matches(pair.users.vectors, pair.artists.vectors[listed], k)
+        return best._replace(target=listed[best.target])
+
+    return _search_per_user(users, artists, k, search)
 
 
 def similar_artists(artists: DataFrame, k: int = 5) -> DataFrame:
@@ -125,6 +115,26 @@ def similar_artists(artists: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def _search_per_user(
+    users: DataFrame,
+    artists: DataFrame,
+    k: int,
+    search: Callable[[BlockPair], Matches],
+    marked: DataFrame | None = None,
+) -> DataFrame:
+    _check(k)
+
+    def kernel(pair: BlockPair) -> Iterator[dict]:
+        best = search(pair)
+        yield _rows(pair, best.query, best.target, score=best.score, rank=best.rank)
+
+    catalogue = Catalogue(artists)
+    best = catalogue.scan(users, kernel, _schema(users).add("rank", "integer"), marked)
+    if catalogue.is_split:
+        best = first_per_group(best, ["user_id"], [F.desc("score"), "artist_id"], k)
+    return best.select(*_user_columns(users), "rank", "artist_id", "score")
+
+
 def _check(k: int) -> None:
     if k < 1:
         raise ValueError("k must be at least 1")

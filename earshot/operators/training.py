@@ -15,7 +15,9 @@ from earshot.sources.scratch import materialize
 
 # MLlib keeps all ratings of one user or artist in one task's memory; this many still fit.
 MAX_RATINGS_PER_ID = 20_000_000
+# Each of its tasks also keeps a buffer for every pair of blocks, which limits their number.
 RATINGS_PER_BLOCK = 2_000_000
+MAX_BLOCKS = 500
 
 
 def encoded_play_counts(
@@ -36,17 +38,12 @@ def constant_ratings(pairs: DataFrame, value: float = 1.0) -> DataFrame:
 def train_als(users: DataFrame, pairs: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit a model, with dictionary `users`, to a written table of (user_id, artist_id, play_cnt).
 
-    MLlib does the fitting if it can. Ids beyond 32 bits, or a user or artist with more ratings than
-    one task should hold, go to `alternate`, which minimises the same loss from partial sums.
+    MLlib does the fitting if it can. Ids beyond 32 bits, a user or artist with more ratings than
+    one task should hold, or over a billion ratings go to `alternate`, which minimises the same loss
+    from the counts, by partial sums.
     """
-    ratings = F.lit(1) if settings.implicit else F.col("play_cnt")
-    narrow = F.col("user_id").try_cast("int").isNotNull()
-    narrow &= F.col("artist_id").try_cast("int").isNotNull()
-    rating_cnt, ids_fit = pairs.agg(F.sum(ratings), F.bool_and(narrow)).first()
-    if ids_fit and (
-        rating_cnt <= MAX_RATINGS_PER_ID or _most_ratings(pairs, ratings) <= MAX_RATINGS_PER_ID
-    ):
-        sides = _fit_with_mllib(pairs, rating_cnt, settings)
+    if blocks := _mllib_blocks(pairs, settings):
+        sides = _fit_with_mllib(pairs, blocks, settings)
     else:
         sides = alternate(pairs, _random_start(pairs, settings), settings)
     user_factors, artist_factors = (
@@ -60,8 +57,8 @@ def warm_start(
 ) -> FactorModel:
     """Like `train_als`, but from the given artist vectors; artists without one start at zero."""
     artists = pairs.select("artist_id").distinct().join(artist_factors, "artist_id", "left")
-    zeros = F.array_repeat(F.lit(0.0), settings.rank)
-    start = artists.withColumn("features", F.coalesce(F.col("features").cast("array<double>"), zeros))
+    saved, zeros = F.col("features").cast("array<double>"), F.lit([0.0] * settings.rank)
+    start = artists.withColumn("features", F.coalesce(saved, zeros))
     return FactorModel(users, *alternate(pairs, start, settings), settings)
 
 
@@ -73,7 +70,7 @@ def fold_in(model: FactorModel, activity: DataFrame, song_artist: DataFrame) ->
     return solve_vectors(newcomers, "user_key", model.artist_factors, settings)
 
 
-def written(model: FactorModel) -> FactorModel:
+def materialized(model: FactorModel) -> FactorModel:
     """The same model with its factors written to scratch space, to be used more than once."""
     return FactorModel(
         model.users,
@@ -83,20 +80,32 @@ def written(model: FactorModel) -> FactorModel:
     )
 
 
-def _most_ratings(pairs: DataFrame, ratings) -> int:
-    per_id = pairs.groupingSets([["user_id"], ["artist_id"]], "user_id", "artist_id")
-    return per_id.agg(F.sum(ratings).alias("rating_cnt")).agg(F.max("rating_cnt")).first()[0]
+def _mllib_blocks(pairs: DataFrame, settings: Settings) -> int | None:
+    """How many blocks MLlib should use, or None if the pairs are beyond it.
+
+    The number depends on the data alone, so that a seed gives the same model on any cluster.
+    """
+    ratings = F.sum(F.lit(1) if settings.implicit else F.col("play_cnt")).alias("rating_cnt")
+    ids = ["user_id", "artist_id"]
+    narrow = (F.least(*ids) >= -(2**31)) & (F.greatest(*ids) < 2**31)
+    rating_cnt, ids_fit = pairs.agg(ratings, F.bool_and(narrow)).first()
+    if not ids_fit or rating_cnt > MAX_BLOCKS * RATINGS_PER_BLOCK:
+        return None
+    if rating_cnt > MAX_RATINGS_PER_ID:
+        per_id = pairs.groupingSets([[name] for name in ids], *ids).agg(ratings)
+        if per_id.agg(F.max("rating_cnt")).first()[0] > MAX_RATINGS_PER_ID:
+            return None
+    # Small data still gets up to eight blocks, to keep a machine's cores busy.
+    return max(math.ceil(rating_cnt / RATINGS_PER_BLOCK), min(8, math.ceil(rating_cnt / 25_000)))
 
 
 def _fit_with_mllib(
-    pairs: DataFrame, rating_cnt: int, settings: Settings
+    pairs: DataFrame, blocks: int, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     if settings.implicit:
         ratings = pairs.withColumnRenamed("play_cnt", "rating")
     else:
         ratings = constant_ratings(pairs, settings.rating)
-    # The blocks depend on the data alone, so a seed gives the same model on any cluster.
-    blocks = max(math.ceil(rating_cnt / RATINGS_PER_BLOCK), min(8, math.ceil(rating_cnt / 25_000)))
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,

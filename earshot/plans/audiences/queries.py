@@ -89,6 +89,10 @@ def merge_similar_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_similar_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of artists with nearly the same listeners, across the whole catalogue."""
+    """Pairs of artists with nearly the same listeners, across the whole catalogue.
+
+    A few misses would be tolerable, but there are none: the exact search costs little more than
+    the sets of listeners that a sketch would need too.
+    """
     inputs = Inputs(spark, sf_dir)
     return similarity.similar_audiences(listeners(inputs.activity, inputs.song_artist))

@@ -1,17 +1,12 @@
 """The main job's report under each way of running it, and the row counts behind it."""
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from earshot.operators.clicks import distinct_clicks, evaluation_rows
-from earshot.operators.plays import drop_incomplete, listeners, usable_credits
-from earshot.operators.skew import join_skewed
+from earshot.operators import diagnostics
 from earshot.plans.campaign.jobs import FROM_SAVED_MODEL, run_campaign
 from earshot.sources.delivery import read_delivery, unpack_delivery
 from earshot.sources.inputs import Inputs
-from earshot.sources.scratch import materialize, scratch_path
+from earshot.sources.scratch import scratch_path
 
 
 def notification_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,34 +35,6 @@ def notification_ctr_separate_dictionaries(spark: SparkSession, sf_dir: str) ->
 def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(stage, row_cnt): where the main job's joins multiply rows and its filters lose them."""
     inputs = Inputs(spark, sf_dir)
-    activity, clicks, links = inputs.activity, inputs.clicks, inputs.notification_artist
-    credits = usable_credits(inputs.song_artist).groupBy("song_id").agg(F.count("*").alias("credits"))
-    songs = drop_incomplete(activity).groupBy("song_id").count().join(credits, "song_id", "left")
-    pairs = materialize(listeners(activity, inputs.song_artist), "listeners")
-    users = pairs.select("user_key", F.lit(True).alias("trained_user")).distinct()
-    artists = pairs.select("artist_id", F.lit(True).alias("trained_artist")).distinct()
-    triples = join_skewed(distinct_clicks(clicks, links), artists, "artist_id", "left")
-    rows = F.count("*")
-    counts = [
-        _counts(activity, plays=rows),
-        _counts(
-            songs,
-            complete_plays=F.sum("count"),
-            credited_plays=F.sum(F.when(F.isnotnull("credits"), F.col("count"))),
-            training_rows=F.sum(F.col("count") * F.col("credits")),
-        ),
-        _counts(pairs, training_pairs=rows),
-        _counts(clicks, click_rows=rows),
-        _counts(evaluation_rows(clicks, links), evaluation_rows=rows),
-        _counts(
-            triples.join(users, "user_key", "left"),
-            click_triples=rows,
-            predicted_triples=F.count_if(F.col("trained_user") & F.col("trained_artist")),
-        ),
-    ]
-    return reduce(DataFrame.union, counts)
-
-
-def _counts(df: DataFrame, **stages: Column) -> DataFrame:
-    totals = df.agg(*(F.coalesce(total, F.lit(0)).alias(stage) for stage, total in stages.items()))
-    return totals.unpivot([], list(stages), "stage", "row_cnt")
+    return diagnostics.stage_row_counts(
+        inputs.activity, inputs.song_artist, inputs.clicks, inputs.notification_artist
+    )

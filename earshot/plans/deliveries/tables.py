@@ -31,7 +31,8 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 def start_dictionary(store: Store, saved_users: DataFrame) -> None:
     """Begin `USERS` (user_key, user_id, source) with a model's dictionary, unless it has begun."""
     if USERS not in store:
-        store.commit({USERS: saved_users.select("user_key", "user_id", F.lit(SAVED).alias("source"))})
+        users = saved_users.select("user_key", "user_id", F.lit(SAVED).alias("source"))
+        store.commit({USERS: users})
 
 
 def add_users(store: Store, properties: Mapping[str, Any] | None = None, **logs: DataFrame) -> None:

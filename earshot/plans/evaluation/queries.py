@@ -1,10 +1,9 @@
 """The saved model held against the click log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.model import Settings
-from earshot.operators import evaluation, propensity
+from earshot.operators import diagnostics, evaluation, propensity
 from earshot.operators.clicks import (
     candidate_pairs,
     clicked_pairs,
@@ -13,7 +12,7 @@ from earshot.operators.clicks import (
 )
 from earshot.operators.distributions import score_auc
 from earshot.operators.plays import credits_of, play_counts
-from earshot.operators.reports import audience_sizes, ctr_ratio, triple_sizes
+from earshot.operators.reports import audience_sizes, ctr_ratio
 from earshot.operators.scoring import passes, score_pairs, sort_by_artist_user, with_scores
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
@@ -38,15 +37,8 @@ def positive_prediction_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cold_start_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per artist, why click triples go unscored: unknown user, no user vector, unknown artist."""
     inputs = Inputs(spark, sf_dir)
-    reasons = {
-        "unknown_user_cnt": F.isnull("user_id"),
-        "no_vector_cnt": F.isnotnull("user_id") & ~F.col("has_user_vector"),
-        "unknown_artist_cnt": F.col("has_user_vector") & ~F.col("has_artist_vector"),
-    }
     triples = distinct_clicks(inputs.clicks, inputs.notification_artist)
-    coverage = (F.col("predicted_cnt") / F.col("clicked_cnt")).alias("coverage")
-    sizes = triple_sizes(load_model(spark, sf_dir), triples, **reasons)
-    return sizes.select("artist_id", "clicked_cnt", *reasons, "predicted_cnt", coverage)
+    return diagnostics.cold_start_report(load_model(spark, sf_dir), triples)
 
 
 def ratings_with_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,4 +83,5 @@ def click_propensity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _played_and_clicked(inputs: Inputs) -> DataFrame:
     links = inputs.notification_artist
     plays = play_counts(inputs.activity, credits_of(inputs.song_artist, links))
-    return evaluation.played_and_clicked(plays, candidate_pairs(distinct_clicks(inputs.clicks, links)))
+    clicks = candidate_pairs(distinct_clicks(inputs.clicks, links))
+    return evaluation.played_and_clicked(plays, clicks)

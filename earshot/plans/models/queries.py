@@ -1,9 +1,10 @@
 """Models as tables, and comparisons of their settings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.model import PREFERENCE_SETTINGS
+from earshot.operators.diagnostics import model_entries, model_vectors
 from earshot.operators.training import fold_in
 from earshot.plans.models import jobs
 from earshot.plans.staging.jobs import STAGED_SETTINGS
@@ -18,34 +19,24 @@ HOLDOUT_START = 1_711_065_600
 def train_artist_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main job's model as reloaded after saving: every user's and artist's vector."""
     trained = jobs.train_model(spark, sf_dir, scratch_path(spark, "model"))
-    return _entities(trained, F.sum("play_cnt").alias("rating_cnt"))
+    return model_vectors(*trained, F.sum("play_cnt").alias("rating_cnt"))
 
 
 def train_implicit_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A saved model whose scores reflect preference, with play counts as confidence."""
     trained = jobs.train_model(spark, sf_dir, scratch_path(spark, "model"), PREFERENCE_SETTINGS)
-    return _entities(trained, F.sum("play_cnt").alias("play_cnt"))
+    return model_vectors(*trained, F.sum("play_cnt").alias("play_cnt"))
 
 
 def warm_start_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model after ten iterations on the current plays from the saved artist vectors."""
     trained = jobs.refresh_model(spark, sf_dir, sf_dir, scratch_path(spark, "model"))
-    return _entities(trained, F.count("*").alias("partner_cnt"))
+    return model_vectors(*trained, F.count("*").alias("partner_cnt"))
 
 
 def import_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An earlier run's tables imported and loaded back, marking users without a key or a vector."""
-    model = jobs.import_model(load_model(spark, sf_dir), scratch_path(spark, "model"))
-    status = (
-        F.when(F.isnull("features"), "no_vector").when(F.isnull("user_key"), "no_key").otherwise("ok")
-    )
-    users = model.users.join(model.user_factors, "user_id", "full").select(
-        F.lit("user"), "user_id", "user_key", "features", status
-    )
-    artists = model.artist_factors.select(
-        F.lit("artist"), "artist_id", F.lit(None), "features", F.lit("ok")
-    )
-    return users.union(artists).toDF("side", "id", "user_key", "features", "status")
+    return model_entries(jobs.import_model(load_model(spark, sf_dir), scratch_path(spark, "model")))
 
 
 def fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,18 +58,3 @@ def recommend_with_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tune_model_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each rank, regularisation and confidence predicts later plays, and which won."""
     return jobs.tune_model(spark, sf_dir, scratch_path(spark, "model"))
-
-
-def _entities(trained: jobs.Trained, tally: Column) -> DataFrame:
-    """(side, entity, `tally`, features) for each user and artist, tallied over their play counts."""
-    model, pairs = trained
-
-    def side(name: str, id_column: str, entity: Column, vectors: DataFrame) -> DataFrame:
-        tallies = pairs.groupBy(id_column).agg(tally)
-        return vectors.join(tallies, id_column).select(
-            F.lit(name).alias("side"), entity.alias("entity"), tallies.columns[-1], "features"
-        )
-
-    return side("user", "user_id", F.col("user_key"), model.known_users).union(
-        side("artist", "artist_id", F.col("artist_id").cast("string"), model.artist_factors)
-    )

@@ -32,7 +32,8 @@ def unheard_artist_recommendations(spark: SparkSession, sf_dir: str) -> DataFram
     """The five best-scoring artists that each user has not played yet."""
     model, inputs = load_model(spark, sf_dir), Inputs(spark, sf_dir)
     played = listeners(inputs.activity, credits_of(inputs.song_artist, model.artist_factors))
-    return top_k.top_artists(model.known_users, model.artist_factors, exclude=played).drop("user_id")
+    best = top_k.top_artists(model.known_users, model.artist_factors, exclude=played)
+    return best.drop("user_id")
 
 
 def recommendations_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:

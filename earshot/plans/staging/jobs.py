@@ -11,7 +11,7 @@ from earshot.operators.clicks import evaluation_rows
 from earshot.operators.dictionary import continue_dictionary, encode_users, user_dictionary
 from earshot.operators.plays import drop_incomplete, plays_with_artists
 from earshot.operators.reports import cluster_report
-from earshot.operators.training import train_als, written
+from earshot.operators.training import materialized, train_als
 from earshot.plans.campaign.jobs import write_ctr_report
 from earshot.sources import files
 from earshot.sources.inputs import Inputs
@@ -55,7 +55,8 @@ def stage_dictionary(inputs: Inputs, staging_folder: str) -> DataFrame:
 
 def stage_training(inputs: Inputs, staging_folder: str) -> Staged:
     """First step: store the dictionary, and a row for each play and artist of its song."""
-    rows = prepare_training(inputs.activity, inputs.song_artist, stage_dictionary(inputs, staging_folder))
+    users = stage_dictionary(inputs, staging_folder)
+    rows = prepare_training(inputs.activity, inputs.song_artist, users)
     return _stage(rows, files.child(staging_folder, TRAINING_FOLDER), _TRAINING)
 
 
@@ -76,7 +77,7 @@ def report_clusters(
     training = read_staged_training(spark, staging_folder)
     pairs = training.groupBy("user_id", "artist_id").agg(F.count("*").alias("play_cnt"))
     users = training.select("user_id", "user_key").distinct()
-    model = written(train_als(users, materialize(pairs, "play-counts"), settings))
+    model = materialized(train_als(users, materialize(pairs, "play-counts"), settings))
     report = cluster_report(model, read_staged_evaluation(spark, staging_folder))
     return write_ctr_report(report, output_folder)
 

@@ -67,8 +67,9 @@ def target_by_taste(
     typical_users = centres.withColumn("user_id", F.col("cluster_id"))
     artists = top_artists(typical_users, model.factors_of(links), k=1)
     artists = materialize(artists.select("cluster_id", "artist_id"), "cluster-artists")
-    members = join_skewed(members.join(model.users, "user_id", "left"), artists, "cluster_id", "left")
-    return targeting.cluster_click_rates(_write_members(members, output_folder), inputs.clicks, links)
+    members = join_skewed(members, artists, "cluster_id", "left")
+    members = _write_members(members.join(model.users, "user_id", "left"), output_folder)
+    return targeting.cluster_click_rates(members, inputs.clicks, links)
 
 
 def learn_audiences(

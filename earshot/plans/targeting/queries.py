@@ -67,7 +67,8 @@ def click_share_by_score_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     clicked = clicked_pairs(inputs.clicks, links)
     bands = score_bands(model.known_users, model.factors_of(links), clicked)
     reach = {"reach_cnt": "pair_cnt", "reach_clicked_cnt": "clicked_cnt"}
-    return ctr_ratio(running_totals(bands, [F.desc("band")], reach), "reach_clicked_cnt", "reach_cnt")
+    bands = running_totals(bands, [F.desc("band")], reach)
+    return ctr_ratio(bands, "reach_clicked_cnt", "reach_cnt")
 
 
 def approx_score_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def delivered_rows(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def unpack_delivery(lines: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Write the lines of each feed, unchanged, to its CSV folder, making `folder` an input folder."""
+    """Make `folder` an input folder: write each feed's lines, unchanged, to its CSV folder."""
 
     def write(feed: Feed) -> None:
         text = lines_of(lines, feed).select("line_text")

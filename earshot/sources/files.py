@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,7 +49,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+def create_run_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder below `parent` that goes when the application exits."""
     system, located = _locate(spark, child(parent, f"earshot-{uuid.uuid4().hex}"))
     system.mkdirs(located)
@@ -55,6 +57,18 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return system.makeQualified(located).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder below `parent` that goes when the block ends."""
+    folder = child(parent, f"earshot-{uuid.uuid4().hex}")
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    try:
+        yield folder
+    finally:
+        system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

@@ -11,6 +11,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A quoted key may hold a line break, so a file is read by one task and must stay small.
+_ROWS_PER_FILE = 2_000_000
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -25,7 +27,8 @@ def write_csv(df: DataFrame, path: str, schema: StructType | None = None) -> Dat
     The files keep the order of the rows. `schema` picks the columns and tells how to read them.
     """
     schema = schema or df.schema
-    df.select(*schema.names).write.mode("overwrite").options(**_DIALECT).csv(str(path))
+    writer = df.select(*schema.names).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.mode("overwrite").csv(str(path))
     return read_csv(df.sparkSession, path, schema)
 
 

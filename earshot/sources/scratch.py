@@ -6,20 +6,25 @@ executors, and Spark knows their true size when it plans the next join.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.sources import files
 
 _run_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path that all executors can reach and that lasts until the application exits."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
-        _run_folders[application] = files.create_temporary_folder(spark, _shared_folder(spark))
-    return files.child(_run_folders[application], f"{name}-{uuid.uuid4().hex[:12]}")
+    """An unused path that all executors can reach.
+
+    It lasts until the application exits or, within `short_lived`, until that block ends.
+    """
+    folder = _block_folder.get() or _run_folder(spark)
+    return files.child(folder, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -30,6 +35,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space taken within the block, so that endless jobs pile none up."""
+    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _run_folders:
+        _run_folders[application] = files.create_run_folder(spark, _shared_folder(spark))
+    return _run_folders[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -8,6 +8,7 @@ A store has one writer at a time and never deletes anything; see `Store.unused_f
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -40,12 +41,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        names = files.list_names(spark, files.child(path, "commits"))
-        commits = [name for name in names if name.endswith(".json")]
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
-        if commits:
-            newest = files.child(path, "commits", commits[-1])
-            self._manifest = json.loads(files.read_text(spark, newest))
+        if version := self._newest_version():
+            self._manifest = json.loads(files.read_text(spark, self._commit_file(version)))
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
@@ -83,8 +81,8 @@ class Store:
             "tables": {**self._manifest["tables"], **dict(entries)},
             "properties": {**self.properties, **(properties or {})},
         }
-        name = files.child(self.path, "commits", f"{manifest['version']:010d}.json")
-        files.create_text(self.spark, name, json.dumps(manifest, indent=1))
+        text = json.dumps(manifest, indent=1)
+        files.create_text(self.spark, self._commit_file(manifest["version"]), text)
         self._manifest = manifest
 
     def unused_folders(self) -> list[str]:
@@ -111,12 +109,26 @@ class Store:
         schema = StructType.fromJson(self._manifest["tables"][table.name]["schema"])
         return self.spark.read.schema(schema).parquet(*map(self._data, parts))
 
+    def _newest_version(self) -> int:
+        """Found by bisection, since a stream leaves too many commits to list for every batch."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
+
+    def _commit_file(self, version: int) -> str:
+        return files.child(self.path, "commits", f"{version:010d}.json")
+
     def _data(self, part: str) -> str:
         return files.child(self.path, "data", part)
 
 
 def _parts_to_fold(additions: int) -> int:
-    """How many of the newest parts go into the addition with this number, like an odometer's carry."""
+    """How many of the newest parts this addition takes in: one more level for each carry."""
     if additions % FOLD_WIDTH:
         return 0
     return FOLD_WIDTH - 1 + _parts_to_fold(additions // FOLD_WIDTH)

@@ -36,7 +36,11 @@ def pass_distinct_clicks(
 
 
 def publish_report(
-    spark: SparkSession, input_folder: str, model_folder: str, store_folder: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    store_folder: str,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Commit the complete notification report after each batch, scoring only its new clicks."""
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
@@ -54,7 +58,11 @@ def publish_report(
 
 
 def score_clicks(
-    spark: SparkSession, input_folder: str, model_folder: str, store_folder: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    store_folder: str,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append every click to `SCORED_CLICKS` as it arrives; see `scored_clicks` for the rows."""
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
@@ -67,7 +75,9 @@ def score_clicks(
     return to_store(inputs.stream(NOTIFICATION_CLICKS, pace.max_files), store_folder, pace, write)
 
 
-def scored_clicks(model: FactorModel, clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
+def scored_clicks(
+    model: FactorModel, clicks: DataFrame, notification_artist: DataFrame
+) -> DataFrame:
     """(notification_id, user_key, click_date, artist_id, status, score) per click and artist.
 
     The status is the first that applies of no_artist, cold_user, cold_artist and scored. Equal

@@ -23,7 +23,8 @@ from earshot.streaming.sinks import Pace, to_files, to_store
 def _latest_vectors(rows: DataFrame) -> DataFrame:
     """A user's number of ratings only grows, so the highest marks their latest vector."""
     return rows.groupBy("user_key").agg(
-        F.max("rating_cnt").alias("rating_cnt"), F.max_by("features", "rating_cnt").alias("features")
+        F.max("rating_cnt").alias("rating_cnt"),
+        F.max_by("features", "rating_cnt").alias("features"),
     )
 
 
@@ -84,7 +85,7 @@ def count_plays(
 def count_hourly_plays(
     spark: SparkSession, input_folder: str, store_folder: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep `HOURLY_PLAYS` (artist_id, hour_start, play_cnt) current; late plays correct old hours."""
+    """Keep `HOURLY_PLAYS` (artist_id, hour_start, play_cnt) current, past hours included."""
     inputs = Inputs(spark, input_folder)
     credits = inputs.song_artist
 
@@ -96,7 +97,11 @@ def count_hourly_plays(
 
 
 def assign_user_ids(
-    spark: SparkSession, input_folder: str, model_folder: str, store_folder: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    store_folder: str,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Give listeners the next free ids as they first appear, continuing the model's dictionary."""
     tables.start_dictionary(Store(spark, store_folder), load_model(spark, model_folder).users)
@@ -109,7 +114,11 @@ def assign_user_ids(
 
 
 def update_user_vectors(
-    spark: SparkSession, input_folder: str, model_folder: str, store_folder: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    store_folder: str,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep `USER_VECTORS` (user_key, rating_cnt, features) fresh, the artist vectors held fixed.
 

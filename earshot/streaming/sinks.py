@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earshot.sources import files
+from earshot.sources.scratch import short_lived
 from earshot.sources.store import Store
 
 BatchWriter = Callable[[Store, DataFrame, Mapping[str, Any]], None]
@@ -42,7 +43,8 @@ def to_store(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, folder)
         if batch_id > store.properties.get("batch_id", -1):
-            write(store, batch, {"batch_id": batch_id})
+            with short_lived(batch.sparkSession):
+                write(store, batch, {"batch_id": batch_id})
         else:
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()

@@ -88,7 +88,8 @@ def test_the_three_steps_of_the_staged_job(spark, inputs, tmp_path, capsys):
 def test_top_k_from_a_model_folder(spark, tmp_path):
     users = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])]
     artists = [(10, [2.0, 1.0]), (20, [-1.0, 2.0]), (21, [-1.0, 2.0]), (30, [1.0, 1.0])]
-    tables = {"model_users": [(0, "u1"), (1, "u2")], "user_factors": users, "artist_factors": artists}
+    keys = [(0, "u1"), (1, "u2")]
+    tables = {"model_users": keys, "user_factors": users, "artist_factors": artists}
     run("import-model", datasets.write(tmp_path / "tables", tables), tmp_path / "model")
     run("top-artists", tmp_path / "model", "--k", 1, "--save-to", tmp_path / "artists")
     run("top-users", tmp_path / "model", "20,30,99", "--k", 2, "--save-to", tmp_path / "users")
@@ -98,7 +99,12 @@ def test_top_k_from_a_model_folder(spark, tmp_path):
     )
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "users")),
-        [(20, 1, 2, None, 2.0), (20, 2, 1, "u2", 0.5), (30, 1, 0, "u1", 1.0), (30, 2, 1, "u2", 1.0)],
+        [
+            (20, 1, 2, None, 2.0),
+            (20, 2, 1, "u2", 0.5),
+            (30, 1, 0, "u1", 1.0),
+            (30, 2, 1, "u2", 1.0),
+        ],
     )
 
 

@@ -21,7 +21,8 @@ IDS = {
     "-2147483648": -(2**31),
     "2147483647": 2**31 - 1,
     "0" * 40 + "1": 1,
-    **dict.fromkeys(["2147483648", "1.5", "1.0", "1e3", "+ 7", "\t7", "7\n", "१२", "null", "", "-"]),
+    **dict.fromkeys(["2147483648", "1.5", "1.0", "1e3", "१२", "null", "", "-"]),
+    **dict.fromkeys(["+ 7", "\t7", "7\n"]),
 }
 DAYS = {
     "20240229": date(2024, 2, 29),
@@ -79,7 +80,8 @@ def test_no_line_stops_the_read(spark, tmp_path):
 
 def test_a_single_file_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "credits.csv").write_bytes(b"s1,10\r\ns2,abc\r\n")
-    assert rows(feeds.read_song_artist(spark, tmp_path / "credits.csv")) == [("s1", 10), ("s2", None)]
+    credits = feeds.read_song_artist(spark, tmp_path / "credits.csv")
+    assert rows(credits) == [("s1", 10), ("s2", None)]
 
 
 def test_notification_ids_can_stay_text(spark, tmp_path):

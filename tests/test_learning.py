@@ -1,6 +1,7 @@
 """Everything that is fitted, against dense numpy versions and held-out plays."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -221,8 +222,8 @@ def test_learned_audiences_click_more_than_users_at_large(spark, sample, tmp_pat
     found = rows(targeting_jobs.learn_audiences(spark, sample, tmp_path))
     users, artists, _ = play_matrix(sample)
     artists = set(artists) & {a for a, in select(sample, "SELECT * FROM notified_artists")}
-    clicked = set(select(sample, "SELECT * FROM clicked_pairs SEMI JOIN listeners USING (user_key)"))
-    assert sorted(row[:2] for row in found) == [(a, r) for a in sorted(artists) for r in range(1, 101)]
+    clicked = set(select(sample, "FROM clicked_pairs SEMI JOIN listeners USING (user_key)"))
+    assert sorted(row[:2] for row in found) == list(product(sorted(artists), range(1, 101)))
     assert all(flag == ((user, artist) in clicked) for artist, _, user, _, flag in found)
     at_large = sum(artist in artists for _, artist in clicked) / (len(users) * len(artists))
     assert np.mean([row[4] for row in found]) > 3 * at_large
@@ -266,7 +267,7 @@ def test_taste_clusters_and_their_click_rates(spark, request, data, tmp_path):
     ids, nearest, distances, centres = k_means(folder)
     expected = zip(ids, nearest.tolist(), distances.tolist())
     assert_same_rows(targeting.taste_clusters(spark, folder), expected)
-    linked = select(folder, "SELECT * FROM artist_factors SEMI JOIN links USING (artist_id) ORDER BY 1")
+    linked = select(folder, "FROM artist_factors SEMI JOIN links USING (artist_id) ORDER BY 1")
     links, clickers = select(folder, "FROM links"), set(select(folder, "FROM clickers"))
     keys = dict(select(folder, "SELECT user_id, user_key FROM model_users"))
     expected, written = [], []
@@ -276,6 +277,7 @@ def test_taste_clusters_and_their_click_rates(spark, request, data, tmp_path):
         written += [(user, keys.get(user), cluster, artist) for user in members]
         for notification in (n for n, linked_artist in links if linked_artist == artist):
             clicks = sum((notification, keys.get(user)) in clickers for user in members)
-            expected.append((cluster, notification, artist, len(members), clicks, clicks / len(members)))
+            size = len(members)
+            expected.append((cluster, notification, artist, size, clicks, clicks / size))
     assert_same_rows(targeting_jobs.target_by_taste(spark, folder, folder, tmp_path), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path / "members")), written)

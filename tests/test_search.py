@@ -33,7 +33,13 @@ def all_scores(users: np.ndarray, artists: np.ndarray) -> np.ndarray:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 30), st.integers(1, 90), st.integers(1, 12), st.booleans())
+@given(
+    seed=st.integers(0, 2**32),
+    query_cnt=st.integers(1, 30),
+    target_cnt=st.integers(1, 90),
+    k=st.integers(1, 12),
+    coarse=st.booleans(),
+)
 def test_the_kernel_equals_a_full_sort(seed, query_cnt, target_cnt, k, coarse):
     draw = np.random.default_rng(seed)
     queries, targets = (random_vectors(seed + n, n).astype(float) for n in (query_cnt, target_cnt))
@@ -89,8 +95,10 @@ def test_quantiles_keep_their_rank_guarantee(spark, monkeypatch, merge_width):
 def test_thresholds_of_few_users_are_exact(spark, odd):
     expected = select(
         odd,
-        """SELECT artist_id, percent, count(*), list(score ORDER BY score)[(count(*) * percent + 99) // 100]
-        FROM all_scores SEMI JOIN notified_artists USING (artist_id), (VALUES (50), (90), (99)) p(percent)
+        """SELECT artist_id, percent, count(*),
+            list(score ORDER BY score)[(count(*) * percent + 99) // 100]
+        FROM all_scores SEMI JOIN notified_artists USING (artist_id),
+            (VALUES (50), (90), (99)) p(percent)
         GROUP BY artist_id, percent""",
     )
     assert_same_rows(approx_score_thresholds(spark, odd), expected)
@@ -111,8 +119,10 @@ def test_the_shortlist_search_is_nearly_always_right(spark):
 def test_the_shortlist_search_is_exact_for_few_users(spark, odd):
     expected = select(
         odd,
-        """SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, artist_id) AS r,
-        artist_id, score FROM all_scores QUALIFY r <= 5""",
+        """SELECT user_id,
+            row_number() OVER (PARTITION BY user_id ORDER BY score DESC, artist_id) AS rank,
+            artist_id, score
+        FROM all_scores QUALIFY rank <= 5""",
     )
     assert_same_rows(approx_top_artists_for_users(spark, odd), expected)
 
@@ -120,10 +130,8 @@ def test_the_shortlist_search_is_exact_for_few_users(spark, odd):
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_reach_is_close_to_the_true_count(spark, request, data):
     folder = request.getfixturevalue(data)
-    true = select(
-        folder,
-        "SELECT artist_id, count(*), count(DISTINCT user_key) FROM training_rows GROUP BY 1 ORDER BY 1",
-    )
+    counts = "SELECT artist_id, count(*), count(DISTINCT user_key) FROM training_rows GROUP BY 1"
+    true = sorted(select(folder, counts))
     estimated = sorted(rows(approx_artist_reach(spark, folder)))
     assert [row[:2] for row in estimated] == [row[:2] for row in true]
     assert all(abs(got[2] - row[2]) <= 0.04 * row[2] for got, row in zip(estimated, true))

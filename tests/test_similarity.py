@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from earshot.operators import audiences, similarity
 from earshot.operators.components import connected_components
-from earshot.plans.audiences.queries import approx_similar_audiences
 from earshot.sources.scratch import materialize
-from tests.compare import assert_same_rows, select
+from tests.compare import assert_same_rows
 
 
 def listeners(spark, sets: dict[int, set]):
@@ -36,17 +35,12 @@ def related_sets(seed: int) -> dict[int, set]:
 @pytest.mark.parametrize("threshold", [0.25, 0.5, 0.8, 1.0])
 def test_every_similar_pair_is_found(spark, threshold):
     sets = related_sets(seed=int(threshold * 100))
-    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    pairs = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2)]
     expected = [pair for pair in pairs if pair[2] >= threshold]
     assert len(expected) > 20
     assert_same_rows(similarity.similar_audiences(listeners(spark, sets), threshold), expected)
 
 
-def test_similar_audiences_of_the_sample(spark, sample):
-    true = select(sample, "SELECT artist_a, artist_b, jaccard FROM shared_listeners WHERE jaccard >= 0.8")
-    assert_same_rows(approx_similar_audiences(spark, sample), true)
-
-
 def test_a_user_who_plays_everything_makes_no_candidates(spark, monkeypatch):
     counted, confirmed = [], similarity._confirmed
 

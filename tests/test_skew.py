@@ -31,7 +31,7 @@ def largest_share(df) -> float:
 def test_a_salted_join_equals_the_plain_one(session, how):
     key = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN NULL ELSE id % 50 END")
     facts = session.range(600, numPartitions=4).select(key.alias("key"), F.col("id") % 5)
-    lookup = session.range(60).select(F.expr("nullif(id % 40, 1) AS key"), F.col("id").alias("value"))
+    lookup = session.range(60).selectExpr("nullif(id % 40, 1) AS key", "id AS value")
     assert_same_rows(join_skewed(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 

@@ -48,6 +48,13 @@ def on_empty_tables(request, spark, empty):
     return check_selected(request, spark, empty)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty, name):
+    result = QUERIES[name](spark, empty)
+    counts = [column for column in ("row_cnt", "hit_cnt") if column in result.columns]
+    assert (result.where(f"{counts[0]} > 0") if counts else result).collect() == []
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(all_statements()) <= set(QUERIES)
 

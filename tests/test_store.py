@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.mllib.recommendation import ALS
 from pyspark.sql import functions as F
 
+from earshot.concurrency import run_each
 from earshot.model import FactorModel, Settings
 from earshot.operators.scoring import score_pairs
 from earshot.plans.deliveries.tables import summed_by
@@ -49,7 +50,8 @@ def test_additions_are_merged_and_folded(spark, tmp_path, monkeypatch):
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
-    Store(spark, tmp_path).commit({COUNTS: spark.range(1), NOTES: spark.range(1)}, properties={"a": 1})
+    first = {COUNTS: spark.range(1), NOTES: spark.range(1)}
+    Store(spark, tmp_path).commit(first, properties={"a": 1})
     with pytest.raises(SparkRuntimeException):
         changes = {COUNTS: spark.range(5), NOTES: failing(spark.range(5))}
         Store(spark, tmp_path).commit(changes, properties={"a": 2})
@@ -114,10 +116,21 @@ def test_a_model_saved_by_mllib_scores_the_same(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     path = scratch.scratch_path(spark, "anything")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     assert Path(path.removeprefix("file:")).is_relative_to(configured.removeprefix("file:"))
 
 
+def test_short_lived_scratch_space_is_given_back(spark):
+    def write(name: str) -> Path:
+        return Path(scratch.materialize(spark.range(1), name).inputFiles()[0].removeprefix("file:"))
+
+    lasting = write("lasting")
+    with scratch.short_lived(spark):
+        passing = [write("passing"), *run_each(spark, write, ["in-a-thread"])]
+        assert all(path.exists() for path in passing)
+    assert lasting.exists() and not any(path.exists() for path in passing)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_run_folders", {})
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)

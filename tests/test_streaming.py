@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -98,7 +99,8 @@ def test_ids_are_consecutive_and_never_change(spark, runs, odd):
     for users in (in_batches, rows(queries.stream_user_ids(spark, odd))):
         assert_same_rows([user[:2] for user in users if not user[2]], saved)
         assert_same_rows([user[:1] for user in users if user[2]], new_keys)
-        assert sorted(i for _, i, is_new in users if is_new) == list(range(first, first + len(new_keys)))
+        new_ids = sorted(user_id for _, user_id, is_new in users if is_new)
+        assert new_ids == list(range(first, first + len(new_keys)))
 
 
 def test_a_play_may_come_before_or_after_its_click(spark, tmp_path):
@@ -109,7 +111,8 @@ def test_a_play_may_come_before_or_after_its_click(spark, tmp_path):
         matches = Store(spark, tmp_path / "out").read(conversions.MATCHES)
         return sorted(rows(matches.select("user_key", "first_played_at")))
 
-    datasets.write_csv_folders(tmp_path / "in", {"newmetadata": ["s,7"], "notification_actor": ["1,7"]})
+    static = {"newmetadata": ["s,7"], "notification_actor": ["1,7"]}
+    datasets.write_csv_folders(tmp_path / "in", static)
     day = 86_400
     assert land("1.csv", [f"a,{3 * day - 1},s,", f"c,{3 * day},s,"], ["1,b,19700102"]) == []
     second = land("2.csv", [f"b,{2 * day},s,", f"c,{day - 1},s,"], ["1,a,19700102", "1,c,19700102"])
@@ -126,8 +129,8 @@ def test_landed_files_are_ingested_once_and_stored_by_day(spark, tmp_path):
         await_all(*plays.ingest_activity(spark, landing, output))
         for table in ("plays", "rejected"):
             forget_last_batch(output / table)
-    stored = [(row.played_at, str(row.play_day)) for row in plays.read_ingested(spark, output).collect()]
-    assert_same_rows(stored, [(1711700000, "2024-03-29"), (None, "None")] * 2)
+    expected = [("u", 1711700000, "s", date(2024, 3, 29)), ("u", None, "s", None)]
+    assert_same_rows(plays.read_ingested(spark, output), expected * 2)
     assert (output / "plays" / "play_day=2024-03-29").is_dir()
     rejected = spark.read.parquet(str(output / "rejected"))
     assert_same_rows(rejected, [(name, line) for name in ("a.csv", "b.csv") for line in lines[2:]])
