@@ -119,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         returned = inspect.signature(job).return_annotation
         if DataFrame in (returned, *typing.get_args(returned)):
-            command.add_argument("--save-to", help="a folder to replace with the result")
+            command.add_argument("--save-to", help="a new folder for the result, as Parquet")
     return parser
 
 

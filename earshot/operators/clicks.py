@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import join_skewed
+from earshot.operators.skew import join_and_reduce, join_skewed
 
 
 def distinct_links(notification_artist: DataFrame) -> DataFrame:
@@ -42,9 +42,18 @@ def distinct_clicks(clicks: DataFrame, notification_artist: DataFrame) -> DataFr
     return clicks_with_artists(clickers(clicks), distinct_links(notification_artist))
 
 
+def click_counts(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
+    """(user_key, artist_id, click_cnt): the number of evaluation rows of each pair."""
+    single = usable_clicks(clicks).selectExpr("notification_id", "user_key", "1 AS click_cnt")
+    pair = ["user_key", "artist_id"]
+    return join_and_reduce(
+        single, notification_artist.dropna(), "notification_id", pair, "click_cnt"
+    )
+
+
 def clicked_pairs(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
     """Each (user_key, artist_id) with a click on any of the artist's notifications, once."""
-    return evaluation_rows(clicks, notification_artist).select("user_key", "artist_id").distinct()
+    return click_counts(clicks, notification_artist).drop("click_cnt")
 
 
 def candidate_pairs(rows: DataFrame, user: str = "user_key") -> DataFrame:

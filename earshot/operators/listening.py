@@ -12,13 +12,13 @@ from earshot.operators.clicks import (
 )
 from earshot.operators.ordering import first_per_group
 from earshot.operators.plays import (
+    count_by_artist,
     credits_of,
     distinct_credits,
     drop_incomplete,
-    plays_with_artists,
     usable_credits,
 )
-from earshot.operators.skew import join_skewed
+from earshot.operators.skew import join_and_reduce
 
 # 2^13 registers: a standard error of 1.1%, and at most 8 KB for a sketch.
 _SKETCH_BITS = 13
@@ -37,11 +37,13 @@ def favourite_artists(play_counts: DataFrame, k: int = 5) -> DataFrame:
 def unmapped_songs(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
     """(song_id, reason, play_cnt, listener_cnt) for the played songs that have no artist."""
     credited = song_artist.groupBy("song_id").agg((F.count("artist_id") > 0).alias("has_artist"))
-    plays = drop_incomplete(activity).select("user_key", "song_id")
-    lost = join_skewed(plays, credited, "song_id", "left").where("has_artist IS NOT TRUE")
+    plays = drop_incomplete(activity).selectExpr("user_key", "song_id", "1 AS play_cnt")
+    by = ["song_id", "user_key", "has_artist"]
+    pairs = join_and_reduce(plays, credited, "song_id", by, "play_cnt", how="left")
+    lost = pairs.where("has_artist IS NOT TRUE")
     reason = F.when(F.isnull("has_artist"), "no_credit").otherwise("null_artist")
     return lost.groupBy("song_id", reason.alias("reason")).agg(
-        F.count("*").alias("play_cnt"), F.count_distinct("user_key").alias("listener_cnt")
+        F.sum("play_cnt").alias("play_cnt"), F.count("*").alias("listener_cnt")
     )
 
 
@@ -67,28 +69,30 @@ def approx_artist_reach(activity: DataFrame, song_artist: DataFrame) -> DataFram
 
 
 def hourly_artist_plays(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
-    """(artist_id, hour_start, play_cnt) by listening time, the hour in epoch seconds."""
+    """(artist_id, hour_start, play_cnt) by listening time, the hour in epoch seconds.
+
+    Plays are counted by song and hour before the join, where a hit song has one row per hour.
+    """
     plays = timed_plays(activity)
     hour_start = (F.col("played_at") - F.col("played_at") % 3600).alias("hour_start")
     by_song = plays.groupBy("song_id", hour_start).count()
-    by_artist = plays_with_artists(by_song, distinct_credits(song_artist))
+    by_artist = by_song.join(distinct_credits(song_artist), "song_id")
     return by_artist.groupBy("artist_id", "hour_start").agg(F.sum("count").alias("play_cnt"))
 
 
 def daily_artist_listening(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
     """(artist_id, play_day, play_cnt, listener_cnt, new_listener_cnt) by the device's date."""
-    days = _daily_users(_user_days(activity, song_artist), "artist_id", "play_day")
+    days = _daily_users(_user_days(activity, song_artist), "artist_id", "play_day", "play_cnt")
     return days.toDF("artist_id", "play_day", "play_cnt", "listener_cnt", "new_listener_cnt")
 
 
 def daily_notification_clicks(clicks: DataFrame) -> DataFrame:
     """(notification_id, click_day, click_cnt, user_cnt, new_user_cnt, total_user_cnt)."""
-    user_days = dated_clicks(clicks).groupBy("notification_id", "user_key", "click_day").count()
-    days = _daily_users(user_days, "notification_id", "click_day")
+    user_days = dated_clicks(clicks).groupBy("notification_id", "user_key", "click_day")
+    user_days = user_days.agg(F.count("*").alias("click_cnt"))
+    days = _daily_users(user_days, "notification_id", "click_day", "click_cnt")
     so_far = Window.partitionBy("notification_id").orderBy("click_day")
-    return days.withColumnRenamed("count", "click_cnt").withColumn(
-        "total_user_cnt", F.sum("new_user_cnt").over(so_far)
-    )
+    return days.withColumn("total_user_cnt", F.sum("new_user_cnt").over(so_far))
 
 
 def plays_around_clicks(
@@ -110,8 +114,8 @@ def plays_around_clicks(
     gap = F.datediff("play_day", "click_day")
     near = clicks_with_artists(first_clicks, links).join(played, ["user_key", "artist_id"])
     sums = near.groupBy("notification_id", "artist_id").agg(
-        F.sum(F.when(gap.between(-days, -1), F.col("count"))).alias("before_cnt"),
-        F.sum(F.when(gap.between(1, days), F.col("count"))).alias("after_cnt"),
+        F.sum(F.when(gap.between(-days, -1), F.col("play_cnt"))).alias("before_cnt"),
+        F.sum(F.when(gap.between(1, days), F.col("play_cnt"))).alias("after_cnt"),
     )
     clicker_cnt = first_clicks.groupBy("notification_id").agg(F.count("*").alias("clicker_cnt"))
     rows = links.join(clicker_cnt, "notification_id")
@@ -135,20 +139,18 @@ def dated_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def _user_days(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
-    """(artist_id, user_key, play_day, count) for the plays with a valid date."""
+    """(user_key, play_day, artist_id, play_cnt) for the plays with a valid date."""
     play_day = parse_day(F.col("play_date")).alias("play_day")
     plays = drop_incomplete(activity, need_times=False).select("user_key", "song_id", play_day)
-    dated = plays.where(F.isnotnull("play_day"))
-    credited = plays_with_artists(dated, distinct_credits(song_artist))
-    return credited.groupBy("artist_id", "user_key", "play_day").count()
+    return count_by_artist(plays.where(F.isnotnull("play_day")), distinct_credits(song_artist))
 
 
-def _daily_users(user_days: DataFrame, subject: str, day: str) -> DataFrame:
-    """(`subject`, `day`, count, user_cnt, new_user_cnt). The window holds one row per day."""
+def _daily_users(user_days: DataFrame, subject: str, day: str, count: str) -> DataFrame:
+    """(`subject`, `day`, `count`, user_cnt, new_user_cnt). The window holds one row per day."""
     first_day = F.min(day).over(Window.partitionBy(subject, "user_key"))
     flagged = user_days.withColumn("is_new", F.col(day) == first_day)
     return flagged.groupBy(subject, day).agg(
-        F.sum("count").alias("count"),
+        F.sum(count).alias(count),
         F.count("*").alias("user_cnt"),
         F.count_if("is_new").alias("new_user_cnt"),
     )

@@ -7,7 +7,7 @@ so join to `distinct_credits`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import join_skewed
+from earshot.operators.skew import join_and_reduce, join_skewed
 
 
 def drop_incomplete(activity: DataFrame, need_times: bool = True) -> DataFrame:
@@ -33,27 +33,27 @@ def plays_with_artists(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
     return join_skewed(plays, usable_credits(song_artist), "song_id")
 
 
-def training_rows(
-    activity: DataFrame, song_artist: DataFrame, need_times: bool = True
-) -> DataFrame:
-    """(user_key, artist_id) for every complete play and every credit of its song."""
-    plays = drop_incomplete(activity, need_times).select("user_key", "song_id")
-    return plays_with_artists(plays, song_artist).select("user_key", "artist_id")
+def count_by_artist(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
+    """`plays_with_artists`, counted as `play_cnt` by artist and the other columns but the song."""
+    by = [*(name for name in plays.columns if name != "song_id"), "artist_id"]
+    single = plays.withColumn("play_cnt", F.lit(1))
+    return join_and_reduce(single, usable_credits(song_artist), "song_id", by, "play_cnt")
 
 
 def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool = True) -> DataFrame:
-    """(user_key, artist_id, play_cnt): the training rows of each pair.
+    """(user_key, artist_id, play_cnt): the number of training rows of each pair.
 
-    Everything downstream starts from these counts, in which no user has more rows than there are
-    artists, however many plays share the key. Each task counts its rows before the shuffle.
+    A training row is a complete play and one credit of its song. Everything downstream starts from
+    these counts, in which no user has more rows than there are artists, however many plays share
+    the key.
     """
-    rows = training_rows(activity, song_artist, need_times)
-    return rows.groupBy("user_key", "artist_id").agg(F.count("*").alias("play_cnt"))
+    plays = drop_incomplete(activity, need_times).select("user_key", "song_id")
+    return count_by_artist(plays, song_artist)
 
 
 def listeners(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
     """Each (user_key, artist_id) that has a training row, once."""
-    return training_rows(activity, song_artist).distinct()
+    return play_counts(activity, song_artist).drop("play_cnt")
 
 
 def credits_of(song_artist: DataFrame, artists: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this much input per task, starting the task costs more than it saves.
-_MIN_TASK_BYTES = 256 * 1024
+MIN_TASK_BYTES = 256 * 1024
+# This much compressed input still makes a hash table that one task can hold.
+MAX_HASHED_BYTES = 8 * 1024 * 1024
 
 
 def is_broadcastable(df: DataFrame) -> bool:
@@ -14,6 +16,12 @@ def is_broadcastable(df: DataFrame) -> bool:
     return _size(df._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
+def is_hashable(df: DataFrame) -> bool:
+    """Whether each shuffle partition of `df` fits in memory, which spares a join its sorting."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _size(df._jdf.queryExecution().optimizedPlan()) <= partitions * MAX_HASHED_BYTES
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of the files behind `df`; huge if Spark cannot tell."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -28,7 +36,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` for work that costs far more per row than Spark's file splits assume."""
-    tasks = min(parallelism(df.sparkSession), math.ceil(input_bytes(df) / _MIN_TASK_BYTES))
+    tasks = min(parallelism(df.sparkSession), math.ceil(input_bytes(df) / MIN_TASK_BYTES))
     return df.repartition(max(tasks, 1), *keys)
 
 

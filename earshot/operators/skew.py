@@ -1,12 +1,16 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.sizing import input_bytes, is_broadcastable, parallelism
+from earshot.operators.sizing import input_bytes, is_broadcastable, is_hashable, parallelism
 
+# A hot key is cut into pieces of about this fraction of one task's fair share.
+PIECE_OF_TASK = 1 / 16
 # Every further key holds under 0.2% of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 500
 # How much of the input is looked at to find the hot keys.
@@ -36,9 +40,32 @@ def join_skewed(
         "_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     )
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if is_hashable(lookup):
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_and_reduce(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    by: Sequence[str],
+    value: str,
+    reducer: Callable[[str], Column] = F.sum,
+    how: str = "inner",
+) -> DataFrame:
+    """(`by`, `value`): `join_skewed`, then the sum, minimum or maximum of `value` per group.
+
+    If the join has to shuffle, `facts` is reduced beforehand as well, so that no raw row is ever
+    shuffled and any number of copies travels as one row.
+    """
+    reduced = reducer(value).alias(value)
+    rows = facts
+    if not is_broadcastable(lookup):
+        rows = facts.groupBy(*(name for name in facts.columns if name != value)).agg(reduced)
+    return join_skewed(rows, lookup, key, how, like=facts).groupBy(*by).agg(reduced)
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Undo a count: each row as often as its positive column `times` says, without that column.
 
@@ -53,14 +80,20 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
 
 
 def _salts_per_key(facts: DataFrame, key: str) -> Column:
-    """Enough salts to cut the hottest key into quarters of a task's share; one for cool keys."""
+    """How many ways to split a row's key: a power of two for hot keys, and one for the others."""
     fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(facts), 1), 0.001))
     counts = facts.select(key).sample(fraction, seed=0).rollup(key).count()
     # The rollup's grand total sorts first.
     top = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).take(MAX_HOT_KEYS + 1)
-    if not top:
-        return F.lit(1)
-    share = top[0]["count"] / (4 * parallelism(facts.sparkSession))
-    hot = [row[key] for row in top[1:] if row["count"] > share and row[key] is not None]
-    salts = math.ceil(top[1]["count"] / share)
-    return F.when(F.col(key).isNull() | F.col(key).isin(hot), salts).otherwise(1)
+    keys_by_salts = defaultdict(list)
+    for value, count in top[1:]:
+        pieces = count / top[0]["count"] * parallelism(facts.sparkSession) / PIECE_OF_TASK
+        if pieces > 1:
+            keys_by_salts[2 ** math.ceil(math.log2(pieces))].append(value)
+    salts = F.lit(1)
+    for ways, values in keys_by_salts.items():
+        is_hot = F.col(key).isin([value for value in values if value is not None])
+        if None in values:
+            is_hot |= F.isnull(key)
+        salts = F.when(is_hot, ways).otherwise(salts)
+    return salts

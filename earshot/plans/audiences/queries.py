@@ -10,12 +10,7 @@ from earshot.operators.audiences import (
     cluster_artists,
     cluster_audiences,
 )
-from earshot.operators.clicks import (
-    candidate_pairs,
-    distinct_clicks,
-    distinct_links,
-    evaluation_rows,
-)
+from earshot.operators.clicks import candidate_pairs, click_counts, distinct_clicks, distinct_links
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.plays import credits_of, listeners
 from earshot.operators.scoring import score_pairs
@@ -51,7 +46,7 @@ def predicted_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clicked_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clusters of artists that were clicked by the same users equally often."""
     inputs = Inputs(spark, sf_dir)
-    pairs = candidate_pairs(evaluation_rows(inputs.clicks, inputs.notification_artist))
+    pairs = click_counts(inputs.clicks, inputs.notification_artist)
     pairs = materialize(pairs, "click-counts")
     members = assign_cluster_ids(pairs)
     sizes = cluster_audiences(pairs, members).groupBy("cluster_id")
@@ -62,7 +57,7 @@ def clicked_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def predicted_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clusters of artists whose lists of scored users are equal, with that list."""
     inputs = Inputs(spark, sf_dir)
-    pairs = candidate_pairs(evaluation_rows(inputs.clicks, inputs.notification_artist))
+    pairs = click_counts(inputs.clicks, inputs.notification_artist)
     scored = score_pairs(load_model(spark, sf_dir), pairs)
     scored = materialize(scored.select("artist_id", "user_id", "click_cnt"), "scored-clicks")
     members = assign_cluster_ids(scored)

@@ -19,7 +19,7 @@ from earshot.sources import feeds, files
 from earshot.sources.delivery import delivered_rows, lines_of, read_delivery, unpack_delivery
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
-from earshot.sources.outputs import write_csv, write_parquet
+from earshot.sources.outputs import write_parquet
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 
@@ -34,8 +34,11 @@ def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder:
     """Sort a delivery's lines and return the faulty ones with their place and reason.
 
     Below `output_folder`, ``accepted`` becomes an input folder of the sound lines, ``quarantine``
-    holds the others, and ``line_counts`` tells how many of each every file had.
+    holds the others, and ``line_counts`` tells how many of each every file had. The folder must be
+    new or empty, so that no earlier quarantine is lost.
     """
+    if files.list_names(spark, output_folder):
+        raise FileExistsError(f"{output_folder} is not empty")
     lines = materialize(classify_lines(read_delivery(spark, delivery_folder)), "classified-lines")
     faulty = lines.where(F.isnotnull("reason"))
     faulty = faulty.select("folder", "file_name", "line_no", "reason", "line_text")
@@ -43,7 +46,7 @@ def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder:
     writes = [
         lambda: write_parquet(faulty, files.child(output_folder, "quarantine")),
         lambda: unpack_delivery(accepted, files.child(output_folder, "accepted")),
-        lambda: write_csv(line_counts(lines), files.child(output_folder, "line_counts")),
+        lambda: write_parquet(line_counts(lines), files.child(output_folder, "line_counts")),
     ]
     return run_each(spark, lambda write: write(), writes)[0]
 

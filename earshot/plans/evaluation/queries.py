@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.model import Settings
 from earshot.operators import diagnostics, evaluation, propensity
-from earshot.operators.clicks import (
-    candidate_pairs,
-    clicked_pairs,
-    distinct_clicks,
-    evaluation_rows,
-)
+from earshot.operators.clicks import candidate_pairs, click_counts, clicked_pairs, distinct_clicks
 from earshot.operators.distributions import score_auc
 from earshot.operators.plays import credits_of, play_counts
 from earshot.operators.reports import audience_sizes, ctr_ratio
@@ -29,7 +24,7 @@ def score_clicked_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def positive_prediction_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per artist: its clicks, those with a score, those scoring above zero, and the ratio."""
     inputs = Inputs(spark, sf_dir)
-    pairs = candidate_pairs(evaluation_rows(inputs.clicks, inputs.notification_artist))
+    pairs = click_counts(inputs.clicks, inputs.notification_artist)
     sizes = audience_sizes(with_scores(load_model(spark, sf_dir), pairs), positive_cnt=passes(0.0))
     return ctr_ratio(sizes, base="positive_cnt")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import top_k
 from earshot.operators.clicks import notified_artists
 from earshot.operators.evaluation import exposure
-from earshot.operators.plays import credits_of, listeners, training_rows
+from earshot.operators.plays import credits_of, listeners
 from earshot.plans.recommendations import jobs
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
@@ -50,5 +50,5 @@ def recommendation_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each artist is recommended against how widely they are heard."""
     model, inputs = load_model(spark, sf_dir), Inputs(spark, sf_dir)
     recommended = top_k.top_artists(model.known_users, model.artist_factors)
-    heard = training_rows(inputs.activity, inputs.song_artist)
+    heard = listeners(inputs.activity, inputs.song_artist)
     return exposure(recommended, heard, model.artist_factors)

@@ -56,7 +56,7 @@ def distinct_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def candidate_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user-artist pairs that the staged job scores, with their numbers of clicks."""
     inputs = Inputs(spark, sf_dir)
-    return clicks.candidate_pairs(clicks.evaluation_rows(inputs.clicks, inputs.notification_artist))
+    return clicks.click_counts(inputs.clicks, inputs.notification_artist)
 
 
 def filter_by_score(spark: SparkSession, sf_dir: str) -> DataFrame:

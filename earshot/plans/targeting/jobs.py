@@ -15,11 +15,13 @@ from earshot.plans.models.jobs import train_model
 from earshot.sources import files
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
-from earshot.sources.outputs import write_parquet
 from earshot.sources.scratch import materialize
+from earshot.sources.store import Store, Table
 
-# Each user's (user_id, user_key, cluster_id, artist_id), below the output folder.
-MEMBERS_FOLDER = "members"
+# Each user's (user_id, user_key, cluster_id, artist_id).
+MEMBERS = Table("members")
+# Each artist's (artist_id, rank, user_key, score, clicked).
+AUDIENCES = Table("audiences")
 
 
 def write_send_lists(
@@ -40,24 +42,24 @@ def write_send_lists(
 
 
 def target_by_artist(
-    spark: SparkSession, input_folder: str, model_folder: str, output_folder: str
+    spark: SparkSession, input_folder: str, model_folder: str, store_folder: str
 ) -> DataFrame:
-    """Put each user in the cluster of their best-scoring notified artist and write the members.
+    """Put each user in the cluster of their best-scoring notified artist and store `MEMBERS`.
 
     Returns (notification_id, cluster_id, audience_cnt, clicked_cnt, ctr).
     """
     model, inputs = load_model(spark, model_folder), Inputs(spark, input_folder)
     links = distinct_links(inputs.notification_artist)
     best = top_artists(model.known_users, model.factors_of(links), k=1)
-    members = _write_members(best.withColumn("cluster_id", F.col("artist_id")), output_folder)
+    members = _store_members(best.withColumn("cluster_id", F.col("artist_id")), store_folder)
     rates = targeting.cluster_click_rates(members, inputs.clicks, links)
     return rates.select("notification_id", "cluster_id", "audience_cnt", "clicked_cnt", "ctr")
 
 
 def target_by_taste(
-    spark: SparkSession, input_folder: str, model_folder: str, output_folder: str, k: int = 10
+    spark: SparkSession, input_folder: str, model_folder: str, store_folder: str, k: int = 10
 ) -> DataFrame:
-    """Cluster users by taste, pick the notified artist that suits each centre best, write both.
+    """Cluster users by taste, pick the notified artist that suits each centre, store `MEMBERS`.
 
     Returns (cluster_id, notification_id, artist_id, audience_cnt, clicked_cnt, ctr).
     """
@@ -68,7 +70,7 @@ def target_by_taste(
     artists = top_artists(typical_users, model.factors_of(links), k=1)
     artists = materialize(artists.select("cluster_id", "artist_id"), "cluster-artists")
     members = join_skewed(members, artists, "cluster_id", "left")
-    members = _write_members(members.join(model.users, "user_id", "left"), output_folder)
+    members = _store_members(members.join(model.users, "user_id", "left"), store_folder)
     return targeting.cluster_click_rates(members, inputs.clicks, links)
 
 
@@ -82,19 +84,21 @@ def learn_audiences(
 ) -> DataFrame:
     """Learn preferences from the plays alone and pick the `k` best users for each notified artist.
 
-    Writes ``model``, ``audiences`` and ``ctr`` (notification_id, audience_cnt, clicked_cnt, ctr)
-    below `output_folder`. Returns the audiences: (artist_id, rank, user_key, score, clicked).
+    Below `output_folder` go ``model``, the store ``audiences`` and the CSV report ``ctr`` of
+    (notification_id, audience_cnt, clicked_cnt, ctr). Returns `AUDIENCES`.
     """
     inputs, model_folder = Inputs(spark, input_folder), files.child(output_folder, MODEL_FOLDER)
     clicks, links = inputs.clicks, inputs.notification_artist
     model = train_model(spark, input_folder, model_folder, settings, overwrite).model
     best = top_users(model.known_users, model.factors_of(notified_artists(links)), k)
     audiences = with_hits(best.drop("user_id"), clicked_pairs(clicks, links), "clicked")
-    audiences = write_parquet(audiences, files.child(output_folder, "audiences"))
-    write_ctr_report(targeting.targeted_ctr(audiences, clicks, links), output_folder)
-    return audiences
+    store = Store(spark, files.child(output_folder, "audiences"))
+    store.commit({AUDIENCES: audiences})
+    write_ctr_report(targeting.targeted_ctr(store.read(AUDIENCES), clicks, links), output_folder)
+    return store.read(AUDIENCES)
 
 
-def _write_members(members: DataFrame, output_folder: str) -> DataFrame:
-    members = members.select("user_id", "user_key", "cluster_id", "artist_id")
-    return write_parquet(members, files.child(output_folder, MEMBERS_FOLDER))
+def _store_members(members: DataFrame, store_folder: str) -> DataFrame:
+    store = Store(members.sparkSession, store_folder)
+    store.commit({MEMBERS: members.select("user_id", "user_key", "cluster_id", "artist_id")})
+    return store.read(MEMBERS)

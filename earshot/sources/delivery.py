@@ -49,11 +49,10 @@ def delivered_rows(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def unpack_delivery(lines: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Make `folder` an input folder: write each feed's lines, unchanged, to its CSV folder."""
+    """Make a new input folder: write each feed's lines, unchanged, to its CSV folder."""
 
     def write(feed: Feed) -> None:
-        text = lines_of(lines, feed).select("line_text")
-        text.write.mode("overwrite").text(files.child(folder, feed.folder))
+        lines_of(lines, feed).select("line_text").write.text(files.child(folder, feed.folder))
 
     run_each(lines.sparkSession, write, feeds)
 

@@ -1,4 +1,4 @@
-"""Output folders, which each run replaces, and which read back exactly as they were written."""
+"""Plain output folders for other systems, which read back exactly as they were written."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder at `path` with `df` as Parquet, and return it as read back."""
-    df.write.mode("overwrite").parquet(str(path))
+    """Write `df` as Parquet to `path`, which must be new, and return it as read back."""
+    df.write.parquet(str(path))
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 

@@ -27,9 +27,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return files.child(folder, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute `df` once and return it as a table without lineage."""
-    spark = df.sparkSession
+def materialize(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `df` once and return it as a table without lineage, in its session or in `spark`."""
+    spark = spark or df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -47,8 +47,8 @@ def publish_report(
     notification_artist = inputs.notification_artist
 
     def write(store: Store, batch: DataFrame, mark: dict) -> None:
-        # Written first, so that the batch is computed exactly once whatever the joins do with it.
-        new_clicks = materialize(batch, "new-clicks")
+        # The batch must be computed exactly once, and its own session has adaptive execution off.
+        new_clicks = materialize(batch, "new-clicks", spark)
         triples = clicks_with_artists(new_clicks, distinct_links(notification_artist))
         report = tables.report_tables(store, triple_sizes(model, triples), notification_artist)
         store.commit(replace=report, properties=mark)

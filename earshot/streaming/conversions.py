@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.concurrency import run_each
 from earshot.operators.clicks import clicks_with_artists, distinct_links
 from earshot.operators.listening import dated_clicks, timed_plays
-from earshot.operators.plays import credits_of, distinct_credits, plays_with_artists
+from earshot.operators.plays import credits_of, distinct_credits
+from earshot.operators.skew import join_and_reduce
 from earshot.sources.feeds import ACTIVITY, NOTIFICATION_CLICKS
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import materialize
@@ -67,10 +68,11 @@ def match_clicks_to_plays(
 
 def _first_plays(events: DataFrame, credits: DataFrame) -> DataFrame:
     """(user_key, artist_id, day, first_played_at), the day counted from the epoch."""
-    plays = events.where(F.isnotnull("song_id")).select("user_key", "song_id", "played_at")
-    day = F.expr("int(played_at div 86400)").alias("day")
-    days = plays_with_artists(plays, credits).groupBy("user_key", "artist_id", day)
-    return days.agg(F.min("played_at").alias("first_played_at"))
+    plays = events.where(F.isnotnull("song_id")).selectExpr(
+        "user_key", "song_id", "int(played_at div 86400) AS day", "played_at AS first_played_at"
+    )
+    by = ["user_key", "artist_id", "day"]
+    return join_and_reduce(plays, credits, "song_id", by, "first_played_at", F.min)
 
 
 def _day_clicks(events: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """The two ways in which a stream is stored, both exactly once."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earshot.sources import files
@@ -13,6 +14,15 @@ from earshot.sources.store import Store
 
 BatchWriter = Callable[[Store, DataFrame, Mapping[str, Any]], None]
 
+# State is never evicted, so it belongs on disk, not on the heap where Spark keeps it by default.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,7 +38,7 @@ class Pace:
 def to_files(rows: DataFrame, folder: str, pace: Pace, *partition_by: str) -> StreamingQuery:
     """Append `rows` to the Parquet table in `folder` with Spark's file sink."""
     writer = _writer(rows, folder, pace).format("parquet").partitionBy(list(partition_by))
-    return writer.start(str(folder))
+    return _start(writer.option("path", str(folder)), rows.sparkSession)
 
 
 def to_store(
@@ -39,17 +49,19 @@ def to_store(
     It passes `mark` as the commit's properties. The batch's number thus lands together with its
     rows, and a batch that Spark replays after a stop is recognised and skipped.
     """
+    spark = rows.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, folder)
+        store = Store(spark, folder)
         if batch_id > store.properties.get("batch_id", -1):
-            with short_lived(batch.sparkSession):
+            with short_lived(spark):
                 write(store, batch, {"batch_id": batch_id})
         else:
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
 
-    return _writer(rows, folder, pace).outputMode(output_mode).foreachBatch(write_batch).start()
+    writer = _writer(rows, folder, pace).outputMode(output_mode).foreachBatch(write_batch)
+    return _start(writer, spark)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -70,3 +82,16 @@ def _writer(rows: DataFrame, folder: str, pace: Pace) -> DataStreamWriter:
     if pace.interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=pace.interval)
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with those `_STATE_SETTINGS` that the session leaves open, and leave it as it was."""
+    with _starting:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

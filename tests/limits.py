@@ -14,6 +14,8 @@ _LIMITS = {
     "least_squares.MAX_HELD_TERMS": 50,
     "overlap.ARTISTS_PER_BLOCK": 4,
     "overlap.ROWS_PER_GROUP": 100,
+    "sizing.MAX_HASHED_BYTES": 200,
+    "sizing.MIN_TASK_BYTES": 100,
     "skew.MAX_COPIES": 3,
 }
 

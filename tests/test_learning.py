@@ -17,6 +17,7 @@ from earshot.plans.targeting import jobs as targeting_jobs
 from earshot.plans.targeting import queries as targeting
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
+from earshot.sources.store import Store
 from earshot.streaming.queries import stream_user_vectors
 from tests import datasets
 from tests.compare import assert_same_rows, csv_lines, rows, select
@@ -194,7 +195,7 @@ def test_held_out_plays_are_predicted_better_than_by_popularity(spark, sample, t
         for user in users
         for artist in [artist for artist in popular if (user, artist) not in early][:10]
     )
-    hits = {line.split(",")[0]: int(line.split(",")[3]) for line in csv_lines(tmp_path / "hits")}
+    hits = dict(rows(Store(spark, tmp_path).read(jobs.HIT_TOTALS).select("method", "hit_cnt")))
     assert hits == {"model": sum(row[4] for row in found), "popularity": baseline}
     assert hits["model"] > 1.3 * baseline
 
@@ -280,4 +281,4 @@ def test_taste_clusters_and_their_click_rates(spark, request, data, tmp_path):
             size = len(members)
             expected.append((cluster, notification, artist, size, clicks, clicks / size))
     assert_same_rows(targeting_jobs.target_by_taste(spark, folder, folder, tmp_path), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "members")), written)
+    assert_same_rows(Store(spark, tmp_path).read(targeting_jobs.MEMBERS), written)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.ordering import numbered, numbered_within, running_totals
-from earshot.operators.skew import join_skewed, repeat_rows
+from earshot.operators.skew import join_and_reduce, join_skewed, repeat_rows
 from tests.compare import assert_same_rows, rows
 
 
@@ -44,6 +44,15 @@ def test_no_task_gets_the_hot_third_even_if_its_rows_are_copies(session, hot_key
     assert largest_share(join_skewed(facts, lookup, "key", "left")) < 1 / 6
 
 
+def test_facts_are_reduced_before_a_join_that_shuffles(session):
+    facts = session.range(900, numPartitions=4).selectExpr("id % 3 AS key", "id AS value")
+    lookup = session.range(6).selectExpr("id % 3 AS key", "id % 2 AS grp")
+    reduced = join_and_reduce(facts, lookup, "key", ["grp"], "value")
+    assert_same_rows(reduced, facts.join(lookup, "key").groupBy("grp").sum("value"))
+    plan = reduced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.rindex("Aggregate")
+
+
 def test_a_huge_count_is_expanded_by_many_tasks(session, monkeypatch):
     monkeypatch.setattr("earshot.operators.skew.MAX_COPIES", 100)
     counts = session.createDataFrame([("hot", 20_001), ("cool", 1)], "key string, n bigint")

@@ -103,6 +103,13 @@ def test_ids_are_consecutive_and_never_change(spark, runs, odd):
         assert new_ids == list(range(first, first + len(new_keys)))
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, odd, tmp_path):
+    query = clicks.pass_distinct_clicks(spark, odd, tmp_path)
+    await_all(query)
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_play_may_come_before_or_after_its_click(spark, tmp_path):
     def land(name: str, activity: list[str], clicked: list[str]) -> list[tuple]:
         logs = {"activity": activity, "notification_clicks": clicked}
