@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from earshot.functions.vectors import flatten, to_matrix
 from earshot.operators.sizing import spread
 from earshot.operators.skew import join_skewed
+from earshot.sources.scratch import materialize
 
 ARTISTS_PER_BLOCK = 200_000
 USERS_PER_BLOCK = 250_000
@@ -47,14 +48,14 @@ class Catalogue:
     """A table of (artist_id, features, ...), unique in the id, to score users against."""
 
     def __init__(self, artists: DataFrame):
-        self._artists = artists
         head = artists.limit(ARTISTS_PER_BLOCK + 1).toArrow()
-        self._whole = head if head.num_rows <= ARTISTS_PER_BLOCK else None
+        small = head.num_rows <= ARTISTS_PER_BLOCK
+        self._artists: pa.Table | DataFrame = head if small else materialize(artists, "catalogue")
 
     @property
     def is_split(self) -> bool:
         """Whether a user meets the artists in several kernel calls, whose results need merging."""
-        return self._whole is None
+        return isinstance(self._artists, DataFrame)
 
     def scan(
         self, users: DataFrame, kernel: Kernel, schema: StructType, marked: DataFrame | None = None
@@ -67,7 +68,7 @@ class Catalogue:
         run = _runner(kernel, to_arrow_schema(schema))
         if self.is_split:
             return self._scan_split(users, run, schema, marked)
-        if self._whole.num_rows == 0:
+        if self._artists.num_rows == 0:
             return users.sparkSession.createDataFrame([], schema)
         return self._scan_whole(users, run, schema, marked)
 
@@ -77,9 +78,9 @@ class Catalogue:
         if marked is None:
             users = spread(users, "user_id")
         else:
-            ids = F.broadcast(self._artists.select("artist_id"))
-            users = _with_marks(users, marked.join(ids, "artist_id", "left_semi"))
-        artists, block_size = self._whole, USERS_PER_BLOCK
+            ids = users.sparkSession.createDataFrame(self._artists.select(["artist_id"]))
+            users = _with_marks(users, marked.join(F.broadcast(ids), "artist_id", "left_semi"))
+        artists, block_size = self._artists, USERS_PER_BLOCK
 
         def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _regrouped(batches, block_size):
@@ -97,9 +98,7 @@ class Catalogue:
         users = users.withColumn("_user_block", own_user_block).withColumn(
             "_artist_block", F.explode(F.sequence(F.lit(0), F.lit(artist_blocks - 1)))
         )
-        # Fresh column names, because both sides of the cogroup may stem from one table.
-        artists = self._artists.toDF(*self._artists.columns)
-        artists = artists.withColumn("_artist_block", own_artist_block).withColumn(
+        artists = self._artists.withColumn("_artist_block", own_artist_block).withColumn(
             "_user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))
         )
         if marked is not None:
@@ -119,6 +118,7 @@ def _with_marks(users: DataFrame, marked: DataFrame) -> DataFrame:
     """Give each user the list of their marked artists, which is no longer than one block."""
     keys = [name for name in marked.columns if name != "artist_id"]
     lists = spread(marked, *keys).groupBy(*keys).agg(F.collect_list("artist_id").alias("_marked"))
+    # A broadcast here would leave the kernel with as few tasks as the users have file splits.
     return users.join(lists.hint("shuffle_merge"), keys, "left")
 
 

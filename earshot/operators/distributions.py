@@ -39,11 +39,11 @@ def score_quantiles(users: DataFrame, artists: DataFrame, fractions: Sequence[fl
     def summarise(pair: BlockPair) -> Iterator[dict]:
         ones = np.ones(len(pair.users.vectors), np.int64)
         for artist_id, scores in _scores_by_artist(pair):
-            yield {"artist_id": [artist_id], **_pack(*_thin(np.sort(scores), ones))}
+            yield {"artist_id": [artist_id], **_pack(_thin(np.sort(scores), ones))}
 
     def merge(summaries: pa.Table) -> pa.Table:
         keys = {name: summaries[name][:1] for name in ("artist_id", "branch")}
-        return pa.table({**keys, **_pack(*_thin(*_unpack(summaries)))})
+        return pa.table({**keys, **_pack(_thin(*_unpack(summaries)))})
 
     def cut(summaries: pa.Table) -> pa.Table:
         scores, weights = _unpack(summaries)
@@ -135,11 +135,15 @@ def _pack_by_bucket(pair: BlockPair) -> Iterator[dict]:
         sides = {True: scores[clickers[row]], False: np.delete(scores, clickers[row])}
         for clicked, side in sides.items():
             values, weights = np.unique(side, return_counts=True)
-            edges = [0, *np.searchsorted(values, cuts[row]), len(values)]
-            for bucket, (low, high) in enumerate(zip(edges, edges[1:])):
-                if low < high:
-                    keys = {"artist_id": [artist_id], "bucket": [bucket], "clicked": [clicked]}
-                    yield {**keys, **_pack(values[low:high], weights[low:high])}
+            edges = np.concatenate([[0], np.searchsorted(values, cuts[row]), [len(values)]])
+            filled = np.flatnonzero(np.diff(edges))
+            spans = [slice(edges[bucket], edges[bucket + 1]) for bucket in filled]
+            yield {
+                "artist_id": np.full(len(filled), artist_id),
+                "bucket": filled,
+                "clicked": np.full(len(filled), clicked),
+                **_pack(*((values[span], weights[span]) for span in spans)),
+            }
 
 
 def _compare_in_bucket(packed: pa.Table) -> pa.Table:
@@ -185,8 +189,12 @@ def _thin(scores: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return scores[kept], np.diff(reached[kept], prepend=0)
 
 
-def _pack(scores: np.ndarray, weights: np.ndarray) -> dict:
-    return {"scores": [scores.tobytes()], "weights": [weights.astype(np.int64).tobytes()]}
+def _pack(*runs: tuple[np.ndarray, np.ndarray]) -> dict:
+    """One row for each run of sorted scores and their weights."""
+    return {
+        "scores": [scores.tobytes() for scores, _ in runs],
+        "weights": [weights.astype(np.int64).tobytes() for _, weights in runs],
+    }
 
 
 def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -4,10 +4,16 @@ There is no log of who was sent a notification, so these rates are offline estim
 a chosen audience that clicked, between 0 and 1.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.clicks import clickers, distinct_links, usable_clicks
+from earshot.operators.listening import timed_plays
+from earshot.operators.ordering import first_per_group
+from earshot.operators.plays import count_by_artist, credits_of
 from earshot.operators.reports import ctr_ratio
 from earshot.operators.skew import join_skewed
 
@@ -65,6 +71,52 @@ def send_lists(audiences: DataFrame, notification_artist: DataFrame) -> DataFram
     )
 
 
+def cap_per_user(lists: DataFrame, most: int) -> DataFrame:
+    """Keep each user's `most` best-scoring rows of `send_lists`, ties by smaller notification."""
+    order = [F.desc("score"), "notification_id"]
+    return first_per_group(lists, ["user_key"], order, most).select(*lists.columns)
+
+
+def compare_strategies(
+    audiences: Mapping[str, DataFrame], clicks: DataFrame, notification_artist: DataFrame
+) -> DataFrame:
+    """(strategy, sent_cnt, clicked_cnt, ctr, recall) over all notifications, for named audiences.
+
+    `sent_cnt` is the number of pushes that a strategy would cost, and `recall` the share of all
+    clicks on linked notifications that fall within its audiences.
+    """
+
+    def totals(strategy: str) -> DataFrame:
+        return audience_response(audiences[strategy], clicks, notification_artist).select(
+            F.lit(strategy).alias("strategy"),
+            F.expr("coalesce(sum(audience_cnt), 0) AS sent_cnt"),
+            F.expr("coalesce(sum(clicked_cnt), 0) AS clicked_cnt"),
+            F.expr("try_divide(sum(clicked_cnt), sum(audience_cnt)) AS ctr"),
+            F.expr("try_divide(sum(clicked_cnt), sum(clicked_cnt + outside_cnt)) AS recall"),
+        )
+
+    return reduce(DataFrame.union, map(totals, audiences))
+
+
+def best_send_hours(
+    activity: DataFrame, song_artist: DataFrame, notification_artist: DataFrame
+) -> DataFrame:
+    """(notification_id, send_hour, listener_cnt): the UTC hour of day to push each notification.
+
+    That is the hour in which the most different users play its artists, the earliest of equals.
+    Counting users rather than plays keeps one heavy key from deciding.
+    """
+    hour = F.expr("int(played_at div 3600 % 24) AS send_hour")
+    plays = timed_plays(activity).select("user_key", "song_id", hour)
+    active = count_by_artist(plays, credits_of(song_artist, notification_artist))
+    hours = audience_notifications(active.drop("play_cnt"), notification_artist)
+    counts = hours.groupBy("notification_id", "send_hour").agg(
+        F.count_distinct("user_key").alias("listener_cnt")
+    )
+    order = [F.desc("listener_cnt"), "send_hour"]
+    return first_per_group(counts, ["notification_id"], order, 1).drop("rank")
+
+
 def cluster_click_rates(
     members: DataFrame, clicks: DataFrame, notification_artist: DataFrame
 ) -> DataFrame:

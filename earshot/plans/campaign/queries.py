@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import diagnostics
 from earshot.plans.campaign.jobs import FROM_SAVED_MODEL, run_campaign
-from earshot.sources.delivery import read_delivery, unpack_delivery
+from earshot.sources.delivery import unpacked
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import scratch_path
 
@@ -22,9 +22,7 @@ def notification_ctr_from_saved_model(spark: SparkSession, sf_dir: str) -> DataF
 
 def notification_ctr_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole job on the raw CSV folders of the delivery, faulty lines and bad ids included."""
-    input_folder = scratch_path(spark, "delivery")
-    unpack_delivery(read_delivery(spark, sf_dir), input_folder)
-    return run_campaign(spark, input_folder, scratch_path(spark, "campaign"))
+    return run_campaign(spark, unpacked(spark, sf_dir), scratch_path(spark, "campaign"))
 
 
 def notification_ctr_separate_dictionaries(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,12 @@ from earshot.operators.skew import join_skewed
 from earshot.operators.validation import classify_lines, line_counts
 from earshot.plans.deliveries import tables
 from earshot.sources import feeds, files
-from earshot.sources.delivery import delivered_rows, lines_of, read_delivery, unpack_delivery
+from earshot.sources.delivery import (
+    delivered_lines,
+    delivered_rows,
+    read_delivery,
+    write_feed_folders,
+)
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
 from earshot.sources.outputs import write_parquet
@@ -45,7 +50,7 @@ def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder:
     accepted = lines.where(F.isnull("reason"))
     writes = [
         lambda: write_parquet(faulty, files.child(output_folder, "quarantine")),
-        lambda: unpack_delivery(accepted, files.child(output_folder, "accepted")),
+        lambda: write_feed_folders(accepted, files.child(output_folder, "accepted")),
         lambda: write_parquet(line_counts(lines), files.child(output_folder, "line_counts")),
     ]
     return run_each(spark, lambda write: write(), writes)[0]
@@ -75,7 +80,7 @@ def merge_song_credits(
     store = Store(spark, store_folder)
     stored = store.read(CREDITS) if CREDITS in store else Inputs(spark, input_folder).song_artist
     stored = distinct_credits(stored.select("song_id", "artist_id"))
-    delivered = delivered_rows(read_delivery(spark, delivery_folder), feeds.SONG_ARTIST)
+    delivered = delivered_rows(spark, delivery_folder, feeds.SONG_ARTIST)
     delivered = materialize(distinct_credits(delivered), "delivered-credits")
     untouched = stored.join(delivered, "song_id", "left_anti").withColumn("is_new", F.lit(False))
     replaced = delivered.join(
@@ -98,10 +103,10 @@ def merge_play_counts(
     if PLAY_COUNTS not in store:
         counts = play_counts(inputs.activity, inputs.song_artist)
         store.commit({PLAY_COUNTS: counts.withColumn("added_cnt", F.lit(0).cast("bigint"))})
-    lines = lines_of(read_delivery(spark, delivery_folder), feeds.ACTIVITY)
+    lines = delivered_lines(spark, delivery_folder, feeds.ACTIVITY)
     delivered_files = lines.groupBy("file_name").agg(
         F.count("*").alias("line_cnt"),
-        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum"),
+        F.sum(F.xxhash64("line_text").cast("decimal(28, 0)")).alias("checksum"),
     )
     new_files = _not_yet_in(store, LOADED_FILES, delivered_files)
     if not new_files.isEmpty():
@@ -128,9 +133,9 @@ def refresh_report(
     if tables.REPORT not in store:
         inputs = Inputs(spark, input_folder)
         _count_clicks(store, model, inputs.clicks, inputs.notification_artist)
-    lines = read_delivery(spark, delivery_folder)
-    clicks = delivered_rows(lines, feeds.NOTIFICATION_CLICKS)
-    _count_clicks(store, model, clicks, delivered_rows(lines, feeds.NOTIFICATION_ARTIST))
+    clicks = delivered_rows(spark, delivery_folder, feeds.NOTIFICATION_CLICKS)
+    links = delivered_rows(spark, delivery_folder, feeds.NOTIFICATION_ARTIST)
+    _count_clicks(store, model, clicks, links)
     return store.read(tables.REPORT)
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import top_k
 from earshot.operators.clicks import notified_artists
 from earshot.operators.evaluation import exposure
-from earshot.operators.plays import credits_of, listeners
+from earshot.operators.explanations import because_you_played
+from earshot.operators.plays import credits_of, listeners, play_counts
 from earshot.plans.recommendations import jobs
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
+from earshot.sources.scratch import materialize
 
 
 def top_users_for_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,6 +38,16 @@ def unheard_artist_recommendations(spark: SparkSession, sf_dir: str) -> DataFram
     return best.drop("user_id")
 
 
+def explained_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's best unheard artist, with the played artist that best explains the choice."""
+    model, inputs = load_model(spark, sf_dir), Inputs(spark, sf_dir)
+    played = play_counts(inputs.activity, credits_of(inputs.song_artist, model.artist_factors))
+    played = materialize(played, "play-counts")
+    picks = top_k.top_artists(model.known_users, model.artist_factors, 1, played.drop("play_cnt"))
+    picks = materialize(picks.select("user_key", "artist_id", "score"), "picks")
+    return because_you_played(model, picks, played)
+
+
 def recommendations_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five artists for everyone: from the model where possible, else the most widely heard."""
     return jobs.recommend_with_fallback(load_model(spark, sf_dir), Inputs(spark, sf_dir))

@@ -25,10 +25,16 @@ AUDIENCES = Table("audiences")
 
 
 def write_send_lists(
-    spark: SparkSession, input_folder: str, model_folder: str, lists_folder: str, percent: float = 1
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    lists_folder: str,
+    percent: float = 1,
+    most_per_user: int | None = None,
 ) -> DataFrame:
     """List each notification's recipients: the best `percent` of users for each of its artists.
 
+    The same users score well for many artists; `most_per_user` keeps them from being flooded.
     Replaces `lists_folder` with Parquet partitioned by notification_id, so that one list can be
     read alone. Returns (notification_id, user_key, artist_id, score).
     """
@@ -36,6 +42,8 @@ def write_send_lists(
     links = distinct_links(Inputs(spark, input_folder).notification_artist)
     audiences = top_share_of_users(model.known_users, model.factors_of(links), percent)
     lists = targeting.send_lists(audiences, links)
+    if most_per_user is not None:
+        lists = targeting.cap_per_user(lists, most_per_user)
     writer = lists.hint("rebalance", "notification_id").write.partitionBy("notification_id")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(lists_folder))
     return lists

@@ -1,10 +1 @@
-WITH audiences AS (
-    SELECT artist_id, user_key, score FROM notified_scores
-    QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY score DESC, user_id)
-        <= (SELECT (count(*) + 99) // 100 FROM known_users)
-)
-SELECT notification_id, user_key, artist_id, score
-FROM audiences JOIN links USING (artist_id)
-QUALIFY row_number() OVER (
-    PARTITION BY notification_id, user_key ORDER BY score DESC, artist_id
-) = 1
+SELECT notification_id, user_key, artist_id, score FROM send_lists

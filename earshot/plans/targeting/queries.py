@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import targeting, tastes
-from earshot.operators.clicks import clicked_pairs, notified_artists
+from earshot.operators.clicks import clicked_pairs, distinct_links, notified_artists
 from earshot.operators.distributions import score_bands, score_quantiles
+from earshot.operators.listening import favourite_artists
 from earshot.operators.ordering import running_totals
-from earshot.operators.plays import credits_of, listeners
+from earshot.operators.plays import credits_of, listeners, play_counts
 from earshot.operators.reports import ctr_ratio
-from earshot.operators.top_k import top_users
+from earshot.operators.top_k import top_artists, top_users
 from earshot.plans.targeting import jobs
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
-from earshot.sources.scratch import scratch_path
+from earshot.sources.scratch import materialize, scratch_path
 
 THRESHOLD_PERCENTS = (50, 90, 99)
 
@@ -39,6 +40,36 @@ def notification_send_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.write_send_lists(spark, sf_dir, sf_dir, scratch_path(spark, "send-lists"))
 
 
+def capped_send_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same lists when nobody may get more than their three best-scoring notifications."""
+    folder = scratch_path(spark, "send-lists")
+    return jobs.write_send_lists(spark, sf_dir, sf_dir, folder, most_per_user=3)
+
+
+def best_send_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each notification, the hour of day at which most users are playing its artists."""
+    inputs = Inputs(spark, sf_dir)
+    return targeting.best_send_hours(
+        inputs.activity, inputs.song_artist, inputs.notification_artist
+    )
+
+
+def strategy_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four ways of choosing audiences side by side: pushes spent, click rate and clicks reached."""
+    model, inputs = load_model(spark, sf_dir), Inputs(spark, sf_dir)
+    links = distinct_links(inputs.notification_artist)
+    users, artists = model.known_users, model.factors_of(links)
+    pairs = play_counts(inputs.activity, credits_of(inputs.song_artist, links))
+    pairs = materialize(pairs, "play-counts")
+    audiences = {
+        "all_listeners": pairs,
+        "favourite_artist": favourite_artists(pairs, k=1),
+        "top_100_users": top_users(users, artists, k=100),
+        "best_scoring_artist": top_artists(users, artists, k=1),
+    }
+    return targeting.compare_strategies(audiences, inputs.clicks, links)
+
+
 def single_artist_cluster_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Click rates when every user hears only about their best-scoring notified artist."""
     return jobs.target_by_artist(spark, sf_dir, sf_dir, scratch_path(spark, "clusters"))

@@ -89,6 +89,18 @@ all_scores AS NOT MATERIALIZED (
 ),
 known_scores AS NOT MATERIALIZED (SELECT * FROM all_scores JOIN model_users USING (user_id)),
 notified_scores AS (SELECT * FROM known_scores SEMI JOIN notified_artists USING (artist_id)),
+send_lists AS (
+    SELECT notification_id, user_key, artist_id, score
+    FROM (
+        SELECT * FROM notified_scores
+        QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY score DESC, user_id)
+            <= (SELECT (count(*) + 99) // 100 FROM known_users)
+    )
+    JOIN links USING (artist_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY notification_id, user_key ORDER BY score DESC, artist_id
+    ) = 1
+),
 scored_triples AS (SELECT * FROM triples JOIN notified_scores USING (user_key, artist_id)),
 saved_model_sizes AS (
     SELECT artist_id, count(*) AS clicked_cnt, count(score) AS predicted_cnt

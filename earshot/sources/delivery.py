@@ -1,4 +1,8 @@
-"""A delivery of raw CSV files as one table: (folder, file_name, line_no, line_text)."""
+"""A delivery: a new set of raw CSV files.
+
+It comes either as files one folder deep, or packed as the table ``delivery_lines.parquet`` with a
+row of (folder, file_name, line_no, line_text) for each line.
+"""
 
 from collections.abc import Sequence
 
@@ -15,20 +19,19 @@ _SCHEMA = "folder string, file_name string, line_no bigint, line_text string"
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the delivery in `folder`.
+    """All lines in the packed form, those of stray folders too.
 
-    It comes either packed, as the table ``delivery_lines.parquet``, or as files one folder deep.
     Files may be read in several splits, so their lines are numbered across tasks.
     """
-    packed = files.child(folder, "delivery_lines.parquet")
-    if files.exists(spark, packed):
-        return spark.read.schema(_SCHEMA).parquet(packed)
-    lines = spark.read.text(files.child(folder, "*", "")).select(
+    if packed := _packed(spark, folder):
+        return packed
+    lines = spark.read.text(files.child(folder, "*")).select(
         F.substring_index("_metadata.file_path", "/", -2).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
+    # The path is a URI, in which a plus sign stands for itself.
     path = F.split(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), "/")
     return numbered_within(lines, "file", ["split", "place"], "position").select(
         path[0].alias("folder"),
@@ -38,27 +41,45 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines in the folder of `feed`."""
-    return lines.where(F.col("folder") == feed.folder)
+def delivered_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """(file_name, line_text) for one feed, without reading the others; none if it did not come."""
+    if packed := _packed(spark, folder):
+        return packed.where(F.col("folder") == feed.folder).select("file_name", "line_text")
+    path = files.child(folder, feed.folder)
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], "file_name string, line_text string")
+    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def delivered_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+def delivered_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The typed rows that a delivery brings for `feed`."""
-    return parse_lines(lines_of(lines, feed), feed)
+    return parse_lines(delivered_lines(spark, folder, feed), feed)
 
 
-def unpack_delivery(lines: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
+def write_feed_folders(lines: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
     """Make a new input folder: write each feed's lines, unchanged, to its CSV folder."""
 
     def write(feed: Feed) -> None:
-        lines_of(lines, feed).select("line_text").write.text(files.child(folder, feed.folder))
+        text = lines.where(F.col("folder") == feed.folder).select("line_text")
+        text.write.text(files.child(folder, feed.folder))
 
     run_each(lines.sparkSession, write, feeds)
 
 
-def unpacked_feed(spark: SparkSession, delivery_folder: str, feed: Feed) -> str:
-    """Unpack one feed of a delivery into scratch space, and return the path of its CSV folder."""
-    folder = scratch_path(spark, "delivery")
-    unpack_delivery(read_delivery(spark, delivery_folder), folder, [feed])
-    return files.child(folder, feed.folder)
+def unpacked(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> str:
+    """A folder with the delivery's `feeds` as CSV folders: its own, or one in scratch space."""
+    if not (packed := _packed(spark, folder)):
+        return str(folder)
+    target = scratch_path(spark, "delivery")
+    write_feed_folders(packed, target, feeds)
+    return target
+
+
+def unpacked_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
+    """The CSV folder of one feed of a delivery."""
+    return files.child(unpacked(spark, folder, [feed]), feed.folder)
+
+
+def _packed(spark: SparkSession, folder: str) -> DataFrame | None:
+    path = files.child(folder, "delivery_lines.parquet")
+    return spark.read.schema(_SCHEMA).parquet(path) if files.exists(spark, path) else None

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from earshot.sources import files
+
 # Spark would otherwise trim keys on writing and escape quotes with a backslash.
 _DIALECT = {
     "escape": '"',
@@ -13,6 +15,7 @@ _DIALECT = {
 }
 # A quoted key may hold a line break, so a file is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -28,16 +31,18 @@ def write_csv(df: DataFrame, path: str, schema: StructType | None = None) -> Dat
     """
     schema = schema or df.schema
     writer = df.select(*schema.names).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(str(path))
+    writer.option(_MARK_SUCCESS, True).mode("overwrite").csv(str(path))
     return read_csv(df.sparkSession, path, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder made by `write_csv`, failing on any damaged line.
+    """Read a folder made by `write_csv`, failing on an unfinished write or a damaged line.
 
     CSV cannot tell empty text from null, so `schema` decides: an empty field is empty text in a
     column that is not nullable.
     """
+    if not files.exists(spark, files.child(path, "_SUCCESS")):
+        raise FileNotFoundError(f"{path} holds no completely written table")
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     texts = [f.name for f in schema if isinstance(f.dataType, StringType) and not f.nullable]
     return reader.csv(str(path)).withColumns({c: F.coalesce(c, F.lit("")) for c in texts})

@@ -85,6 +85,14 @@ def test_the_three_steps_of_the_staged_job(spark, inputs, tmp_path, capsys):
     assert csv_lines(tmp_path / "ctr") == ["20,4,2,2.0", "10,5,4,1.25"]
 
 
+def test_a_step_refuses_what_an_earlier_one_left_unfinished(spark, inputs, tmp_path):
+    with pytest.raises(SystemExit, match="no committed table"):
+        run("prepare", inputs, tmp_path, "--mode", 2)
+    datasets.write_csv_folders(tmp_path, {"input": ["s1,0,u1,10"]})
+    with pytest.raises(SystemExit, match="no completely written table"):
+        run("report-clusters", tmp_path, tmp_path)
+
+
 def test_top_k_from_a_model_folder(spark, tmp_path):
     users = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])]
     artists = [(10, [2.0, 1.0]), (20, [-1.0, 2.0]), (21, [-1.0, 2.0]), (30, [1.0, 1.0])]
