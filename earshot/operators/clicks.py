@@ -44,10 +44,13 @@ def distinct_clicks(clicks: DataFrame, notification_artist: DataFrame) -> DataFr
 
 def click_counts(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
     """(user_key, artist_id, click_cnt): the number of evaluation rows of each pair."""
-    single = usable_clicks(clicks).selectExpr("notification_id", "user_key", "1 AS click_cnt")
-    pair = ["user_key", "artist_id"]
     return join_and_reduce(
-        single, notification_artist.dropna(), "notification_id", pair, "click_cnt"
+        usable_clicks(clicks).selectExpr("notification_id", "user_key", "1 AS click_cnt"),
+        notification_artist.dropna().groupBy("notification_id", "artist_id").count(),
+        key="notification_id",
+        by=["user_key", "artist_id"],
+        value="click_cnt",
+        weight="count",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.model import FactorModel
-from earshot.operators.clicks import distinct_clicks, evaluation_rows
+from earshot.operators.clicks import click_counts, distinct_clicks
 from earshot.operators.plays import drop_incomplete, listeners, usable_credits
 from earshot.operators.reports import triple_sizes
 from earshot.operators.skew import join_skewed
@@ -35,7 +35,7 @@ def stage_row_counts(
         ),
         _stages(pairs, training_pairs=rows),
         _stages(clicks, click_rows=rows),
-        _stages(evaluation_rows(clicks, notification_artist), evaluation_rows=rows),
+        _stages(click_counts(clicks, notification_artist), evaluation_rows=F.sum("click_cnt")),
         _stages(
             triples,
             click_triples=rows,

@@ -13,10 +13,10 @@ from earshot.operators.clicks import (
 from earshot.operators.ordering import first_per_group
 from earshot.operators.plays import (
     count_by_artist,
+    counted_credits,
     credits_of,
     distinct_credits,
     drop_incomplete,
-    usable_credits,
 )
 from earshot.operators.skew import join_and_reduce
 
@@ -59,10 +59,10 @@ def approx_artist_reach(activity: DataFrame, song_artist: DataFrame) -> DataFram
         F.hll_sketch_agg(F.xxhash64("user_key"), _SKETCH_BITS).alias("sketch"),
     )
     return (
-        songs.join(usable_credits(song_artist), "song_id")
+        songs.join(counted_credits(song_artist), "song_id")
         .groupBy("artist_id")
         .agg(
-            F.sum("play_cnt").alias("play_cnt"),
+            F.sum(F.col("play_cnt") * F.col("credit_cnt")).alias("play_cnt"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listener_estimate"),
         )
     )
@@ -142,7 +142,7 @@ def _user_days(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
     """(user_key, play_day, artist_id, play_cnt) for the plays with a valid date."""
     play_day = parse_day(F.col("play_date")).alias("play_day")
     plays = drop_incomplete(activity, need_times=False).select("user_key", "song_id", play_day)
-    return count_by_artist(plays.where(F.isnotnull("play_day")), distinct_credits(song_artist))
+    return count_by_artist(plays.where(F.isnotnull("play_day")), song_artist)
 
 
 def _daily_users(user_days: DataFrame, subject: str, day: str, count: str) -> DataFrame:

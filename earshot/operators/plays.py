@@ -1,7 +1,7 @@
 """From the play log to plays of artists.
 
-Training counts a repeated credit as often as it is stored. Listening statistics count it once, and
-so join to `distinct_credits`.
+Training counts a repeated credit as often as it is stored; listening statistics count it once.
+Either way repeats are folded before the join, so they never multiply the rows of a hit song.
 """
 
 from pyspark.sql import DataFrame
@@ -28,16 +28,29 @@ def distinct_credits(song_artist: DataFrame) -> DataFrame:
     return usable_credits(song_artist).distinct()
 
 
+def counted_credits(song_artist: DataFrame) -> DataFrame:
+    """Each usable (song_id, artist_id) once, with its number of rows as `credit_cnt`."""
+    credits = usable_credits(song_artist).groupBy("song_id", "artist_id")
+    return credits.agg(F.count("*").alias("credit_cnt"))
+
+
 def plays_with_artists(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
     """Credit each row of `plays` to every artist of its song; a hit song is split over tasks."""
     return join_skewed(plays, usable_credits(song_artist), "song_id")
 
 
-def count_by_artist(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
-    """`plays_with_artists`, counted as `play_cnt` by artist and the other columns but the song."""
-    by = [*(name for name in plays.columns if name != "song_id"), "artist_id"]
-    single = plays.withColumn("play_cnt", F.lit(1))
-    return join_and_reduce(single, usable_credits(song_artist), "song_id", by, "play_cnt")
+def count_by_artist(
+    plays: DataFrame, song_artist: DataFrame, repeated_credits: bool = False
+) -> DataFrame:
+    """`plays` counted as `play_cnt` by artist and by all their columns but the song."""
+    return join_and_reduce(
+        plays.withColumn("play_cnt", F.lit(1)),
+        counted_credits(song_artist),
+        key="song_id",
+        by=[*(name for name in plays.columns if name != "song_id"), "artist_id"],
+        value="play_cnt",
+        weight="credit_cnt" if repeated_credits else None,
+    )
 
 
 def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool = True) -> DataFrame:
@@ -48,7 +61,7 @@ def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool =
     the key.
     """
     plays = drop_incomplete(activity, need_times).select("user_key", "song_id")
-    return count_by_artist(plays, song_artist)
+    return count_by_artist(plays, song_artist, repeated_credits=True)
 
 
 def listeners(activity: DataFrame, song_artist: DataFrame) -> DataFrame:

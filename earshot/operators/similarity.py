@@ -28,6 +28,7 @@ def similar_audiences(listeners: DataFrame, threshold: float = 0.8) -> DataFrame
     members, links = _linked_audiences(listeners, threshold)
     twins = members.where((F.col("artist_cnt") > 1) & (F.col("artist_id") == F.col("cluster_id")))
     links = links.union(twins.select("cluster_id", "cluster_id", F.lit(1.0)))
+    links = materialize(links, "similar-audiences")
     members = members.select("cluster_id", "artist_id")
     half = join_skewed(members.toDF("small", "one"), links, "small")
     pairs = join_skewed(spread(half, "one"), members.toDF("large", "other"), "large")
@@ -60,10 +61,10 @@ def _linked_audiences(listeners: DataFrame, threshold: float) -> tuple[DataFrame
     listeners = materialize(listeners, "listeners")
     members = assign_cluster_ids(listeners)
     sets = cluster_audiences(listeners, members)
-    degrees = sets.groupBy("user_key").agg(F.count("*").alias("degree"))
-    sets = materialize(sets.join(degrees, "user_key"), "listener-degrees")
+    degrees = materialize(sets.groupBy("user_key").agg(F.count("*").alias("degree")), "degrees")
+    sets = materialize(join_skewed(sets, degrees, "user_key"), "listener-degrees")
     candidates = materialize(_candidates(sets, threshold), "candidates")
-    return members, materialize(_confirmed(sets, candidates, threshold), "similar-audiences")
+    return members, _confirmed(sets, candidates, threshold)
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:

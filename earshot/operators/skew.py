@@ -51,19 +51,23 @@ def join_and_reduce(
     key: str,
     by: Sequence[str],
     value: str,
-    reducer: Callable[[str], Column] = F.sum,
+    reducer: Callable[[Column], Column] = F.sum,
     how: str = "inner",
+    weight: str | None = None,
 ) -> DataFrame:
     """(`by`, `value`): `join_skewed`, then the sum, minimum or maximum of `value` per group.
 
     If the join has to shuffle, `facts` is reduced beforehand as well, so that no raw row is ever
-    shuffled and any number of copies travels as one row.
+    shuffled and any number of copies travels as one row. Copies in `lookup` should come counted
+    too, in the column `weight`, which multiplies the value.
     """
-    reduced = reducer(value).alias(value)
     rows = facts
     if not is_broadcastable(lookup):
-        rows = facts.groupBy(*(name for name in facts.columns if name != value)).agg(reduced)
-    return join_skewed(rows, lookup, key, how, like=facts).groupBy(*by).agg(reduced)
+        others = (name for name in facts.columns if name != value)
+        rows = facts.groupBy(*others).agg(reducer(F.col(value)).alias(value))
+    weighted = F.col(value) * F.col(weight) if weight else F.col(value)
+    joined = join_skewed(rows, lookup, key, how, like=facts)
+    return joined.groupBy(*by).agg(reducer(weighted).alias(value))
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:

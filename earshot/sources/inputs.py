@@ -49,7 +49,7 @@ class Inputs:
         path = files.child(self.folder, feed.folder)
         return feeds.read_feed(self.spark, path, feed, self.text_notification_id)
 
-    def stream(self, feed: Feed, max_files: int | None = None) -> DataFrame:
+    def stream(self, feed: Feed, max_files: int) -> DataFrame:
         """The rows of `feed` as its files land, at most `max_files` files to a micro-batch."""
         if files.exists(self.spark, self._table(feed)):
             # A file stream takes a folder or a pattern; the braces let it follow a lone file too.
@@ -62,13 +62,13 @@ class Inputs:
         return files.child(self.folder, f"{feed.table}.parquet")
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
     """(file_name, line_text) for the text files that land in `folder`."""
     lines = _stream_reader(spark, max_files).text(str(folder))
     return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+def _stream_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
     # By default a file stream ignores files whose time stamp is a week behind the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxFilesPerTrigger", max_files)

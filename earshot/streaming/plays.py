@@ -10,7 +10,13 @@ from earshot.functions.fields import parse_day, parse_epoch_seconds
 from earshot.model import Settings
 from earshot.operators.least_squares import solve_vectors
 from earshot.operators.listening import hourly_artist_plays
-from earshot.operators.plays import credits_of, drop_incomplete, play_counts, plays_with_artists
+from earshot.operators.plays import (
+    counted_credits,
+    credits_of,
+    drop_incomplete,
+    play_counts,
+    plays_with_artists,
+)
 from earshot.plans.deliveries import tables
 from earshot.sources import files
 from earshot.sources.feeds import ACTIVITY, project_columns
@@ -126,10 +132,10 @@ def update_user_vectors(
     A batch solves and stores only the users it touches. Every play is one explicit rating.
     """
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
-    credits = credits_of(inputs.song_artist, model.artist_factors)
+    credits = counted_credits(credits_of(inputs.song_artist, model.artist_factors))
     plays = drop_incomplete(inputs.stream(ACTIVITY, pace.max_files)).select("user_key", "song_id")
     vectors = solve_vectors(
-        plays_with_artists(plays, credits).withColumn("play_cnt", F.lit(1)),
+        plays_with_artists(plays, credits).withColumnRenamed("credit_cnt", "play_cnt"),
         "user_key",
         model.artist_factors,
         Settings(rank=model.rank),

@@ -32,7 +32,7 @@ class Pace:
     """
 
     interval: str | None = None
-    max_files: int | None = None
+    max_files: int = 10_000
 
 
 def to_files(rows: DataFrame, folder: str, pace: Pace, *partition_by: str) -> StreamingQuery:

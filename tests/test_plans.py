@@ -53,12 +53,14 @@ def test_top_k_groups_are_trimmed_before_the_shuffle(spark, odd, large_scale, na
     assert re.search(r"WindowGroupLimit .*Partial", plan(QUERIES[name](spark, odd)))
 
 
-def test_plays_are_filtered_in_the_scan_and_counted_before_their_one_shuffle(spark, sample):
+def test_plays_are_filtered_in_the_scan_and_shuffled_only_as_counts(spark, sample):
     inputs = Inputs(spark, sample)
     text = plan(play_counts(inputs.activity, inputs.song_artist, need_times=False))
     assert "ReadSchema: struct<user_key:string,song_id:string>" in text
     assert "PushedFilters: [IsNotNull(user_key), IsNotNull(song_id)]" in text
-    assert text.count("Exchange hashpartitioning") == 1 and "partial_sum" in text
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#", text)
+    assert shuffled_by == [("user_key", "artist_id"), ("song_id", "artist_id")]
+    assert text.count("Exchange hashpartitioning") == 2 and "partial_sum" in text
 
 
 def test_the_dictionary_needs_no_window(spark, sample):

@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from earshot.operators.clicks import click_counts
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.ordering import numbered, numbered_within, running_totals
+from earshot.operators.plays import play_counts
 from earshot.operators.skew import join_and_reduce, join_skewed, repeat_rows
 from tests.compare import assert_same_rows, rows
 
@@ -53,6 +55,16 @@ def test_facts_are_reduced_before_a_join_that_shuffles(session):
     assert plan.index("Join Inner") < plan.rindex("Aggregate")
 
 
+def test_copies_on_both_sides_are_multiplied_as_numbers_not_as_rows(spark):
+    copies = spark.range(1_000_000)
+    plays = copies.selectExpr("'u' user_key", "'1' played_at", "'s' song_id", "'d' play_date")
+    credits = copies.selectExpr("'s' song_id", "7L artist_id")
+    assert rows(play_counts(plays, credits)) == [("u", 7, 10**12)]
+    clicks = copies.selectExpr("1L notification_id", "'u' user_key")
+    links = copies.selectExpr("1L notification_id", "7L artist_id")
+    assert rows(click_counts(clicks, links)) == [("u", 7, 10**12)]
+
+
 def test_a_huge_count_is_expanded_by_many_tasks(session, monkeypatch):
     monkeypatch.setattr("earshot.operators.skew.MAX_COPIES", 100)
     counts = session.createDataFrame([("hot", 20_001), ("cool", 1)], "key string, n bigint")
