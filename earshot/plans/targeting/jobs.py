@@ -7,6 +7,7 @@ from earshot.model import PREFERENCE_SETTINGS, Settings
 from earshot.operators import targeting
 from earshot.operators.clicks import clicked_pairs, distinct_links, notified_artists
 from earshot.operators.evaluation import with_hits
+from earshot.operators.sizing import parallelism
 from earshot.operators.skew import join_skewed
 from earshot.operators.tastes import taste_clusters
 from earshot.operators.top_k import top_artists, top_share_of_users, top_users
@@ -44,8 +45,10 @@ def write_send_lists(
     lists = targeting.send_lists(audiences, links)
     if most_per_user is not None:
         lists = targeting.cap_per_user(lists, most_per_user)
-    writer = lists.hint("rebalance", "notification_id").write.partitionBy("notification_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(lists_folder))
+    # Ranges keep a short list in one file and spread a long one over many tasks.
+    ranges = lists.repartitionByRange(parallelism(spark), "notification_id", "user_key")
+    writer = ranges.write.partitionBy("notification_id").option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(str(lists_folder))
     return lists
 
 
