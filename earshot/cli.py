@@ -13,26 +13,52 @@ from earshot.catalog import all_queries
 from earshot.plans.audiences import jobs as audiences
 from earshot.plans.campaign import jobs as campaign
 from earshot.plans.deliveries import jobs as deliveries
+from earshot.plans.deliveries import tables
 from earshot.plans.models import jobs as models
 from earshot.plans.recommendations import jobs as recommendations
 from earshot.plans.staging import jobs as staging
 from earshot.plans.targeting import jobs as targeting
 from earshot.sources.models import load_model, read_mllib_model
 from earshot.sources.outputs import write_parquet
+from earshot.sources.store import Store
 from earshot.streaming import clicks, conversions, plays
 from earshot.streaming.sinks import await_all
 
 SHOWN_ROWS = 20
+STORED_TABLES = (
+    tables.USERS,
+    tables.REPORT,
+    deliveries.CREDITS,
+    deliveries.LOADED_FILES,
+    models.RECOMMENDATIONS,
+    models.HIT_TOTALS,
+    targeting.MEMBERS,
+    targeting.AUDIENCES,
+    tables.PLAY_COUNTS,
+    plays.HOURLY_PLAYS,
+    plays.USER_VECTORS,
+    clicks.SCORED_CLICKS,
+    conversions.MATCHES,
+)
 
 
 def run_query(spark: SparkSession, name: str, data_folder: str) -> DataFrame:
     """Answer the named query from a data folder; the README lists the queries."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(queries)}")
+        raise ValueError(f"unknown query {name!r}; choose from: {', '.join(queries)}")
     return queries[name](spark, data_folder)
 
 
+def read_table(spark: SparkSession, store_folder: str, name: str) -> DataFrame:
+    """Read the current rows of a table that a job keeps in a store."""
+    store = Store(spark, store_folder)
+    held = {table.name: table for table in STORED_TABLES if table in store}
+    if name not in held:
+        raise ValueError(f"no table {name!r} in {store_folder}; it holds {sorted(held)}")
+    return store.read(held[name])
+
+
 def top_users(spark: SparkSession, model_folder: str, artists: str, k: int = 5) -> DataFrame:
     """Find the best users for `artists`: ids joined by commas, or a Parquet table of artist_id."""
     try:
@@ -91,6 +117,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-report": clicks.publish_report,
     "stream-scores": clicks.score_clicks,
     "stream-conversions": conversions.match_clicks_to_plays,
+    "read-table": read_table,
     "query": run_query,
 }
 

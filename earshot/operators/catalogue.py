@@ -105,13 +105,17 @@ class Catalogue:
             known = join_skewed(marked, self._artists.select("artist_id"), "artist_id", "left_semi")
             users = _with_marks(users, known.withColumn("_artist_block", own_artist_block))
         keys = ["_user_block", "_artist_block"]
-        arrow_schema = to_arrow_schema(schema)
+        user_columns = [name for name in users.columns if name not in keys]
+        artist_columns = self._artists.columns
 
-        def scan_cell(user_rows: pa.Table, artist_rows: pa.Table) -> pa.Table:
-            batches = run(user_rows.drop_columns(keys), artist_rows.drop_columns(keys))
-            return pa.Table.from_batches(list(batches), arrow_schema)
+        def scan_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(list(batches))
+            user_rows = rows.filter(rows["user_id"].is_valid()).select(user_columns)
+            yield from run(user_rows, rows.filter(rows["user_id"].is_null()).select(artist_columns))
 
-        return users.groupBy(*keys).cogroup(artists.groupBy(*keys)).applyInArrow(scan_cell, schema)
+        # A union, because a cogroup would have to hold all of a cell's output at once.
+        cells = users.unionByName(artists, allowMissingColumns=True)
+        return cells.groupBy(*keys).applyInArrow(scan_cell, schema)
 
 
 def _with_marks(users: DataFrame, marked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training factor models from plays."""
 
 import math
+from dataclasses import replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from earshot.operators.plays import credits_of, play_counts
 from earshot.operators.skew import repeat_rows
 from earshot.sources.scratch import materialize
 
-# MLlib keeps all ratings of one user or artist in one task's memory; this many still fit.
-MAX_RATINGS_PER_ID = 20_000_000
-# Each of its tasks also keeps a buffer for every pair of blocks, which limits their number.
+# MLlib deals users and artists into blocks by id, and keeps a block's ratings in one task's memory:
+# how many it should get on average, and how many still fit.
 RATINGS_PER_BLOCK = 2_000_000
+MAX_RATINGS_PER_BLOCK = 20_000_000
+# Each of its tasks also keeps a buffer for every pair of blocks, which limits their number.
 MAX_BLOCKS = 500
 
 
@@ -38,9 +40,9 @@ def constant_ratings(pairs: DataFrame, value: float = 1.0) -> DataFrame:
 def train_als(users: DataFrame, pairs: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit a model, with dictionary `users`, to a written table of (user_id, artist_id, play_cnt).
 
-    MLlib does the fitting if it can. Ids beyond 32 bits, a user or artist with more ratings than
-    one task should hold, or over a billion ratings go to `alternate`, which minimises the same loss
-    from the counts, by partial sums.
+    MLlib does the fitting if it can. Ids beyond 32 bits, a hot key that overfills its block, or
+    over a billion ratings go to `alternate`, which minimises the same loss from the counts, by
+    partial sums.
     """
     if blocks := _mllib_blocks(pairs, settings):
         sides = _fit_with_mllib(pairs, blocks, settings)
@@ -72,11 +74,10 @@ def fold_in(model: FactorModel, activity: DataFrame, song_artist: DataFrame) ->
 
 def materialized(model: FactorModel) -> FactorModel:
     """The same model with its factors written to scratch space, to be used more than once."""
-    return FactorModel(
-        model.users,
-        materialize(model.user_factors, "user-factors"),
-        materialize(model.artist_factors, "artist-factors"),
-        model.settings,
+    return replace(
+        model,
+        user_factors=materialize(model.user_factors, "user-factors"),
+        artist_factors=materialize(model.artist_factors, "artist-factors"),
     )
 
 
@@ -91,12 +92,14 @@ def _mllib_blocks(pairs: DataFrame, settings: Settings) -> int | None:
     rating_cnt, ids_fit = pairs.agg(ratings, F.bool_and(narrow)).first()
     if not ids_fit or rating_cnt > MAX_BLOCKS * RATINGS_PER_BLOCK:
         return None
-    if rating_cnt > MAX_RATINGS_PER_ID:
-        per_id = pairs.groupingSets([[name] for name in ids], *ids).agg(ratings)
-        if per_id.agg(F.max("rating_cnt")).first()[0] > MAX_RATINGS_PER_ID:
-            return None
     # Small data still gets up to eight blocks, to keep a machine's cores busy.
-    return max(math.ceil(rating_cnt / RATINGS_PER_BLOCK), min(8, math.ceil(rating_cnt / 25_000)))
+    blocks = max(math.ceil(rating_cnt / RATINGS_PER_BLOCK), min(8, math.ceil(rating_cnt / 25_000)))
+    if rating_cnt > MAX_RATINGS_PER_BLOCK:
+        dealt = pairs.withColumns({name: F.pmod(name, F.lit(blocks)) for name in ids})
+        loads = dealt.groupingSets([[name] for name in ids], *ids).agg(ratings)
+        if loads.agg(F.max("rating_cnt")).first()[0] > MAX_RATINGS_PER_BLOCK:
+            return None
+    return blocks
 
 
 def _fit_with_mllib(

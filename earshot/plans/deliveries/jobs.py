@@ -15,6 +15,7 @@ from earshot.operators.reports import triple_sizes
 from earshot.operators.skew import join_skewed
 from earshot.operators.validation import classify_lines, line_counts
 from earshot.plans.deliveries import tables
+from earshot.plans.deliveries.tables import PLAY_COUNTS
 from earshot.sources import feeds, files
 from earshot.sources.delivery import (
     delivered_lines,
@@ -29,7 +30,6 @@ from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 
 CREDITS = Table("credits")
-PLAY_COUNTS = Table("play_counts", tables.summed_by("user_key", "artist_id"))
 LOADED_FILES = Table("loaded_files")
 CLICKERS = Table("clickers")
 LINKS = Table("links")

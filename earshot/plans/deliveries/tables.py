@@ -11,12 +11,6 @@ from earshot.operators.reports import add_sizes, notification_report
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 
-SAVED = "saved"
-
-USERS = Table("users")
-ARTIST_SIZES = Table("artist_sizes")
-REPORT = Table("report")
-
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge of a table of counts: add up all columns but `keys`."""
@@ -28,6 +22,15 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+USERS = Table("users")
+PLAY_COUNTS = Table("play_counts", summed_by("user_key", "artist_id"))
+ARTIST_SIZES = Table("artist_sizes")
+REPORT = Table("report")
+
+# The source of the users that a dictionary began with.
+SAVED = "saved"
+
+
 def start_dictionary(store: Store, saved_users: DataFrame) -> None:
     """Begin `USERS` (user_key, user_id, source) with a model's dictionary, unless it has begun."""
     if USERS not in store:

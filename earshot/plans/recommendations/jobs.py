@@ -14,9 +14,10 @@ from earshot.sources.scratch import materialize
 def top_users_for_artists(
     spark: SparkSession, model_folder: str, artists: DataFrame, k: int = 5
 ) -> DataFrame:
-    """(artist_id, rank, user_id, user_key, score): the best users for each artist in `artists`.
+    """Find the best users for each artist_id in `artists`.
 
-    An artist without a vector gets no rows, and a user missing from the dictionary a null key.
+    Returns (artist_id, rank, user_id, user_key, score). An artist without a vector gets no rows,
+    and a user missing from the dictionary a null key.
     """
     model = load_model(spark, model_folder)
     users = model.user_factors.join(model.users, "user_id", "left")
@@ -24,7 +25,10 @@ def top_users_for_artists(
 
 
 def top_artists_for_users(spark: SparkSession, model_folder: str, k: int = 5) -> DataFrame:
-    """(user_id, rank, artist_id, score): the best artists for every user, played ones included."""
+    """Find the best artists for every user, played ones included.
+
+    Returns (user_id, rank, artist_id, score).
+    """
     model = load_model(spark, model_folder)
     return top_artists(model.user_factors, model.artist_factors, k)
 

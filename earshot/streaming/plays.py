@@ -18,6 +18,7 @@ from earshot.operators.plays import (
     plays_with_artists,
 )
 from earshot.plans.deliveries import tables
+from earshot.plans.deliveries.tables import PLAY_COUNTS
 from earshot.sources import files
 from earshot.sources.feeds import ACTIVITY, project_columns
 from earshot.sources.inputs import Inputs, stream_lines
@@ -34,7 +35,6 @@ def _latest_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-PLAY_COUNTS = Table("play_counts", tables.summed_by("user_key", "artist_id"))
 HOURLY_PLAYS = Table("hourly_plays", tables.summed_by("artist_id", "hour_start"))
 USER_VECTORS = Table("user_vectors", _latest_vectors)
 

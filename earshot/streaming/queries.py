@@ -23,7 +23,7 @@ def stream_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user by artist play counts that training needs."""
     folder = scratch_path(spark, "play-counts")
     await_all(plays.count_plays(spark, sf_dir, folder))
-    return Store(spark, folder).read(plays.PLAY_COUNTS)
+    return Store(spark, folder).read(tables.PLAY_COUNTS)
 
 
 def stream_hourly_artist_plays(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -124,6 +124,15 @@ def test_one_send_list_reads_alone_and_a_rerun_replaces_all(spark, odd, tmp_path
     assert_same_rows(spark.read.parquet(str(tmp_path / "notification_id=19")), expected)
 
 
+def test_a_stream_from_the_command_line_and_its_table(spark, inputs, tmp_path):
+    run("stream-play-counts", inputs, tmp_path / "counts", "--max-files", 1)
+    run("read-table", tmp_path / "counts", "play_counts", "--save-to", tmp_path / "copy")
+    counts = rows(spark.read.parquet(str(tmp_path / "copy")))
+    assert len(counts) == 8 and ("u1", 10, 2) in counts
+    with pytest.raises(SystemExit, match=r"it holds \['play_counts'\]"):
+        run("read-table", tmp_path / "counts", "plays")
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit):

@@ -110,7 +110,7 @@ def test_the_main_model_covers_the_training_rows_and_scores_near_zero(spark, req
 
 @pytest.mark.parametrize("most_ratings", [10**9, 10], ids=["mllib", "hot keys"])
 def test_the_implicit_model_beats_popularity(spark, sample, monkeypatch, most_ratings):
-    monkeypatch.setattr(training, "MAX_RATINGS_PER_ID", most_ratings)
+    monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", most_ratings)
     users, artists, plays = play_matrix(sample)
     entities = rows(queries.train_implicit_model(spark, sample))
     assert_same_rows([row[:3] for row in entities], tallies(users, artists, plays))
@@ -129,6 +129,23 @@ def test_partial_sums_solve_the_same_problem_as_mllib(spark, sample, settings):
     assert_same_rows(solved, model.user_factors, tolerance=1e-4)
 
 
+@pytest.mark.parametrize(
+    ("artist_id", "by_mllib"),
+    [
+        ("id % 64", True),
+        ("if(id % 3 = 0, 7, id % 64)", False),
+        ("id % 64 * 1000", False),
+        ("id % 64 + 2147483600", False),
+    ],
+    ids=["even", "hot artist", "ids in one block", "wide ids"],
+)
+def test_mllib_gets_only_what_fits_its_blocks(spark, monkeypatch, artist_id, by_mllib):
+    monkeypatch.setattr(training, "RATINGS_PER_BLOCK", 100)
+    monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", 200)
+    pairs = spark.range(800).selectExpr("id user_id", f"{artist_id} artist_id", "1L play_cnt")
+    assert training._mllib_blocks(pairs, Settings()) == (8 if by_mllib else None)
+
+
 def test_a_seed_decides_the_model(spark, tmp_path):
     folder = datasets.write_csv_folders(tmp_path, datasets.HAND_SIZED)
 
@@ -216,6 +233,7 @@ def test_tuning_keeps_the_settings_with_the_most_hits(spark, sample, tmp_path):
     grid = [replace(PREFERENCE_SETTINGS, rank=rank, iterations=4) for rank in (1, 8)]
     worse, better = sorted(jobs.tune_model(spark, sample, tmp_path, grid).collect())
     assert better.hit_cnt > worse.hit_cnt and (worse.is_best, better.is_best) == (False, True)
+    assert better.lift > 1.3
     assert load_model(spark, tmp_path).settings == grid[1]
 
 

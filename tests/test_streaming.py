@@ -20,7 +20,7 @@ ONE_BY_ONE = Pace(max_files=1)
 
 # Each job, whether it takes a model folder, and the table it keeps (None for plain Parquet).
 JOBS = {
-    "stream_play_counts": (plays.count_plays, False, plays.PLAY_COUNTS),
+    "stream_play_counts": (plays.count_plays, False, tables.PLAY_COUNTS),
     "stream_hourly_artist_plays": (plays.count_hourly_plays, False, plays.HOURLY_PLAYS),
     "stream_distinct_clicks": (clicks.pass_distinct_clicks, False, None),
     "stream_notification_ctr": (clicks.publish_report, True, tables.REPORT),
