@@ -3,13 +3,13 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.catalog import all_queries
 from earshot.plans.audiences import jobs as audiences
 from earshot.plans.campaign import jobs as campaign
 from earshot.plans.deliveries import jobs as deliveries
@@ -18,6 +18,7 @@ from earshot.plans.models import jobs as models
 from earshot.plans.recommendations import jobs as recommendations
 from earshot.plans.staging import jobs as staging
 from earshot.plans.targeting import jobs as targeting
+from earshot.registry import all_queries
 from earshot.sources.models import load_model, read_mllib_model
 from earshot.sources.outputs import write_parquet
 from earshot.sources.store import Store
@@ -126,6 +127,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master, memory and credentials come from Spark's own configuration."""
     given = vars(build_parser().parse_args(argv))
     job = COMMANDS[given["command"]]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("earshot").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"earshot {given['command']}").getOrCreate()
     try:
         result = job(spark, **_arguments(job, given))

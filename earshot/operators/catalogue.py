@@ -121,7 +121,8 @@ class Catalogue:
 def _with_marks(users: DataFrame, marked: DataFrame) -> DataFrame:
     """Give each user the list of their marked artists, which is no longer than one block."""
     keys = [name for name in marked.columns if name != "artist_id"]
-    lists = spread(marked, *keys).groupBy(*keys).agg(F.collect_list("artist_id").alias("_marked"))
+    by_user = spread(marked, *keys, beside=users).groupBy(*keys)
+    lists = by_user.agg(F.collect_list("artist_id").alias("_marked"))
     # A broadcast here would leave the kernel with as few tasks as the users have file splits.
     return users.join(lists.hint("shuffle_merge"), keys, "left")
 

@@ -34,9 +34,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` for work that costs far more per row than Spark's file splits assume."""
-    tasks = min(parallelism(df.sparkSession), math.ceil(input_bytes(df) / MIN_TASK_BYTES))
+def spread(df: DataFrame, *keys: str, beside: DataFrame | None = None) -> DataFrame:
+    """Partition by `keys` for work that costs far more per row than Spark's file splits assume.
+
+    A table that is then joined on those keys takes on this partitioning, so name it as `beside`.
+    """
+    size = input_bytes(df) + (0 if beside is None else input_bytes(beside))
+    tasks = min(parallelism(df.sparkSession), math.ceil(size / MIN_TASK_BYTES))
     return df.repartition(max(tasks, 1), *keys)
 
 

@@ -1,5 +1,6 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from earshot.operators.sizing import input_bytes, is_broadcastable, is_hashable, parallelism
 
+logger = logging.getLogger(__name__)
+
 # A hot key is cut into pieces of about this fraction of one task's fair share.
 PIECE_OF_TASK = 1 / 16
 # Every further key holds under 0.2% of the rows and is left to adaptive execution.
@@ -96,6 +99,7 @@ def _salts_per_key(facts: DataFrame, key: str) -> Column:
             keys_by_salts[2 ** math.ceil(math.log2(pieces))].append(value)
     salts = F.lit(1)
     for ways, values in keys_by_salts.items():
+        logger.info("splitting %d hot values of %s %d ways", len(values), key, ways)
         is_hot = F.col(key).isin([value for value in values if value is not None])
         if None in values:
             is_hot |= F.isnull(key)

@@ -1,5 +1,6 @@
 """Training factor models from plays."""
 
+import logging
 import math
 from dataclasses import replace
 
@@ -14,6 +15,8 @@ from earshot.operators.plays import credits_of, play_counts
 from earshot.operators.skew import repeat_rows
 from earshot.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # MLlib deals users and artists into blocks by id, and keeps a block's ratings in one task's memory:
 # how many it should get on average, and how many still fit.
 RATINGS_PER_BLOCK = 2_000_000
@@ -45,8 +48,10 @@ def train_als(users: DataFrame, pairs: DataFrame, settings: Settings = Settings(
     partial sums.
     """
     if blocks := _mllib_blocks(pairs, settings):
+        logger.info("training with MLlib in %d blocks: %s", blocks, settings)
         sides = _fit_with_mllib(pairs, blocks, settings)
     else:
+        logger.info("training by partial sums: %s", settings)
         sides = alternate(pairs, _random_start(pairs, settings), settings)
     user_factors, artist_factors = (
         side.withColumn("features", F.col("features").cast("array<float>")) for side in sides

@@ -1,5 +1,6 @@
 """The three steps of the staged job. They share nothing but the staging folder."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from earshot.sources.outputs import read_csv, write_csv
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 
+logger = logging.getLogger(__name__)
+
 TRAINING_MODE = "1"
 STAGED_SETTINGS = Settings(rating=10.0)
 
@@ -120,4 +123,6 @@ def _stage(rows: DataFrame, path: str, schema: str) -> Staged:
     written_rows = Observation()
     counted = rows.observe(written_rows, F.count("*").alias("row_cnt"))
     stored = write_csv(counted, path, StructType.fromDDL(schema))
-    return Staged(stored, written_rows.get["row_cnt"])
+    row_cnt = written_rows.get["row_cnt"]
+    logger.info("staged %d rows in %s", row_cnt, path)
+    return Staged(stored, row_cnt)

@@ -7,6 +7,7 @@ A store has one writer at a time and never deletes anything; see `Store.unused_f
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from earshot.concurrency import run_each
 from earshot.sources import files
 
+logger = logging.getLogger(__name__)
+
 # This many additions are folded into one part, this many such parts into one, and so on. A table
 # thus stays a few parts long while a row is rewritten only a few times.
 FOLD_WIDTH = 16
@@ -84,6 +87,7 @@ class Store:
         text = json.dumps(manifest, indent=1)
         files.create_text(self.spark, self._commit_file(manifest["version"]), text)
         self._manifest = manifest
+        logger.info("committed version %d of %s", self.version, self.path)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, folded or unfinished writes, for a retention job to remove."""

@@ -17,6 +17,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run the same plans on several data sets; compiling them once halves their time.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()

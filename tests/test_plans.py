@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from earshot.catalog import all_queries
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.plays import play_counts
+from earshot.operators.sizing import parallelism
+from earshot.operators.top_k import top_artists
+from earshot.registry import all_queries
 from earshot.sources.inputs import Inputs
 
 QUERIES = all_queries()
@@ -63,5 +65,15 @@ def test_plays_are_filtered_in_the_scan_and_shuffled_only_as_counts(spark, sampl
     assert text.count("Exchange hashpartitioning") == 2 and "partial_sum" in text
 
 
+def test_a_few_exclusions_do_not_squeeze_many_users_into_few_tasks(spark):
+    features = "array(float(id % 7)) AS features"
+    users = spark.range(1_000_000).selectExpr("id AS user_id", features)
+    artists = spark.range(3).selectExpr("id AS artist_id", features)
+    exclude = spark.range(40_000).selectExpr("id AS user_id", "0L AS artist_id")
+    text = plan(top_artists(users, artists, exclude=exclude))
+    tasks = re.findall(r"Exchange hashpartitioning\(user_id#\w+, (\d+)\)", text)
+    assert tasks == [str(parallelism(spark))] * 2
+
+
 def test_the_dictionary_needs_no_window(spark, sample):
     assert "Window" not in plan(user_dictionary(plays=Inputs(spark, sample).activity))

@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from earshot.catalog import all_queries
+from earshot.registry import all_queries
 from earshot.statements import all_statements
 from tests import limits
 from tests.compare import assert_as_stated
