@@ -22,7 +22,7 @@ def usable_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def clickers(clicks: DataFrame) -> DataFrame:
-    """Each (notification_id, user_key) that was clicked, once; works on batches and streams."""
+    """Each (notification_id, user_key) that was clicked, once."""
     return usable_clicks(clicks).select("notification_id", "user_key").distinct()
 
 

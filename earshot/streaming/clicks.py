@@ -1,17 +1,14 @@
 """Jobs on the live click log."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.model import FactorModel
-from earshot.operators.clicks import (
-    clickers,
-    clicks_with_artists,
-    distinct_clicks,
-    distinct_links,
-    usable_clicks,
-)
+from earshot.operators.clicks import clicks_with_artists, distinct_links, usable_clicks
 from earshot.operators.reports import triple_sizes
 from earshot.operators.scoring import with_scores
 from earshot.operators.skew import join_skewed, repeat_rows
@@ -26,13 +23,30 @@ from earshot.streaming.sinks import Pace, to_files, to_store
 SCORED_CLICKS = Table("scored_clicks")
 
 
+def first_clicks(clicks: DataFrame) -> DataFrame:
+    """Each (notification_id, user_key) of a stream once, in the batch that first shows it.
+
+    On a stream Spark shuffles every row to its state before it drops any. Each task therefore
+    drops the copies that it can see itself, or a flood of one click would all reach one task.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    pairs = usable_clicks(clicks).select("notification_id", "user_key")
+    return pairs.mapInArrow(drop_nearby_copies, pairs.schema).dropDuplicates()
+
+
 def pass_distinct_clicks(
     spark: SparkSession, input_folder: str, table_folder: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append each (notification_id, user_key, artist_id) to a Parquet table when it first shows."""
     inputs = Inputs(spark, input_folder)
-    clicks = inputs.stream(NOTIFICATION_CLICKS, pace.max_files)
-    return to_files(distinct_clicks(clicks, inputs.notification_artist), table_folder, pace)
+    clicks = first_clicks(inputs.stream(NOTIFICATION_CLICKS, pace.max_files))
+    triples = clicks_with_artists(clicks, distinct_links(inputs.notification_artist))
+    return to_files(triples, table_folder, pace)
 
 
 def publish_report(
@@ -53,8 +67,8 @@ def publish_report(
         report = tables.report_tables(store, triple_sizes(model, triples), notification_artist)
         store.commit(replace=report, properties=mark)
 
-    first_clicks = clickers(inputs.stream(NOTIFICATION_CLICKS, pace.max_files))
-    return to_store(first_clicks, store_folder, pace, write)
+    clicks = first_clicks(inputs.stream(NOTIFICATION_CLICKS, pace.max_files))
+    return to_store(clicks, store_folder, pace, write)
 
 
 def score_clicks(

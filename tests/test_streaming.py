@@ -110,6 +110,15 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, odd, tmp_p
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_one_click_is_thinned_before_the_state(spark, tmp_path):
+    logs = {"notification_clicks": ["1,u,20240301"] * 50_000, "notification_actor": ["1,7"]}
+    folder = datasets.write_csv_folders(tmp_path / "in", logs)
+    query = clicks.pass_distinct_clicks(spark, folder, tmp_path / "out")
+    await_all(query)
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, "u", 7)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_play_may_come_before_or_after_its_click(spark, tmp_path):
     def land(name: str, activity: list[str], clicked: list[str]) -> list[tuple]:
         logs = {"activity": activity, "notification_clicks": clicked}
