@@ -130,6 +130,7 @@ def refresh_report(
     so a store belongs to one model. Returns the report, one row per notification and artist.
     """
     store, model = Store(spark, store_folder), load_model(spark, model_folder)
+    tables.tie_to_model(store, model)
     if tables.REPORT not in store:
         inputs = Inputs(spark, input_folder)
         _count_clicks(store, model, inputs.clicks, inputs.notification_artist)

@@ -1,11 +1,13 @@
 """The stored tables that both deliveries and the live logs keep current."""
 
+import hashlib
 from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.model import FactorModel
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.reports import add_sizes, notification_report
 from earshot.sources.scratch import materialize
@@ -45,6 +47,19 @@ def add_users(store: Store, properties: Mapping[str, Any] | None = None, **logs:
         store.commit(add={USERS: added}, properties=properties)
 
 
+def tie_to_model(store: Store, model: FactorModel) -> None:
+    """Note which model a new store's running sums are made with, and refuse any other later on.
+
+    A model is known by the names of its artist files, which Spark makes unique for each write.
+    """
+    names = sorted(path.rsplit("/", 1)[-1] for path in model.artist_factors.inputFiles())
+    identity = hashlib.sha256("/".join(names).encode()).hexdigest()
+    if "model" not in store.properties:
+        store.commit(properties={"model": identity})
+    elif store.properties["model"] != identity:
+        raise ValueError(f"{store.path} was begun with another model; give this one a new folder")
+
+
 def report_tables(
     store: Store, added_sizes: DataFrame, notification_artist: DataFrame
 ) -> dict[Table, DataFrame]:

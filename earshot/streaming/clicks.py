@@ -58,6 +58,7 @@ def publish_report(
 ) -> StreamingQuery:
     """Commit the complete notification report after each batch, scoring only its new clicks."""
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
+    tables.tie_to_model(Store(spark, store_folder), model)
     notification_artist = inputs.notification_artist
 
     def write(store: Store, batch: DataFrame, mark: dict) -> None:

@@ -132,6 +132,7 @@ def update_user_vectors(
     A batch solves and stores only the users it touches. Every play is one explicit rating.
     """
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
+    tables.tie_to_model(Store(spark, store_folder), model)
     credits = counted_credits(credits_of(inputs.song_artist, model.artist_factors))
     plays = drop_incomplete(inputs.stream(ACTIVITY, pace.max_files)).select("user_key", "song_id")
     vectors = solve_vectors(

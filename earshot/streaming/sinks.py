@@ -14,6 +14,8 @@ from earshot.sources.store import Store
 
 BatchWriter = Callable[[Store, DataFrame, Mapping[str, Any]], None]
 
+_CHECKPOINT = "_checkpoint"
+
 # State is never evicted, so it belongs on disk, not on the heap where Spark keeps it by default.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,6 +52,9 @@ def to_store(
     rows, and a batch that Spark replays after a stop is recognised and skipped.
     """
     spark = rows.sparkSession
+    begun = "batch_id" in Store(spark, folder).properties
+    if begun and not files.exists(spark, files.child(folder, _CHECKPOINT)):
+        raise FileNotFoundError(f"{folder} holds batches but has lost its checkpoint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, folder)
@@ -78,7 +83,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def _writer(rows: DataFrame, folder: str, pace: Pace) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", files.child(folder, "_checkpoint"))
+    writer = rows.writeStream.option("checkpointLocation", files.child(folder, _CHECKPOINT))
     if pace.interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=pace.interval)

@@ -110,6 +110,12 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, odd, tmp_p
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_store_without_its_checkpoint_is_refused(spark, odd, tmp_path):
+    Store(spark, tmp_path).commit(properties={"batch_id": 0})
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        plays.count_plays(spark, odd, tmp_path)
+
+
 def test_a_flood_of_one_click_is_thinned_before_the_state(spark, tmp_path):
     logs = {"notification_clicks": ["1,u,20240301"] * 50_000, "notification_actor": ["1,7"]}
     folder = datasets.write_csv_folders(tmp_path / "in", logs)
