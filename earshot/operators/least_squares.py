@@ -1,8 +1,8 @@
-"""Least-squares vectors from play counts, for the cases that MLlib's ALS does not cover.
+"""Alternating least squares from play counts, and solving one side against fixed vectors.
 
-Those are solving one side against fixed vectors, starting from given vectors, and ids or hot keys
-too large for MLlib. A vector's normal equations are plain sums over its pairs, so they are added up
-in parts wherever the pairs lie, and no task needs all listeners of one artist.
+A vector's normal equations are plain sums over its pairs, so they are added up in parts wherever
+the pairs lie. Unlike with MLlib's ALS, no task needs all listeners of one artist, ids may take 64
+bits, a pair played a million times is one row, and training can start from given vectors.
 
 A row of `terms` holds those sums: the upper triangle of the matrix, the right-hand side and the
 number of ratings.
@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from earshot.functions.vectors import flatten, to_lists, to_matrix
 from earshot.model import Settings
-from earshot.operators.sizing import spread
+from earshot.operators.sizing import spread, task_count
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
 
@@ -31,9 +31,16 @@ def solve_vectors(
 ) -> DataFrame:
     """(`side`, rating_cnt, features): the best vector for each `side` with `partners` held fixed.
 
-    `pairs` has `side`, the id column of `partners` and `play_cnt`; it may be a stream. Pairs whose
-    partner has no vector are left out.
+    `pairs` has `side`, the id column of `partners` and `play_cnt`. Pairs whose partner has no
+    vector are left out.
     """
+    shared = _gram(partners, settings.rank) if settings.implicit else 0.0
+    summed = summed_terms(pairs, side, partners, settings)
+    return with_solutions(summed, settings, shared).drop("terms")
+
+
+def summed_terms(pairs: DataFrame, side: str, partners: DataFrame, settings: Settings) -> DataFrame:
+    """(`side`, terms): the normal equations that `solve_vectors` solves."""
     (partner_id,) = (name for name in partners.columns if name != "features")
     weight, target, ratings = _pair_terms(F.col("play_cnt"), settings)
     rated = join_skewed(pairs, partners, partner_id).withColumns(
@@ -44,15 +51,26 @@ def solve_vectors(
         *(f"sum(_target * double(features[{i}]))" for i in range(settings.rank)),
         "double(sum(_ratings))",
     ]
-    summed = rated.groupBy(side).agg(F.expr(f"array({', '.join(sums)})").alias("terms"))
-    shared = _gram(partners, settings.rank) if settings.implicit else 0.0
+    return rated.groupBy(side).agg(F.expr(f"array({', '.join(sums)})").alias("terms"))
+
+
+def added_terms(parts: DataFrame, key: str, rank: int) -> DataFrame:
+    """(`key`, terms): the sum of the rows of `parts` that share a key."""
+    total = F.expr(f"array({', '.join(f'sum(terms[{i}])' for i in range(_term_count(rank)))})")
+    return parts.groupBy(key).agg(total.alias("terms"))
+
+
+def with_solutions(
+    summed: DataFrame, settings: Settings, shared: np.ndarray | float = 0.0
+) -> DataFrame:
+    """Add `rating_cnt` and `features` to rows of `terms`; `shared` is added to every matrix."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def solve(terms: pa.Array) -> pa.Array:
         return to_lists(_solve(to_matrix(terms), shared, settings))
 
     rating_cnt = F.element_at("terms", -1).cast("bigint")
-    return summed.select(side, rating_cnt.alias("rating_cnt"), solve("terms").alias("features"))
+    return summed.withColumns({"rating_cnt": rating_cnt, "features": solve("terms")})
 
 
 def alternate(
@@ -87,8 +105,12 @@ def _alternate_with_artists_held(
     )
     artist_ids = start["artist_id"].to_numpy()
     artists = to_matrix(start["features"])
+    # A shuffle adds up the tasks' terms only if all of them together would be too many to hold.
+    tasks = task_count(histories)
+    shuffle = tasks * (len(artists) + 1) * _term_count(settings.rank) > MAX_HELD_TERMS
     for _ in range(settings.iterations):
-        previous, artists = artists, _next_artists(histories, artist_ids, artists, settings)
+        previous = artists
+        artists = _next_artists(histories, artist_ids, artists, settings, shuffle)
 
     def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, users in _solved_batches(batches, artist_ids, previous, settings):
@@ -103,7 +125,11 @@ def _alternate_with_artists_held(
 
 
 def _next_artists(
-    histories: DataFrame, artist_ids: np.ndarray, artists: np.ndarray, settings: Settings
+    histories: DataFrame,
+    artist_ids: np.ndarray,
+    artists: np.ndarray,
+    settings: Settings,
+    shuffle: bool,
 ) -> np.ndarray:
     width, upper = _term_count(settings.rank), np.triu_indices(settings.rank)
 
@@ -119,9 +145,9 @@ def _next_artists(
         yield pa.record_batch({"row": touched, "terms": to_lists(terms[touched])})
 
     parts = histories.mapInArrow(add_up, "row bigint, terms array<double>")
-    total = F.expr(f"array({', '.join(f'sum(terms[{i}])' for i in range(width))})")
-    summed = parts.groupBy("row").agg(total.alias("terms")).toArrow().sort_by("row")
-    terms = to_matrix(summed["terms"])
+    gathered = (added_terms(parts, "row", settings.rank) if shuffle else parts).toArrow()
+    row = gathered["row"].to_numpy()
+    terms = np.column_stack([np.bincount(row, term) for term in to_matrix(gathered["terms"]).T])
     return _solve(terms[:-1], terms[-1, : len(upper[0])] if settings.implicit else 0.0, settings)
 
 

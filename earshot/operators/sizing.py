@@ -1,6 +1,7 @@
 """Size estimates from query plans, which choose a strategy without running a job."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_count(table: DataFrame) -> int:
+    """The number of tasks that scan a written table."""
+    return table._jdf.queryExecution().toRdd().getNumPartitions()
+
+
+def needs_shuffle(df: DataFrame) -> bool:
+    """Whether computing `df` again would repeat a join, an aggregation or a window."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return bool(re.search(r"^[ :+-]*(Join|Aggregate|Window)\b", plan, re.MULTILINE))
+
+
 def spread(df: DataFrame, *keys: str, beside: DataFrame | None = None) -> DataFrame:
     """Partition by `keys` for work that costs far more per row than Spark's file splits assume.
 

@@ -4,7 +4,6 @@ import logging
 import math
 from dataclasses import replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +16,6 @@ from earshot.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# MLlib deals users and artists into blocks by id, and keeps a block's ratings in one task's memory:
-# how many it should get on average, and how many still fit.
-RATINGS_PER_BLOCK = 2_000_000
-MAX_RATINGS_PER_BLOCK = 20_000_000
-# Each of its tasks also keeps a buffer for every pair of blocks, which limits their number.
-MAX_BLOCKS = 500
-
 
 def encoded_play_counts(
     activity: DataFrame, song_artist: DataFrame, need_times: bool = True
@@ -43,16 +35,11 @@ def constant_ratings(pairs: DataFrame, value: float = 1.0) -> DataFrame:
 def train_als(users: DataFrame, pairs: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit a model, with dictionary `users`, to a written table of (user_id, artist_id, play_cnt).
 
-    MLlib does the fitting if it can. Ids beyond 32 bits, a hot key that overfills its block, or
-    over a billion ratings go to `alternate`, which minimises the same loss from the counts, by
-    partial sums.
+    The random start depends only on the seed and the artists' ids, and `alternate` works from the
+    counts at every size. So one seed gives one model, up to rounding, on any cluster.
     """
-    if blocks := _mllib_blocks(pairs, settings):
-        logger.info("training with MLlib in %d blocks: %s", blocks, settings)
-        sides = _fit_with_mllib(pairs, blocks, settings)
-    else:
-        logger.info("training by partial sums: %s", settings)
-        sides = alternate(pairs, _random_start(pairs, settings), settings)
+    logger.info("training: %s", settings)
+    sides = alternate(pairs, _random_start(pairs, settings), settings)
     user_factors, artist_factors = (
         side.withColumn("features", F.col("features").cast("array<float>")) for side in sides
     )
@@ -86,52 +73,6 @@ def materialized(model: FactorModel) -> FactorModel:
     )
 
 
-def _mllib_blocks(pairs: DataFrame, settings: Settings) -> int | None:
-    """How many blocks MLlib should use, or None if the pairs are beyond it.
-
-    The number depends on the data alone, so that a seed gives the same model on any cluster.
-    """
-    ratings = F.sum(F.lit(1) if settings.implicit else F.col("play_cnt")).alias("rating_cnt")
-    ids = ["user_id", "artist_id"]
-    narrow = (F.least(*ids) >= -(2**31)) & (F.greatest(*ids) < 2**31)
-    rating_cnt, ids_fit = pairs.agg(ratings, F.bool_and(narrow)).first()
-    if not ids_fit or rating_cnt > MAX_BLOCKS * RATINGS_PER_BLOCK:
-        return None
-    # Small data still gets up to eight blocks, to keep a machine's cores busy.
-    blocks = max(math.ceil(rating_cnt / RATINGS_PER_BLOCK), min(8, math.ceil(rating_cnt / 25_000)))
-    if rating_cnt > MAX_RATINGS_PER_BLOCK:
-        dealt = pairs.withColumns({name: F.pmod(name, F.lit(blocks)) for name in ids})
-        loads = dealt.groupingSets([[name] for name in ids], *ids).agg(ratings)
-        if loads.agg(F.max("rating_cnt")).first()[0] > MAX_RATINGS_PER_BLOCK:
-            return None
-    return blocks
-
-
-def _fit_with_mllib(
-    pairs: DataFrame, blocks: int, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    if settings.implicit:
-        ratings = pairs.withColumnRenamed("play_cnt", "rating")
-    else:
-        ratings = constant_ratings(pairs, settings.rating)
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        alpha=settings.confidence,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_id",
-        itemCol="artist_id",
-    ).fit(ratings)
-    return (
-        fitted.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features"),
-        fitted.itemFactors.select(F.col("id").cast("bigint").alias("artist_id"), "features"),
-    )
-
-
 def _random_start(pairs: DataFrame, settings: Settings) -> DataFrame:
     """Small positive artist vectors that depend only on the seed and the id."""
     draws = (F.hash(F.lit(settings.seed), F.lit(i), "artist_id") for i in range(settings.rank))

@@ -5,10 +5,12 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from earshot.model import PREFERENCE_SETTINGS, Settings
 from earshot.operators import training
+from earshot.operators.holdout import time_quantile
 from earshot.operators.least_squares import solve_vectors
 from earshot.operators.propensity import click_propensity
 from earshot.plans.evaluation import queries as evaluation
@@ -17,9 +19,10 @@ from earshot.plans.targeting import jobs as targeting_jobs
 from earshot.plans.targeting import queries as targeting
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
+from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
 from earshot.streaming.queries import stream_user_vectors
-from tests import datasets
+from tests import datasets, limits
 from tests.compare import assert_same_rows, csv_lines, rows, select
 
 TIMED = """complete_plays JOIN credits USING (song_id)
@@ -108,9 +111,7 @@ def test_the_main_model_covers_the_training_rows_and_scores_near_zero(spark, req
     assert user_vectors.shape[1] == 5 and np.abs(user_vectors @ artist_vectors.T).max() < 1e-3
 
 
-@pytest.mark.parametrize("most_ratings", [10**9, 10], ids=["mllib", "hot keys"])
-def test_the_implicit_model_beats_popularity(spark, sample, monkeypatch, most_ratings):
-    monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", most_ratings)
+def test_the_implicit_model_beats_popularity(spark, sample):
     users, artists, plays = play_matrix(sample)
     entities = rows(queries.train_implicit_model(spark, sample))
     assert_same_rows([row[:3] for row in entities], tallies(users, artists, plays))
@@ -123,27 +124,42 @@ def test_the_implicit_model_beats_popularity(spark, sample, monkeypatch, most_ra
 @pytest.mark.parametrize("settings", [Settings(regularisation=0.1), PREFERENCE_SETTINGS])
 def test_partial_sums_solve_the_same_problem_as_mllib(spark, sample, settings):
     inputs = Inputs(spark, sample)
+    _, pairs = training.encoded_play_counts(inputs.activity, inputs.song_artist)
+    counts = pairs.withColumnRenamed("play_cnt", "rating")
+    fitted = ALS(
+        rank=settings.rank,
+        maxIter=2,
+        regParam=settings.regularisation,
+        implicitPrefs=settings.implicit,
+        alpha=settings.confidence,
+        userCol="user_id",
+        itemCol="artist_id",
+    ).fit(counts if settings.implicit else training.constant_ratings(pairs, settings.rating))
+    artists = fitted.itemFactors.withColumnRenamed("id", "artist_id")
+    solved = solve_vectors(pairs, "user_id", artists, settings).drop("rating_cnt")
+    assert_same_rows(solved, fitted.userFactors, tolerance=1e-4)
+
+
+@pytest.mark.parametrize("settings", [Settings(regularisation=0.1), PREFERENCE_SETTINGS])
+def test_one_seed_gives_one_model_under_any_partitioning_and_limits(spark, odd, settings):
+    inputs = Inputs(spark, odd)
     users, pairs = training.encoded_play_counts(inputs.activity, inputs.song_artist)
-    model = training.train_als(users, pairs, replace(settings, iterations=2))
-    solved = solve_vectors(pairs, "user_id", model.artist_factors, settings).drop("rating_cnt")
-    assert_same_rows(solved, model.user_factors, tolerance=1e-4)
-
-
-@pytest.mark.parametrize(
-    ("artist_id", "by_mllib"),
-    [
-        ("id % 64", True),
-        ("if(id % 3 = 0, 7, id % 64)", False),
-        ("id % 64 * 1000", False),
-        ("id % 64 + 2147483600", False),
-    ],
-    ids=["even", "hot artist", "ids in one block", "wide ids"],
-)
-def test_mllib_gets_only_what_fits_its_blocks(spark, monkeypatch, artist_id, by_mllib):
-    monkeypatch.setattr(training, "RATINGS_PER_BLOCK", 100)
-    monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", 200)
-    pairs = spark.range(800).selectExpr("id user_id", f"{artist_id} artist_id", "1L play_cnt")
-    assert training._mllib_blocks(pairs, Settings()) == (8 if by_mllib else None)
+
+    def factors(tasks: int) -> list[list[tuple]]:
+        dealt = materialize(pairs.repartition(tasks), "dealt")
+        model = training.train_als(users, dealt, replace(settings, iterations=3))
+        return [rows(model.user_factors), rows(model.artist_factors)]
+
+    expected = factors(1)
+    with pytest.MonkeyPatch.context() as patch:
+        # Many tasks, whose sums no longer fit in memory side by side.
+        patch.setattr("earshot.operators.sizing.MIN_TASK_BYTES", 100)
+        patch.setattr("earshot.operators.least_squares.MAX_HELD_TERMS", 1_500)
+        shuffled = factors(16)
+    with limits.shrunk(spark):
+        joined = factors(5)
+    for got, wanted in zip(shuffled + joined, expected * 2):
+        assert_same_rows(got, wanted, tolerance=1e-6)
 
 
 def test_a_seed_decides_the_model(spark, tmp_path):
@@ -167,6 +183,26 @@ def test_warm_start_equals_dense_alternation(spark, request, data):
         np.testing.assert_allclose(got, expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_drift_compares_the_top_fives_of_both_models(spark, request, data):
+    def top_five(vector, artists: list[int], vectors: np.ndarray) -> list[int]:
+        ranked = sorted(zip(-np.round(vectors @ vector, 9), artists))
+        return [artist for _, artist in ranked[:5]]
+
+    folder = request.getfixturevalue(data)
+    users, artists, _ = play_matrix(folder)
+    user_vectors, artist_vectors = warm_started(folder, 10)
+    saved_users = dict(select(folder, "SELECT user_key, features FROM known_users"))
+    saved_ids = [artist for artist, in select(folder, "SELECT artist_id FROM artist_factors")]
+    saved_vectors, expected = saved_artists(folder, saved_ids), []
+    for user, vector in zip(users, user_vectors):
+        if user in saved_users:
+            saved = top_five(saved_users[user], saved_ids, saved_vectors)
+            refreshed = top_five(vector, artists, artist_vectors)
+            expected.append((user, saved, refreshed, len(set(refreshed) - set(saved))))
+    assert_same_rows(queries.model_drift(spark, folder), expected)
+
+
 def test_warm_start_with_too_many_artists_to_hold(spark, odd, large_scale, tmp_path):
     settings = replace(jobs.WARM_START_SETTINGS, iterations=2)
     model = jobs.refresh_model(spark, odd, odd, tmp_path, settings).model
@@ -229,6 +265,13 @@ def test_late_plays_change_nothing_but_the_hits(spark, tmp_path):
     assert_same_rows(*results, tolerance=1e-6)
 
 
+def test_tuning_splits_at_the_midnight_nearest_to_the_share(spark):
+    days = [3] * 5 + [4] * 2 + [9] * 3
+    times = [(str(day * 86_400 + 7),) for day in days] + [("n/a",), (None,)]
+    activity = spark.createDataFrame(times, "played_at string")
+    assert [time_quantile(activity, share) // 86_400 for share in (0.5, 0.75, 1)] == [4, 5, 10]
+
+
 def test_tuning_keeps_the_settings_with_the_most_hits(spark, sample, tmp_path):
     grid = [replace(PREFERENCE_SETTINGS, rank=rank, iterations=4) for rank in (1, 8)]
     worse, better = sorted(jobs.tune_model(spark, sample, tmp_path, grid).collect())
