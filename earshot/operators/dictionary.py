@@ -45,8 +45,12 @@ def encode_users(df: DataFrame, dictionary: DataFrame, log: DataFrame | None = N
     """Add `user_id` to the rows whose `user_key` is in the dictionary; any user may be hot.
 
     `log` is the raw table behind `df`, if there is one, in which hot users are cheaper to spot.
+    Without it, a dictionary that was made from that table knows them by its `row_cnt`.
     """
-    return join_skewed(df, dictionary.select("user_key", "user_id"), "user_key", like=log)
+    counted = log is None and "row_cnt" in dictionary.columns
+    counts = dictionary.select("user_key", "row_cnt") if counted else None
+    ids = dictionary.select("user_key", "user_id")
+    return join_skewed(df, ids, "user_key", like=log, counts=counts)
 
 
 def _rows_in_first_log(logs: list[DataFrame]) -> DataFrame:

@@ -8,15 +8,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.sizing import input_bytes, is_broadcastable, is_hashable, parallelism
+from earshot.operators.sizing import (
+    input_bytes,
+    is_broadcastable,
+    is_hashable,
+    needs_shuffle,
+    parallelism,
+)
+from earshot.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 # A hot key is cut into pieces of about this fraction of one task's fair share.
 PIECE_OF_TASK = 1 / 16
-# Every further key holds under 0.2% of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 500
-# How much of the input is looked at to find the hot keys.
+# So many keys per task are salted at most; every further one holds under half a task's share.
+HOT_KEYS_PER_TASK = 2
+# How much of the input is counted to find the hot keys. The key column is read whole.
 SAMPLE_BYTES = 16 * 1024 * 1024
 # A stream cannot be sampled, so each of its keys is split this many ways.
 STREAM_SALTS = 8
@@ -25,7 +32,12 @@ MAX_COPIES = 100_000
 
 
 def join_skewed(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, in which any `key` may be hot, to `lookup`; inner, left or left_semi.
 
@@ -33,12 +45,21 @@ def join_skewed(
     keys are dealt out over many tasks, and each of those gets a copy of the key's lookup rows. The
     salt depends only on a row's content and input partition, so a retried task deals the same way.
 
-    Hot keys are found in a sample of `facts`, or of `like` if that is cheaper to compute.
+    Hot keys are taken from `counts`, a table of (`key`, number of rows), if there is one. Else they
+    are found in a sample of `like`, the raw table behind `facts`, or of `facts` itself, which is
+    written down first if it would be costly to compute twice.
     """
     if is_broadcastable(lookup):
         return facts.join(lookup, key, how)
-    sampled = facts if like is None else like
-    salts = F.lit(STREAM_SALTS) if sampled.isStreaming else _salts_per_key(sampled, key)
+    if facts.isStreaming:
+        salts = F.lit(STREAM_SALTS)
+    elif counts is not None:
+        salts = _salts_per_key(counts.toDF(key, "count").rollup(key).sum("count"), key)
+    else:
+        if like is None:
+            like = facts = materialize(facts, "facts") if needs_shuffle(facts) else facts
+        fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(like), 1), 0.001))
+        salts = _salts_per_key(like.select(key).sample(fraction, seed=0).rollup(key).count(), key)
     salted = facts.withColumn(
         "_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     )
@@ -86,15 +107,15 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     return dealt.select(*columns, F.explode(F.array_repeat(F.lit(0), size))).select(*columns)
 
 
-def _salts_per_key(facts: DataFrame, key: str) -> Column:
+def _salts_per_key(rollup: DataFrame, key: str) -> Column:
     """How many ways to split a row's key: a power of two for hot keys, and one for the others."""
-    fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(facts), 1), 0.001))
-    counts = facts.select(key).sample(fraction, seed=0).rollup(key).count()
+    tasks = parallelism(rollup.sparkSession)
     # The rollup's grand total sorts first.
-    top = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).take(MAX_HOT_KEYS + 1)
+    counts = rollup.toDF(key, "_rows").orderBy(F.desc("_rows"), F.asc_nulls_first(key))
+    top = counts.take(HOT_KEYS_PER_TASK * tasks + 1)
     keys_by_salts = defaultdict(list)
     for value, count in top[1:]:
-        pieces = count / top[0]["count"] * parallelism(facts.sparkSession) / PIECE_OF_TASK
+        pieces = count / top[0][1] * tasks / PIECE_OF_TASK
         if pieces > 1:
             keys_by_salts[2 ** math.ceil(math.log2(pieces))].append(value)
     salts = F.lit(1)

@@ -5,12 +5,14 @@ from itertools import accumulate
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from earshot.operators.clicks import click_counts
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.ordering import numbered, numbered_within, running_totals
 from earshot.operators.plays import play_counts
 from earshot.operators.skew import join_and_reduce, join_skewed, repeat_rows
+from earshot.plans.staging.jobs import prepare
 from tests.compare import assert_same_rows, rows
 
 
@@ -55,6 +57,26 @@ def test_facts_are_reduced_before_a_join_that_shuffles(session):
     assert plan.index("Join Inner") < plan.rindex("Aggregate")
 
 
+def test_staging_the_plays_samples_them_only_for_hot_songs(session, sample, tmp_path, monkeypatch):
+    sampled, draw = [], DataFrame.sample
+
+    def noting(df, *args, **kwargs):
+        sampled.append(df.columns)
+        return draw(df, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrame, "sample", noting)
+    assert prepare(session, sample, tmp_path).row_cnt > 0
+    assert sampled == [["song_id"]]
+
+
+def test_costly_facts_are_computed_once(session):
+    calls = session.sparkContext.accumulator(0)
+    noted = F.udf(lambda value: calls.add(1) or value, "long").asNondeterministic()
+    facts = session.range(100).groupBy(noted("id").alias("key")).count()
+    assert join_skewed(facts, session.range(100).toDF("key"), "key").count() == 100
+    assert calls.value == 100
+
+
 def test_copies_on_both_sides_are_multiplied_as_numbers_not_as_rows(spark):
     copies = spark.range(1_000_000)
     plays = copies.selectExpr("'u' user_key", "'1' played_at", "'s' song_id", "'d' play_date")
