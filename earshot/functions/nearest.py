@@ -10,9 +10,6 @@ from earshot.functions.vectors import paired_dots
 _TILE_CELLS = 250_000
 # Far above the relative error that another order of summation can cause.
 _SLACK = 1e-12
-# A shortlist is complete once it holds all but this share of the matches of so many new queries.
-_PILOT_MISSES = 0.01
-_PILOT_QUERIES = 256
 
 
 class Matches(NamedTuple):
@@ -29,10 +26,12 @@ def best_matches(
     targets: np.ndarray,
     k: int,
     barred: tuple[np.ndarray, np.ndarray] | None = None,
+    decimals: int | None = None,
 ) -> Matches:
     """The `k` best targets of each query; of equal scores the earlier target wins.
 
-    `barred` lists (query, target) row numbers that must not match, ordered by query.
+    `barred` lists (query, target) row numbers that must not match, ordered by query. Given
+    `decimals`, scores are rounded to so many before they are compared.
 
     A fast matrix product only picks candidates. They are scored again in a fixed order of
     summation, because the product may give equal vectors slightly different scores.
@@ -40,6 +39,7 @@ def best_matches(
     k = min(k, len(targets))
     step = max(1, _TILE_CELLS // len(targets))
     slack = _SLACK * np.abs(queries).sum(axis=1) * np.abs(targets).max()
+    rounding = 0 if decimals is None else 2 * 10.0**-decimals
     found = []
     for start in range(0, len(queries), step):
         tile = slice(start, start + step)
@@ -49,29 +49,14 @@ def best_matches(
         if barred is not None:
             within = slice(*np.searchsorted(barred[0], [start, start + step]))
             rough[barred[0][within] - start, barred[1][within]] = -np.inf
-        floor = np.maximum(_floor_of_best(rough, k) - slack[tile], np.finfo(float).min)
+        floor = np.maximum(_floor_of_best(rough, k) - slack[tile] - rounding, np.finfo(float).min)
         query, target = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(targets))
-        found.append(_keep_best(queries, targets, query + start, target, k))
+        score = paired_dots(queries[query + start], targets[target])
+        score = score if decimals is None else np.round(score, decimals)
+        found.append(_keep_best(query + start, target, score, k))
     return Matches(*(np.concatenate(column) for column in zip(*found)))
 
 
-def shortlist(queries: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
-    """The rows of the targets that nearly all queries have their `k` best matches among.
-
-    Randomly drawn queries are searched exactly, a pilot at a time. Each pilot first tests the list
-    so far and then extends it, so the list grows for as long as the data calls for.
-    """
-    order = np.random.default_rng(0).permutation(len(queries))
-    listed = np.zeros(len(targets), bool)
-    for start in range(0, len(queries), _PILOT_QUERIES):
-        best = best_matches(queries[order[start : start + _PILOT_QUERIES]], targets, k).target
-        missed = np.mean(~listed[best])
-        listed[best] = True
-        if missed <= _PILOT_MISSES:
-            break
-    return np.flatnonzero(listed)
-
-
 def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, a value that at least `k` scores reach: the k-th highest of some stripes' maxima."""
     width = scores.shape[1]
@@ -80,10 +65,7 @@ def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, -k]
 
 
-def _keep_best(
-    queries: np.ndarray, targets: np.ndarray, query: np.ndarray, target: np.ndarray, k: int
-) -> Matches:
-    score = paired_dots(queries[query], targets[target])
+def _keep_best(query: np.ndarray, target: np.ndarray, score: np.ndarray, k: int) -> Matches:
     order = np.lexsort((target, -score, query))
     query, target, score = query[order], target[order], score[order]
     rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)

@@ -6,7 +6,7 @@ qualifies whatever its sign, and results are exact unless a name says otherwise.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -14,26 +14,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.functions.nearest import Matches, best_matches, shortlist
+from earshot.functions.nearest import best_matches
 from earshot.functions.vectors import paired_dots
 from earshot.operators.catalogue import BlockPair, Catalogue
 from earshot.operators.distributions import RANK_ERROR, score_quantiles
 from earshot.operators.ordering import first_per_group, numbered_within
+from earshot.sources.scratch import materialize
+
+# The size of a shortlist's first pilot, and the share of rows that a shortlist may miss.
+PILOT_USERS = 2_000
+_PILOT_MISSES = 0.01
+# Up to this many rows of a group, Spark trims it inside each task before the shuffle.
+MAX_TRIMMED = 1_000
 
 
 def top_artists(
-    users: DataFrame, artists: DataFrame, k: int = 5, exclude: DataFrame | None = None
+    users: DataFrame,
+    artists: DataFrame,
+    k: int = 5,
+    exclude: DataFrame | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """(user columns, rank, artist_id, score): each user's `k` best artists.
 
     `exclude` lists distinct pairs, by `artist_id` and one column of `users`, that are taken out
-    before the cut.
+    before the cut. Given `decimals`, scores are rounded, so that rounding noise decides no rank.
     """
+    _check(k)
 
-    def search(pair: BlockPair) -> Matches:
-        return best_matches(pair.users.vectors, pair.artists.vectors, k, pair.marked)
+    def kernel(pair: BlockPair) -> Iterator[dict]:
+        best = best_matches(pair.users.vectors, pair.artists.vectors, k, pair.marked, decimals)
+        yield _rows(pair, best.query, best.target, score=best.score, rank=best.rank)
 
-    return _search_per_user(users, artists, k, search, exclude)
+    catalogue = Catalogue(artists)
+    best = catalogue.scan(users, kernel, _schema(users).add("rank", "integer"), exclude)
+    if catalogue.is_split:
+        best = first_per_group(best, ["user_id"], [F.desc("score"), "artist_id"], k)
+    return best.select(*_user_columns(users), "rank", "artist_id", "score")
 
 
 def top_users(users: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
@@ -49,7 +66,12 @@ def top_users(users: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
         yield _rows(pair, best.target, best.query, score=best.score)
 
     finalists = Catalogue(artists).scan(users, kernel, _schema(users))
-    best = first_per_group(finalists, ["artist_id"], [F.desc("score"), "user_id"], k)
+    order = [F.desc("score"), "user_id"]
+    if k <= MAX_TRIMMED:
+        best = first_per_group(finalists, ["artist_id"], order, k)
+    else:
+        ranked = numbered_within(materialize(finalists, "finalists"), "artist_id", order, "rank")
+        best = ranked.where(F.col("rank") < k).withColumn("rank", F.expr("int(rank + 1)"))
     return best.select("artist_id", "rank", *_user_columns(users), "score")
 
 
@@ -84,16 +106,21 @@ def top_share_of_users(users: DataFrame, artists: DataFrame, percent: float = 1)
 def approx_top_artists(users: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """Like `top_artists`, but about one row in a hundred may be a near miss; scores stay true.
 
-    In a low-rank model few artists ever reach anyone's top. Each block of users finds those from a
-    pilot of its own members and searches only them.
+    In a low-rank model few artists ever reach anyone's top. A pilot of users, chosen by a hash of
+    their id, is searched exactly, and all users then search only the artists that it found. The
+    share of the pilot's rows whose artist it found just once tells how many rows the shortlist
+    would miss (Good-Turing), so the pilot grows for as long as the data calls for.
     """
-
-    def search(pair: BlockPair) -> Matches:
-        listed = shortlist(pair.users.vectors, pair.artists.vectors, k)
-        best = best_matches(pair.users.vectors, pair.artists.vectors[listed], k)
-        return best._replace(target=listed[best.target])
-
-    return _search_per_user(users, artists, k, search)
+    one_in = users.count() // PILOT_USERS
+    while one_in > 1:
+        pilot = users.where(F.pmod(F.xxhash64("user_id"), F.lit(one_in)) == 0)
+        found = top_artists(pilot.select("user_id", "features"), artists, k)
+        listed = materialize(found.groupBy("artist_id").count(), "shortlist")
+        lone, total = listed.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
+        if total and lone <= _PILOT_MISSES * total:
+            return top_artists(users, artists.join(listed, "artist_id", "left_semi"), k)
+        one_in //= 4
+    return top_artists(users, artists, k)
 
 
 def similar_artists(artists: DataFrame, k: int = 5) -> DataFrame:
@@ -115,26 +142,6 @@ def similar_artists(artists: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _search_per_user(
-    users: DataFrame,
-    artists: DataFrame,
-    k: int,
-    search: Callable[[BlockPair], Matches],
-    marked: DataFrame | None = None,
-) -> DataFrame:
-    _check(k)
-
-    def kernel(pair: BlockPair) -> Iterator[dict]:
-        best = search(pair)
-        yield _rows(pair, best.query, best.target, score=best.score, rank=best.rank)
-
-    catalogue = Catalogue(artists)
-    best = catalogue.scan(users, kernel, _schema(users).add("rank", "integer"), marked)
-    if catalogue.is_split:
-        best = first_per_group(best, ["user_id"], [F.desc("score"), "artist_id"], k)
-    return best.select(*_user_columns(users), "rank", "artist_id", "score")
-
-
 def _check(k: int) -> None:
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -10,6 +10,9 @@ from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
 from earshot.sources.scratch import materialize
 
+# Scores that agree in so many decimals count as tied when two models are compared.
+_DRIFT_DECIMALS = 9
+
 
 def top_users_for_artists(
     spark: SparkSession, model_folder: str, artists: DataFrame, k: int = 5
@@ -20,8 +23,9 @@ def top_users_for_artists(
     and a user missing from the dictionary a null key.
     """
     model = load_model(spark, model_folder)
-    users = model.user_factors.join(model.users, "user_id", "left")
-    return top_users(users, model.factors_of(artists), k)
+    best = top_users(model.user_factors, model.factors_of(artists), k)
+    keyed = best.join(model.users, "user_id", "left")
+    return keyed.select("artist_id", "rank", "user_id", "user_key", "score")
 
 
 def top_artists_for_users(spark: SparkSession, model_folder: str, k: int = 5) -> DataFrame:
@@ -50,3 +54,23 @@ def recommend_with_fallback(model: FactorModel, inputs: Inputs, k: int = 5) -> D
     return personal.select(
         "user_key", "rank", "artist_id", "score", F.lit("model").alias("source")
     ).union(general.select("user_key", F.col("pos") + 1, "col", F.lit(None), F.lit("popular")))
+
+
+def compare_models(spark: SparkSession, live_folder: str, new_folder: str, k: int = 5) -> DataFrame:
+    """Tell how many of each user's `k` best artists a new model would change, before it goes live.
+
+    Returns (user_key, saved_artist_ids, refreshed_artist_ids, changed_cnt) for the users that both
+    models can score, each list best first. Neither model is changed.
+    """
+
+    def lists(folder: str, name: str) -> DataFrame:
+        model = load_model(spark, folder)
+        best = top_artists(model.known_users, model.artist_factors, k, decimals=_DRIFT_DECIMALS)
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "artist_id")))["artist_id"]
+        found = best.groupBy("user_key").agg(ranked.alias(name))
+        everyone = model.known_users.select("user_key").join(found, "user_key", "left")
+        return everyone.withColumn(name, F.coalesce(name, F.array()))
+
+    saved, refreshed = "saved_artist_ids", "refreshed_artist_ids"
+    both = lists(live_folder, saved).join(lists(new_folder, refreshed), "user_key")
+    return both.withColumn("changed_cnt", F.size(F.array_except(refreshed, saved)).cast("bigint"))

@@ -116,6 +116,19 @@ def test_the_shortlist_search_is_nearly_always_right(spark):
     assert np.mean(score >= fifth[user]) > 0.97
 
 
+def test_the_shortlist_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    users, artists = random_vectors(4, 12_000), random_vectors(5, 900)
+    tables = factors(spark, "user_id", users), factors(spark, "artist_id", artists)
+    results = []
+    for tasks in (1, 16):
+        monkeypatch.setattr("earshot.operators.sizing.parallelism", lambda _, tasks=tasks: tasks)
+        monkeypatch.setattr("earshot.operators.sizing.MIN_TASK_BYTES", 100)
+        found = approx_top_artists(tables[0].repartition(tasks), tables[1])
+        assert found.rdd.getNumPartitions() == tasks
+        results.append(sorted(rows(found)))
+    assert results[0] == results[1] != sorted(rows(top_artists(*tables)))
+
+
 def test_the_shortlist_search_is_exact_for_few_users(spark, odd):
     expected = select(
         odd,
