@@ -45,11 +45,15 @@ Kernel = Callable[[BlockPair], Iterable[dict]]
 
 
 class Catalogue:
-    """A table of (artist_id, features, ...), unique in the id, to score users against."""
+    """A table of (artist_id, features, ...), unique in the id, to score users against.
 
-    def __init__(self, artists: DataFrame):
-        head = artists.limit(ARTISTS_PER_BLOCK + 1).toArrow()
-        small = head.num_rows <= ARTISTS_PER_BLOCK
+    If its other columns are large, `min_blocks` tells into how many blocks it must be cut for them.
+    """
+
+    def __init__(self, artists: DataFrame, min_blocks: int = 1):
+        self._min_blocks = min_blocks
+        head = artists.limit(ARTISTS_PER_BLOCK + 1).toArrow() if min_blocks <= 1 else None
+        small = head is not None and head.num_rows <= ARTISTS_PER_BLOCK
         self._artists: pa.Table | DataFrame = head if small else materialize(artists, "catalogue")
 
     @property
@@ -92,7 +96,7 @@ class Catalogue:
         self, users: DataFrame, run: Callable, schema: StructType, marked: DataFrame | None
     ) -> DataFrame:
         user_blocks = max(1, math.ceil(users.count() / USERS_PER_BLOCK))
-        artist_blocks = math.ceil(self._artists.count() / ARTISTS_PER_BLOCK)
+        artist_blocks = max(self._min_blocks, math.ceil(self._artists.count() / ARTISTS_PER_BLOCK))
         own_user_block = F.pmod(F.hash("user_id"), F.lit(user_blocks))
         own_artist_block = F.pmod(F.hash("artist_id"), F.lit(artist_blocks))
         users = users.withColumn("_user_block", own_user_block).withColumn(

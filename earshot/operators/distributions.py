@@ -8,13 +8,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.functions.vectors import paired_dots
+from earshot.functions.vectors import dot, paired_dots
 from earshot.operators.catalogue import BlockPair, Catalogue
 from earshot.operators.sizing import parallelism
+from earshot.operators.skew import join_skewed
+from earshot.sources.scratch import materialize
 
 # A quantile has at most this share of all scores more below it than asked for.
 RANK_ERROR = 0.001
@@ -22,8 +24,9 @@ RANK_ERROR = 0.001
 SUMMARY_POINTS = 4_000
 # The tasks whose summaries are merged in one step; three steps cover sixteen million tasks.
 MERGE_WIDTH = 256
-# The scores of one artist that one task compares at a time.
-SCORES_PER_BUCKET = 2_000_000
+# Clickers' scores in one row, and in all the rows that one task holds (64 MB).
+SCORES_PER_PIECE = 250_000
+SCORES_PER_BLOCK = 8_000_000
 
 # Sorted scores and the number of users that each stands for, packed as float64 and int64.
 _PACKED = "scores binary, weights binary"
@@ -98,70 +101,47 @@ def score_auc(users: DataFrame, artists: DataFrame, clicked: DataFrame) -> DataF
     """(artist_id, clicker_cnt, other_cnt, auc): the exact area under each artist's ROC curve.
 
     That is the share of (clicker, other user) pairs in which the clicker scores higher, ties
-    counting half; null without such pairs. An artist's scores are cut into ranges at their
-    quantiles and shuffled packed, equal scores as one entry, so no task sorts all users.
+    counting half; null without such pairs. Clickers are few, so their scores go to the blocks of
+    users, in bounded pieces. A block counts how many of its users each clicker beats, and only one
+    sum per piece and block is shuffled. Among themselves n clickers always win n * n / 2 times.
     """
-    buckets = math.ceil(users.count() / SCORES_PER_BUCKET)
-    if buckets > 1:
-        cuts = score_quantiles(users, artists, [i / buckets for i in range(1, buckets)])
-        cut_artists = artists.join(cuts.select("artist_id", "cuts"), "artist_id")
-    else:
-        cut_artists = artists.withColumn("cuts", F.array().cast("array<double>"))
-    schema = StructType.fromDDL(f"artist_id bigint, bucket int, clicked boolean, {_PACKED}")
-    packed = Catalogue(cut_artists).scan(users, _pack_by_bucket, schema, clicked)
-    ranges = packed.groupBy("artist_id", "bucket").applyInArrow(
-        _compare_in_bucket,
-        "artist_id bigint, bucket int, clicker_cnt bigint, other_cnt bigint, wins double",
+    with_artist = join_skewed(clicked, artists.toDF("artist_id", "artist"), "artist_id")
+    pairs = with_artist.join(users, [name for name in clicked.columns if name != "artist_id"])
+    rank = artists.agg(F.max(F.size("features"))).first()[0] or 0
+    scores = pairs.select("artist_id", "user_id", dot("features", "artist", rank).alias("score"))
+    scores = materialize(scores, "clicker-scores")
+    counts = scores.groupBy("artist_id").agg(F.count("*").alias("clicker_cnt"))
+    counts = materialize(counts, "clicker-counts")
+    piece = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("clicker_cnt") / SCORES_PER_PIECE))
+    pieces = (
+        join_skewed(scores, counts, "artist_id")
+        .groupBy("artist_id", piece.alias("piece"))
+        .agg(F.sort_array(F.collect_list("score")).alias("scores"))
+        .join(artists, "artist_id")
+        .withColumns({"owner": F.col("artist_id"), "artist_id": F.xxhash64("artist_id", "piece")})
     )
-    others_below = F.sum("other_cnt").over(Window.partitionBy("artist_id").orderBy("bucket"))
-    others_below = (others_below - F.col("other_cnt")).cast("double")
-    ranges = ranges.withColumn("wins", F.col("wins") + F.col("clicker_cnt") * others_below)
-    totals = ranges.groupBy("artist_id").agg(
-        *(F.sum(name).alias(name) for name in ("clicker_cnt", "other_cnt", "wins"))
+    catalogue = Catalogue(pieces, math.ceil(scores.count() / SCORES_PER_BLOCK))
+    schema = StructType.fromDDL("artist_id bigint, wins double")
+    wins = catalogue.scan(users.select("user_id", "features"), _count_wins, schema)
+    wins = wins.groupBy("artist_id").agg(F.sum("wins").alias("wins"))
+    totals = artists.join(counts, "artist_id", "left").join(wins, "artist_id", "left")
+    clicker_cnt = F.coalesce("clicker_cnt", F.lit(0))
+    other_cnt, clickers = users.count() - clicker_cnt, clicker_cnt.cast("double")
+    auc = F.try_divide(F.col("wins") - clickers * clickers / 2, clickers * other_cnt)
+    return totals.select(
+        "artist_id",
+        clicker_cnt.alias("clicker_cnt"),
+        other_cnt.alias("other_cnt"),
+        auc.alias("auc"),
     )
-    totals = artists.join(totals, "artist_id", "left").fillna(0, ["clicker_cnt", "other_cnt"])
-    auc = F.try_divide("wins", F.col("clicker_cnt").cast("double") * F.col("other_cnt"))
-    return totals.select("artist_id", "clicker_cnt", "other_cnt", auc.alias("auc"))
 
 
-def _pack_by_bucket(pair: BlockPair) -> Iterator[dict]:
-    user, artist = pair.marked
-    by_artist = np.argsort(artist, kind="stable")
-    clickers = np.split(
-        user[by_artist], np.searchsorted(artist[by_artist], np.arange(1, len(pair.artists.rows)))
-    )
-    cuts = pair.artists.rows["cuts"].to_pylist()
-    for row, (artist_id, scores) in enumerate(_scores_by_artist(pair)):
-        sides = {True: scores[clickers[row]], False: np.delete(scores, clickers[row])}
-        for clicked, side in sides.items():
-            values, weights = np.unique(side, return_counts=True)
-            edges = np.concatenate([[0], np.searchsorted(values, cuts[row]), [len(values)]])
-            filled = np.flatnonzero(np.diff(edges))
-            spans = [slice(edges[bucket], edges[bucket + 1]) for bucket in filled]
-            yield {
-                "artist_id": np.full(len(filled), artist_id),
-                "bucket": filled,
-                "clicked": np.full(len(filled), clicked),
-                **_pack(*((values[span], weights[span]) for span in spans)),
-            }
-
-
-def _compare_in_bucket(packed: pa.Table) -> pa.Table:
-    clicked = packed["clicked"].to_numpy()
-    clicker_scores, clickers = _unpack(packed.filter(clicked))
-    other_scores, others = _unpack(packed.filter(~clicked))
-    below = np.concatenate([[0], np.cumsum(others)])
-    beaten = below[np.searchsorted(other_scores, clicker_scores, "left")]
-    beaten_or_tied = below[np.searchsorted(other_scores, clicker_scores, "right")]
-    return pa.table(
-        {
-            "artist_id": packed["artist_id"][:1],
-            "bucket": packed["bucket"][:1],
-            "clicker_cnt": [clickers.sum()],
-            "other_cnt": [others.sum()],
-            "wins": [np.sum(clickers * (beaten + beaten_or_tied) / 2)],
-        }
-    )
+def _count_wins(pair: BlockPair) -> Iterator[dict]:
+    owners, wins = pair.artists.rows["owner"].to_numpy(), []
+    for piece, vector in zip(pair.artists.rows["scores"], pair.artists.vectors):
+        ranked, clickers = np.sort(paired_dots(pair.users.vectors, vector)), piece.values.to_numpy()
+        wins.append(sum(ranked.searchsorted(clickers, side).sum() for side in ("left", "right")))
+    yield {"artist_id": owners, "wins": np.array(wins) / 2}
 
 
 def _scores_by_artist(pair: BlockPair) -> Iterator[tuple[int, np.ndarray]]:
@@ -189,12 +169,9 @@ def _thin(scores: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return scores[kept], np.diff(reached[kept], prepend=0)
 
 
-def _pack(*runs: tuple[np.ndarray, np.ndarray]) -> dict:
-    """One row for each run of sorted scores and their weights."""
-    return {
-        "scores": [scores.tobytes() for scores, _ in runs],
-        "weights": [weights.astype(np.int64).tobytes() for _, weights in runs],
-    }
+def _pack(run: tuple[np.ndarray, np.ndarray]) -> dict:
+    """One row for a run of sorted scores and their weights."""
+    return {"scores": [run[0].tobytes()], "weights": [run[1].astype(np.int64).tobytes()]}
 
 
 def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
