@@ -4,40 +4,64 @@ Similarity is the Jaccard index of two sets of listeners. Comparing all artists
 would be quadratic in the busiest key, such as the one of all signed-out listeners. So artists with
 equal listeners are first folded into one, and the rest meet only through their choosiest listeners
 (prefix filtering; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+A few heavy listeners can still be most of the audience of countless small artists, so pairs are
+made from light listeners only. What heavy listeners alone make similar depends on nothing but an
+audience's size and its heavy listeners. Audiences that agree in both are one group, and the groups
+are compared in the same way, level by level, until no listener is heavy any more.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.audiences import assign_cluster_ids, cluster_audiences
+from earshot.operators.audiences import assign_cluster_ids
 from earshot.operators.components import connected_components
 from earshot.operators.sizing import spread
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
 
+# A listener in more audiences than this is heavy. Each level allows so many times more, which
+# ends the levels even if no two audiences ever fall into one group. Neither changes a result.
+LIGHT_DEGREE = 128
+_DEGREE_GROWTH = 4
 # A prefix leaves out less than this share of the overlap that a similar pair must have. Anything
 # up to 1 misses no pair; below 1 a chance listener in common no longer makes a candidate.
 _LEFT_OUT = 0.8
 
 
+class _Level(NamedTuple):
+    """How some sets fall into groups, and the similar groups that share a light listener."""
+
+    members: DataFrame
+    """(member, group, within), the last being the similarity of two members of the group."""
+    links: DataFrame
+    """(small, large, similarity)."""
+
+
 def similar_audiences(listeners: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(artist_a, artist_b, similarity) for all pairs at or above `threshold`, a below b.
 
     `listeners` holds distinct (user_key, artist_id).
     """
-    members, links = _linked_audiences(listeners, threshold)
-    twins = members.where((F.col("artist_cnt") > 1) & (F.col("artist_id") == F.col("cluster_id")))
-    links = links.union(twins.select("cluster_id", "cluster_id", F.lit(1.0)))
-    links = materialize(links, "similar-audiences")
-    members = members.select("cluster_id", "artist_id")
-    half = join_skewed(members.toDF("small", "one"), links, "small")
-    pairs = join_skewed(spread(half, "one"), members.toDF("large", "other"), "large")
-    once = (F.col("small") != F.col("large")) | (F.col("one") < F.col("other"))
-    return pairs.where(once).select(
-        F.least("one", "other").alias("artist_a"),
-        F.greatest("one", "other").alias("artist_b"),
-        "similarity",
-    )
+    pairs = None
+    for members, links in reversed(list(_levels(listeners, threshold))):
+        if pairs is not None:
+            # A pair that shares light listeners too is more similar than its groups tell.
+            ends = links.columns[:2]
+            found = links.union(pairs).groupBy(F.least(*ends), F.greatest(*ends))
+            links = found.agg(F.max("similarity")).toDF(*links.columns)
+        inner = members.where((F.col("member") != F.col("group")) & (F.col("within") >= threshold))
+        links = links.union(inner.select("group", "group", "within").distinct())
+        links = materialize(links, "similar-audiences")
+        members = members.select("group", "member")
+        half = join_skewed(members.toDF("small", "one"), links, "small")
+        both = join_skewed(spread(half, "one"), members.toDF("large", "other"), "large")
+        once = both.where((F.col("small") != F.col("large")) | (F.col("one") < F.col("other")))
+        pairs = once.select(F.least("one", "other"), F.greatest("one", "other"), "similarity")
+    return pairs.toDF("artist_a", "artist_b", "similarity")
 
 
 def merge_similar_audiences(listeners: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -45,59 +69,82 @@ def merge_similar_audiences(listeners: DataFrame, threshold: float = 0.5) -> Dat
 
     `listeners` holds distinct (user_key, artist_id). A cluster's id is its smallest artist's.
     """
-    members, links = _linked_audiences(listeners, threshold)
-    roots = connected_components(links.select("small", "large")).toDF("cluster_id", "root")
-    rooted = join_skewed(members.select("artist_id", "cluster_id"), roots, "cluster_id", "left")
-    merged = rooted.select("artist_id", F.coalesce("root", "cluster_id").alias("cluster_id"))
+    levels, edges = list(_levels(listeners, threshold)), None
+    for members, links in reversed(levels):
+        links = links.select("small", "large")
+        links = materialize(links if edges is None else links.union(edges), "links")
+        # All members of a group with any link are connected, so a star can stand for their pairs.
+        linked = links.select(F.explode(F.array("small", "large")).alias("group")).distinct()
+        marked = join_skewed(members, linked.withColumn("linked", F.lit(True)), "group", "left")
+        stars = marked.where(F.col("linked") | (F.col("within") >= threshold))
+        spokes = stars.where(F.col("member") != F.col("group")).select("member", "group")
+        edges = links.union(spokes)
+    roots = connected_components(links).toDF("group", "root")
+    rooted = join_skewed(levels[0].members, roots, "group", "left")
+    merged = rooted.selectExpr("member AS artist_id", "coalesce(root, group) AS cluster_id")
     merged = materialize(merged, "clusters")
     sizes = merged.groupBy("cluster_id").agg(F.count("*").alias("artist_cnt"))
     return join_skewed(merged, sizes, "cluster_id").select("artist_id", "cluster_id", "artist_cnt")
 
 
-def _linked_audiences(listeners: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The clusters of equal audiences, and (small, large, similarity) for the similar clusters."""
+def _levels(listeners: DataFrame, threshold: float) -> Iterator[_Level]:
+    """First the artists, grouped by equal audiences; then the groups of each level before."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and not above 1")
-    listeners = materialize(listeners, "listeners")
-    members = assign_cluster_ids(listeners)
-    sets = cluster_audiences(listeners, members)
-    degrees = materialize(sets.groupBy("user_key").agg(F.count("*").alias("degree")), "degrees")
-    sets = materialize(join_skewed(sets, degrees, "user_key"), "listener-degrees")
-    candidates = materialize(_candidates(sets, threshold), "candidates")
-    return members, _confirmed(sets, candidates, threshold)
-
-
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Per set its size and, as the smaller or larger of a pair, where its prefix ends.
+    entries, sizes, light = materialize(listeners, "listeners"), None, LIGHT_DEGREE
+    while True:
+        groups = assign_cluster_ids(entries)
+        if sizes is None:
+            groups = groups.withColumn("size", F.col("user_cnt"))
+        else:
+            groups = groups.join(sizes, "artist_id")
+        within = F.col("user_cnt") / (2 * F.col("size") - F.col("user_cnt"))
+        members = groups.select("artist_id", "cluster_id", within).toDF("member", "group", "within")
+        firsts = groups.where(F.col("artist_id") == F.col("cluster_id")).select("artist_id", "size")
+        sets = join_skewed(entries.select("artist_id", "user_key"), firsts, "artist_id")
+        sets = materialize(sets.withColumnRenamed("artist_id", "cluster_id"), "audiences")
+        degrees = materialize(sets.groupBy("user_key").agg(F.count("*").alias("degree")), "degrees")
+        sets = materialize(join_skewed(sets, degrees, "user_key"), "listener-degrees")
+        candidates = materialize(_candidates(sets, threshold, light), "candidates")
+        yield _Level(members, _confirmed(sets, candidates, threshold))
+
+        heavy = sets.where(F.col("degree") > light).withColumnRenamed("cluster_id", "artist_id")
+        shares = heavy.groupBy("artist_id", "size").count()
+        sizes = shares.where(F.col("count") / F.col("size") >= threshold).drop("count")
+        sizes = materialize(sizes, "mostly-heavy")
+        if sizes.isEmpty():
+            return
+        entries = join_skewed(heavy.drop("degree"), sizes.drop("size"), "artist_id", "left_semi")
+        entries, light = materialize(entries, "heavy-listeners"), light * _DEGREE_GROWTH
+
+
+def _prefixes(sets: DataFrame, threshold: float, light: int) -> DataFrame:
+    """Per set, as the smaller or larger of a pair, where the light part of its prefix ends.
 
     Listeners are ordered by their degree, the number of sets they are in. `cut` is the highest
     degree in the prefix and `rest` the number of listeners after it. A set has few distinct degrees
     however large it is, which keeps the window small.
     """
-    whole = Window.partitionBy("cluster_id")
-    levels = sets.groupBy("cluster_id", "degree").count()
-    levels = levels.withColumns(
-        {
-            "size": F.sum("count").over(whole),
-            "onward": F.sum("count").over(whole.orderBy(F.desc("degree"))),
-        }
-    )
+    onward = F.sum("count").over(Window.partitionBy("cluster_id").orderBy(F.desc("degree")))
+    levels = sets.groupBy("cluster_id", "size", "degree").count().withColumn("onward", onward)
 
     def prefix(role: str, least_overlap: float) -> list[Column]:
         inside = F.col("onward") >= _LEFT_OUT * least_overlap * F.col("size")
+        inside &= F.col("degree") <= light
         return [
             F.max(F.when(inside, F.col("degree"))).alias(f"{role}_cut"),
             F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias(f"{role}_rest"),
         ]
 
-    return levels.groupBy("cluster_id", "size").agg(
+    return levels.groupBy("cluster_id").agg(
         *prefix("small", 2 * threshold / (1 + threshold)), *prefix("large", threshold)
     )
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: float, light: int) -> DataFrame:
     """(small, large, small_size, large_size) for the pairs that their prefixes cannot rule out."""
-    rows = join_skewed(sets, materialize(_prefixes(sets, threshold), "prefixes"), "cluster_id")
+    prefixes = materialize(_prefixes(sets, threshold, light), "prefixes")
+    rows = join_skewed(sets.where(F.col("degree") <= light), prefixes, "cluster_id")
 
     def side(role: str) -> DataFrame:
         return rows.where(F.col("degree") <= F.col(f"{role}_cut")).select(
@@ -108,7 +155,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
             f"{role}_rest",
         )
 
-    met = join_skewed(side("large"), side("small"), "user_key").where(
+    met = side("large").join(side("small"), "user_key").where(
         F.expr("small_size < large_size OR (small_size = large_size AND small < large)")
         & (F.col("small_size") / F.col("large_size") >= threshold)
     )

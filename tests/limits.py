@@ -9,14 +9,17 @@ from pyspark.sql import SparkSession
 _LIMITS = {
     "catalogue.ARTISTS_PER_BLOCK": 7,
     "catalogue.USERS_PER_BLOCK": 40,
-    "distributions.SCORES_PER_BUCKET": 25,
+    "distributions.SCORES_PER_BLOCK": 25,
+    "distributions.SCORES_PER_PIECE": 6,
     "distributions.MERGE_WIDTH": 3,
     "least_squares.MAX_HELD_TERMS": 50,
     "overlap.ARTISTS_PER_BLOCK": 4,
     "overlap.ROWS_PER_GROUP": 100,
+    "similarity.LIGHT_DEGREE": 2,
     "sizing.MAX_HASHED_BYTES": 200,
     "sizing.MIN_TASK_BYTES": 100,
     "skew.MAX_COPIES": 3,
+    "top_k.MAX_TRIMMED": 4,
 }
 
 

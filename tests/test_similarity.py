@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from earshot.operators import audiences, similarity
 from earshot.operators.components import connected_components
@@ -41,6 +42,44 @@ def test_every_similar_pair_is_found(spark, threshold):
     assert_same_rows(similarity.similar_audiences(listeners(spark, sets), threshold), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_levels_of_heavy_listeners_change_no_pair_and_no_cluster(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "LIGHT_DEGREE", 6)
+    sets = related_sets(seed=1)
+    pairs = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2)]
+    expected = [pair for pair in pairs if pair[2] >= threshold]
+    assert_same_rows(similarity.similar_audiences(listeners(spark, sets), threshold), expected)
+    clusters = {artist: {artist} for artist in sets}
+    for a, b, _ in expected:
+        joined = clusters[a] | clusters[b]
+        clusters |= dict.fromkeys(joined, joined)
+    merged = similarity.merge_similar_audiences(listeners(spark, sets), threshold)
+    assert_same_rows(merged, [(a, min(members), len(members)) for a, members in clusters.items()])
+
+
+@pytest.mark.parametrize("heavy_cnt", [1, 2, 3])
+def test_heavy_listeners_make_work_in_proportion_to_the_artists(spark, monkeypatch, heavy_cnt):
+    met, group_by = [], DataFrame.groupBy
+
+    def counting(df, *columns):
+        if "large_rest" in df.columns:
+            met.append(df.count())
+        return group_by(df, *columns)
+
+    def work(artist_cnt: int) -> int:
+        # Each artist has the heavy listeners, and one other that it shares with its neighbour.
+        heavy = {f"crawler-{i}" for i in range(heavy_cnt)}
+        sets = {a: heavy | {f"own-{a}", f"pair-{a // 2}"} for a in range(artist_cnt)}
+        met.clear()
+        merged = similarity.merge_similar_audiences(listeners(spark, sets), 0.4)
+        size = artist_cnt if heavy_cnt == 3 else 2
+        assert merged.where(F.col("artist_cnt") == size).count() == artist_cnt
+        return sum(met)
+
+    monkeypatch.setattr(DataFrame, "groupBy", counting)
+    assert 0 < 2 * work(1000) == work(2000) <= 2000
+
+
 def test_a_user_who_plays_everything_makes_no_candidates(spark, monkeypatch):
     counted, confirmed = [], similarity._confirmed
 
@@ -52,7 +91,7 @@ def test_a_user_who_plays_everything_makes_no_candidates(spark, monkeypatch):
     sets = {artist: {"signed-out", artist} for artist in range(2000)}
     merged = similarity.merge_similar_audiences(listeners(spark, sets))
     assert merged.where(F.col("artist_cnt") == 1).count() == 2000
-    assert counted == [0]
+    assert set(counted) == {0}
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
