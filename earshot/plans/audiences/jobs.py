@@ -9,10 +9,12 @@ from earshot.operators.scoring import with_scores
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
 from earshot.sources.outputs import write_csv
+from earshot.sources.scratch import frees_scratch
 
 _MEMBERS = "cluster_id bigint, user_key string not null, notification_cnt bigint, predicted boolean"
 
 
+@frees_scratch
 def export_audiences(
     spark: SparkSession, input_folder: str, model_folder: str, export_folder: str
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from earshot.plans.models.jobs import train_model
 from earshot.sources import files
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import frees_scratch, materialize
 from earshot.sources.store import Store, Table
 
 # Each user's (user_id, user_key, cluster_id, artist_id).
@@ -25,6 +25,7 @@ MEMBERS = Table("members")
 AUDIENCES = Table("audiences")
 
 
+@frees_scratch
 def write_send_lists(
     spark: SparkSession,
     input_folder: str,
@@ -49,7 +50,7 @@ def write_send_lists(
     ranges = lists.repartitionByRange(parallelism(spark), "notification_id", "user_key")
     writer = ranges.write.partitionBy("notification_id").option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(str(lists_folder))
-    return lists
+    return spark.read.schema(lists.schema).parquet(str(lists_folder)).select(*lists.columns)
 
 
 def target_by_artist(
@@ -85,6 +86,7 @@ def target_by_taste(
     return targeting.cluster_click_rates(members, inputs.clicks, links)
 
 
+@frees_scratch
 def learn_audiences(
     spark: SparkSession,
     input_folder: str,

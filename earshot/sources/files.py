@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which is the same however the path was spelt."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if the folder is missing."""
     system, located = _locate(spark, folder)
@@ -69,6 +75,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(located, True)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that this run has made and no longer needs."""
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

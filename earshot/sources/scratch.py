@@ -6,9 +6,11 @@ executors, and Spark knows their true size when it plans the next join.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,20 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
+def frees_scratch(job: Callable) -> Callable:
+    """Run a job, which takes the session first, within `short_lived`.
+
+    Only for jobs whose result is read back from their own output.
+    """
+
+    @wraps(job)
+    def wrapped(spark: SparkSession, *args, **kwargs):
+        with short_lived(spark):
+            return job(spark, *args, **kwargs)
+
+    return wrapped
+
+
 def _run_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _run_folders:
@@ -60,5 +76,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

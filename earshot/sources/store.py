@@ -3,7 +3,7 @@
 Spark's overwrite deletes a table before it writes the new one, so a job that stops midway loses
 both. Here new data always goes to a new folder below ``data/``, and a small numbered manifest in
 ``commits/`` then names the folders that make up each table. Readers follow the newest manifest.
-A store has one writer at a time and never deletes anything; see `Store.unused_folders`.
+A store has one writer at a time and never deletes anything itself; see `Store.unused_folders`.
 """
 
 import json
@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,12 @@ class Table:
     """A table's name in a store and, if it is keyed, how to merge the rows of one key.
 
     A keyed table is updated by adding rows, one per key, which `merge` combines with earlier ones.
+    A filter on the column `partition_by` leaves the files of all other values unread.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    partition_by: str | None = None
 
 
 class Store:
@@ -44,6 +47,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self.written_folders: list[str] = []
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
         if version := self._newest_version():
             self._manifest = json.loads(files.read_text(spark, self._commit_file(version)))
@@ -89,11 +93,15 @@ class Store:
         self._manifest = manifest
         logger.info("committed version %d of %s", self.version, self.path)
 
+    def used_folders(self) -> set[str]:
+        """The folders that make up the tables now."""
+        entries = self._manifest["tables"].values()
+        return {self._data(part) for entry in entries for part in entry["parts"]}
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, folded or unfinished writes, for a retention job to remove."""
-        used = {part for entry in self._manifest["tables"].values() for part in entry["parts"]}
         parts = files.list_names(self.spark, files.child(self.path, "data"))
-        return [self._data(part) for part in parts if part not in used]
+        return sorted(set(map(self._data, parts)) - self.used_folders())
 
     def _write(self, table: Table, rows: DataFrame, adding: bool) -> tuple[str, dict]:
         """Write one new part, and return the table's name and its next entry in the manifest."""
@@ -105,13 +113,18 @@ class Store:
                 rows = table.merge(self._read_parts(table, kept[-folded:]).unionByName(rows))
                 kept = kept[:-folded]
         part = f"{table.name}-{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._data(part))
+        rows.write.parquet(self._data(part), partitionBy=table.partition_by)
+        self.written_folders.append(self._data(part))
         entry = {"schema": rows.schema.jsonValue(), "parts": [*kept, part], "additions": additions}
         return table.name, entry
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][table.name]["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self._data, parts))
+        if table.partition_by is None:
+            return self.spark.read.schema(schema).parquet(*map(self._data, parts))
+        # Spark finds partition folders only below a single root.
+        each = (self.spark.read.schema(schema).parquet(self._data(part)) for part in parts)
+        return reduce(DataFrame.union, each).select(*schema.names)
 
     def _newest_version(self) -> int:
         """Found by bisection, since a stream leaves too many commits to list for every batch."""

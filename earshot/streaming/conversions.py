@@ -2,8 +2,8 @@
 
 Either side may come first, however late, so a stream-stream join would have to keep every play in
 its state for ever. The window is made of whole days, though, so a user's first play of an artist on
-each day says all there is to know. Those and the distinct clicks are kept in tables, of which a
-batch reads only the days that it touches.
+each day says all there is to know. Those and the distinct clicks are kept in tables stored by day,
+of which a batch reads only the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ def _earliest(matches: DataFrame) -> DataFrame:
 
 
 MATCHES = Table("matches", _earliest)
-_FIRST_PLAYS = Table("first_plays")
-_CLICKS = Table("clicks")
+_FIRST_PLAYS = Table("first_plays", partition_by="day")
+_CLICKS = Table("clicks", partition_by="day")
 
 
 def match_clicks_to_plays(
@@ -48,7 +48,7 @@ def match_clicks_to_plays(
     def write(store: Store, batch: DataFrame, mark: dict) -> None:
         plays, clicks = run_each(
             spark,
-            lambda rows: materialize(rows.sortWithinPartitions("day"), "arrivals"),
+            lambda rows: materialize(rows, "arrivals"),
             [_first_plays(batch, credits), _day_clicks(batch, links)],
         )
         matches = _matches(clicks, plays)

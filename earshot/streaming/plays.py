@@ -8,21 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.fields import parse_day, parse_epoch_seconds
 from earshot.model import Settings
-from earshot.operators.least_squares import solve_vectors
+from earshot.operators.least_squares import added_terms, summed_terms, with_solutions
 from earshot.operators.listening import hourly_artist_plays
-from earshot.operators.plays import (
-    counted_credits,
-    credits_of,
-    drop_incomplete,
-    play_counts,
-    plays_with_artists,
-)
+from earshot.operators.plays import credits_of, drop_incomplete, play_counts
 from earshot.plans.deliveries import tables
 from earshot.plans.deliveries.tables import PLAY_COUNTS
 from earshot.sources import files
 from earshot.sources.feeds import ACTIVITY, project_columns
 from earshot.sources.inputs import Inputs, stream_lines
 from earshot.sources.models import load_model
+from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 from earshot.streaming.sinks import Pace, to_files, to_store
 
@@ -30,6 +25,7 @@ from earshot.streaming.sinks import Pace, to_files, to_store
 def _latest_vectors(rows: DataFrame) -> DataFrame:
     """A user's number of ratings only grows, so the highest marks their latest vector."""
     return rows.groupBy("user_key").agg(
+        F.max_by("terms", "rating_cnt").alias("terms"),
         F.max("rating_cnt").alias("rating_cnt"),
         F.max_by("features", "rating_cnt").alias("features"),
     )
@@ -128,21 +124,21 @@ def update_user_vectors(
 ) -> StreamingQuery:
     """Keep `USER_VECTORS` (user_key, rating_cnt, features) fresh, the artist vectors held fixed.
 
-    Spark's state has the sums of each user's normal equations, which do not grow with their plays.
-    A batch solves and stores only the users it touches. Every play is one explicit rating.
+    Each row also has the `terms` of the user's normal equations, which do not grow with plays.
+    A batch counts its plays by user and song, splits the songs that are hot in it, and adds the
+    outcome to the stored terms of just its own users. Every play is one explicit rating.
     """
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
     tables.tie_to_model(Store(spark, store_folder), model)
-    credits = counted_credits(credits_of(inputs.song_artist, model.artist_factors))
-    plays = drop_incomplete(inputs.stream(ACTIVITY, pace.max_files)).select("user_key", "song_id")
-    vectors = solve_vectors(
-        plays_with_artists(plays, credits).withColumnRenamed("credit_cnt", "play_cnt"),
-        "user_key",
-        model.artist_factors,
-        Settings(rank=model.rank),
-    )
+    credits, settings = credits_of(inputs.song_artist, model.artist_factors), Settings(model.rank)
 
     def write(store: Store, batch: DataFrame, mark: dict) -> None:
-        store.commit(add={USER_VECTORS: batch}, properties=mark)
+        pairs = play_counts(batch, credits)
+        terms = summed_terms(pairs, "user_key", model.artist_factors, settings)
+        if USER_VECTORS in store:
+            terms = materialize(terms, "new-terms", spark)
+            earlier = store.read(USER_VECTORS).join(terms, "user_key", "left_semi")
+            terms = added_terms(terms.union(earlier.select(*terms.columns)), "user_key", model.rank)
+        store.commit(add={USER_VECTORS: with_solutions(terms, settings)}, properties=mark)
 
-    return to_store(vectors, store_folder, pace, write, output_mode="update")
+    return to_store(inputs.stream(ACTIVITY, pace.max_files), store_folder, pace, write)

@@ -45,7 +45,7 @@ def stream_user_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every listener's taste vector against the saved artist vectors."""
     folder = scratch_path(spark, "user-vectors")
     await_all(plays.update_user_vectors(spark, sf_dir, sf_dir, folder))
-    return Store(spark, folder).read(plays.USER_VECTORS)
+    return Store(spark, folder).read(plays.USER_VECTORS).drop("terms")
 
 
 def stream_distinct_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from earshot.sources.store import Store
 BatchWriter = Callable[[Store, DataFrame, Mapping[str, Any]], None]
 
 _CHECKPOINT = "_checkpoint"
+# A folder that a running stream wrote and then replaced stays for this many batches, for readers.
+GRACE_BATCHES = 16
 
 # State is never evicted, so it belongs on disk, not on the heap where Spark keeps it by default.
 _STATE_SETTINGS = {
@@ -43,30 +45,38 @@ def to_files(rows: DataFrame, folder: str, pace: Pace, *partition_by: str) -> St
     return _start(writer.option("path", str(folder)), rows.sparkSession)
 
 
-def to_store(
-    rows: DataFrame, folder: str, pace: Pace, write: BatchWriter, output_mode: str = "append"
-) -> StreamingQuery:
+def to_store(rows: DataFrame, folder: str, pace: Pace, write: BatchWriter) -> StreamingQuery:
     """Hand each micro-batch to `write(store, batch, mark)`, which commits at most once.
 
     It passes `mark` as the commit's properties. The batch's number thus lands together with its
-    rows, and a batch that Spark replays after a stop is recognised and skipped.
+    rows, and a batch that Spark replays after a stop is recognised and skipped. The stream removes
+    the folders that it has itself written and replaced, so its store does not grow batch by batch.
     """
     spark = rows.sparkSession
     begun = "batch_id" in Store(spark, folder).properties
     if begun and not files.exists(spark, files.child(folder, _CHECKPOINT)):
         raise FileNotFoundError(f"{folder} holds batches but has lost its checkpoint")
 
+    last_used: dict[str, int] = {}
+
+    def remove_replaced(store: Store, batch_id: int) -> None:
+        in_use = store.used_folders() & {*last_used, *store.written_folders}
+        last_used.update(dict.fromkeys(in_use, batch_id))
+        for own in [own for own, last in last_used.items() if batch_id - last > GRACE_BATCHES]:
+            files.remove_own_folder(spark, own)
+            del last_used[own]
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, folder)
         if batch_id > store.properties.get("batch_id", -1):
             with short_lived(spark):
                 write(store, batch, {"batch_id": batch_id})
+            remove_replaced(store, batch_id)
         else:
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
 
-    writer = _writer(rows, folder, pace).outputMode(output_mode).foreachBatch(write_batch)
-    return _start(writer, spark)
+    return _start(_writer(rows, folder, pace).foreachBatch(write_batch), spark)
 
 
 def await_all(*queries: StreamingQuery) -> None:

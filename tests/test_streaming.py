@@ -86,7 +86,32 @@ def test_the_table_is_right_midway_and_after_a_restart(runs, odd, name):
 
 
 def test_vectors_equal_those_of_a_single_batch(spark, runs, odd):
-    assert_same_rows(runs[2]["stream_user_vectors"], queries.stream_user_vectors(spark, odd))
+    in_batches = runs[2]["stream_user_vectors"].drop("terms")
+    assert_same_rows(in_batches, queries.stream_user_vectors(spark, odd))
+
+
+def test_a_song_that_is_hot_in_a_batch_is_split_many_ways(spark, large_scale, tmp_path, caplog):
+    activity = [(f"u{i}", "1", "hit" if i % 3 == 0 else f"s{i}", "d") for i in range(3000)]
+    given = {"activity": activity, "song_artist": [("hit", 1)], "artist_factors": [(1, [1.0])]}
+    folder = datasets.write(tmp_path / "in", given)
+    with caplog.at_level("INFO", "earshot.operators.skew"):
+        await_all(plays.update_user_vectors(spark, folder, folder, tmp_path / "out"))
+    assert max(r.args[2] for r in caplog.records if r.args[1:2] == ("song_id",)) >= 32
+    assert Store(spark, tmp_path / "out").read(plays.USER_VECTORS).count() == 1000
+
+
+def test_a_stream_removes_the_folders_that_it_has_replaced(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.streaming.sinks.GRACE_BATCHES", 1)
+    datasets.write_csv_folders(tmp_path / "in", {"notification_actor": ["1,29"]})
+    for i in range(4):
+        lines = {"notification_clicks": [f"1,user-{i},"]}
+        datasets.write_csv_folders(tmp_path / "in", lines, f"{i}.csv")
+    (tmp_path / "out" / "data" / "foreign").mkdir(parents=True)
+    await_all(clicks.publish_report(spark, tmp_path / "in", odd, tmp_path / "out", ONE_BY_ONE))
+    store = Store(spark, tmp_path / "out")
+    unused = [Path(folder).name.split("-")[0] for folder in store.unused_folders()]
+    assert unused == ["artist_sizes", "foreign", "report"]
+    assert store.read(tables.ARTIST_SIZES).first().clicked_cnt == 4
 
 
 def test_ids_are_consecutive_and_never_change(spark, runs, odd):
@@ -142,6 +167,27 @@ def test_a_play_may_come_before_or_after_its_click(spark, tmp_path):
     assert land("3.csv", [f"a,{day},s,", f"b,{2 * day + 1},s,"], []) == [("a", day), ("b", 2 * day)]
 
 
+def test_a_batch_leaves_the_history_of_other_days_unread(spark, tmp_path):
+    day, output = 86_400, tmp_path / "out"
+    first = {
+        "newmetadata": ["s,7"],
+        "notification_actor": ["1,7"],
+        "activity": [f"a,{day},s,", f"a,{50 * day},s,"],
+        "notification_clicks": ["1,b,19700220"],
+    }
+    folder = datasets.write_csv_folders(tmp_path / "in", first)
+    await_all(conversions.match_clicks_to_plays(spark, folder, output))
+    # The files of day 50 are damaged on purpose, so that reading them would fail.
+    damaged = list(output.glob("data/*/day=50/*.parquet"))
+    for path in damaged:
+        path.write_bytes(b"unreadable")
+    second = {"activity": [f"c,{day},s,"], "notification_clicks": ["1,a,19700102"]}
+    datasets.write_csv_folders(tmp_path / "in", second, "second.csv")
+    await_all(conversions.match_clicks_to_plays(spark, folder, output))
+    matches = Store(spark, output).read(conversions.MATCHES).select("user_key", "first_played_at")
+    assert len(damaged) == 2 and rows(matches) == [("a", day)]
+
+
 def test_landed_files_are_ingested_once_and_stored_by_day(spark, tmp_path):
     landing, output = tmp_path / "activity", tmp_path / "out"
     # Made-up lines: a sound one, one with a bad time and date, and two that lack fields.
