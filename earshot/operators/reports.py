@@ -68,13 +68,13 @@ def notification_report(sizes: DataFrame, notification_artist: DataFrame) -> Dat
     return ctr_ratio(rows.select("notification_id", cluster_id, "clicked_cnt", "predicted_cnt"))
 
 
-def cluster_report(model: FactorModel, evaluation: DataFrame) -> DataFrame:
+def cluster_report(model: FactorModel, evaluation: DataFrame, user: str = "user_key") -> DataFrame:
     """(cluster_id, clicked_cnt, predicted_cnt, ctr) for artists with equal clicked audiences.
 
-    `evaluation` has a (user_id, artist_id) for every click. The model scores the same users for all
+    `evaluation` has a (`user`, artist_id) for every click. The model scores the same users for all
     artists of a cluster that it knows, and none for the others, hence the maximum.
     """
-    pairs = materialize(candidate_pairs(evaluation, "user_id"), "click-counts")
+    pairs = materialize(candidate_pairs(evaluation, user), "click-counts")
     clusters = assign_cluster_ids(pairs).select("artist_id", "cluster_id")
     sizes = audience_sizes(with_scores(model, pairs)).join(clusters, "artist_id")
     per_cluster = sizes.groupBy("cluster_id").agg(

@@ -13,6 +13,7 @@ from earshot.sources import files
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
 from earshot.sources.outputs import write_csv
+from earshot.sources.scratch import frees_scratch
 
 # Start points: train and then report, or only report.
 FROM_TRAINING = 1
@@ -23,6 +24,7 @@ MODEL_FOLDER = "model"
 REPORT_FOLDER = "ctr"
 
 
+@frees_scratch
 def run_campaign(
     spark: SparkSession,
     input_folder: str,
@@ -33,20 +35,22 @@ def run_campaign(
     settings: Settings = Settings(),
     overwrite: bool = False,
     separate_dictionaries: bool = False,
+    text_notification_id: bool = True,
 ) -> DataFrame | None:
     """Train and save a model, then write and return the notification report.
 
     Start point 2 resumes from the saved model, without reading plays or changing the model; a
     higher one does nothing and returns None. The model lies in ``model`` below `output_folder`
     unless `model_folder` says otherwise, and is replaced only with `overwrite`. The report always
-    replaces ``ctr``. In CSV input, notification ids are compared as text.
+    replaces ``ctr``. In CSV input, notification ids are compared as text, so that 007 is not 7;
+    with `text_notification_id` off they are integers, as in typed tables.
     """
     if start_point > FROM_SAVED_MODEL:
         return None
     model_folder = model_folder or files.child(output_folder, MODEL_FOLDER)
     if start_point <= FROM_TRAINING:
         train_model(spark, input_folder, model_folder, settings, overwrite)
-    inputs = Inputs(spark, input_folder, text_notification_id=True)
+    inputs = Inputs(spark, input_folder, text_notification_id)
     report = notification_ctr(
         load_model(spark, model_folder),
         inputs.clicks,

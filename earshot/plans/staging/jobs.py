@@ -17,7 +17,7 @@ from earshot.plans.campaign.jobs import write_ctr_report
 from earshot.sources import files
 from earshot.sources.inputs import Inputs
 from earshot.sources.outputs import read_csv, write_csv
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import frees_scratch, materialize
 from earshot.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -32,6 +32,8 @@ DICTIONARY_FOLDER = "dictionary"
 _TRAINING = "song_id string not null, user_id bigint, user_key string not null, artist_id bigint"
 _EVALUATION = "notification_id bigint, user_id bigint, user_key string not null, artist_id bigint"
 _USERS = Table("users")
+# A file beside the evaluation table that tells that its users were numbered on their own.
+_OWN_NUMBERS = "_SEPARATE_DICTIONARIES"
 
 
 class Staged(NamedTuple):
@@ -41,18 +43,30 @@ class Staged(NamedTuple):
     row_cnt: int
 
 
+@frees_scratch
 def prepare(
-    spark: SparkSession, input_folder: str, staging_folder: str, mode: str | int = TRAINING_MODE
+    spark: SparkSession,
+    input_folder: str,
+    staging_folder: str,
+    mode: str | int = TRAINING_MODE,
+    separate_dictionaries: bool = False,
 ) -> Staged:
-    """Stage the training table in mode 1, and the evaluation table in any other mode."""
-    step = stage_training if str(mode) == TRAINING_MODE else stage_evaluation
-    return step(Inputs(spark, input_folder), staging_folder)
+    """Stage the training table in mode 1, and the evaluation table in any other mode.
+
+    With `separate_dictionaries` the evaluation table numbers clickers on their own, and the last
+    step takes the busiest clicker for the busiest listener. That needs no stored dictionary, but is
+    only good for reconciling with old reports that were made this way.
+    """
+    inputs = Inputs(spark, input_folder)
+    if str(mode) == TRAINING_MODE:
+        return stage_training(inputs, staging_folder)
+    return stage_evaluation(inputs, staging_folder, separate_dictionaries)
 
 
 def stage_dictionary(inputs: Inputs, staging_folder: str) -> DataFrame:
     """Number the users of the play log and store them, so that the next step uses the same ids."""
     store = _dictionary_store(inputs.spark, staging_folder)
-    store.commit({_USERS: user_dictionary(plays=inputs.activity).select("user_id", "user_key")})
+    store.commit({_USERS: user_dictionary(plays=inputs.activity).drop("source")})
     return store.read(_USERS)
 
 
@@ -63,44 +77,62 @@ def stage_training(inputs: Inputs, staging_folder: str) -> Staged:
     return _stage(rows, files.child(staging_folder, TRAINING_FOLDER), _TRAINING)
 
 
-def stage_evaluation(inputs: Inputs, staging_folder: str) -> Staged:
+def stage_evaluation(
+    inputs: Inputs, staging_folder: str, separate_dictionaries: bool = False
+) -> Staged:
     """Second step: store a row for each click and artist of its notification."""
-    listeners = _dictionary_store(inputs.spark, staging_folder).read(_USERS)
+    spark, folder = inputs.spark, files.child(staging_folder, EVALUATION_FOLDER)
+    store = _dictionary_store(spark, staging_folder)
+    listeners = None if separate_dictionaries else store.read(_USERS)
     rows = prepare_evaluation(inputs.clicks, inputs.notification_artist, listeners)
-    return _stage(rows, files.child(staging_folder, EVALUATION_FOLDER), _EVALUATION)
+    staged = _stage(rows, folder, _EVALUATION)
+    if separate_dictionaries:
+        files.create_text(spark, files.child(folder, _OWN_NUMBERS), "")
+    return staged
 
 
+@frees_scratch
 def report_clusters(
     spark: SparkSession,
     staging_folder: str,
     output_folder: str,
     settings: Settings = STAGED_SETTINGS,
 ) -> DataFrame:
-    """Last step: train on the staged tables, then write and return the report by cluster."""
+    """Last step: train on the staged tables, then write and return the report by cluster.
+
+    Clickers are found by their keys, so it does no harm if the first step has been run again and
+    has numbered the users anew since the clicks were staged.
+    """
     training = read_staged_training(spark, staging_folder)
-    pairs = training.groupBy("user_id", "artist_id").agg(F.count("*").alias("play_cnt"))
-    users = training.select("user_id", "user_key").distinct()
-    model = materialized(train_als(users, materialize(pairs, "play-counts"), settings))
-    report = cluster_report(model, read_staged_evaluation(spark, staging_folder))
+    pairs = training.groupBy("user_id", "user_key", "artist_id").agg(F.count("*").alias("play_cnt"))
+    pairs = materialize(pairs, "play-counts")
+    users = pairs.select("user_id", "user_key").distinct()
+    model = materialized(train_als(users, pairs.drop("user_key"), settings))
+    by_number = files.exists(spark, files.child(staging_folder, EVALUATION_FOLDER, _OWN_NUMBERS))
+    evaluation = read_staged_evaluation(spark, staging_folder)
+    report = cluster_report(model, evaluation, "user_id" if by_number else "user_key")
     return write_ctr_report(report, output_folder)
 
 
 def prepare_training(activity: DataFrame, song_artist: DataFrame, users: DataFrame) -> DataFrame:
     """(song_id, user_id, user_key, artist_id), repeats kept. Plays without times stay."""
     plays = drop_incomplete(activity, need_times=False).select("user_key", "song_id")
-    return encode_users(plays_with_artists(plays, song_artist), users, log=plays)
+    log = None if "row_cnt" in users.columns else plays
+    return encode_users(plays_with_artists(plays, song_artist), users, log)
 
 
 def prepare_evaluation(
-    clicks: DataFrame, notification_artist: DataFrame, listeners: DataFrame
+    clicks: DataFrame, notification_artist: DataFrame, listeners: DataFrame | None
 ) -> DataFrame:
     """(notification_id, user_id, user_key, artist_id), repeats kept.
 
     Users who only click are numbered after the dictionary `listeners`, so they count as clicks but
-    can never be mistaken for a user that the model knows.
+    can never be mistaken for a user that the model knows. Without it, all are numbered from 0.
     """
-    users = continue_dictionary(listeners, clicks)
-    return encode_users(evaluation_rows(clicks, notification_artist), users, log=clicks)
+    rows = evaluation_rows(clicks, notification_artist)
+    if listeners is None:
+        return encode_users(rows, user_dictionary(clicks=clicks))
+    return encode_users(rows, continue_dictionary(listeners, clicks), log=clicks)
 
 
 def read_staged_training(spark: SparkSession, staging_folder: str) -> DataFrame:

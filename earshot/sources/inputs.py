@@ -14,8 +14,8 @@ from earshot.sources.feeds import Feed
 class Inputs:
     """The feeds in an input folder.
 
-    A feed is read from its typed table ``<table>.parquet`` if the folder has one, and otherwise
-    from its folder of headerless CSV files. Nothing is read until a job asks for it.
+    A feed is either a typed table ``<table>.parquet`` or a folder of headerless CSV files; having
+    both is an error. Nothing is read until a job asks for it.
     """
 
     spark: SparkSession
@@ -44,20 +44,26 @@ class Inputs:
 
     def read(self, feed: Feed) -> DataFrame:
         """All rows that `feed` holds now."""
-        if files.exists(self.spark, self._table(feed)):
+        if self._is_typed(feed):
             return self.spark.read.schema(feed.schema).parquet(self._table(feed))
         path = files.child(self.folder, feed.folder)
         return feeds.read_feed(self.spark, path, feed, self.text_notification_id)
 
     def stream(self, feed: Feed, max_files: int) -> DataFrame:
         """The rows of `feed` as its files land, at most `max_files` files to a micro-batch."""
-        if files.exists(self.spark, self._table(feed)):
+        if self._is_typed(feed):
             # A file stream takes a folder or a pattern; the braces let it follow a lone file too.
             pattern = files.child(self.folder, f"{{{feed.table}.parquet}}")
             return _stream_reader(self.spark, max_files).schema(feed.schema).parquet(pattern)
         lines = stream_lines(self.spark, files.child(self.folder, feed.folder), max_files)
         return feeds.parse_lines(lines, feed, self.text_notification_id)
 
+    def _is_typed(self, feed: Feed) -> bool:
+        typed = files.exists(self.spark, self._table(feed))
+        if typed and files.exists(self.spark, files.child(self.folder, feed.folder)):
+            raise ValueError(f"{self.folder} holds both {feed.table}.parquet and {feed.folder}/")
+        return typed
+
     def _table(self, feed: Feed) -> str:
         return files.child(self.folder, f"{feed.table}.parquet")
 

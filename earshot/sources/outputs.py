@@ -15,6 +15,9 @@ _DIALECT = {
 }
 # A quoted key may hold a line break, so a file is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
+# A reader drops a byte order mark at the start of a file. The writer quotes a first field that
+# starts with its comment character, which keeps a key with that mark whole.
+_QUOTE_FIRST = {"comment": "\ufeff"}
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -30,8 +33,9 @@ def write_csv(df: DataFrame, path: str, schema: StructType | None = None) -> Dat
     The files keep the order of the rows. `schema` picks the columns and tells how to read them.
     """
     schema = schema or df.schema
-    writer = df.select(*schema.names).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.option(_MARK_SUCCESS, True).mode("overwrite").csv(str(path))
+    writer = df.select(*schema.names).write.options(**_DIALECT, **_QUOTE_FIRST)
+    writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE).option(_MARK_SUCCESS, True)
+    writer.mode("overwrite").csv(str(path))
     return read_csv(df.sparkSession, path, schema)
 
 

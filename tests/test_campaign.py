@@ -1,11 +1,15 @@
 """The main and staged jobs from the command line, on CSV files small enough to follow by hand."""
 
+from pathlib import Path
+
 import pytest
 
 from earshot.cli import COMMANDS, build_parser, main
 from earshot.plans.campaign.jobs import run_campaign
+from earshot.plans.staging.jobs import prepare
 from earshot.plans.targeting.jobs import write_send_lists
 from earshot.sources.models import load_model
+from earshot.sources.scratch import scratch_path
 from tests import datasets
 from tests.compare import assert_same_rows, csv_lines, rows
 
@@ -85,6 +89,56 @@ def test_the_three_steps_of_the_staged_job(spark, inputs, tmp_path, capsys):
     assert csv_lines(tmp_path / "ctr") == ["20,4,2,2.0", "10,5,4,1.25"]
 
 
+def test_the_first_step_may_run_again_with_new_listeners(spark, inputs, tmp_path):
+    for mode in (1, 2):
+        run("prepare", inputs, tmp_path / "staging", "--mode", mode)
+    newcomers = [f"new{i},1533115844,s3,20180801" for i in range(4) for _ in range(5)]
+    grown = {**datasets.HAND_SIZED, "activity": datasets.HAND_SIZED["activity"] + newcomers}
+    run("prepare", datasets.write_csv_folders(tmp_path / "in", grown), tmp_path / "staging")
+    run("report-clusters", tmp_path / "staging", tmp_path)
+    assert csv_lines(tmp_path / "ctr") == ["20,4,2,2.0", "10,5,4,1.25"]
+
+
+def test_clicks_may_be_staged_with_numbers_of_their_own(spark, inputs, tmp_path):
+    run("prepare", inputs, tmp_path, "--mode", 2, "--separate-dictionaries")
+    assert "100,0,u3,10" in csv_lines(tmp_path / "output")
+    run("prepare", inputs, tmp_path, "--mode", 1)
+    run("report-clusters", tmp_path, tmp_path)
+    assert csv_lines(tmp_path / "ctr") == [f"20,4,3,{4 / 3}", "10,5,5,1.0"]
+    run("prepare", inputs, tmp_path, "--mode", 2)
+    run("report-clusters", tmp_path, tmp_path)
+    assert csv_lines(tmp_path / "ctr") == ["20,4,2,2.0", "10,5,4,1.25"]
+
+
+@pytest.mark.parametrize("song", ["\ufeffs1", "#s1"])
+def test_the_first_key_of_a_staged_file_comes_back_unchanged(spark, tmp_path, song):
+    tables = {"activity": [("u1", "1", song, "d")], "song_artist": [(song, 10)]}
+    staged = prepare(spark, datasets.write(tmp_path / "in", tables), tmp_path / "staging")
+    assert rows(staged.rows) == [(song, 0, "u1", 10)]
+
+
+def test_notification_ids_in_csv_are_text_unless_asked_otherwise(spark, output, tmp_path):
+    logs = {"notification_clicks": ["007,u1,20180826"], "notification_actor": ["7,10"]}
+    options = {"start_point": 2, "model_folder": output / "model"}
+    folder = datasets.write_csv_folders(tmp_path / "in", logs)
+    assert rows(run_campaign(spark, folder, tmp_path, **options)) == []
+    report = run_campaign(spark, folder, tmp_path, text_notification_id=False, **options)
+    assert rows(report) == [(7, 10, 1, 1, 1.0)]
+
+
+def test_a_feed_in_both_forms_is_refused(spark, tmp_path):
+    datasets.write_csv_folders(tmp_path, datasets.HAND_SIZED)
+    with pytest.raises(SystemExit, match="holds both"):
+        run("campaign", datasets.write(tmp_path, {}), tmp_path / "out")
+
+
+def test_a_job_gives_its_scratch_space_back(spark, inputs, tmp_path):
+    scratch = Path(scratch_path(spark, "anything").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    assert run_campaign(spark, inputs, tmp_path).count() == len(REPORT)
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_step_refuses_what_an_earlier_one_left_unfinished(spark, inputs, tmp_path):
     with pytest.raises(SystemExit, match="no committed table"):
         run("prepare", inputs, tmp_path, "--mode", 2)
