@@ -7,6 +7,7 @@ from earshot.model import PREFERENCE_SETTINGS
 from earshot.operators.diagnostics import model_entries, model_vectors
 from earshot.operators.training import fold_in
 from earshot.plans.models import jobs
+from earshot.plans.recommendations.jobs import compare_models
 from earshot.plans.staging.jobs import STAGED_SETTINGS
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
@@ -39,6 +40,18 @@ def import_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_entries(jobs.import_model(load_model(spark, sf_dir), scratch_path(spark, "model")))
 
 
+def export_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved model's vectors as exported for MLlib's readers, with their own ids and keys."""
+    return jobs.export_model(spark, sf_dir, scratch_path(spark, "export"))
+
+
+def model_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each user's top five artists would change if the saved model were refreshed."""
+    refreshed_folder = scratch_path(spark, "model")
+    jobs.refresh_model(spark, sf_dir, sf_dir, refreshed_folder)
+    return compare_models(spark, sf_dir, refreshed_folder)
+
+
 def fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vectors for the listeners that the saved model lacks, without retraining it."""
     inputs = Inputs(spark, sf_dir)

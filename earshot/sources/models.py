@@ -1,5 +1,6 @@
-"""Saving, loading and importing factor models."""
+"""Saving, loading, importing and exporting factor models."""
 
+import json
 from dataclasses import asdict
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.model import FactorModel, Settings
+from earshot.operators.ordering import numbered
 from earshot.sources import files
 from earshot.sources.store import Store, Table
 
@@ -15,6 +17,7 @@ _TABLES = {
     Table("user_factors"): "user_id bigint, features array<float>",
     Table("artist_factors"): "artist_id bigint, features array<float>",
 }
+_MLLIB_CLASS = "org.apache.spark.mllib.recommendation.MatrixFactorizationModel"
 
 
 def refuse_to_replace(spark: SparkSession, path: str) -> None:
@@ -69,6 +72,55 @@ def read_mllib_model(spark: SparkSession, path: str, users: DataFrame) -> Factor
     )
 
 
+def write_mllib_model(model: FactorModel, path: str, overwrite: bool = False) -> None:
+    """Write a folder that MLlib's `MatrixFactorizationModel.load` reads, artists being products.
+
+    That format has 32-bit ids, so wider ones get unused values. The table ``ids`` beside it has
+    (side, export_id, id, user_key) for every vector. The metadata is emptied first and written
+    last, so no reader can load half an export.
+    """
+    spark = model.users.sparkSession
+    if files.list_names(spark, path) and not overwrite:
+        raise FileExistsError(f"{path} is not empty; ask for overwrite to replace the export")
+    mode = "overwrite" if overwrite else "errorifexists"
+    metadata = spark.range(0, 1, numPartitions=1).select(
+        F.lit(json.dumps({"class": _MLLIB_CLASS, "version": "1.0", "rank": model.rank}))
+    )
+    if overwrite:
+        metadata.limit(0).write.mode(mode).text(files.child(path, "metadata"))
+    users = _with_narrow_ids(model.user_factors.withColumnRenamed("user_id", "id"))
+    artists = _with_narrow_ids(model.artist_factors.withColumnRenamed("artist_id", "id"))
+    for rows, folder in ((users, "user"), (artists, "product")):
+        vectors = rows.select("export_id", F.col("features").cast("array<double>"))
+        vectors.toDF("id", "features").write.mode(mode).parquet(files.child(path, "data", folder))
+    keyed = users.join(model.users.withColumnRenamed("user_id", "id"), "id", "left")
+    ids = keyed.selectExpr("'user' AS side", "export_id", "id", "user_key").union(
+        artists.selectExpr("'artist'", "export_id", "id", "NULL")
+    )
+    ids.write.mode(mode).parquet(files.child(path, "ids"))
+    metadata.write.mode(mode).text(files.child(path, "metadata"))
+
+
+def read_mllib_export(spark: SparkSession, path: str) -> DataFrame:
+    """(side, id, export_id, user_key, features) of all vectors that `write_mllib_model` wrote."""
+
+    def vectors(side: str, folder: str) -> DataFrame:
+        table = spark.read.parquet(files.child(path, "data", folder))
+        return table.select(F.lit(side).alias("side"), F.col("id").alias("export_id"), "features")
+
+    both = vectors("user", "user").union(vectors("artist", "product"))
+    named = both.join(spark.read.parquet(files.child(path, "ids")), ["side", "export_id"])
+    return named.select("side", "id", "export_id", "user_key", "features")
+
+
+def model_checksum(model: FactorModel) -> str:
+    """A digest of the content of all three tables, whatever their files and order."""
+    tables = (model.users, model.user_factors, model.artist_factors)
+    hashes = (table.select(F.xxhash64(F.lit(i), *table.columns)) for i, table in enumerate(tables))
+    rows = reduce(DataFrame.union, hashes).toDF("hash")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.bit_xor("hash")).first())
+
+
 def check_model(model: FactorModel) -> None:
     """Raise unless ids and keys are unique and every vector is `model.rank` finite numbers."""
     finite = F.forall("features", lambda x: F.abs(x) < float("inf"))
@@ -86,6 +138,20 @@ def check_model(model: FactorModel) -> None:
         raise ValueError("invalid model: " + "; ".join(sorted(row.fault for row in found)))
 
 
+def _with_narrow_ids(factors: DataFrame) -> DataFrame:
+    """Add `export_id`: the id if it fits 32 bits, and else one of the lowest unused values."""
+    narrow = F.col("id").try_cast("int")
+    fitting = factors.withColumn("export_id", narrow).where(narrow.isNotNull())
+    total, narrow_cnt = factors.agg(F.count("*"), F.count(narrow)).first()
+    if total == narrow_cnt:
+        return fitting
+    lowest = factors.sparkSession.range(-(2**31), total - 2**31)
+    unused = numbered(lowest.join(factors, "id", "left_anti"), ["id"], "position")
+    wide = numbered(factors.where(narrow.isNull()), ["id"], "position")
+    moved = wide.join(unused.select("position", narrow.alias("export_id")), "position")
+    return fitting.unionByName(moved.drop("position"))
+
+
 def _repeated(table: DataFrame, column: str, place: str) -> DataFrame:
     counts = table.groupBy(column).count()
     faulty = counts.where((F.col("count") > 1) | F.col(column).isNull())

@@ -6,17 +6,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.mllib.recommendation import ALS
+from pyspark.mllib.recommendation import ALS, MatrixFactorizationModel
 from pyspark.sql import functions as F
 
 from earshot.concurrency import run_each
 from earshot.model import FactorModel, Settings
 from earshot.operators.scoring import score_pairs
 from earshot.plans.deliveries.tables import summed_by
+from earshot.plans.models.jobs import export_model
 from earshot.sources import scratch
 from earshot.sources.models import check_model, load_model, read_mllib_model, save_model
 from earshot.sources.store import Store, Table
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, select
 
 COUNTS = Table("counts", summed_by("key"))
 NOTES = Table("notes")
@@ -114,10 +115,11 @@ def test_a_model_saved_by_mllib_scores_the_same(spark, tmp_path):
     assert score_pairs(model, pairs).first().score == pytest.approx(fitted.predict(1, 20))
 
 
-def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
+def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_run_folders", {})
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: str(tmp_path))
     path = scratch.scratch_path(spark, "anything")
-    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
-    assert Path(path.removeprefix("file:")).is_relative_to(configured.removeprefix("file:"))
+    assert Path(path.removeprefix("file:")).is_relative_to(tmp_path)
 
 
 def test_short_lived_scratch_space_is_given_back(spark):
@@ -138,3 +140,30 @@ def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_path(spark, "anything")
+
+
+def test_mllib_loads_an_export_and_scores_alike(spark, odd, tmp_path):
+    exported = export_model(spark, odd, tmp_path).collect()
+    expected = select(
+        odd,
+        """SELECT 'user', user_id, user_key, features::DOUBLE[]
+        FROM user_factors LEFT JOIN model_users USING (user_id)
+        UNION ALL SELECT 'artist', artist_id, NULL, features::DOUBLE[] FROM artist_factors""",
+    )
+    assert_same_rows([(*row[:2], *row[3:]) for row in exported], expected, tolerance=0)
+    ids = {(row.side, row.export_id): row.id for row in exported}
+    assert len(ids) == len(exported)
+    assert all((row.id == row.export_id) == (-(2**31) <= row.id < 2**31) for row in exported)
+    loaded = MatrixFactorizationModel.load(spark.sparkContext, str(tmp_path))
+    pairs = [(u, a) for s, u in ids if s == "user" for t, a in ids if t == "artist"]
+    predicted = loaded.predictAll(spark.sparkContext.parallelize(pairs, 2)).collect()
+    scores = [(ids["user", p.user], ids["artist", p.product], p.rating) for p in predicted]
+    assert loaded.rank == 5
+    assert_same_rows(scores, select(odd, "FROM all_scores"))
+
+
+def test_an_export_is_replaced_only_on_request(spark, odd, empty, tmp_path):
+    export_model(spark, odd, tmp_path)
+    with pytest.raises(FileExistsError):
+        export_model(spark, empty, tmp_path)
+    assert export_model(spark, empty, tmp_path, overwrite=True).collect() == []
