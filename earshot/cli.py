@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.plans.audiences import jobs as audiences
 from earshot.plans.campaign import jobs as campaign
 from earshot.plans.deliveries import jobs as deliveries
-from earshot.plans.deliveries import tables
+from earshot.plans.deliveries import ledger, nightly, tables
 from earshot.plans.models import jobs as models
 from earshot.plans.recommendations import jobs as recommendations
 from earshot.plans.staging import jobs as staging
@@ -30,7 +30,11 @@ STORED_TABLES = (
     tables.USERS,
     tables.REPORT,
     deliveries.CREDITS,
-    deliveries.LOADED_FILES,
+    ledger.LOADED_FILES,
+    *nightly.FEED_TABLES.values(),
+    nightly.RESTATED_COUNTS,
+    nightly.REJECTED_LINES,
+    nightly.ARTIST_TOTALS,
     models.RECOMMENDATIONS,
     models.HIT_TOTALS,
     targeting.MEMBERS,
@@ -60,6 +64,11 @@ def read_table(spark: SparkSession, store_folder: str, name: str) -> DataFrame:
     return store.read(held[name])
 
 
+def unused_folders(spark: SparkSession, store_folder: str) -> list[str]:
+    """List the folders of a store that no table needs any more, for a retention job to remove."""
+    return Store(spark, store_folder).unused_folders()
+
+
 def top_users(spark: SparkSession, model_folder: str, artists: str, k: int = 5) -> DataFrame:
     """Find the best users for `artists`: ids joined by commas, or a Parquet table of artist_id."""
     try:
@@ -94,6 +103,8 @@ COMMANDS: dict[str, Callable] = {
     "report-clusters": staging.report_clusters,
     "train": models.train_model,
     "import-model": import_model,
+    "export-model": models.export_model,
+    "compare-models": recommendations.compare_models,
     "refresh-model": models.refresh_model,
     "tune": models.tune_model,
     "holdout": models.recommend_with_holdout,
@@ -109,6 +120,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-credits": deliveries.merge_song_credits,
     "merge-play-counts": deliveries.merge_play_counts,
     "refresh-report": deliveries.refresh_report,
+    "apply-delivery": nightly.apply_delivery,
     "stream-ingest": plays.ingest_activity,
     "stream-play-counts": plays.count_plays,
     "stream-hourly-plays": plays.count_hourly_plays,
@@ -119,6 +131,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-scores": clicks.score_clicks,
     "stream-conversions": conversions.match_clicks_to_plays,
     "read-table": read_table,
+    "unused-folders": unused_folders,
     "query": run_query,
 }
 
@@ -195,6 +208,8 @@ def _deliver(result, save_to: str | None) -> None:
         result.show(SHOWN_ROWS)
     elif isinstance(result, staging.Staged):
         print(f"{result.row_cnt} rows staged")
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif isinstance(result, StreamingQuery):
         await_all(result)
     elif isinstance(result, plays.Ingestion):

@@ -15,6 +15,7 @@ from earshot.operators.reports import triple_sizes
 from earshot.operators.skew import join_skewed
 from earshot.operators.validation import classify_lines, line_counts
 from earshot.plans.deliveries import tables
+from earshot.plans.deliveries.ledger import LOADED_FILES, new_file_names, unseen_files
 from earshot.plans.deliveries.tables import PLAY_COUNTS
 from earshot.sources import feeds, files
 from earshot.sources.delivery import (
@@ -22,25 +23,27 @@ from earshot.sources.delivery import (
     delivered_rows,
     read_delivery,
     write_feed_folders,
+    write_packed,
 )
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
 from earshot.sources.outputs import write_parquet
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import frees_scratch, materialize
 from earshot.sources.store import Store, Table
 
 CREDITS = Table("credits")
-LOADED_FILES = Table("loaded_files")
 CLICKERS = Table("clickers")
 LINKS = Table("links")
 
 
+@frees_scratch
 def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder: str) -> DataFrame:
     """Sort a delivery's lines and return the faulty ones with their place and reason.
 
     Below `output_folder`, ``accepted`` becomes an input folder of the sound lines, ``quarantine``
-    holds the others, and ``line_counts`` tells how many of each every file had. The folder must be
-    new or empty, so that no earlier quarantine is lost.
+    holds the others, and ``line_counts`` tells how many of each every file had. ``accepted`` is
+    also a packed delivery, so a merge still knows each line's file. The folder must be new or
+    empty, so that no earlier quarantine is lost.
     """
     if files.list_names(spark, output_folder):
         raise FileExistsError(f"{output_folder} is not empty")
@@ -51,11 +54,13 @@ def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder:
     writes = [
         lambda: write_parquet(faulty, files.child(output_folder, "quarantine")),
         lambda: write_feed_folders(accepted, files.child(output_folder, "accepted")),
+        lambda: write_packed(accepted, files.child(output_folder, "accepted")),
         lambda: write_parquet(line_counts(lines), files.child(output_folder, "line_counts")),
     ]
     return run_each(spark, lambda write: write(), writes)[0]
 
 
+@frees_scratch
 def extend_dictionary(
     spark: SparkSession, input_folder: str, model_folder: str, store_folder: str
 ) -> DataFrame:
@@ -69,6 +74,7 @@ def extend_dictionary(
     return store.read(tables.USERS)
 
 
+@frees_scratch
 def merge_song_credits(
     spark: SparkSession, input_folder: str, delivery_folder: str, store_folder: str
 ) -> DataFrame:
@@ -90,33 +96,37 @@ def merge_song_credits(
     return store.read(CREDITS)
 
 
+@frees_scratch
 def merge_play_counts(
-    spark: SparkSession, input_folder: str, delivery_folder: str, store_folder: str
+    spark: SparkSession,
+    input_folder: str,
+    delivery_folder: str,
+    store_folder: str,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Add the plays of a delivery to the stored counts, each file once.
 
     A new store starts from the plays in `input_folder`, which also supplies the credits. A file is
-    known by its name and content, since names recur from one delivery to the next. Returns
-    (user_key, artist_id, play_cnt, added_cnt), the last being the part that came by delivery.
+    known by its name and content, since names recur from one delivery to the next. One that has
+    changed since it was merged from the same delivery is refused; if every delivery lands in the
+    same folder, tell them apart by `delivery_id`. Returns (user_key, artist_id, play_cnt,
+    added_cnt), the last being the part that came by delivery.
     """
     store, inputs = Store(spark, store_folder), Inputs(spark, input_folder)
     if PLAY_COUNTS not in store:
         counts = play_counts(inputs.activity, inputs.song_artist)
         store.commit({PLAY_COUNTS: counts.withColumn("added_cnt", F.lit(0).cast("bigint"))})
     lines = delivered_lines(spark, delivery_folder, feeds.ACTIVITY)
-    delivered_files = lines.groupBy("file_name").agg(
-        F.count("*").alias("line_cnt"),
-        F.sum(F.xxhash64("line_text").cast("decimal(28, 0)")).alias("checksum"),
-    )
-    new_files = _not_yet_in(store, LOADED_FILES, delivered_files)
-    if not new_files.isEmpty():
-        new_lines = join_skewed(lines, new_files.select("file_name"), "file_name", "left_semi")
+    unseen = unseen_files(store, lines, delivery_id or files.qualified(spark, delivery_folder))
+    if not unseen.isEmpty():
+        new_lines = join_skewed(lines, new_file_names(unseen), "file_name", "left_semi")
         added = play_counts(feeds.parse_lines(new_lines, feeds.ACTIVITY), inputs.song_artist)
         added = added.withColumn("added_cnt", F.col("play_cnt"))
-        store.commit(add={PLAY_COUNTS: added, LOADED_FILES: new_files})
+        store.commit(add={PLAY_COUNTS: added, LOADED_FILES: unseen})
     return store.read(PLAY_COUNTS)
 
 
+@frees_scratch
 def refresh_report(
     spark: SparkSession,
     input_folder: str,

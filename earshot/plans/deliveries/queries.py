@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.plans.deliveries import jobs
+from earshot.plans.deliveries import jobs, nightly
 from earshot.sources import feeds
 from earshot.sources.delivery import unpacked_feed
 from earshot.sources.scratch import scratch_path
@@ -55,3 +55,8 @@ def merge_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_notification_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The notification report after the delivered clicks and notifications are added."""
     return jobs.refresh_report(spark, sf_dir, sf_dir, sf_dir, scratch_path(spark, "report"))
+
+
+def apply_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each artist's totals after the nightly job has merged the delivery and retrained."""
+    return nightly.apply_delivery(spark, sf_dir, sf_dir, scratch_path(spark, "nightly"))

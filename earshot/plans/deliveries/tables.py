@@ -1,6 +1,5 @@
 """The stored tables that both deliveries and the live logs keep current."""
 
-import hashlib
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from earshot.model import FactorModel
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.reports import add_sizes, notification_report
+from earshot.sources.models import model_checksum
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 
@@ -50,10 +50,9 @@ def add_users(store: Store, properties: Mapping[str, Any] | None = None, **logs:
 def tie_to_model(store: Store, model: FactorModel) -> None:
     """Note which model a new store's running sums are made with, and refuse any other later on.
 
-    A model is known by the names of its artist files, which Spark makes unique for each write.
+    A model is known by the content of its tables, so it may be moved or saved again.
     """
-    names = sorted(path.rsplit("/", 1)[-1] for path in model.artist_factors.inputFiles())
-    identity = hashlib.sha256("/".join(names).encode()).hexdigest()
+    identity = model_checksum(model)
     if "model" not in store.properties:
         store.commit(properties={"model": identity})
     elif store.properties["model"] != identity:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earshot.concurrency import run_each
 from earshot.operators.ordering import numbered_within
@@ -15,6 +16,7 @@ from earshot.sources import files
 from earshot.sources.feeds import FEEDS, Feed, parse_lines
 from earshot.sources.scratch import scratch_path
 
+_PACKED = "delivery_lines.parquet"
 _SCHEMA = "folder string, file_name string, line_no bigint, line_text string"
 
 
@@ -66,6 +68,11 @@ def write_feed_folders(lines: DataFrame, folder: str, feeds: Sequence[Feed] = FE
     run_each(lines.sparkSession, write, feeds)
 
 
+def write_packed(lines: DataFrame, folder: str) -> None:
+    """Write `lines` as a packed delivery, in which every line keeps its file's name and place."""
+    lines.select(*StructType.fromDDL(_SCHEMA).names).write.parquet(files.child(folder, _PACKED))
+
+
 def unpacked(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> str:
     """A folder with the delivery's `feeds` as CSV folders: its own, or one in scratch space."""
     if not (packed := _packed(spark, folder)):
@@ -81,5 +88,5 @@ def unpacked_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
 
 
 def _packed(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = files.child(folder, "delivery_lines.parquet")
+    path = files.child(folder, _PACKED)
     return spark.read.schema(_SCHEMA).parquet(path) if files.exists(spark, path) else None
