@@ -1,5 +1,7 @@
 """Statistics of plays and clicks that need no model."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from earshot.operators.plays import (
     drop_incomplete,
 )
 from earshot.operators.skew import join_and_reduce
+from earshot.sources.scratch import materialize
 
 # 2^13 registers: a standard error of 1.1%, and at most 8 KB for a sketch.
 _SKETCH_BITS = 13
@@ -124,6 +127,53 @@ def plays_around_clicks(
     )
 
 
+def lapsed_listeners(
+    activity: DataFrame,
+    song_artist: DataFrame,
+    notification_artist: DataFrame,
+    cut_off: date,
+    min_plays: int = 5,
+) -> DataFrame:
+    """(artist_id, user_key, play_cnt, last_play_day): each notified artist's win-back audience.
+
+    Those are the users with at least `min_plays` plays of the artist, all before the day `cut_off`.
+    """
+    days = _user_days(activity, credits_of(song_artist, notified_artists(notification_artist)))
+    pairs = days.groupBy("artist_id", "user_key").agg(
+        F.sum("play_cnt").alias("play_cnt"), F.max("play_day").alias("last_play_day")
+    )
+    return pairs.where((F.col("play_cnt") >= min_plays) & (F.col("last_play_day") < cut_off))
+
+
+def listening_sessions(activity: DataFrame, song_artist: DataFrame, gap: int = 1800) -> DataFrame:
+    """(user_key, session_start, session_end, play_cnt, artist_cnt); times in epoch seconds.
+
+    A pause of more than `gap` seconds ends a session. Time is cut into spells of that length, and
+    no session can end within one. So plays are first reduced to a row per user and spell, and the
+    window over a user stays small however many plays share the key.
+    """
+    plays = timed_plays(activity).withColumn("spell", F.floor(F.col("played_at") / max(gap, 1)))
+    spells = plays.groupBy("user_key", "spell").agg(
+        F.min("played_at").alias("first"),
+        F.max("played_at").alias("last"),
+        F.count("*").alias("play_cnt"),
+    )
+    so_far = Window.partitionBy("user_key").orderBy("spell")
+    goes_on = F.col("first") - F.lag("last").over(so_far) <= gap
+    opening = F.when(goes_on, None).otherwise(F.col("first"))
+    spells = spells.withColumn("opening", opening)
+    spells = spells.withColumn("session_start", F.max("opening").over(so_far))
+    spells = materialize(spells, "spells")
+    session = ["user_key", "session_start"]
+    heard = count_by_artist(plays.drop("played_at"), song_artist).drop("play_cnt")
+    artists = heard.join(spells, ["user_key", "spell"]).groupBy(*session)
+    sessions = spells.groupBy(*session).agg(
+        F.max("last").alias("session_end"), F.sum("play_cnt").alias("play_cnt")
+    )
+    counted = artists.agg(F.count_distinct("artist_id").alias("artist_cnt"))
+    return sessions.join(counted, session, "left").fillna(0, "artist_cnt")
+
+
 def timed_plays(activity: DataFrame) -> DataFrame:
     """(user_key, song_id, played_at) for the plays with a user, a song and a valid time."""
     played_at = parse_epoch_seconds(F.col("played_at")).alias("played_at")

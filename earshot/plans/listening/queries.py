@@ -1,11 +1,16 @@
 """Reports straight from the logs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import listening
 from earshot.operators.plays import play_counts
 from earshot.sources.inputs import Inputs
 
+# The last of the log's four weeks begins on this day.
+LAPSED_SINCE = date(2024, 3, 22)
+
 
 def favourite_artists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's five most played artists, whom their notifications ought to be about."""
@@ -42,3 +47,17 @@ def plays_around_clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return listening.plays_around_clicks(
         inputs.activity, inputs.song_artist, inputs.clicks, inputs.notification_artist
     )
+
+
+def lapsed_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per notified artist, the users who played them five times or more, but not lately."""
+    inputs = Inputs(spark, sf_dir)
+    return listening.lapsed_listeners(
+        inputs.activity, inputs.song_artist, inputs.notification_artist, LAPSED_SINCE
+    )
+
+
+def listening_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's plays cut into sessions at pauses of over half an hour, with their artists."""
+    inputs = Inputs(spark, sf_dir)
+    return listening.listening_sessions(inputs.activity, inputs.song_artist)
