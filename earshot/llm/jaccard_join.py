@@ -1,11 +1,11 @@
 """Join documents whose word shingles are nearly the same, through a MinHash LSH forest.
 
-Copies are folded into one representative first. The forest's nodes at the shortest prefix that the
-target recall needs say which representatives could be linked, but they are never expanded into
-pairs. Documents are put in blocks of bounded size, with those that share nodes together. Two blocks
-that share a node make a tile, and one task walks the tries of a tile and checks each match exactly.
-Every pair lies in just one tile, so links are counted without being shuffled, and a group of very
-many near copies spreads over as many tasks as it has tiles.
+Copies are first folded into one representative. The forest's nodes, at a prefix that meets the
+target recall, say which representatives could be linked, but they are never expanded into pairs.
+Documents are put in blocks of bounded size, with those that share nodes together. Two blocks that
+share a node make a tile, and one task walks up the tries of a tile, as far as its links call for,
+and checks each match exactly. Every pair lies in just one tile, so links are counted without being
+shuffled, and a group of very many near copies spreads over as many tasks as it has tiles.
 """
 
 from collections.abc import Iterator
@@ -16,23 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import (
-    byte_buffers,
-    from_buffers,
-    offsets_of,
-    run_starts,
-    slices,
-    whole_groups,
-)
+from earshot.llm.batches import byte_buffers, from_buffers, run_starts, slices, whole_groups
 from earshot.llm.corpus import one_per_id, store, texts_of
-from earshot.llm.lsh_forest import (
-    LABEL_TYPE,
-    Forest,
-    candidates,
-    shingle_hashes,
-    signatures,
-    similarities,
-)
+from earshot.llm.lsh_forest import LABEL_TYPE, Forest, find_links, shingle_hashes, signatures
 from earshot.llm.words import mix
 from earshot.operators.components import connected_components
 from earshot.operators.sizing import parallelism
@@ -53,7 +39,7 @@ def jaccard_join(
     forest's threshold. Words are what white space separates, in lower case. A class is all that
     links connect, named by its smallest doc_id. No false link is reported, and one right at the
     threshold is found with the forest's target recall; closer ones far more surely.
-    `block_documents` bounds a task's memory and never changes the result.
+    `block_documents` bounds a task's memory.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts are copies of each
     other. Rows without a doc_id are left out, of rows with the same doc_id the one with the
@@ -77,7 +63,8 @@ def jaccard_join(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    members = join_skewed(sketches.select("doc_id", "content"), store(classes, "classes"), "content")
+    contents = sketches.select("doc_id", "content")
+    members = join_skewed(contents, store(classes, "classes"), "content")
     return members.select("doc_id", "class_id", "n_links")
 
 
@@ -112,7 +99,7 @@ def _tiles(
     """Each representative's shingles, once for every tile in which it may have a link."""
     size = LABEL_TYPE.itemsize
     prefixes = [
-        F.substring("signature", tree * forest.depth * size + 1, forest.prefixes()[-1] * size)
+        F.substring("signature", tree * forest.depth * size + 1, forest.sure_prefix() * size)
         for tree in range(forest.trees)
     ]
     nodes = F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
@@ -191,13 +178,10 @@ def _verified(forest: Forest, batch: pa.RecordBatch) -> tuple[np.ndarray, np.nda
         # Side 0 marks a block against itself. No pair is more similar than its sizes allow.
         wanted = np.triu(side[:, None] == -side, 1)
         wanted &= np.minimum.outer(size, size) / np.maximum.outer(size, size) >= forest.threshold
-        if not wanted.any():
-            continue
-        left, right = np.nonzero(candidates(labels[start:stop], wanted, forest))
-        own = shingles[offsets[start] : offsets[stop]]
-        similarity = similarities(own, offsets_of(size), left, right)
-        linked = similarity >= forest.threshold
-        links.append((start + left[linked], start + right[linked], similarity[linked]))
+        if wanted.any():
+            own = shingles[offsets[start] : offsets[stop]]
+            left, right, similarity = find_links(labels[start:stop], own, size, wanted, forest)
+            links.append((start + left, start + right, similarity))
     return tuple(map(np.concatenate, zip(*links)))
 
 
@@ -213,7 +197,8 @@ def _count_links(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[
             root = root[root]
         ids, linked = batch["doc_id"].to_numpy(), links > 0
         yield pa.record_batch(
-            {"doc_id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]}
+            [ids[linked], links[linked].astype(np.int64), ids[root[linked]]],
+            names=["doc_id", "links", "root"],
         )
 
 
@@ -221,4 +206,5 @@ def _list_links(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in whole_groups(slices(batches, "shingles"), "tile"):
         left, right, similarity = _verified(forest, batch)
         ids = batch["doc_id"].to_numpy()
-        yield pa.record_batch({"left_id": ids[left], "right_id": ids[right], "similarity": similarity})
+        names = ["left_id", "right_id", "similarity"]
+        yield pa.record_batch([ids[left], ids[right], similarity], names=names)

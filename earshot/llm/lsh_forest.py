@@ -3,6 +3,7 @@
 See Bawa, Condie and Ganesan, "LSH Forest: self-tuning indexes for similarity search" (2005).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,15 +28,15 @@ class Forest:
     trees: int = 24
     depth: int = 8
 
-    def recall(self, prefix: int) -> float:
-        """The chance that a pair right at the threshold shares `prefix` labels in some tree."""
-        return 1 - (1 - self.threshold**prefix) ** self.trees
+    def recall(self, prefix: int, similarity: float | np.ndarray) -> float | np.ndarray:
+        """The chance that two texts of that similarity share `prefix` labels in some tree."""
+        return 1 - (1 - similarity**prefix) ** self.trees
 
-    def prefixes(self) -> list[int]:
-        """The prefix lengths to match, ever shorter, down to the first that meets the target."""
+    def sure_prefix(self) -> int:
+        """The longest prefix that finds a pair right at the threshold with the target recall."""
         for prefix in range(self.depth, 0, -1):
-            if self.recall(prefix) >= self.target_recall:
-                return list(range(self.depth, prefix - 1, -1))
+            if self.recall(prefix, self.threshold) >= self.target_recall:
+                return prefix
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall}")
 
 
@@ -59,11 +60,10 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, forest: Forest) -> np.
     return np.stack(minima, axis=1).astype(LABEL_TYPE)
 
 
-def candidates(labels: np.ndarray, wanted: np.ndarray, forest: Forest) -> np.ndarray:
-    """Which of the `wanted` pairs of rows share a prefix in some tree.
+def matches(labels: np.ndarray, forest: Forest) -> Iterator[tuple[int, np.ndarray]]:
+    """For ever shorter prefixes, which pairs of rows share one in some tree.
 
-    Each trie is held as its rows in sorted order, with the prefix that neighbours share. The prefix
-    is shortened until every wanted pair is matched, or the target recall is reached.
+    Each trie is held as its rows in sorted order, with the prefix that neighbours share.
     """
     paths = np.ascontiguousarray(labels.reshape(-1, forest.trees, forest.depth).swapaxes(0, 1))
     order = np.argsort(paths.view(f"S{forest.depth * LABEL_TYPE.itemsize}")[:, :, 0], axis=1)
@@ -71,22 +71,37 @@ def candidates(labels: np.ndarray, wanted: np.ndarray, forest: Forest) -> np.nda
     paths = paths[trees, order]
     shared = np.logical_and.accumulate(paths[:, 1:] == paths[:, :-1], axis=2).sum(axis=2)
     nodes = np.zeros(order.shape, np.int32)
-    for prefix in forest.prefixes():
+    for prefix in range(forest.depth, 0, -1):
         nodes[trees, order[:, 1:]] = np.cumsum(shared < prefix, axis=1)
-        matched = wanted & (nodes[:, :, None] == nodes[:, None, :]).any(axis=0)
-        if np.array_equal(matched, wanted):
-            break
-    return matched
+        yield prefix, (nodes[:, :, None] == nodes[:, None, :]).any(axis=0)
 
 
-def similarities(
-    shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The exact Jaccard similarity of each pair of rows, whose shingles hold no repeats.
+def find_links(
+    labels: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, forest: Forest
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two rows and the exact similarity of those `wanted` pairs that reach the threshold.
 
-    Every row becomes a bit set over the shingles that occur in more than one row.
+    The prefix is shortened, and each new match checked, until no pair is left or the target recall
+    is reached. That takes the sure prefix at least. Each link found also tells how many like it may
+    still be hidden, so rows with many links near the threshold go on to shorter prefixes.
     """
-    sizes = np.diff(offsets)
+    bits, found = _bit_sets(shingles, sizes), []
+    for prefix, matched in matches(labels, forest):
+        left, right = np.nonzero(wanted & matched)
+        wanted = wanted & ~matched
+        common = _common_bits(bits, left, right)
+        similarity = common / (sizes[left] + sizes[right] - common)
+        linked = similarity >= forest.threshold
+        found.append((left[linked], right[linked], similarity[linked]))
+        hidden = sum((1 / forest.recall(prefix, links[2]) - 1).sum() for links in found)
+        reached = prefix <= forest.sure_prefix() and hidden <= 1 - forest.target_recall
+        if reached or not wanted.any():
+            break
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _bit_sets(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each row's different shingles, as bits over those that occur in more than one row."""
     order = np.argsort(shingles)
     first = changes(shingles[order])
     recurring = ~(first & np.append(first[1:], True))
@@ -95,9 +110,12 @@ def similarities(
     width = columns.max(initial=0) // 64 + 1
     bits = np.zeros(len(sizes) * width, np.uint64)
     np.add.at(bits, rows * width + columns // 64, np.uint64(1) << (columns % 64).astype(np.uint64))
-    bits = bits.reshape(-1, width)
-    common, step = np.zeros(len(left), np.int64), max(1, _WORDS_AT_ONCE // width)
+    return bits.reshape(-1, width)
+
+
+def _common_bits(bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    common, step = np.zeros(len(left), np.int64), max(1, _WORDS_AT_ONCE // bits.shape[1])
     for start in range(0, len(left), step):
         pairs = slice(start, start + step)
         common[pairs] = np.bitwise_count(bits[left[pairs]] & bits[right[pairs]]).sum(axis=1)
-    return common / (sizes[left] + sizes[right] - common)
+    return common
