@@ -15,7 +15,8 @@ def byte_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(strings):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, bounds, data = strings.buffers()
-    offsets = np.frombuffer(bounds, np.int64 if wide else np.int32, strings.offset + len(strings) + 1)
+    count = strings.offset + len(strings) + 1
+    offsets = np.frombuffer(bounds, np.int64 if wide else np.int32, count)
     offsets = offsets[strings.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -132,7 +132,9 @@ def _distances(points: np.ndarray, centre: int) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
-def _keep_best(scores: np.ndarray, found: np.ndarray, products: np.ndarray, ids: np.ndarray) -> None:
+def _keep_best(
+    scores: np.ndarray, found: np.ndarray, products: np.ndarray, ids: np.ndarray
+) -> None:
     """Merge `products` into each row's best `scores` and their ids, in place; ties to small ids."""
     k = scores.shape[1]
     values = np.hstack([scores, products])

@@ -49,8 +49,9 @@ def find_contamination(
     texts = texts_of(one_per_id(docs))
     known = _item_windows(benchmark, window, min_words)
     keys_by_size = dict(known.groupBy(F.size("pattern")).count().collect())
-    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, sum(keys_by_size.values())))
-    suspects = texts.mapInArrow(partial(_sift, sieve, list(keys_by_size)), f"doc_id long, {_WINDOW}")
+    bloom_filter = _bloom_filter(known, sum(keys_by_size.values()))
+    sift = partial(_sift, docs.sparkSession.sparkContext.broadcast(bloom_filter), [*keys_by_size])
+    suspects = texts.mapInArrow(sift, f"doc_id long, {_WINDOW}")
     joined = join_skewed(store(suspects, "suspect-windows"), known, "key")
     refilled = F.transform("pattern", lambda first: F.get("slots", first))
     matches = joined.where(refilled == F.col("slots")).groupBy("doc_id").agg(
@@ -81,7 +82,8 @@ def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFram
     plain = F.size(F.filter("slots", lambda value: value == 0))
     pattern = F.transform("slots", lambda value: (F.array_position("slots", value) - 1).cast("int"))
     specific = windows.where(2 * plain > F.size("slots"))
-    distinct = specific.groupBy("key", pattern.alias("pattern")).agg(F.min("item_id").alias("item_id"))
+    first_item = F.min("item_id").alias("item_id")
+    distinct = specific.groupBy("key", pattern.alias("pattern")).agg(first_item)
     return store(distinct, "item-windows")
 
 

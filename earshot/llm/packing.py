@@ -76,7 +76,8 @@ def pack_sequences(
     )
     fields = ", ".join(f"{name} long" for name in _PIECE_FIELDS)
     schema = f"sequence_id long, n_tokens int, token_ids binary, pieces array<struct<{fields}>>"
-    return dealt.mapInArrow(partial(_pack_shards, vocabulary, capacity, max_padding, shards), schema)
+    pack_shards = partial(_pack_shards, vocabulary, capacity, max_padding, shards)
+    return dealt.mapInArrow(pack_shards, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

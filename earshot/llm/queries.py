@@ -29,15 +29,15 @@ SHARDS = 24
 TOXIC_FROM = 0.3
 
 
-def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occur earlier in the corpus."""
-    cleaned = dedup_lines(read_table(spark, folder, "documents"))
+    cleaned = dedup_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines_removed")
 
 
-def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, what repeated strings of 100 bytes take away, and a digest of the rest."""
-    return dedup_substrings(read_table(spark, folder, "documents")).select(
+    return dedup_substrings(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -46,32 +46,32 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the largest inner product, in 256ths."""
-    embeddings = read_table(spark, folder, "embeddings")
+    embeddings = read_table(spark, sf_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 on five-word shingles."""
-    return jaccard_join(read_table(spark, folder, "documents"))
+    return jaccard_join(read_table(spark, sf_dir, "documents"))
 
 
-def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other values in its slots."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark)
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum."""
-    return pack_documents(read_table(spark, folder, "documents")).drop("token_ids")
+    return pack_documents(read_table(spark, sf_dir, "documents")).drop("token_ids")
 
 
-def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes that keep equal texts together."""
-    return assign_shards(read_table(spark, folder, "documents"), SHARDS).select(
+    return assign_shards(read_table(spark, sf_dir, "documents"), SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -82,9 +82,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, learnt without the labels of a held-out quarter of the ids."""
-    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     return score_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(
         "doc_id",
@@ -94,18 +94,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files; then each one's place and checksum, as read back."""
     path = scratch_path(spark, "tokens")
     vocabulary = load_vocabulary(spark, vocabulary_path(TOKEN_FILE_VOCABULARY), END_ID)
-    write_tokens(read_table(spark, folder, "documents"), vocabulary, path)
+    write_tokens(read_table(spark, sf_dir, "documents"), vocabulary, path)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     return read_tokens(spark, path).mapInArrow(_checksum_ids, schema)
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, from its text and from its source and that source's section."""
-    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judge_quality(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

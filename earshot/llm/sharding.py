@@ -106,7 +106,8 @@ def _shard_items(items: DataFrame, n_shards: int, block_items: int, level: int =
     block = F.pmod(F.xxhash64(F.lit(level), "item"), F.lit(blocks))
     per_block = max(block_items // _ITEMS_PER_BUNDLE, 4 * n_shards)
     parts = _differenced(items.where(~is_loose).withColumn("block", block), per_block)
-    bundled = parts.select("item", "size", F.xxhash64(F.lit(level), "block", "part").alias("bundle"))
+    bundle = F.xxhash64(F.lit(level), "block", "part")
+    bundled = parts.select("item", "size", bundle.alias("bundle"))
     loose = items.where(is_loose).withColumn("bundle", F.col("item"))
     bundled = store(bundled.unionByName(loose), "bundled")
     bundles = bundled.groupBy(F.col("bundle").alias("item")).agg(F.sum("size").alias("size"))

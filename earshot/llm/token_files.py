@@ -28,7 +28,7 @@ _PARTS = "part int, first_doc_id long, last_doc_id long, n_documents long, token
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are encoded: ids by `dictionary` or by `delta`, and the sizes of their units."""
+    """How the files are encoded: ids by `dictionary` or `delta`, and the sizes of their units."""
 
     encoding: str = "dictionary"
     row_group_bytes: int = 8 << 20

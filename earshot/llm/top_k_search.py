@@ -98,7 +98,8 @@ def _trees(vectors: DataFrame, block_rows: int, leaf_size: int) -> tuple[DataFra
         tree = build(block["vec_id"].to_numpy(), points, leaf_size)
         return pa.table({"block": block["block"].slice(0, 1), "tree": [to_bytes(tree)]})
 
-    return store(dealt.groupBy("block").applyInArrow(index, "block int, tree binary"), "trees"), blocks
+    trees = dealt.groupBy("block").applyInArrow(index, "block int, tree binary")
+    return store(trees, "trees"), blocks
 
 
 def _search_cells(

@@ -59,7 +59,7 @@ def train_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 4096,
 ) -> FactorizationMachine:
-    """Learn from the texts of at most `max_examples` labelled documents, chosen by a hash of the id.
+    """Learn from the texts of at most `max_examples` labelled documents, chosen by a hash of ids.
 
     Spark counts the terms of these texts, and keeps up to `max_terms` that tell the most about the
     label. Only the examples' entries for those terms are gathered for the fit. Copies of a text are
@@ -87,7 +87,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     doc_id are left out, of rows with the same doc_id the one with the smallest text is scored, and
     other columns are ignored. An empty table gives no rows.
     """
-    return texts_of(one_per_id(docs)).mapInArrow(partial(_score, model), "doc_id long, score double")
+    texts = texts_of(one_per_id(docs))
+    return texts.mapInArrow(partial(_score, model), "doc_id long, score double")
 
 
 def _telling_terms(examples: DataFrame, clean: int, toxic: int, max_terms: int) -> np.ndarray:
@@ -137,7 +138,8 @@ def _fit(
         errors = _sigmoid(logits) - labels
         per_term = np.bincount(columns, errors[rows], n_terms)
         pulls = [np.bincount(columns, (errors * total)[rows], n_terms) for total in sums]
-        pulls = np.reshape(pulls, (n_factors, n_terms)).T + (shrinkage - per_term[:, None]) * factors
+        pulls = np.reshape(pulls, (n_factors, n_terms)).T
+        pulls = pulls + (shrinkage - per_term[:, None]) * factors
         gradient = np.concatenate([[errors.sum()], per_term, pulls.ravel()])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.9 * square + 0.1 * gradient**2

@@ -13,7 +13,9 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Unicode's blocks of Latin-1, general and CJK punctuation, and of currency signs.
-_WIDE_PUNCTUATION = r"[\x{a1}-\x{bf}\x{d7}\x{f7}\x{2010}-\x{205e}\x{20a0}-\x{20cf}\x{3001}-\x{3003}]"
+_WIDE_PUNCTUATION = (
+    r"[\x{a1}-\x{bf}\x{d7}\x{f7}\x{2010}-\x{205e}\x{20a0}-\x{20cf}\x{3001}-\x{3003}]"
+)
 _BLANKED = np.arange(256, dtype=np.uint8)
 _BLANKED[list(string.punctuation.encode())] = ord(" ")
 
@@ -66,7 +68,7 @@ def hash_strings(strings: pa.Array, prefix: int | None = None) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, size: int, covered: int = 1) -> np.ndarray:
-    """A hash of every `size` consecutive items, given a hash of every `covered` consecutive ones."""
+    """A hash of every `size` consecutive items, given one of every `covered` consecutive items."""
     while covered < size:
         step = min(covered, size - covered)
         hashes = mix(hashes[:-step] * _GOLDEN + hashes[step:])
