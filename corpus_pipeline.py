@@ -7,10 +7,12 @@ empty table passes through all stages. The first four stages return the columns
 given, whatever their names.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import keep_documents, one_per_id, read_table, store
+from earshot.llm.corpus import keep_documents, one_per_id, read_table, store_outcome
 from earshot.llm.decontamination import find_contamination
 from earshot.llm.jaccard_join import jaccard_join
 from earshot.llm.line_dedup import without_repeated_lines
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in the folder `sf_dir`."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
