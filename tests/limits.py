@@ -19,7 +19,7 @@ _LIMITS = {
     "sizing.MAX_HASHED_BYTES": 200,
     "sizing.MIN_TASK_BYTES": 100,
     "skew.MAX_COPIES": 3,
-    "top_k.MAX_TRIMMED": 4,
+    "top_k.MAX_TRIMMED": 5,
 }
 
 
