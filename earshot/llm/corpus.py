@@ -42,8 +42,11 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose doc_id occurs in `decisions`, with their columns unchanged."""
-    kept = store(decisions.select("doc_id"), "kept")
+    """The documents whose doc_id occurs in `decisions`, with their columns unchanged.
+
+    The kept ids grow with the corpus, so they are never broadcast: one plan serves every size.
+    """
+    kept = store(decisions.select("doc_id"), "kept").hint("merge")
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
