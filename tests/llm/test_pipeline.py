@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from earshot.llm.corpus import read_table, store
+from earshot.llm.corpus import keep_documents, read_table, store
 from tests.llm.corpora import frame, odd_rows, prose, words
 
 
@@ -60,3 +60,10 @@ def test_the_whole_run_on_the_sample(spark, pipeline, sample):
     packed = {row.doc_id for row in pipeline["run"](spark, sample).select("doc_id").collect()}
     junk = {row.doc_id for row in read_table(spark, sample, "labels").collect() if not row.quality}
     assert not packed & junk and 700 < len(packed) < 850
+
+
+def test_kept_ids_are_not_broadcast_however_few(spark):
+    docs = frame(spark, [(1, "a"), (2, "b")])
+    kept = keep_documents(docs, docs.where("doc_id = 2"))
+    assert [row.text for row in kept.collect()] == ["b"]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
