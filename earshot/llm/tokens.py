@@ -1,9 +1,10 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,21 +16,70 @@ from tokenizers import Tokenizer
 
 from earshot.llm.batches import byte_buffers, from_buffers, offsets_of, ranges, slices
 
-# A task remembers the ids of this many different words, and then starts anew.
+# An encoder that knows more words than this forgets half of them.
 MAX_REMEMBERED_WORDS = 1 << 20
-_SLICE_BYTES = 2 << 20
-_WORDS_PER_CALL = 512
+_SLICE_BYTES = 4 << 20
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 64, 64
+_BREAKS = np.isin(np.arange(256), list(f" {string.punctuation}".encode()))
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Made-up text with every kind of word boundary, to try whether a tokenizer works word by word.
-_PROBE = "It's  a test of the 12 345 ,\n words\t and  é ́x \n\n  they 've  ΟΔΟΣ Σ end  "
+_PROBE = "It's  a test. Of (the) x-ray's 12 345 ,\n words\t and  é ́x \n\n  they 've  ΟΔΟΣ Σ end  "
+
+
+class Encoder:
+    """A tokenizer that remembers the ids of the words that it has seen.
+
+    Most words of a corpus recur, so each is encoded only once. That is sound if the tokenizer never
+    merges across two words, which a probe tells; any other tokenizer gets whole texts.
+    """
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = True
+        # Without special tokens, all that it would do is to trim the offsets.
+        self._tokenizer.post_processor = None
+        probed, _ = _encode(self._tokenizer, _cut_into_words(pa.array([_PROBE]))[0], join=False)
+        self.by_word = probed.tolist() == self._tokenizer.encode(_PROBE).ids
+        self._known = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, int)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the offsets that bound each text's."""
+        if not self.by_word:
+            ids, lengths = _encode(self._tokenizer, texts, join=False)
+            return ids, offsets_of(lengths)
+        known, ids, lengths = self._known
+        if len(known) > MAX_REMEMBERED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            known, lengths = known[: len(known) // 2], lengths[: len(known) // 2]
+            ids = ids[: lengths.sum()]
+        words, firsts = _cut_into_words(texts)
+        numbered = pc.dictionary_encode(pa.concat_arrays([known, words]))
+        new_words = numbered.dictionary[len(known) :]
+        new_ids, new_lengths = _encode(self._tokenizer, new_words, join=True)
+        ids, lengths = np.concatenate([ids, new_ids]), np.concatenate([lengths, new_lengths])
+        self._known = numbered.dictionary, ids, lengths
+        entries = numbered.indices.to_numpy()[len(known) :]
+        counts = lengths[entries]
+        return ids[ranges(offsets_of(lengths)[entries], counts)], offsets_of(counts)[firsts]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, sent once to each executor, and the id that ends a document."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
-    by_word: bool
+
+    def encoder(self) -> Encoder:
+        """This process's encoder. It lives as long as the broadcast, so later tasks reuse it."""
+        value = self.shared.value
+        if "encoder" not in value:
+            value["encoder"] = Encoder(value["definition"])
+        return value["encoder"]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -40,11 +90,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def load_vocabulary(spark: SparkSession, path: str, end_id: int) -> Vocabulary:
     """Read a tokenizer file on the machine that submits the job; executors need no copy of it."""
     definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = _tokenizer(definition)
-    words, _ = _cut_into_words(pa.array([_PROBE]))
-    whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    by_word = _encode(tokenizer, words)[0].tolist() == whole
-    return Vocabulary(spark.sparkContext.broadcast(definition), end_id, by_word)
+    return Vocabulary(spark.sparkContext.broadcast({"definition": definition}), end_id)
 
 
 def encode_batches(
@@ -52,59 +98,56 @@ def encode_batches(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """For slices of the rows: the ids of each `text` followed by the end id, and their offsets.
 
-    No special token is added, and the spelling of one within a text is ordinary text. Most words of
-    a corpus recur, so where the tokenizer never merges across a space, each is encoded only once.
+    No special token is added, and the spelling of one within a text is ordinary text.
     """
-    tokenizer = known = None
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
-        tokenizer = tokenizer or _tokenizer(vocabulary.definition.value)
-        if known is None or len(known) > MAX_REMEMBERED_WORDS or not vocabulary.by_word:
-            known, ids, lengths = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, int)
-        if vocabulary.by_word:
-            words, firsts = _cut_into_words(batch["text"])
-        else:
-            words, firsts = batch["text"].cast(pa.string()), np.arange(batch.num_rows + 1)
-        numbered = pc.dictionary_encode(pa.concat_arrays([known, words]))
-        entries = numbered.indices.to_numpy()[len(known) :]
-        new_ids, new_lengths = _encode(tokenizer, numbered.dictionary[len(known) :])
-        ids, lengths = np.concatenate([ids, new_ids]), np.concatenate([lengths, new_lengths])
-        known = numbered.dictionary
+        ids, bounds = vocabulary.encoder().encode(batch["text"])
+        yield batch, np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
 
-        encoded = ids[ranges(offsets_of(lengths)[entries], lengths[entries])]
-        bounds = offsets_of(lengths[entries])[firsts]
-        ended = np.insert(encoded, bounds[1:], vocabulary.end_id)
-        yield batch, ended, bounds + np.arange(len(bounds))
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each byte, or at the end, of UTF-8 text.
 
-def _tokenizer(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    One does at a space after a visible character, and at punctuation after an ASCII letter.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    marks = 2 + np.flatnonzero(_BREAKS[data[2:]])
+    last, before_last = data[marks - 1], data[marks - 2]
+    # Visible ASCII, or a character from U+00C0 to U+07FF, none of which is white space.
+    visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    starts[marks] = np.where(data[marks] == ord(" "), visible, _LETTERS[last])
+    return starts
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a visible character; each text's first word."""
+    """The words of all texts, with nothing left out between them, and each text's first word."""
     data, offsets = byte_buffers(texts)
-    spaces = 2 + np.flatnonzero(data[2:] == ord(" "))
-    last, before_last = data[spaces - 1], data[spaces - 2]
-    # Visible ASCII, or a character from U+00C0 to U+07FF, none of which is white space.
-    visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[visible]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    starts = _word_starts(data)
+    starts[offsets] = True
+    cuts = np.flatnonzero(starts)
     return from_buffers(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
 
-def _encode(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words, end to end, and how many each word has."""
-    ids, lengths = [np.zeros(0, np.int32)], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        lists = [word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-        lengths += map(len, lists)
-    return np.concatenate(ids), np.array(lengths, int)
+def _encode(tokenizer: Tokenizer, words: pa.Array, join: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, end to end, and how many each word has.
+
+    Starting on a text costs the tokenizer more than a word does. So with `join`, neighbours that
+    would be cut apart again go in as one text, and the tokens' offsets tell whose they are.
+    """
+    data, offsets = byte_buffers(words)
+    apart = ~_word_starts(data)[offsets] if join else np.ones(len(offsets), bool)
+    apart[::_WORDS_PER_TEXT] = apart[-1] = True
+    firsts = np.flatnonzero(apart)
+    texts = from_buffers(data, offsets[firsts], pa.string()).to_numpy(zero_copy_only=False)
+    ids, starts, counts = array("i"), array("q"), []
+    for some in range(0, len(texts), _TEXTS_PER_CALL):
+        batch = texts[some : some + _TEXTS_PER_CALL].tolist()
+        for encoding in tokenizer.encode_batch(batch, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            starts.fromlist([start for start, _ in encoding.offsets])
+            counts.append(len(encoding))
+    characters = offsets_of(pc.utf8_length(words).to_numpy())
+    positions = np.repeat(characters[firsts[:-1]], counts) + np.array(starts, np.int64)
+    owners = np.searchsorted(characters, positions, "right") - 1
+    owners = np.minimum(owners, np.repeat(firsts[1:] - 1, counts))
+    return np.array(ids, np.int32), np.bincount(owners, minlength=len(words))
