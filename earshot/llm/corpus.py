@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.sources import files
-from earshot.sources.scratch import materialize
+from earshot.sources.outputs import write_parquet
+from earshot.sources.scratch import scratch_path, short_lived
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,13 +53,18 @@ def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the shared scratch folder, and give back the disk that its shuffles took."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    return store_outcome(df.sparkSession, lambda: df, name)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
+    """`store` what `steps` returns, and also give back whatever it has stored on the way."""
+    path, before = scratch_path(spark, name), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(df, name)
+        with short_lived(spark):
+            return write_parquet(steps(), path)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -30,7 +30,7 @@ from earshot.llm.batches import (
     whole_groups,
 )
 from earshot.llm.bwt import later_positions, merge, transform
-from earshot.llm.corpus import attach, bind, one_per_id, store, texts_of
+from earshot.llm.corpus import attach, bind, one_per_id, store, store_outcome, texts_of
 from earshot.llm.words import eight_bytes, mix, window_hashes
 from earshot.operators.sizing import parallelism
 from earshot.operators.skew import join_skewed
@@ -82,7 +82,8 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     # Each round of anchors leaves a sixth as many places for one within a window.
     anchor_sizes = sorted({math.ceil(length / 3), length - length // 9, length})
     contents = texts.select("doc_id", F.lit(0).alias("start"), F.col("text").alias("bytes"))
-    suspects = _shared_fragments(contents, length, anchor_sizes[0])
+    find_suspects = partial(_shared_fragments, contents, length, anchor_sizes[0])
+    suspects = store_outcome(texts.sparkSession, find_suspects, "suspects")
     cut = bind(
         F.col("text").cast("binary"),
         lambda data: F.transform(
@@ -110,8 +111,7 @@ def _shared_fragments(contents: DataFrame, length: int, anchor_size: int) -> Dat
     shared = anchored.groupBy("anchor").agg(F.sum("places").alias("places"))
     shared = store(shared.where(F.col("places") > 1).select("anchor"), "shared-anchors")
     places = F.collect_list(F.struct("start", "size", "anchor", "places")).alias("fragments")
-    suspects = join_skewed(anchored, shared, "anchor", "left_semi").groupBy("doc_id").agg(places)
-    return store(suspects, "suspects")
+    return join_skewed(anchored, shared, "anchor", "left_semi").groupBy("doc_id").agg(places)
 
 
 def _earliest(fragments: DataFrame) -> DataFrame:
