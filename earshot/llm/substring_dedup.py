@@ -93,10 +93,11 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     )
     fragments = _earliest(texts.join(suspects, "doc_id").select("doc_id", F.inline(cut)))
     groups = _bounded_groups(fragments, length, anchor_sizes[1:], shard_bytes * _SHARDS_PER_MERGE)
+    find_firsts = partial(_first_windows, length, shard_bytes)
     firsts = (
         groups.repartition(parallelism(texts.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_first_windows, length, shard_bytes), "doc_id long, start int, stop int")
+        .mapInArrow(find_firsts, "doc_id long, start int, stop int")
     )
     windows = suspects.select("doc_id", F.inline("fragments")).select(
         "doc_id", "start", (F.col("start") + F.col("size") - length + 1).alias("stop")
@@ -149,14 +150,15 @@ def _covered_bytes(windows: DataFrame, firsts: DataFrame, length: int) -> DataFr
     def spans(edges: Column) -> Column:
         # Edges open and close runs in turn. A gap narrower than a window is covered as well.
         def is_real(edge: Column, i: Column) -> Column:
-            gap = F.when(i % 2 == 0, edge - F.get(edges, i - 1)).otherwise(F.get(edges, i + 1) - edge)
+            before, after = edge - F.get(edges, i - 1), F.get(edges, i + 1) - edge
+            gap = F.when(i % 2 == 0, before).otherwise(after)
             return F.coalesce(gap >= length, F.lit(True))
 
         def paired(real: Column) -> Column:
             return F.zip_with(
                 F.filter(real, lambda _, i: i % 2 == 0),
                 F.filter(real, lambda _, i: i % 2 == 1),
-                lambda start, stop: F.struct(start.alias("start"), (stop + length - 1).alias("stop")),
+                lambda a, b: F.struct(a.alias("start"), (b + length - 1).alias("stop")),
             )
 
         return bind(F.filter(edges, is_real), paired)
@@ -203,7 +205,7 @@ def _anchor_batches(
 def _fragments(
     data: np.ndarray, offsets: np.ndarray, length: int, anchor_size: int
 ) -> tuple[np.ndarray, ...]:
-    """Row, start, size and anchor of each fragment, and at how many places its anchor was chosen."""
+    """Row, start, size and anchor of each fragment, and at how many places its anchor lies."""
     head = min(anchor_size, 8)
     heads = mix(eight_bytes(data)[: len(data) - head + 1] & np.uint64((1 << 8 * head) - 1))
     hashes = window_hashes(heads, anchor_size, head)
