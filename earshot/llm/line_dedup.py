@@ -5,6 +5,8 @@ lines as a fingerprint, so two equal runs of a window's length are sure to share
 with the same fingerprint are extended to the left and right, and each is compared with the first
 position that extends alike. No two later positions are ever paired, so a run that a third of all
 documents share costs no more than any other.
+
+A paragraph is often a single line, so fewer lines also make a window if they hold enough words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,20 +18,21 @@ from earshot.operators.skew import join_skewed
 _PADDING = " \t\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """`docs` without the runs of `min_lines` or more lines that also start earlier.
+def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """`docs` without the runs of `min_lines` lines or `min_words` words that also start earlier.
 
-    Earlier means in a document with a smaller doc_id, or further up in the same one. Runs are
-    judged on the input and may overlap. Lines are compared without the spaces, tabs and carriage
-    returns around them. Blank lines neither count nor end a run, and go with the run around them.
+    A run is whole lines, and words are what spaces and tabs separate. Earlier means in a document
+    with a smaller doc_id, or further up in the same one. Runs are judged on the input and may
+    overlap. Lines are compared without the spaces, tabs and carriage returns around them. Blank
+    lines neither count nor end a run, and go with the run around them.
 
     Adds `n_lines_removed` and `removed_runs`, the first and last line of each maximal deleted run,
     counted from 0. A document that loses every line keeps its row, with an empty text. Null and
-    empty texts, and those of fewer than `min_lines` lines, come back unchanged. Rows without a
-    doc_id are left out, and of rows with the same doc_id the one with the smallest text stays.
+    empty texts, and those too short for a run, come back unchanged. Rows without a doc_id are left
+    out, and of rows with the same doc_id the one with the smallest text stays.
     """
     docs = one_per_id(docs)
-    marked = attach(docs, _removed_runs(texts_of(docs), min_lines))
+    marked = attach(docs, _removed_runs(texts_of(docs), min_lines, min_words))
     runs = F.col("removed_runs")
     return marked.withColumns(
         {
@@ -40,13 +43,13 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """`dedup_lines` as a filter: no column is added, and `n_chars`, if there is one, is renewed.
 
     A document of which the deletions leave only white space goes altogether.
     """
     docs = one_per_id(docs)
-    removed = _removed_runs(texts_of(docs), min_lines)
+    removed = _removed_runs(texts_of(docs), min_lines, min_words)
     runs = removed["removed_runs"]
     text = _without(docs["text"], runs)
     n_chars = F.when(runs.isNotNull(), F.length(text))
@@ -57,13 +60,13 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return left_over.select(*(renewed.get(name, own[name]).alias(name) for name in docs.columns))
 
 
-def _removed_runs(texts: DataFrame, min_lines: int) -> DataFrame:
+def _removed_runs(texts: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """(doc_id, removed_runs) for the documents that lose lines."""
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
     lines = F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines"))))
     removed = (
-        _later_matches(_fingerprints(texts, min_lines), min_lines)
+        _later_matches(_fingerprints(texts, min_lines, min_words), min_lines, min_words)
         .groupBy("doc_id")
         .agg(lines.alias("lines"))
         .select("doc_id", _maximal_runs(F.col("lines")).alias("removed_runs"))
@@ -71,21 +74,36 @@ def _removed_runs(texts: DataFrame, min_lines: int) -> DataFrame:
     return store(removed, "repeated-lines")
 
 
-def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
+def _is_window(run: Column, window: int, min_words: int) -> Column:
+    """Whether a `run` of at most `window` lines is long enough to be deleted."""
+    words = F.aggregate(run.words, F.lit(0), lambda total, count: total + count)
+    return (F.size(run) == window) | (words >= min_words)
+
+
+def _fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """(doc_id, fingerprint, left, context): each window minimum with the lines around it.
 
     `left` of the lines in `context` precede the minimum.
     """
 
-    def hashed(line: Column, number: Column) -> Column:
-        content = F.nullif(F.btrim(line, F.lit(_PADDING)), F.lit(""))
-        digest = F.when(content.isNotNull(), F.xxhash64(content))
-        return F.struct(digest.alias("hash"), number.alias("number"))
+    def trimmed(line: Column, number: Column) -> Column:
+        return F.struct(F.btrim(line, F.lit(_PADDING)).alias("content"), number.alias("number"))
+
+    def hashed(line: Column) -> Column:
+        return F.struct(
+            F.xxhash64(line.content).alias("hash"),
+            line.number.alias("number"),
+            F.size(F.split(line.content, "[ \t]+", min_words)).alias("words"),
+        )
 
     def winnow(lines: Column) -> Column:
-        def minimum(start: Column) -> Column:
-            hashes = F.slice(lines, start + 1, window).hash
-            return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+        def minima(size: int) -> Column:
+            def minimum(_: Column, start: Column) -> Column:
+                run = F.slice(lines, start + 1, size)
+                at = start + F.array_position(run.hash, F.array_min(run.hash)).cast("int") - 1
+                return F.when(_is_window(run, window, min_words), at)
+
+            return F.transform(lines, minimum)
 
         def with_context(at: Column) -> Column:
             left = F.least(at, F.lit(window - 1))
@@ -95,27 +113,32 @@ def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
                 F.slice(lines, at - left + 1, left + window).alias("context"),
             )
 
-        minima = F.transform(F.sequence(F.lit(0), F.size(lines) - window), minimum)
-        return F.when(F.size(lines) >= window, F.transform(F.array_distinct(minima), with_context))
+        places = F.array_distinct(F.concat(*(minima(size) for size in range(1, window + 1))))
+        return F.transform(F.filter(places, lambda at: at.isNotNull()), with_context)
 
-    lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line.hash.isNotNull())
-    return store(texts.select("doc_id", F.inline(bind(lines, winnow))), "line-fingerprints")
+    filled = F.filter(F.transform(F.split("text", "\n"), trimmed), lambda line: line.content != "")
+    fingerprints = bind(F.transform(filled, hashed), winnow)
+    return store(texts.select("doc_id", F.inline(fingerprints)), "line-fingerprints")
 
 
-def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
+def _later_matches(fingerprints: DataFrame, window: int, min_words: int) -> DataFrame:
     """(doc_id, lines): the line numbers of every window that also starts earlier."""
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     seeds = join_skewed(fingerprints, store(shared, "shared-lines"), "fingerprint", "left_semi")
     # A seed grows to a whole window in every way: some lines to its left, the rest to its right.
-    grown = seeds.select(
-        "doc_id", "fingerprint", "context", F.explode(F.sequence(F.lit(0), "left")).alias("skipped")
-    ).withColumn("run", F.slice("context", F.col("skipped") + 1, window))
-    hashes = F.col("run.hash")
-    matches = grown.where((F.size("run") == window) & (F.array_min(hashes) == F.col("fingerprint")))
-    matches = matches.select(
+    first, left, run = F.col("first"), F.col("left"), F.col("run")
+    reach = F.least(first + window, F.size("context")) - 1
+    grown = (
+        seeds.withColumn("first", F.explode(F.sequence(F.lit(0), left)))
+        .withColumn("last", F.explode(F.sequence(left, reach)))
+        .withColumn("run", F.slice("context", first + 1, F.col("last") - first + 1))
+    )
+    hashes = run.hash
+    selected = _is_window(run, window, min_words) & (F.array_min(hashes) == F.col("fingerprint"))
+    matches = grown.where(selected).select(
         F.xxhash64(hashes).alias("match"),
-        F.struct("doc_id", F.col("run")[0].number.alias("line")).alias("position"),
-        F.col("run")[window - 1].number.alias("last_line"),
+        F.struct("doc_id", run[0].number.alias("line")).alias("position"),
+        F.element_at(run, -1).number.alias("last_line"),
         hashes.alias("hashes"),
     )
     matches = store(matches, "line-matches")

@@ -30,7 +30,7 @@ TOXIC_FROM = 0.3
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occur earlier in the corpus."""
+    """Every document without the runs of three lines or 50 words that occur earlier."""
     cleaned = dedup_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines_removed")
 

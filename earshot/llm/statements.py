@@ -7,11 +7,14 @@ WITH lines AS (
 ), filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(13)) AS content
     FROM lines WHERE content <> ''
+), ahead AS (
+    SELECT doc_id, list(number) OVER onward AS numbers, list(content) OVER onward AS contents
+    FROM filled
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), runs AS (
-    SELECT doc_id, number AS first_line, lead(number, 2) OVER onward AS last_line,
-           [content, lead(content, 1) OVER onward, lead(content, 2) OVER onward] AS run
-    FROM filled WINDOW onward AS (PARTITION BY doc_id ORDER BY number)
-    QUALIFY last_line IS NOT NULL
+    SELECT doc_id, numbers[1] AS first_line, numbers[size] AS last_line, contents[:size] AS run
+    FROM (SELECT *, unnest(generate_series(1, len(numbers))) AS size FROM ahead)
+    WHERE size = 3 OR len(regexp_split_to_array(array_to_string(run, ' '), '[ \t]+')) >= 50
 ), later AS (
     SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
 ), removed AS (
