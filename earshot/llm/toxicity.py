@@ -4,13 +4,15 @@ See Rendle, "Factorization machines", ICDM 2010. Besides a weight, each term has
 every two terms of a document add the product of their vectors. So the model can learn that an
 insult next to the name of a group is worse than either alone, which no sum of weights can express.
 
-A term is a word or the first few bytes of one, so that inflected forms share what is learnt, and it
-counts once per document. A few insults in a long text therefore weigh as much as in a short one.
+A term is a word or the first few bytes of one, so that inflected forms share what is learnt. Its
+strength in a document is one plus the logarithm of its count, whatever the document's length. A few
+insults in a long text therefore weigh as much as in a short one, and a repeated one weighs more.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,15 @@ MIN_EVIDENCE = 15.0
 MAX_ENTRIES = 2_000_000
 _TERM_BITS = 44
 _SIEVE_BITS = 18
+_ENCODED = "label int, columns array<int>, counts array<int>"
+
+
+class Entries(NamedTuple):
+    """The filled cells of a matrix with a row for each document and a column for each term."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    strengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -41,14 +52,14 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(
-        self, rows: np.ndarray, columns: np.ndarray, n_rows: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's log odds from its (row, term) entries, and the sum of its terms' factors."""
-        own = self.weights - (self.factors**2).sum(axis=1) / 2
-        sums = np.array([np.bincount(rows, factor[columns], n_rows) for factor in self.factors.T])
-        sums = sums.reshape(self.factors.shape[1], n_rows)
-        return self.bias + np.bincount(rows, own[columns], n_rows) + (sums**2).sum(axis=0) / 2, sums
+    def logits(self, entries: Entries, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's log odds, and the sum of its terms' factors times their strengths."""
+        rows, columns, strengths = entries
+        squares = (self.factors**2).sum(axis=1)
+        own = (self.weights[columns] - squares[columns] * strengths / 2) * strengths
+        sums = [np.bincount(rows, factor[columns] * strengths, n_rows) for factor in self.factors.T]
+        sums = np.reshape(sums, (self.factors.shape[1], n_rows))
+        return self.bias + np.bincount(rows, own, n_rows) + (sums**2).sum(axis=0) / 2, sums
 
 
 def train_toxicity(
@@ -73,11 +84,13 @@ def train_toxicity(
     examples = store(examples, "examples")
     totals = dict(examples.groupBy("label").count().collect())
     terms = _telling_terms(examples, totals.get(0, 0), totals.get(1, 0), max_terms)
-    encoded = examples.mapInArrow(partial(_encode, terms), "label int, columns array<int>")
-    table = encoded.orderBy("label", "columns").toArrow()
-    lists = table["columns"].combine_chunks()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return _fit(terms, rows, lists.flatten().to_numpy(), table["label"].to_numpy(), n_factors)
+    # Sorted by content, so that the fit does not depend on how the examples were partitioned.
+    encoded = examples.mapInArrow(partial(_encode, terms), _ENCODED)
+    table = encoded.withColumn("digest", F.xxhash64(*encoded.columns)).toArrow().sort_by("digest")
+    columns, counts = (table[name].combine_chunks() for name in ("columns", "counts"))
+    rows = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+    entries = Entries(rows, columns.flatten().to_numpy(), _strengths(counts.flatten().to_numpy()))
+    return _fit(terms, entries, table["label"].to_numpy(), n_factors)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -116,30 +129,37 @@ def _telling_terms(examples: DataFrame, clean: int, toxic: int, max_terms: int)
 
 def _fit(
     terms: np.ndarray,
-    rows: np.ndarray,
-    columns: np.ndarray,
+    entries: Entries,
     labels: np.ndarray,
     n_factors: int,
     steps: int = 200,
     sparsity: float = 1.0,
     shrinkage: float = 2.0,
+    dropout: float = 0.1,
 ) -> FactorizationMachine:
-    """Minimise the log loss by Adam, with an L1 penalty on weights and an L2 penalty on factors."""
-    n_terms = len(terms)
+    """Minimise the log loss by Adam, with an L1 penalty on weights and an L2 penalty on factors.
+
+    Toxic examples mostly hold many insults, so that none would need much weight. Hiding a share of
+    the entries in each step teaches the model to tell from fewer.
+    """
+    n_terms, (rows, columns, _), draw = len(terms), entries, np.random.default_rng(0)
     values = np.zeros(1 + n_terms * (1 + n_factors))
     weights, factors = values[1 : 1 + n_terms], values[1 + n_terms :].reshape(n_terms, n_factors)
     values[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 4.5))
-    factors[:] = np.random.default_rng(0).normal(0, 0.01, factors.shape)
+    factors[:] = draw.normal(0, 0.01, factors.shape)
     model = FactorizationMachine(terms, values[0], weights, factors)
     rates = np.concatenate([np.full(1 + n_terms, 0.2), np.full(factors.size, 0.04)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1 if n_terms else 0):
-        logits, sums = model.logits(rows, columns, len(labels))
+        shown = entries.strengths * (draw.random(len(rows)) >= dropout)
+        logits, sums = model.logits(Entries(rows, columns, shown), len(labels))
         errors = _sigmoid(logits) - labels
-        per_term = np.bincount(columns, errors[rows], n_terms)
-        pulls = [np.bincount(columns, (errors * total)[rows], n_terms) for total in sums]
+        blame = errors[rows] * shown
+        per_term = np.bincount(columns, blame, n_terms)
+        pulls = [np.bincount(columns, blame * total[rows], n_terms) for total in sums]
         pulls = np.reshape(pulls, (n_factors, n_terms)).T
-        pulls = pulls + (shrinkage - per_term[:, None]) * factors
+        own = np.bincount(columns, blame * shown, n_terms)
+        pulls = pulls + (shrinkage - own[:, None]) * factors
         gradient = np.concatenate([[errors.sum()], per_term, pulls.ravel()])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.9 * square + 0.1 * gradient**2
@@ -155,6 +175,10 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def _strengths(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _term_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(rows, term hashes) of the whole words, and then of each length of stem."""
     words, rows = split_words(without_punctuation(pc.utf8_lower(texts)))
@@ -165,14 +189,16 @@ def _term_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows[lengths >= size], stems[lengths >= size].view(np.int64)
 
 
-def _distinct_entries(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    entries = np.sort(rows << _TERM_BITS | terms)
-    entries = entries[run_starts(entries)]
-    return entries >> _TERM_BITS, entries & ((1 << _TERM_BITS) - 1)
+def _counted(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different (row, term) pairs, and how often each occurs."""
+    pairs = np.sort(rows << _TERM_BITS | terms)
+    starts = run_starts(pairs)
+    counts, pairs = np.diff(starts, append=len(pairs)), pairs[starts]
+    return pairs >> _TERM_BITS, pairs & ((1 << _TERM_BITS) - 1), counts
 
 
-def _entries(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, index in `terms`) for each of the `terms` that a text holds."""
+def _occurrences(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """(row, index in `terms`, count) for each of the `terms` that a text holds."""
     mask = (1 << _SIEVE_BITS) - 1
     sieve = np.zeros(mask + 1, bool)
     sieve[terms & mask] = True
@@ -182,12 +208,12 @@ def _entries(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
         columns = np.minimum(np.searchsorted(terms, hashes[maybe]), len(terms) - 1)
         known = terms[columns] == hashes[maybe]
         found.append((rows[maybe[known]], columns[known]))
-    return _distinct_entries(*map(np.concatenate, zip(*found)))
+    return _counted(*map(np.concatenate, zip(*found)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows, terms = _distinct_entries(*map(np.concatenate, zip(*_term_hashes(batch["text"]))))
+        rows, terms, _ = _counted(*map(np.concatenate, zip(*_term_hashes(batch["text"]))))
         labelled = np.sort(terms << 1 | batch["label"].to_numpy()[rows])
         starts = run_starts(labelled >> 1)
         yield pa.record_batch(
@@ -201,15 +227,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows, columns = _entries(terms, batch["text"])
+        rows, *cells = _occurrences(terms, batch["text"])
         bounds = offsets_of(np.bincount(rows, minlength=batch.num_rows)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(bounds, columns.astype(np.int32))
-        yield pa.record_batch({"label": batch["label"], "columns": lists})
+        columns, counts = (pa.ListArray.from_arrays(bounds, c.astype(np.int32)) for c in cells)
+        yield pa.record_batch({"label": batch["label"], "columns": columns, "counts": counts})
 
 
 def _score(
     model: FactorizationMachine, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        logits, _ = model.logits(*_entries(model.terms, batch["text"]), batch.num_rows)
+        rows, columns, counts = _occurrences(model.terms, batch["text"])
+        logits, _ = model.logits(Entries(rows, columns, _strengths(counts)), batch.num_rows)
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(logits)})
