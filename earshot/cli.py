@@ -212,5 +212,3 @@ def _deliver(result, save_to: str | None) -> None:
         print(*result, sep="\n")
     elif isinstance(result, StreamingQuery):
         await_all(result)
-    elif isinstance(result, plays.Ingestion):
-        await_all(*result)

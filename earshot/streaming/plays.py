@@ -1,7 +1,5 @@
 """Jobs on the live play log."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +8,9 @@ from earshot.functions.fields import parse_day, parse_epoch_seconds
 from earshot.model import Settings
 from earshot.operators.least_squares import added_terms, summed_terms, with_solutions
 from earshot.operators.listening import hourly_artist_plays
-from earshot.operators.plays import credits_of, drop_incomplete, play_counts
+from earshot.operators.plays import credits_of, play_counts
 from earshot.plans.deliveries import tables
 from earshot.plans.deliveries.tables import PLAY_COUNTS
-from earshot.sources import files
 from earshot.sources.feeds import ACTIVITY, project_columns
 from earshot.sources.inputs import Inputs, stream_lines
 from earshot.sources.models import load_model
@@ -21,6 +18,12 @@ from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
 from earshot.streaming.sinks import Pace, to_files, to_store
 
+_LINE = ("file_name", "line_text")
+_INGESTED = (
+    "user_key string, played_at bigint, song_id string, file_name string, line_text string, "
+    "status string, play_day date"
+)
+
 
 def _latest_vectors(rows: DataFrame) -> DataFrame:
     """A user's number of ratings only grows, so the highest marks their latest vector."""
@@ -35,40 +38,44 @@ HOURLY_PLAYS = Table("hourly_plays", tables.summed_by("artist_id", "hour_start")
 USER_VECTORS = Table("user_vectors", _latest_vectors)
 
 
-class Ingestion(NamedTuple):
-    """The two running queries of `ingest_activity`, one for each table."""
-
-    plays: StreamingQuery
-    rejected: StreamingQuery
-
-
 def ingest_activity(
     spark: SparkSession, landing_folder: str, output_folder: str, pace: Pace = Pace()
-) -> Ingestion:
-    """Load play log files as they land into ``plays``, stored by day, each line exactly once.
+) -> StreamingQuery:
+    """Load play log files as they land into ``status=accepted``, by day, each line exactly once.
 
-    A bad time or date becomes null. Lines that lack a field go to ``rejected`` with their file's
-    name. `read_ingested` reads the plays back.
+    A bad time or date becomes null. Lines that lack a field go to ``status=rejected`` with their
+    file's name. One query writes both, so a file is read once and committed whole. `read_ingested`
+    and `read_rejected` read them back.
     """
     lines = stream_lines(spark, landing_folder, pace.max_files)
-    rows = project_columns(lines, ACTIVITY, keep=("file_name", "line_text"))
-    plays = drop_incomplete(rows).select(
-        "user_key",
-        parse_epoch_seconds(F.col("played_at")).alias("played_at"),
-        "song_id",
-        parse_day(F.col("play_date")).alias("play_day"),
-    )
-    rejected = rows.where(F.exists(F.array(*ACTIVITY.columns), F.isnull))
-    return Ingestion(
-        to_files(plays, files.child(output_folder, "plays"), pace, "play_day"),
-        to_files(rejected.select(*lines.columns), files.child(output_folder, "rejected"), pace),
+    incomplete = F.exists(F.array(*ACTIVITY.columns), F.isnull)
+    play = {
+        "user_key": F.col("user_key"),
+        "played_at": parse_epoch_seconds(F.col("played_at")),
+        "song_id": F.col("song_id"),
+        "play_day": parse_day(F.col("play_date")),
+    }
+    rows = project_columns(lines, ACTIVITY, keep=_LINE).select(
+        F.when(incomplete, "rejected").otherwise("accepted").alias("status"),
+        *(F.when(~incomplete, value).alias(name) for name, value in play.items()),
+        *(F.when(incomplete, F.col(name)).alias(name) for name in _LINE),
     )
+    return to_files(rows, output_folder, pace, "status", "play_day")
 
 
 def read_ingested(spark: SparkSession, output_folder: str) -> DataFrame:
     """The (user_key, played_at, song_id, play_day) that `ingest_activity` has stored so far."""
-    schema = "user_key string, played_at bigint, song_id string, play_day date"
-    return spark.read.schema(schema).parquet(files.child(output_folder, "plays"))
+    return _with_status(spark, output_folder, "accepted").drop(*_LINE)
+
+
+def read_rejected(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The (file_name, line_text) that `ingest_activity` has set aside so far."""
+    return _with_status(spark, output_folder, "rejected").select(*_LINE)
+
+
+def _with_status(spark: SparkSession, output_folder: str, status: str) -> DataFrame:
+    rows = spark.read.schema(_INGESTED).parquet(str(output_folder))
+    return rows.where(F.col("status") == status).drop("status")
 
 
 def count_plays(

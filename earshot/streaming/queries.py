@@ -15,7 +15,7 @@ from earshot.streaming.sinks import await_all
 def stream_ingest_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered play log files loaded into a table stored by day, incomplete lines left out."""
     folder = scratch_path(spark, "ingested")
-    await_all(*plays.ingest_activity(spark, unpacked_feed(spark, sf_dir, ACTIVITY), folder))
+    await_all(plays.ingest_activity(spark, unpacked_feed(spark, sf_dir, ACTIVITY), folder))
     return plays.read_ingested(spark, folder)
 
 

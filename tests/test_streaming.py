@@ -194,11 +194,10 @@ def test_landed_files_are_ingested_once_and_stored_by_day(spark, tmp_path):
     lines = ["u,1711700000,s,20240329", "u,n/a,s,20240230", "u,1,,20240329", ""]
     for name in ("a.csv", "b.csv"):
         datasets.write_csv_folders(tmp_path, {"activity": lines}, name)
-        await_all(*plays.ingest_activity(spark, landing, output))
-        for table in ("plays", "rejected"):
-            forget_last_batch(output / table)
+        await_all(plays.ingest_activity(spark, landing, output))
+        forget_last_batch(output)
     expected = [("u", 1711700000, "s", date(2024, 3, 29)), ("u", None, "s", None)]
     assert_same_rows(plays.read_ingested(spark, output), expected * 2)
-    assert (output / "plays" / "play_day=2024-03-29").is_dir()
-    rejected = spark.read.parquet(str(output / "rejected"))
+    assert (output / "status=accepted" / "play_day=2024-03-29").is_dir()
+    rejected = plays.read_rejected(spark, output)
     assert_same_rows(rejected, [(name, line) for name in ("a.csv", "b.csv") for line in lines[2:]])
