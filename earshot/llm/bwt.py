@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from earshot.llm.batches import changes
+from earshot.llm.batches import changes, ranges
 
 # Two ranks and a position of this many bits make one 64-bit sort key.
 _RANK_BITS = 21
@@ -61,34 +61,40 @@ def merge(shards: Sequence[Transform], depth: int) -> Transform:
     bases = np.cumsum([0, *sizes[:-1]]).astype(np.int32)
     before = np.concatenate([shard.before for shard in shards])
     origin = np.repeat(np.arange(len(shards), dtype=np.int16), sizes)
-    first, longer = np.empty_like(before), np.empty(len(before), np.int32)
-    for base, shard in zip(bases, shards):
-        # The last-to-first mapping: the row of the suffix that starts one symbol earlier.
-        moved, rows = np.argsort(shard.before, kind="stable"), slice(base, base + len(shard.before))
-        first[rows] = shard.before[moved]
-        longer[base + moved] = np.arange(rows.start, rows.stop)
-
-    rows = np.argsort(first, kind="stable").astype(np.int32)
+    # The last-to-first mapping leads to the suffix that starts one symbol earlier.
+    shorter = np.concatenate(
+        [base + np.argsort(shard.before, kind="stable") for base, shard in zip(bases, shards)]
+    )
+    first, longer = before[shorter], np.empty_like(shorter)
+    longer[shorter] = np.arange(len(shorter))
+
+    rows = np.argsort(first, kind="stable")
     boundary = changes(first[rows]) | (first[rows] == 0)
     common = np.where(boundary, 0, -1).astype(np.int32)
-    interleave, slots, unsettled = rows.copy(), np.arange(len(rows)), np.ones(len(rows), bool)
+    interleave, slots, splits = rows.copy(), np.arange(len(rows)), np.flatnonzero(boundary)
+    # The transform again, but with 0 where it leads to a settled row.
+    leading = before.copy()
     for agreed in range(1, depth + 1):
-        starts = np.flatnonzero(boundary)
-        lengths = np.diff(starts, append=len(rows))
-        mixed = np.repeat(origin[rows[starts]] != origin[rows[starts + lengths - 1]], lengths)
-        interleave[slots] = rows
-        unsettled[rows[~mixed]] = False
-        slots = slots[mixed]
+        blocks = np.cumsum(boundary, dtype=np.int32)
+        # Only the blocks on both sides of a new boundary can have become settled.
+        edges, after = np.append(np.flatnonzero(boundary), len(rows)), blocks[splits] - 1
+        beside = np.concatenate([after, np.maximum(after - 1, 0)])
+        starts, stops = edges[beside], edges[beside + 1]
+        alone = origin[rows[starts]] == origin[rows[stops - 1]]
+        settled = ranges(starts[alone], (stops - starts)[alone])
+        interleave[slots[settled]] = rows[settled]
+        leading[shorter[rows[settled]]] = 0
+        mixed = np.ones(len(rows), bool)
+        mixed[settled] = False
+        slots, known = slots[mixed], boundary[mixed]
         if agreed == depth or not len(slots):
             break
-        symbols = before[rows]
-        moved = np.argsort(symbols, kind="stable")
-        rows = longer[rows[moved]]
-        wanted = unsettled[rows]
-        rows, moved = rows[wanted], moved[wanted]
-        boundary = changes(symbols[moved], np.cumsum(boundary, dtype=np.int32)[moved])
-        separated = slots[boundary]
-        common[separated[common[separated] < 0]] = agreed
+        moved = np.argsort(leading.take(rows), kind="stable")[-len(slots) :]
+        rows = longer.take(rows.take(moved))
+        boundary = known | changes(blocks.take(moved))
+        splits = np.flatnonzero(boundary & ~known)
+        common[slots[splits]] = agreed
+    interleave[slots] = rows[mixed]
     common[slots[common[slots] < 0]] = depth
 
     inherited = np.concatenate([shard.common for shard in shards])[interleave]
