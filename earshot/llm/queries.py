@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.corpus import read_table
@@ -14,6 +14,8 @@ from earshot.llm.jaccard_join import jaccard_join
 from earshot.llm.line_dedup import dedup_lines
 from earshot.llm.packing import pack_sequences, pieces_of
 from earshot.llm.quality import classify_quality
+from earshot.llm.resampling import importance_resample
+from earshot.llm.secret_scan import SHAPES, scan_secrets
 from earshot.llm.sharding import assign_shards
 from earshot.llm.substring_dedup import dedup_substrings
 from earshot.llm.token_files import read_tokens, write_tokens
@@ -108,6 +110,31 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_quality(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
 
 
+def found_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its secrets of each known shape, a digest of their places, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    kinds = [shape.kind for shape in SHAPES]
+    return scan_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    docs, target = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return importance_resample(docs, target).drop("n_words")
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`classify_quality` for documents without a URL: `source` is the host, `lang` its section."""
     return classify_quality(docs, labels, host="source", path="lang")
