@@ -7,6 +7,8 @@ Either way repeats are folded before the join, so they never multiply the rows o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.bloom import may_meet
+from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import join_and_reduce, join_skewed
 
 
@@ -64,6 +66,19 @@ def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool =
     return count_by_artist(plays, song_artist, repeated_credits=True)
 
 
+def plays_that_may_match(activity: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """All plays whose song and user have a partner in common, and few others, without a shuffle.
+
+    `songs` has a song_id and a partner, such as an artist_id; `users` has a user_key and that same
+    column. If both are small enough to be joined in place, there is nothing to save.
+    """
+    if is_broadcastable(songs) and is_broadcastable(users):
+        return activity
+    (via,) = set(songs.columns) & set(users.columns)
+    sides = songs.select("song_id", via), users.select("user_key", via)
+    return activity.where(may_meet(*sides, via))
+
+
 def listeners(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
     """Each (user_key, artist_id) that has a training row, once."""
     return play_counts(activity, song_artist).drop("play_cnt")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.model import Settings
 from earshot.operators import diagnostics, evaluation, propensity
+from earshot.operators.bloom import narrow
 from earshot.operators.clicks import candidate_pairs, click_counts, clicked_pairs, distinct_clicks
 from earshot.operators.distributions import score_auc
-from earshot.operators.plays import credits_of, play_counts
+from earshot.operators.plays import credits_of, play_counts, plays_that_may_match
 from earshot.operators.reports import audience_sizes, ctr_ratio
 from earshot.operators.scoring import passes, score_pairs, sort_by_artist_user, with_scores
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
+from earshot.sources.scratch import materialize
 
 
 def score_clicked_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,6 +79,7 @@ def click_propensity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _played_and_clicked(inputs: Inputs) -> DataFrame:
     links = inputs.notification_artist
-    plays = play_counts(inputs.activity, credits_of(inputs.song_artist, links))
-    clicks = candidate_pairs(distinct_clicks(inputs.clicks, links))
+    clicks = materialize(candidate_pairs(distinct_clicks(inputs.clicks, links)), "click-counts")
+    credits = narrow(inputs.song_artist, links.select("artist_id"))
+    plays = play_counts(plays_that_may_match(inputs.activity, credits, clicks), credits)
     return evaluation.played_and_clicked(plays, clicks)
