@@ -9,7 +9,7 @@ from earshot.functions.vectors import paired_dots
 # Scores held at once; small enough to stay in a core's cache.
 _TILE_CELLS = 250_000
 # Far above the relative error that another order of summation can cause.
-_SLACK = 1e-12
+SLACK = 1e-12
 
 
 class Matches(NamedTuple):
@@ -38,7 +38,7 @@ def best_matches(
     """
     k = min(k, len(targets))
     step = max(1, _TILE_CELLS // len(targets))
-    slack = _SLACK * np.abs(queries).sum(axis=1) * np.abs(targets).max()
+    slack = SLACK * np.abs(queries).sum(axis=1) * np.abs(targets).max()
     rounding = 0 if decimals is None else 2 * 10.0**-decimals
     found = []
     for start in range(0, len(queries), step):
@@ -53,7 +53,7 @@ def best_matches(
         query, target = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(targets))
         score = paired_dots(queries[query + start], targets[target])
         score = score if decimals is None else np.round(score, decimals)
-        found.append(_keep_best(query + start, target, score, k))
+        found.append(keep_best(query + start, target, score, k))
     return Matches(*(np.concatenate(column) for column in zip(*found)))
 
 
@@ -65,7 +65,8 @@ def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, -k]
 
 
-def _keep_best(query: np.ndarray, target: np.ndarray, score: np.ndarray, k: int) -> Matches:
+def keep_best(query: np.ndarray, target: np.ndarray, score: np.ndarray, k: int) -> Matches:
+    """The `k` best of each query's scored pairs, by query and rank; ties to the earlier target."""
     order = np.lexsort((target, -score, query))
     query, target, score = query[order], target[order], score[order]
     rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)

@@ -16,6 +16,11 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(["0D", *terms]))
 
 
+def vector_length(vector: str) -> Column:
+    """The Euclidean length of an array column, in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
 def paired_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Dot products along the last axis; the other axes broadcast."""
     total = 0.0

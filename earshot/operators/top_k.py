@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.functions.nearest import best_matches
-from earshot.functions.vectors import paired_dots
+from earshot.functions.vectors import paired_dots, vector_length
+from earshot.operators.artist_index import ArtistIndex
 from earshot.operators.catalogue import BlockPair, Catalogue
 from earshot.operators.distributions import RANK_ERROR, score_quantiles
 from earshot.operators.ordering import first_per_group, numbered_within
 from earshot.sources.scratch import materialize
 
-# The size of a shortlist's first pilot, and the share of rows that a shortlist may miss.
-PILOT_USERS = 2_000
-_PILOT_MISSES = 0.01
 # Up to this many rows of a group, Spark trims it inside each task before the shuffle.
 MAX_TRIMMED = 1_000
 
@@ -103,24 +101,15 @@ def top_share_of_users(users: DataFrame, artists: DataFrame, percent: float = 1)
     return ranked.where(F.col("_position") < wanted).drop("_position")
 
 
-def approx_top_artists(users: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
-    """Like `top_artists`, but about one row in a hundred may be a near miss; scores stay true.
+def approx_top_artists(
+    users: DataFrame, artists: DataFrame, k: int = 5, tolerance: float = 0.0
+) -> DataFrame:
+    """(user_id, rank, artist_id, score) through an `ArtistIndex`, which scores few of the pairs.
 
-    In a low-rank model few artists ever reach anyone's top. A pilot of users, chosen by a hash of
-    their id, is searched exactly, and all users then search only the artists that it found. The
-    share of the pilot's rows whose artist it found just once tells how many rows the shortlist
-    would miss (Good-Turing), so the pilot grows for as long as the data calls for.
+    Scores stay true. An artist may give way to one that ties, or that scores less by at most the
+    share `tolerance`.
     """
-    one_in = users.count() // PILOT_USERS
-    while one_in > 1:
-        pilot = users.where(F.pmod(F.xxhash64("user_id"), F.lit(one_in)) == 0)
-        found = top_artists(pilot.select("user_id", "features"), artists, k)
-        listed = materialize(found.groupBy("artist_id").count(), "shortlist")
-        lone, total = listed.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        if total and lone <= _PILOT_MISSES * total:
-            return top_artists(users, artists.join(listed, "artist_id", "left_semi"), k)
-        one_in //= 4
-    return top_artists(users, artists, k)
+    return ArtistIndex(artists).top_artists(users, k, tolerance)
 
 
 def similar_artists(artists: DataFrame, k: int = 5) -> DataFrame:
@@ -128,8 +117,7 @@ def similar_artists(artists: DataFrame, k: int = 5) -> DataFrame:
 
     Zero vectors have no direction and take no part.
     """
-    squares = F.aggregate("features", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)
-    lengths = artists.withColumn("length", F.sqrt(squares)).where(F.col("length") > 0)
+    lengths = artists.withColumn("length", vector_length("features")).where(F.col("length") > 0)
     unit = F.transform("features", lambda x: x.cast("double") / F.col("length"))
     directions = lengths.select("artist_id", unit.alias("features"))
     asking = directions.withColumnRenamed("artist_id", "user_id")

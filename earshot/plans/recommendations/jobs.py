@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.model import FactorModel
 from earshot.operators.plays import listener_counts, listeners
-from earshot.operators.top_k import top_artists, top_users
+from earshot.operators.top_k import approx_top_artists, top_artists, top_users
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
 from earshot.sources.scratch import materialize
@@ -28,12 +28,18 @@ def top_users_for_artists(
     return keyed.select("artist_id", "rank", "user_id", "user_key", "score")
 
 
-def top_artists_for_users(spark: SparkSession, model_folder: str, k: int = 5) -> DataFrame:
+def top_artists_for_users(
+    spark: SparkSession, model_folder: str, k: int = 5, tolerance: float | None = None
+) -> DataFrame:
     """Find the best artists for every user, played ones included.
 
-    Returns (user_id, rank, artist_id, score).
+    Given a `tolerance`, an index is searched instead of all pairs. It may miss an artist that ties
+    with a user's last one, or beats it by at most that share. Returns (user_id, rank, artist_id,
+    score).
     """
     model = load_model(spark, model_folder)
+    if tolerance is not None:
+        return approx_top_artists(model.user_factors, model.artist_factors, k, tolerance)
     return top_artists(model.user_factors, model.artist_factors, k)
 
 

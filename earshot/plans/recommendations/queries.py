@@ -25,7 +25,7 @@ def top_artists_for_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_top_artists_for_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five artists for every user from a shortlist, at the price of a few near misses."""
+    """Five artists for every user from an index, which skips those that cannot reach the top."""
     model = load_model(spark, sf_dir)
     return top_k.approx_top_artists(model.user_factors, model.artist_factors)
 

@@ -1,35 +1,18 @@
 """The top-k kernel and the approximate answers, against brute force."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.functions.nearest import best_matches
-from earshot.functions.vectors import paired_dots, to_lists
 from earshot.operators.distributions import RANK_ERROR, score_quantiles
 from earshot.operators.top_k import approx_top_artists, top_artists, top_share_of_users, top_users
 from earshot.plans.listening.queries import approx_artist_reach
 from earshot.plans.recommendations.queries import approx_top_artists_for_users
 from earshot.plans.targeting.queries import approx_score_thresholds
 from tests.compare import assert_same_rows, rows, select
-
-
-def random_vectors(seed: int, count: int) -> np.ndarray:
-    """Vectors of which a third are equal and some are zero."""
-    vectors = np.random.default_rng(seed).normal(size=(count, 5)).astype(np.float32)
-    vectors[::3], vectors[1::40] = vectors[0], 0
-    return vectors
-
-
-def factors(spark, id_column: str, vectors: np.ndarray):
-    table = pa.table({id_column: np.arange(len(vectors)), "features": to_lists(vectors)})
-    return spark.createDataFrame(table)
-
-
-def all_scores(users: np.ndarray, artists: np.ndarray) -> np.ndarray:
-    return paired_dots(users.astype(float)[:, None], artists.astype(float)[None])
+from tests.vectors import all_scores, factors, random_vectors
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -104,7 +87,7 @@ def test_thresholds_of_few_users_are_exact(spark, odd):
     assert_same_rows(approx_score_thresholds(spark, odd), expected)
 
 
-def test_the_shortlist_search_is_nearly_always_right(spark):
+def test_the_indexed_search_is_right(spark):
     users, artists = random_vectors(4, 12_000), random_vectors(5, 900)
     scores = all_scores(users, artists)
     fifth = np.sort(scores, axis=1)[:, -5]
@@ -113,23 +96,21 @@ def test_the_shortlist_search_is_nearly_always_right(spark):
     assert np.array_equal(user, np.repeat(np.arange(len(users)), 5))
     assert np.array_equal(rank, np.tile(np.arange(1, 6), len(users)))
     assert np.array_equal(score, scores[user, artist])
-    assert np.mean(score >= fifth[user]) > 0.97
+    assert np.all(score >= fifth[user])
 
 
-def test_the_shortlist_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+def test_near_misses_do_not_depend_on_the_number_of_tasks(spark):
     users, artists = random_vectors(4, 12_000), random_vectors(5, 900)
     tables = factors(spark, "user_id", users), factors(spark, "artist_id", artists)
     results = []
     for tasks in (1, 16):
-        monkeypatch.setattr("earshot.operators.sizing.parallelism", lambda _, tasks=tasks: tasks)
-        monkeypatch.setattr("earshot.operators.sizing.MIN_TASK_BYTES", 100)
-        found = approx_top_artists(tables[0].repartition(tasks), tables[1])
+        found = approx_top_artists(tables[0].repartition(tasks), tables[1], tolerance=0.2)
         assert found.rdd.getNumPartitions() == tasks
         results.append(sorted(rows(found)))
     assert results[0] == results[1] != sorted(rows(top_artists(*tables)))
 
 
-def test_the_shortlist_search_is_exact_for_few_users(spark, odd):
+def test_the_indexed_search_is_exact_for_few_users(spark, odd):
     expected = select(
         odd,
         """SELECT user_id,
