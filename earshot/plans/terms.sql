@@ -81,6 +81,18 @@ dated_clicks AS (
     WHERE notification_id IS NOT NULL AND user_key IS NOT NULL
       AND regexp_full_match(click_date, '[0-9]{8}') AND click_day >= DATE '0001-01-01'
 ),
+timed_sends AS (
+    SELECT notification_id, user_key, try_cast(sent_at AS BIGINT) AS second FROM notification_sends
+    WHERE notification_id IS NOT NULL AND user_key IS NOT NULL
+      AND regexp_full_match(sent_at, '[0-9]{1,10}')
+),
+pushes AS (
+    SELECT notification_id, user_key, min(second) AS sent_at,
+           DATE '1970-01-01' + (min(second) // 86400)::INTEGER AS push_day,
+           coalesce(max(click_day) >= push_day, false) AS clicked
+    FROM timed_sends LEFT JOIN dated_clicks USING (notification_id, user_key)
+    GROUP BY notification_id, user_key
+),
 known_users AS (SELECT * FROM model_users JOIN user_factors USING (user_id)),
 all_scores AS NOT MATERIALIZED (
     SELECT user_id, artist_id,

@@ -12,6 +12,7 @@ from earshot.plans.evaluation import queries as evaluation
 from earshot.plans.listening import queries as listening
 from earshot.plans.models import queries as models
 from earshot.plans.recommendations import queries as recommendations
+from earshot.plans.sends import queries as sends
 from earshot.plans.staging import queries as staging
 from earshot.plans.steps import queries as steps
 from earshot.plans.targeting import queries as targeting
@@ -27,6 +28,7 @@ _TOPICS = (
     models,
     recommendations,
     targeting,
+    sends,
     audiences,
     evaluation,
     listening,

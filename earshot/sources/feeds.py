@@ -1,4 +1,4 @@
-"""The four input feeds and how their headerless CSV lines become typed rows.
+"""The input feeds and how their headerless CSV lines become typed rows.
 
 Files are read as text and split by an expression. Spark's own CSV parser fails the whole job on a
 line with too many commas, and cannot tell a missing field from an empty one, which the validation
@@ -48,6 +48,13 @@ NOTIFICATION_ARTIST = Feed(
     ("notification_id", "artist_id"),
     ids=("notification_id", "artist_id"),
 )
+NOTIFICATION_SENDS = Feed(
+    "notification_sends",
+    "notification_sends",
+    ("notification_id", "user_key", "sent_at"),
+    ids=("notification_id",),
+)
+# The feeds that come in a delivery.
 FEEDS = (ACTIVITY, SONG_ARTIST, NOTIFICATION_CLICKS, NOTIFICATION_ARTIST)
 
 

@@ -42,6 +42,11 @@ class Inputs:
         """The artists of each notification."""
         return self.read(feeds.NOTIFICATION_ARTIST)
 
+    @property
+    def sends(self) -> DataFrame:
+        """The log of who was sent which notification."""
+        return self.read(feeds.NOTIFICATION_SENDS)
+
     def read(self, feed: Feed) -> DataFrame:
         """All rows that `feed` holds now."""
         if self._is_typed(feed):

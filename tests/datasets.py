@@ -12,6 +12,7 @@ SCHEMAS = {
     "song_artist": {"song_id": _TEXT, "artist_id": _ID},
     "notification_clicks": {"notification_id": _ID, "user_key": _TEXT, "click_date": _TEXT},
     "notification_artist": {"notification_id": _ID, "artist_id": _ID},
+    "notification_sends": {"notification_id": _ID, "user_key": _TEXT, "sent_at": _TEXT},
     "model_users": {"user_id": _ID, "user_key": _TEXT},
     "user_factors": {"user_id": _ID, "features": _VECTOR},
     "artist_factors": {"artist_id": _ID, "features": _VECTOR},
@@ -130,6 +131,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "user_factors": [(user_id, vector()) for user_id in user_ids[6:]],
         "artist_factors": [(artist, vector()) for artist in [*artists[:-10], 29, 555, 556, 900]],
         "delivery_lines": _odd_delivery(draw, users, songs),
+        "notification_sends": dirty(
+            [(hot(notifications[1:]), hot(users[3:]), time()) for _ in range(1200)]
+        ),
     }
 
 
