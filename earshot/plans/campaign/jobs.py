@@ -5,9 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.model import FactorModel, Settings
-from earshot.operators.clicks import distinct_clicks
+from earshot.operators.clicks import candidate_pairs, distinct_clicks
 from earshot.operators.dictionary import user_dictionary
+from earshot.operators.intervals import ctr_intervals
 from earshot.operators.reports import notification_report, sort_by_ctr, triple_sizes
+from earshot.operators.scoring import with_scores
 from earshot.plans.models.jobs import train_model
 from earshot.sources import files
 from earshot.sources.inputs import Inputs
@@ -78,6 +80,19 @@ def notification_ctr(
     return notification_report(sizes, notification_artist)
 
 
+def report_intervals(
+    spark: SparkSession, input_folder: str, model_folder: str, seed: int = 42, level: float = 0.95
+) -> DataFrame:
+    """Give each artist's ratio an interval by resampling users, and rank by its lower end.
+
+    A tiny audience has a wide interval, so it does not lead by chance. Returns (cluster_id,
+    clicked_cnt, predicted_cnt, ctr, ctr_low, ctr_high); one `seed` always gives the same bounds.
+    """
+    inputs = Inputs(spark, input_folder)
+    pairs = candidate_pairs(distinct_clicks(inputs.clicks, inputs.notification_artist))
+    return ctr_intervals(with_scores(load_model(spark, model_folder), pairs), seed, level)
+
+
 def write_ctr_report(report: DataFrame, output_folder: str) -> DataFrame:
     """Replace the report below `output_folder` with headerless CSV, highest ctr first."""
     return write_csv(sort_by_ctr(report), files.child(output_folder, REPORT_FOLDER))

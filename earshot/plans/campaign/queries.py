@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import diagnostics
-from earshot.plans.campaign.jobs import FROM_SAVED_MODEL, run_campaign
+from earshot.plans.campaign.jobs import FROM_SAVED_MODEL, report_intervals, run_campaign
 from earshot.sources.delivery import unpacked
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import scratch_path
@@ -30,6 +30,11 @@ def notification_ctr_separate_dictionaries(spark: SparkSession, sf_dir: str) ->
     return run_campaign(spark, sf_dir, scratch_path(spark, "campaign"), separate_dictionaries=True)
 
 
+def ctr_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each artist's ratio by the saved model with a 95% interval, highest lower end first."""
+    return report_intervals(spark, sf_dir, sf_dir)
+
+
 def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(stage, row_cnt): where the main job's joins multiply rows and its filters lose them."""
     inputs = Inputs(spark, sf_dir)
