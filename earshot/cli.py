@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.plans.audiences import jobs as audiences
 from earshot.plans.campaign import jobs as campaign
 from earshot.plans.deliveries import jobs as deliveries
-from earshot.plans.deliveries import ledger, nightly, tables
+from earshot.plans.deliveries import history, ledger, nightly, retention, tables
 from earshot.plans.models import jobs as models
 from earshot.plans.recommendations import jobs as recommendations
+from earshot.plans.sends import jobs as sends
 from earshot.plans.staging import jobs as staging
 from earshot.plans.targeting import jobs as targeting
 from earshot.registry import all_queries
@@ -31,14 +32,20 @@ STORED_TABLES = (
     tables.REPORT,
     deliveries.CREDITS,
     ledger.LOADED_FILES,
-    *nightly.FEED_TABLES.values(),
-    nightly.RESTATED_COUNTS,
+    history.PLAYS,
+    history.CREDITS,
+    history.RESTATED_COUNTS,
+    history.SONG_PLAYS,
+    history.USER_PLAYS,
+    retention.RETIRED_COUNTS,
+    *nightly.CLICK_TABLES.values(),
     nightly.REJECTED_LINES,
     nightly.ARTIST_TOTALS,
     models.RECOMMENDATIONS,
     models.HIT_TOTALS,
     targeting.MEMBERS,
     targeting.AUDIENCES,
+    sends.PUSH_FEATURES,
     tables.PLAY_COUNTS,
     plays.HOURLY_PLAYS,
     plays.USER_VECTORS,
@@ -99,6 +106,7 @@ def import_model(
 
 COMMANDS: dict[str, Callable] = {
     "campaign": campaign.run_campaign,
+    "ctr-intervals": campaign.report_intervals,
     "prepare": staging.prepare,
     "report-clusters": staging.report_clusters,
     "train": models.train_model,
@@ -115,12 +123,15 @@ COMMANDS: dict[str, Callable] = {
     "target-by-taste": targeting.target_by_taste,
     "learn-audiences": targeting.learn_audiences,
     "export-audiences": audiences.export_audiences,
+    "pushed-ctr": sends.report_pushed_ctr,
+    "push-features": sends.store_push_features,
     "validate": deliveries.validate_delivery,
     "extend-dictionary": deliveries.extend_dictionary,
     "merge-credits": deliveries.merge_song_credits,
     "merge-play-counts": deliveries.merge_play_counts,
     "refresh-report": deliveries.refresh_report,
     "apply-delivery": nightly.apply_delivery,
+    "retire-plays": retention.retire_old_plays,
     "stream-ingest": plays.ingest_activity,
     "stream-play-counts": plays.count_plays,
     "stream-hourly-plays": plays.count_hourly_plays,

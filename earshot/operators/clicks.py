@@ -1,10 +1,14 @@
 """From the click log to clicks on artists. Click dates play no part here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.sizing import input_bytes
 from earshot.operators.skew import join_and_reduce, join_skewed
 
+# The users of this much of the click log are numbered together.
+_NUMBERED_BYTES = 8 * 1024 * 1024
+
 
 def distinct_links(notification_artist: DataFrame) -> DataFrame:
     """Each (notification_id, artist_id) without nulls, once."""
@@ -54,6 +58,22 @@ def click_counts(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame
     )
 
 
+def numbered_click_counts(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
+    """`click_counts` with a `user_id` in place of the key, for where no dictionary is at hand.
+
+    Users are hashed into lots and numbered within each, so the ids come in long unbroken runs.
+    """
+    lots = min(input_bytes(clicks) // _NUMBERED_BYTES + 1, 2**20)
+    counted = usable_clicks(clicks).groupBy("notification_id", "user_key").count()
+    dealt = counted.withColumn("lot", F.pmod(F.xxhash64("user_key"), F.lit(lots)))
+    place = F.dense_rank().over(Window.partitionBy("lot").orderBy("user_key"))
+    numbered = dealt.withColumn("user_id", F.shiftleft("lot", 32) + place).drop("user_key")
+    links = notification_artist.dropna().groupBy("notification_id", "artist_id")
+    linked = join_skewed(numbered, links.agg(F.count("*").alias("links")), "notification_id")
+    click_cnt = F.sum(F.col("count") * F.col("links")).alias("click_cnt")
+    return linked.groupBy("lot", "user_id", "artist_id").agg(click_cnt).drop("lot")
+
+
 def clicked_pairs(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
     """Each (user_key, artist_id) with a click on any of the artist's notifications, once."""
     return click_counts(clicks, notification_artist).drop("click_cnt")

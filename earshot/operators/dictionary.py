@@ -20,21 +20,29 @@ def user_dictionary(known: DataFrame | None = None, **logs: DataFrame) -> DataFr
     rows there. Given a `known` dictionary, only the users it lacks are returned, and their ids
     continue after its highest.
     """
-    counts = _rows_in_first_log(list(logs.values()))
-    first_id = 0
-    if known is not None:
-        counts = counts.join(known, "user_key", "left_anti")
-        highest = known.agg(F.max("user_id")).first()[0]
-        first_id = 0 if highest is None else highest + 1
+    counts = rows_in_first_log(list(logs.values()))
+    if known is None:
+        return number_users(counts, list(logs))
+    return number_users(counts.join(known, "user_key", "left_anti"), list(logs), next_id(known))
+
+
+def number_users(counts: DataFrame, sources: list[str], first_id: int = 0) -> DataFrame:
+    """`user_dictionary` from `rows_in_first_log` of the logs named `sources`, from `first_id` on."""
     users = numbered(counts, ["log", F.desc("row_cnt"), "user_key"], "position")
     return users.select(
         "user_key",
         (F.col("position") + first_id).alias("user_id"),
-        F.get(F.lit(list(logs)), F.col("log")).alias("source"),
+        F.get(F.lit(sources), F.col("log")).alias("source"),
         "row_cnt",
     )
 
 
+def next_id(known: DataFrame) -> int:
+    """The id after a dictionary's highest."""
+    highest = known.agg(F.max("user_id")).first()[0]
+    return 0 if highest is None else highest + 1
+
+
 def continue_dictionary(known: DataFrame, log: DataFrame) -> DataFrame:
     """(user_id, user_key): `known` unchanged, followed by the new users of `log`."""
     added = user_dictionary(known, log=log)
@@ -53,7 +61,8 @@ def encode_users(df: DataFrame, dictionary: DataFrame, log: DataFrame | None = N
     return join_skewed(df, ids, "user_key", like=log, counts=counts)
 
 
-def _rows_in_first_log(logs: list[DataFrame]) -> DataFrame:
+def rows_in_first_log(logs: list[DataFrame]) -> DataFrame:
+    """(user_key, log, row_cnt): the number of the first log with each user, and their rows there."""
     tagged = [log.select("user_key", F.lit(i).alias("log")) for i, log in enumerate(logs)]
     keyed = reduce(DataFrame.union, tagged).where(F.col("user_key").isNotNull())
     counts = F.array(*(F.count_if(F.col("log") == i) for i in range(len(logs))))

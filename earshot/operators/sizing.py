@@ -17,9 +17,9 @@ def is_broadcastable(df: DataFrame) -> bool:
     return _size(df._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
-def is_hashable(df: DataFrame) -> bool:
+def is_hashable(df: DataFrame, partitions: int | None = None) -> bool:
     """Whether each shuffle partition of `df` fits in memory, which spares a join its sorting."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _size(df._jdf.queryExecution().optimizedPlan()) <= partitions * MAX_HASHED_BYTES
 
 

@@ -21,18 +21,21 @@ from earshot.sources import feeds, files
 from earshot.sources.delivery import (
     delivered_lines,
     delivered_rows,
+    delivery_name,
+    note_origin,
     read_delivery,
     write_feed_folders,
     write_packed,
 )
 from earshot.sources.inputs import Inputs
+from earshot.sources.lookups import new_rows, rows_around
 from earshot.sources.models import load_model
 from earshot.sources.outputs import write_parquet
 from earshot.sources.scratch import frees_scratch, materialize
 from earshot.sources.store import Store, Table
 
 CREDITS = Table("credits")
-CLICKERS = Table("clickers")
+CLICKERS = Table("clickers", bucket_by=("notification_id", "user_key"))
 LINKS = Table("links")
 
 
@@ -42,8 +45,8 @@ def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder:
 
     Below `output_folder`, ``accepted`` becomes an input folder of the sound lines, ``quarantine``
     holds the others, and ``line_counts`` tells how many of each every file had. ``accepted`` is
-    also a packed delivery, so a merge still knows each line's file. The folder must be new or
-    empty, so that no earlier quarantine is lost.
+    also a packed delivery, so a merge still knows each line's file and delivery. The folder must be
+    new or empty, so that no earlier quarantine is lost.
     """
     if files.list_names(spark, output_folder):
         raise FileExistsError(f"{output_folder} is not empty")
@@ -51,6 +54,7 @@ def validate_delivery(spark: SparkSession, delivery_folder: str, output_folder:
     faulty = lines.where(F.isnotnull("reason"))
     faulty = faulty.select("folder", "file_name", "line_no", "reason", "line_text")
     accepted = lines.where(F.isnull("reason"))
+    note_origin(spark, files.child(output_folder, "accepted"), delivery_folder)
     writes = [
         lambda: write_parquet(faulty, files.child(output_folder, "quarantine")),
         lambda: write_feed_folders(accepted, files.child(output_folder, "accepted")),
@@ -117,7 +121,7 @@ def merge_play_counts(
         counts = play_counts(inputs.activity, inputs.song_artist)
         store.commit({PLAY_COUNTS: counts.withColumn("added_cnt", F.lit(0).cast("bigint"))})
     lines = delivered_lines(spark, delivery_folder, feeds.ACTIVITY)
-    unseen = unseen_files(store, lines, delivery_id or files.qualified(spark, delivery_folder))
+    unseen = unseen_files(store, lines, delivery_id or delivery_name(spark, delivery_folder))
     if not unseen.isEmpty():
         new_lines = join_skewed(lines, new_file_names(unseen), "file_name", "left_semi")
         added = play_counts(feeds.parse_lines(new_lines, feeds.ACTIVITY), inputs.song_artist)
@@ -137,7 +141,8 @@ def refresh_report(
     """Bring the stored notification report up to date with delivered clicks and notifications.
 
     A new store starts from the clicks in `input_folder`. Only clicks not counted before are scored,
-    so a store belongs to one model. Returns the report, one row per notification and artist.
+    so a store belongs to one model. The stored clicks lie in buckets and are never shuffled, but for
+    those of notifications with new artists. Returns the report, a row per notification and artist.
     """
     store, model = Store(spark, store_folder), load_model(spark, model_folder)
     tables.tie_to_model(store, model)
@@ -164,9 +169,9 @@ def _count_clicks(
         return
     else:
         links = store.read(LINKS).unionByName(new_links)
-        triples = clicks_with_artists(new_clicks, links).unionByName(
-            clicks_with_artists(store.read(CLICKERS), new_links)
-        )
+        triples = clicks_with_artists(new_clicks, links)
+        relinked = rows_around(store, CLICKERS, new_links.select("notification_id"))
+        triples = triples.unionByName(clicks_with_artists(relinked, new_links))
     store.commit(
         replace=tables.report_tables(store, triple_sizes(model, triples), links),
         add={CLICKERS: new_clicks, LINKS: new_links},
@@ -174,6 +179,8 @@ def _count_clicks(
 
 
 def _not_yet_in(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    if table in store:
+    if table in store and table.bucket_by:
+        rows = new_rows(store, table, materialize(rows, f"delivered-{table.name}"))
+    elif table in store:
         rows = rows.join(store.read(table), rows.columns, "left_anti")
     return materialize(rows, f"new-{table.name}")

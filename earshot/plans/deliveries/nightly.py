@@ -3,33 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.concurrency import run_each
 from earshot.model import Settings
 from earshot.operators.clicks import distinct_clicks
-from earshot.operators.dictionary import user_dictionary
-from earshot.operators.plays import count_by_artist, distinct_credits, drop_incomplete
+from earshot.operators.dictionary import number_users
+from earshot.operators.plays import distinct_credits
 from earshot.operators.reports import notification_report, triple_sizes
-from earshot.operators.skew import join_and_reduce, join_skewed
+from earshot.operators.skew import join_skewed
 from earshot.operators.training import train_als
 from earshot.operators.validation import classify_lines
 from earshot.plans.campaign.jobs import MODEL_FOLDER, write_ctr_report
+from earshot.plans.deliveries import history
+from earshot.plans.deliveries.history import CREDITS, PLAYS, RESTATED_COUNTS, STORE_FOLDER
 from earshot.plans.deliveries.ledger import LOADED_FILES, new_file_names, unseen_files
-from earshot.plans.deliveries.tables import summed_by
 from earshot.sources import feeds, files
-from earshot.sources.delivery import read_delivery
+from earshot.sources.delivery import delivery_name, read_delivery
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import save_model
 from earshot.sources.scratch import frees_scratch, materialize
 from earshot.sources.store import Store, Table
 
-STORE_FOLDER = "store"
-
-
-def _net_counts(changes: DataFrame) -> DataFrame:
-    return summed_by("user_key", "artist_id")(changes).where(F.col("play_cnt") != 0)
-
-
-FEED_TABLES = {feed: Table(feed.table) for feed in feeds.FEEDS}
-RESTATED_COUNTS = Table("restated_play_counts", _net_counts)
+CLICK_TABLES = {f: Table(f.table) for f in (feeds.NOTIFICATION_CLICKS, feeds.NOTIFICATION_ARTIST)}
 REJECTED_LINES = Table("rejected_lines")
 ARTIST_TOTALS = Table("artist_totals")
 
@@ -48,15 +42,15 @@ def apply_delivery(
     Below `output_folder`, the store ``store`` has the four merged feeds, the play counts and the
     rejected lines; a new one starts from `input_folder`. ``model`` and ``ctr`` are replaced. The
     merge is one commit that counts each file once, as in merge-play-counts, so after a stop the job
-    is simply run again. Returns (artist_id, play_cnt, listener_cnt, clicked_cnt, predicted_cnt).
+    is simply run again. It reads no stored play, and of the counts by song only those of corrected
+    songs. Returns (artist_id, play_cnt, listener_cnt, clicked_cnt, predicted_cnt).
     """
     store = Store(spark, files.child(output_folder, STORE_FOLDER))
-    if RESTATED_COUNTS not in store:
-        inputs = Inputs(spark, input_folder)
-        counts = count_by_artist(_countable(inputs.activity), inputs.song_artist)
-        stored = {table: inputs.read(feed) for feed, table in FEED_TABLES.items()}
-        store.commit({**stored, RESTATED_COUNTS: counts})
-    delivery = delivery_id or files.qualified(spark, delivery_folder)
+    inputs = Inputs(spark, input_folder)
+    lacking = {table: inputs.read(f) for f, table in CLICK_TABLES.items() if table not in store}
+    if lacking := history.first_tables(store, inputs) | lacking:
+        store.commit(lacking)
+    delivery = delivery_id or delivery_name(spark, delivery_folder)
     _merge(store, read_delivery(spark, delivery_folder), delivery)
     _publish(store, output_folder, settings)
     return store.read(ARTIST_TOTALS)
@@ -65,11 +59,9 @@ def apply_delivery(
 def _merge(store: Store, lines: DataFrame, delivery: str) -> None:
     path = F.concat_ws("/", "folder", "file_name")
     unseen = unseen_files(store, lines.withColumn("file_name", path), delivery)
-    new_paths = new_file_names(unseen).selectExpr("file_name AS path", "true AS is_new")
-    if new_paths.isEmpty():
-        if not unseen.isEmpty():
-            store.commit(add={LOADED_FILES: unseen})
+    if unseen.isEmpty():
         return
+    new_paths = new_file_names(unseen).selectExpr("file_name AS path", "true AS is_new")
     marked = join_skewed(lines.withColumn("path", path), new_paths, "path", "left")
     lines = materialize(classify_lines(marked), "classified-lines")
     rejected = lines.where("is_new AND reason IS NOT NULL").select(
@@ -80,38 +72,29 @@ def _merge(store: Store, lines: DataFrame, delivery: str) -> None:
         sound = some.where(F.isnull("reason") & (F.col("folder") == feed.folder))
         return feeds.parse_lines(sound, feed)
 
-    # A song's credits may lie in several files, so those of files sent before count too.
+    # Credits are not added up but stated, so a file that was sent before counts again.
     delivered = materialize(distinct_credits(accepted(lines, feeds.SONG_ARTIST)), "new-credits")
-    earlier = store.read(FEED_TABLES[feeds.SONG_ARTIST])
-    credits = earlier.join(delivered, "song_id", "left_anti").unionByName(delivered)
-    logs = {f: accepted(lines.where("is_new"), f) for f in feeds.FEEDS if f != feeds.SONG_ARTIST}
-    restated = _restatement(store.read(FEED_TABLES[feeds.ACTIVITY]), earlier, delivered)
-    added = count_by_artist(_countable(logs[feeds.ACTIVITY]), credits)
+    credits = store.read(CREDITS).join(delivered, "song_id", "left_anti").unionByName(delivered)
+    plays = accepted(lines.where("is_new"), feeds.ACTIVITY)
+    steps = [lambda: history.restatement(store, delivered), lambda: history.counted(plays, credits)]
+    restated, counts = run_each(store.spark, lambda step: step(), steps)
     store.commit(
-        replace={FEED_TABLES[feeds.SONG_ARTIST]: credits},
+        replace={CREDITS: credits},
         add={
-            **{FEED_TABLES[feed]: rows for feed, rows in logs.items()},
-            RESTATED_COUNTS: _net_counts(restated.unionByName(added)),
+            **counts,
+            RESTATED_COUNTS: RESTATED_COUNTS.merge(restated.unionByName(counts[RESTATED_COUNTS])),
+            PLAYS: history.by_day(plays),
+            **{table: accepted(lines.where("is_new"), f) for f, table in CLICK_TABLES.items()},
             REJECTED_LINES: rejected,
             LOADED_FILES: unseen,
         },
     )
 
 
-def _restatement(activity: DataFrame, earlier: DataFrame, delivered: DataFrame) -> DataFrame:
-    """What stored plays add to or take from the counts; only corrected songs are joined."""
-    replaced = distinct_credits(earlier).join(delivered, "song_id", "left_semi")
-    signed = delivered.selectExpr("*", "1 AS sign").union(replaced.selectExpr("*", "-1"))
-    net = signed.groupBy("song_id", "artist_id").agg(F.sum("sign").alias("sign"))
-    corrections = materialize(net.where(F.col("sign") != 0), "corrections")
-    plays = _countable(activity).withColumn("play_cnt", F.lit(1))
-    by = ["user_key", "artist_id"]
-    return join_and_reduce(plays, corrections, "song_id", by, "play_cnt", weight="sign")
-
-
 def _publish(store: Store, output_folder: str, settings: Settings) -> None:
-    activity, _, clicks, links = map(store.read, FEED_TABLES.values())
-    users = user_dictionary(plays=activity).select("user_id", "user_key")
+    clicks, links = map(store.read, CLICK_TABLES.values())
+    rows = store.read(history.USER_PLAYS).selectExpr("user_key", "0 AS log", "play_cnt AS row_cnt")
+    users = number_users(rows, ["plays"]).select("user_id", "user_key")
     pairs = store.read(RESTATED_COUNTS).join(users, "user_key").drop("user_key")
     pairs = materialize(pairs, "play-counts")
     model_folder = files.child(output_folder, MODEL_FOLDER)
@@ -122,7 +105,3 @@ def _publish(store: Store, output_folder: str, settings: Settings) -> None:
         F.sum("play_cnt").alias("play_cnt"), F.count("*").alias("listener_cnt")
     )
     store.commit({ARTIST_TOTALS: heard.join(sizes, "artist_id", "full").fillna(0)})
-
-
-def _countable(activity: DataFrame) -> DataFrame:
-    return drop_incomplete(activity).select("user_key", "song_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.plans.deliveries import jobs, nightly
+from earshot.plans.deliveries import jobs, nightly, retention
 from earshot.sources import feeds
 from earshot.sources.delivery import unpacked_feed
 from earshot.sources.scratch import scratch_path
@@ -60,3 +60,8 @@ def refresh_notification_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
 def apply_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each artist's totals after the nightly job has merged the delivery and retrained."""
     return nightly.apply_delivery(spark, sf_dir, sf_dir, scratch_path(spark, "nightly"))
+
+
+def retire_old_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The user by artist play counts left on 29 March 2024 when plays are kept for 21 days."""
+    return retention.retire_old_plays(spark, sf_dir, scratch_path(spark, "nightly"), "2024-03-29")

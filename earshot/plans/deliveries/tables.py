@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.model import FactorModel
-from earshot.operators.dictionary import user_dictionary
+from earshot.operators.dictionary import next_id, number_users, rows_in_first_log
 from earshot.operators.reports import add_sizes, notification_report
+from earshot.sources.lookups import new_rows
 from earshot.sources.models import model_checksum
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
@@ -24,26 +25,30 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-USERS = Table("users")
+USERS = Table("users", bucket_by=("user_key",))
 PLAY_COUNTS = Table("play_counts", summed_by("user_key", "artist_id"))
 ARTIST_SIZES = Table("artist_sizes")
 REPORT = Table("report")
 
 # The source of the users that a dictionary began with.
 SAVED = "saved"
+_NEXT_ID = "next_user_id"
 
 
 def start_dictionary(store: Store, saved_users: DataFrame) -> None:
     """Begin `USERS` (user_key, user_id, source) with a model's dictionary, unless it has begun."""
     if USERS not in store:
         users = saved_users.select("user_key", "user_id", F.lit(SAVED).alias("source"))
-        store.commit({USERS: users})
+        store.commit({USERS: users}, properties={_NEXT_ID: next_id(users)})
 
 
 def add_users(store: Store, properties: Mapping[str, Any] | None = None, **logs: DataFrame) -> None:
     """Give the users of `logs` that `USERS` lacks the next ids, their log's name as source."""
-    added = user_dictionary(store.read(USERS), **logs).drop("row_cnt")
-    if not added.isEmpty():
+    seen = materialize(rows_in_first_log(list(logs.values())), "seen-users", store.spark)
+    first_id = store.properties.get(_NEXT_ID) or next_id(store.read(USERS))
+    added = number_users(new_rows(store, USERS, seen), list(logs), first_id).drop("row_cnt")
+    if count := added.count():
+        properties = {**(properties or {}), _NEXT_ID: first_id + count}
         store.commit(add={USERS: added}, properties=properties)
 
 

@@ -17,9 +17,24 @@ from earshot.sources.feeds import FEEDS, Feed, parse_lines
 from earshot.sources.scratch import scratch_path
 
 _PACKED = "delivery_lines.parquet"
+# A file beside accepted lines that names the delivery which they came from.
+_ORIGIN = "_DELIVERY"
 _SCHEMA = "folder string, file_name string, line_no bigint, line_text string"
 
 
+def delivery_name(spark: SparkSession, folder: str) -> str:
+    """What a ledger knows a delivery by: its folder, or the one that it was validated from."""
+    origin = files.child(folder, _ORIGIN)
+    if files.exists(spark, origin):
+        return files.read_text(spark, origin)
+    return files.qualified(spark, folder)
+
+
+def note_origin(spark: SparkSession, folder: str, delivery_folder: str) -> None:
+    """Give the lines in `folder` the `delivery_name` of the delivery that they came from."""
+    files.create_text(spark, files.child(folder, _ORIGIN), delivery_name(spark, delivery_folder))
+
+
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """All lines in the packed form, those of stray folders too.
 

@@ -14,18 +14,23 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.concurrency import run_each
-from earshot.sources import files
+from earshot.operators.sizing import parallelism
+from earshot.sources import buckets, files, zones
 
 logger = logging.getLogger(__name__)
 
 # This many additions are folded into one part, this many such parts into one, and so on. A table
 # thus stays a few parts long while a row is rewritten only a few times.
 FOLD_WIDTH = 16
+# How Spark spells null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -33,12 +38,16 @@ class Table:
     """A table's name in a store and, if it is keyed, how to merge the rows of one key.
 
     A keyed table is updated by adding rows, one per key, which `merge` combines with earlier ones.
-    A filter on the column `partition_by` leaves the files of all other values unread.
+
+    A table has at most one layout. A filter on the column `partition_by` leaves the files of all
+    other values unread. `bucket_by` and `sort_by` are for `earshot.sources.lookups`.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     partition_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 class Store:
@@ -67,25 +76,44 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of `table`. Later commits do not affect the returned DataFrame."""
-        if table not in self:
-            raise FileNotFoundError(f"{self.path} holds no committed table {table.name!r}")
-        parts = self._manifest["tables"][table.name]["parts"]
-        rows = self._read_parts(table, parts)
-        return table.merge(rows) if len(parts) > 1 else rows
+        rows = self.read_unmerged(table)
+        return table.merge(rows) if len(self._entry(table)["parts"]) > 1 else rows
+
+    def read_unmerged(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they were added. Of a sorted table, `near` keys pick the files to read."""
+        entry = self._entry(table)
+        if near is None or not table.sort_by:
+            return self._read_parts(table, entry["parts"])
+        chosen = zones.files_holding(near, self._data(), entry["parts"])
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*chosen)
+
+    def bucket_count(self, table: Table) -> int:
+        """The session's parallelism when a bucketed table was begun or last replaced."""
+        return self._entry(table).get("buckets") or parallelism(self.spark)
 
     def commit(
         self,
         replace: Mapping[Table, DataFrame] | None = None,
         add: Mapping[Table, DataFrame] | None = None,
         properties: Mapping[str, Any] | None = None,
+        keep_from: Mapping[Table, str] | None = None,
     ) -> None:
-        """Replace some tables, add rows to others and set properties, all in one step."""
+        """Replace some tables, add rows to others and set properties, all in one step.
+
+        A table in `keep_from`, which is partitioned by text, loses the partitions that now lie
+        below that value. No file is written for this, and rows that are added later are all kept.
+        """
         writes = [(table, rows, False) for table, rows in (replace or {}).items()]
         writes += [(table, rows, table in self) for table, rows in (add or {}).items()]
         entries = run_each(self.spark, lambda write: self._write(*write), writes)
+        entries = {**self._manifest["tables"], **dict(entries)}
+        for table, lowest in (keep_from or {}).items():
+            entry = entries[table.name]
+            floors = {p: max(entry.get("floors", {}).get(p, ""), lowest) for p in entry["parts"]}
+            entries[table.name] = {**entry, "floors": floors}
         manifest = {
             "version": self.version + 1,
-            "tables": {**self._manifest["tables"], **dict(entries)},
+            "tables": entries,
             "properties": {**self.properties, **(properties or {})},
         }
         text = json.dumps(manifest, indent=1)
@@ -99,32 +127,61 @@ class Store:
         return {self._data(part) for entry in entries for part in entry["parts"]}
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, folded or unfinished writes, for a retention job to remove."""
-        parts = files.list_names(self.spark, files.child(self.path, "data"))
-        return sorted(set(map(self._data, parts)) - self.used_folders())
+        """Folders of replaced, folded, retired or unfinished data, which are safe to remove."""
+        unused = set(map(self._data, files.list_names(self.spark, self._data())))
+        unused -= self.used_folders()
+        for entry in self._manifest["tables"].values():
+            for part, floor in entry.get("floors", {}).items():
+                for name in files.list_names(self.spark, self._data(part)):
+                    value = name.partition("=")[2]
+                    if value not in ("", _NULL_PARTITION) and unquote(value) < floor:
+                        unused.add(self._data(part, name))
+        return sorted(unused)
+
+    def _entry(self, table: Table) -> dict[str, Any]:
+        if table not in self:
+            raise FileNotFoundError(f"{self.path} holds no committed table {table.name!r}")
+        return self._manifest["tables"][table.name]
 
     def _write(self, table: Table, rows: DataFrame, adding: bool) -> tuple[str, dict]:
         """Write one new part, and return the table's name and its next entry in the manifest."""
-        kept, additions = [], 0
+        kept, entry = [], {"additions": 0}
         if adding:
-            entry = self._manifest["tables"][table.name]
-            kept, additions = entry["parts"], entry["additions"] + 1
-            if folded := _parts_to_fold(additions):
+            entry = dict(self._entry(table))
+            kept, entry["additions"] = entry["parts"], entry["additions"] + 1
+            if folded := _parts_to_fold(entry["additions"]):
                 rows = table.merge(self._read_parts(table, kept[-folded:]).unionByName(rows))
                 kept = kept[:-folded]
+                entry["floors"] = {p: f for p, f in entry.get("floors", {}).items() if p in kept}
+        elif table.bucket_by:
+            entry["buckets"] = parallelism(self.spark)
         part = f"{table.name}-{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._data(part), partitionBy=table.partition_by)
+        if "buckets" in entry:
+            buckets.write_bucketed(rows, self._data(part), table.bucket_by, entry["buckets"])
+        elif table.sort_by:
+            zones.write_sorted(rows, self._data(), part, table.sort_by)
+        else:
+            rows.write.parquet(self._data(part), partitionBy=table.partition_by)
         self.written_folders.append(self._data(part))
-        entry = {"schema": rows.schema.jsonValue(), "parts": [*kept, part], "additions": additions}
-        return table.name, entry
+        return table.name, {**entry, "schema": rows.schema.jsonValue(), "parts": [*kept, part]}
 
     def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["tables"][table.name]["schema"])
+        entry = self._entry(table)
+        schema = StructType.fromJson(entry["schema"])
+        if table.bucket_by and "buckets" in entry:
+            folders, count = self._data(f"{{{','.join(parts)}}}"), entry["buckets"]
+            return buckets.read_bucketed(self.spark, folders, schema, table.bucket_by, count)
         if table.partition_by is None:
-            return self.spark.read.schema(schema).parquet(*map(self._data, parts))
+            below = [zones.ROWS] if table.sort_by else []
+            return self.spark.read.schema(schema).parquet(*(self._data(p, *below) for p in parts))
+
+        def read_part(part: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(self._data(part))
+            value, floor = F.col(table.partition_by), entry.get("floors", {}).get(part)
+            return rows if floor is None else rows.where(value.isNull() | (value >= floor))
+
         # Spark finds partition folders only below a single root.
-        each = (self.spark.read.schema(schema).parquet(self._data(part)) for part in parts)
-        return reduce(DataFrame.union, each).select(*schema.names)
+        return reduce(DataFrame.union, map(read_part, parts)).select(*schema.names)
 
     def _newest_version(self) -> int:
         """Found by bisection, since a stream leaves too many commits to list for every batch."""
@@ -140,8 +197,8 @@ class Store:
     def _commit_file(self, version: int) -> str:
         return files.child(self.path, "commits", f"{version:010d}.json")
 
-    def _data(self, part: str) -> str:
-        return files.child(self.path, "data", part)
+    def _data(self, *names: str) -> str:
+        return files.child(self.path, "data", *names)
 
 
 def _parts_to_fold(additions: int) -> int:

@@ -13,6 +13,7 @@ from earshot.plans.deliveries import tables
 from earshot.plans.deliveries.tables import PLAY_COUNTS
 from earshot.sources.feeds import ACTIVITY, project_columns
 from earshot.sources.inputs import Inputs, stream_lines
+from earshot.sources.lookups import stored_rows
 from earshot.sources.models import load_model
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store, Table
@@ -35,7 +36,7 @@ def _latest_vectors(rows: DataFrame) -> DataFrame:
 
 
 HOURLY_PLAYS = Table("hourly_plays", tables.summed_by("artist_id", "hour_start"))
-USER_VECTORS = Table("user_vectors", _latest_vectors)
+USER_VECTORS = Table("user_vectors", _latest_vectors, bucket_by=("user_key",))
 
 
 def ingest_activity(
@@ -133,7 +134,8 @@ def update_user_vectors(
 
     Each row also has the `terms` of the user's normal equations, which do not grow with plays.
     A batch counts its plays by user and song, splits the songs that are hot in it, and adds the
-    outcome to the stored terms of just its own users. Every play is one explicit rating.
+    outcome to the stored terms of just its own users, whom it finds without shuffling the others.
+    Every play is one explicit rating.
     """
     inputs, model = Inputs(spark, input_folder), load_model(spark, model_folder)
     tables.tie_to_model(Store(spark, store_folder), model)
@@ -144,7 +146,7 @@ def update_user_vectors(
         terms = summed_terms(pairs, "user_key", model.artist_factors, settings)
         if USER_VECTORS in store:
             terms = materialize(terms, "new-terms", spark)
-            earlier = store.read(USER_VECTORS).join(terms, "user_key", "left_semi")
+            earlier = stored_rows(store, USER_VECTORS, terms)
             terms = added_terms(terms.union(earlier.select(*terms.columns)), "user_key", model.rank)
         store.commit(add={USER_VECTORS: with_solutions(terms, settings)}, properties=mark)
 

@@ -1,4 +1,4 @@
-"""Size limits small enough for test data to exceed them."""
+"""Size limits small enough for test data to exceed them, and jobs that stop midway."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,9 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from earshot.sources import files
+
 _LIMITS = {
     "catalogue.ARTISTS_PER_BLOCK": 7,
     "catalogue.USERS_PER_BLOCK": 40,
+    "clicks._NUMBERED_BYTES": 1_000,
     "distributions.SCORES_PER_BLOCK": 25,
     "distributions.SCORES_PER_PIECE": 6,
     "distributions.MERGE_WIDTH": 3,
@@ -34,3 +37,20 @@ def shrunk(spark: SparkSession) -> Iterator[None]:
             yield
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def stop_at_commit(monkeypatch, number: int) -> None:
+    """Make a job stop after it has written the data of commit `number`, but not its manifest."""
+    stop_before_file(monkeypatch, f"{number:010d}.json")
+
+
+def stop_before_file(monkeypatch, name: str) -> None:
+    """Make a job stop just before it creates a small file with that name."""
+    create_text = files.create_text
+
+    def stopping(spark, path, text):
+        if path.endswith(name):
+            raise InterruptedError
+        create_text(spark, path, text)
+
+    monkeypatch.setattr(files, "create_text", stopping)
