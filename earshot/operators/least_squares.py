@@ -12,12 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from earshot.concurrency import run_each
 from earshot.functions.vectors import flatten, to_lists, to_matrix
 from earshot.model import Settings
+from earshot.operators.routing import RoutedPairs
 from earshot.operators.sizing import spread, task_count
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
@@ -83,15 +86,38 @@ def alternate(
     """
     most_artists = MAX_HELD_TERMS // _term_count(settings.rank)
     head = start.limit(most_artists + 1).toArrow()
-    if 0 < head.num_rows <= most_artists:
+    if not head.num_rows:
+        return start.withColumnRenamed("artist_id", "user_id"), start
+    if head.num_rows <= most_artists:
         return _alternate_with_artists_held(pairs, head.sort_by("artist_id"), settings)
-    artists = materialize(start, "artist-factors")
-    for _ in range(settings.iterations if head.num_rows else 1):
-        users = solve_vectors(pairs, "user_id", artists, settings)
-        users = materialize(users.drop("rating_cnt"), "user-factors")
-        artists = solve_vectors(pairs, "artist_id", users, settings)
-        artists = materialize(artists.drop("rating_cnt"), "artist-factors")
-    return users, artists
+    sides = [("user_id", "artist_id"), ("artist_id", "user_id")]
+    by_user, by_artist = run_each(pairs.sparkSession, lambda ids: RoutedPairs(pairs, *ids), sides)
+    artists = start
+    for _ in range(settings.iterations):
+        artists = materialize(artists, "artist-factors")
+        users = materialize(solve_routed(by_user, artists, settings), "user-factors")
+        artists = solve_routed(by_artist, users, settings)
+    return users, materialize(artists, "artist-factors")
+
+
+def solve_routed(pairs: RoutedPairs, partners: DataFrame, settings: Settings) -> DataFrame:
+    """(owner's id, features) as by `solve_vectors`, but no pair is shuffled.
+
+    A block gets each of its partners' vectors once, and sends on one row of terms per owner.
+    """
+    owner_id, partner_id = pairs.owner, pairs.partner
+
+    def add_up(block: pa.Table, vectors: pa.Table) -> pa.Table:
+        owners, owner = np.unique(block[owner_id].to_numpy(), return_inverse=True)
+        partner = pc.index_in(block[partner_id], vectors[partner_id]).to_numpy()
+        columns, plays = to_matrix(vectors["features"]).T[:, partner], block["play_cnt"].to_numpy()
+        terms = _sum_terms(owner, len(owners), columns, plays, settings)
+        return pa.table({owner_id: owners.astype(np.int64), "terms": to_lists(terms)})
+
+    parts = pairs.meet(partners, add_up, f"{owner_id} bigint, terms array<double>")
+    shared = _gram(partners, settings.rank) if settings.implicit else 0.0
+    solved = with_solutions(added_terms(parts, owner_id, settings.rank), settings, shared)
+    return solved.select(owner_id, "features")
 
 
 def _alternate_with_artists_held(

@@ -4,6 +4,7 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from earshot.model import PREFERENCE_SETTINGS, Settings
 from earshot.operators import training
 from earshot.operators.holdout import time_quantile
-from earshot.operators.least_squares import solve_vectors
+from earshot.operators.least_squares import solve_routed, solve_vectors
 from earshot.operators.propensity import click_propensity
+from earshot.operators.routing import RoutedPairs
 from earshot.plans.evaluation import queries as evaluation
 from earshot.plans.models import jobs, queries
 from earshot.plans.targeting import jobs as targeting_jobs
@@ -24,6 +26,7 @@ from earshot.sources.store import Store
 from earshot.streaming.queries import stream_user_vectors
 from tests import datasets, limits
 from tests.compare import assert_same_rows, csv_lines, rows, select
+from tests.metrics import Run
 
 TIMED = """complete_plays JOIN credits USING (song_id)
     WHERE regexp_full_match(played_at, '[0-9]{1,10}') AND try_cast(played_at AS BIGINT)"""
@@ -162,6 +165,20 @@ def test_one_seed_gives_one_model_under_any_partitioning_and_limits(spark, odd,
         assert_same_rows(got, wanted, tolerance=1e-6)
 
 
+def test_a_routed_iteration_moves_neither_pairs_nor_routes(spark, large_scale):
+    # One artist holds a third of the pairs.
+    artist = "if(id % 3 = 0, 0, 1 + id % 50) AS artist_id"
+    pairs = spark.range(9_000).selectExpr("id div 3 AS user_id", artist, "1 + id % 4 AS play_cnt")
+    users = spark.range(3_000).selectExpr("id AS user_id", "array(sin(id), cos(id)) AS features")
+    pairs, users = materialize(pairs, "pairs"), materialize(users, "users")
+    routed, settings = RoutedPairs(pairs, "artist_id", "user_id"), replace(PREFERENCE_SETTINGS, rank=2)
+    run = Run(solve_routed(routed, users, settings))
+    assert_same_rows(run.rows, solve_vectors(pairs, "artist_id", users, settings).drop("rating_cnt"))
+    assert run.stays_in_place("by-block", until="CoGroups") and run.stays_in_place("by-user_id")
+    sizes = routed.meet(users, lambda block, _: pa.table({"n": [block.num_rows]}), "n long")
+    assert max(row.n for row in sizes.collect()) < 9_000 / 10
+
+
 def test_a_seed_decides_the_model(spark, tmp_path):
     folder = datasets.write_csv_folders(tmp_path, datasets.HAND_SIZED)
 
