@@ -4,16 +4,20 @@ An audience is kept as one row per artist and user with a count. It becomes an a
 list is the wanted output.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.bloom import narrow
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
 
 # Users whose ids agree above this many bits are gathered into one piece of a list.
 _PIECE_BITS = 16
+# Spark's bitmaps have two to the power of this many bits.
+_BITMAP_BITS = 15
 
 
 def audience_lists(pairs: DataFrame, group: str = "artist_id") -> DataFrame:
@@ -37,6 +41,43 @@ def assign_cluster_ids(audiences: DataFrame) -> DataFrame:
     compared, so with a count among them repeats matter. Audiences are matched by a fingerprint that
     is summed in parts, then confirmed row by row; a false match starts over with another seed.
     """
+    return _clustered(audiences, _equal_by_rows)
+
+
+def cluster_by_clicks(pairs: DataFrame) -> DataFrame:
+    """`assign_cluster_ids` for a written table of (artist_id, user_id, click_cnt).
+
+    Matches are confirmed by `audience_bitmaps`, so no member is shuffled again.
+    """
+    return _clustered(pairs.select("artist_id", "user_id", "click_cnt"), _equal_by_bitmaps)
+
+
+def audience_bitmaps(pairs: DataFrame, *groups: str) -> DataFrame:
+    """(`groups`, click_cnt, id_range, bitmap): the users with so many clicks, as one bit each.
+
+    A bitmap covers 32,768 consecutive ids. Tasks set the bits before the shuffle, whose compression
+    takes out the runs of zeros, and no row grows with an audience.
+    """
+    id_range = F.shiftright("user_id", _BITMAP_BITS).alias("id_range")
+    bitmap = F.bitmap_construct_agg(F.col("user_id").bitwiseAND((1 << _BITMAP_BITS) - 1))
+    return pairs.groupBy(*groups, "click_cnt", id_range).agg(bitmap.alias("bitmap"))
+
+
+def cluster_artists(members: DataFrame) -> DataFrame:
+    """(cluster_id, artist_ids) with the artists ascending."""
+    artist_ids = F.sort_array(F.collect_list("artist_id"))
+    return members.groupBy("cluster_id").agg(artist_ids.alias("artist_ids"))
+
+
+def cluster_audiences(audiences: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of `audiences` once per cluster, with `cluster_id` for `artist_id`."""
+    first = members.where(F.col("artist_id") == F.col("cluster_id")).select("artist_id")
+    rows = join_skewed(audiences, first, "artist_id", "left_semi")
+    return rows.withColumnRenamed("artist_id", "cluster_id")
+
+
+def _clustered(audiences: DataFrame, confirm: Callable[[DataFrame, DataFrame], bool]) -> DataFrame:
+    """`confirm` gets `audiences`, and the artists that share a cluster with its id and size."""
     entry = [name for name in audiences.columns if name != "artist_id"]
     for seed in count():
         prints = audiences.groupBy("artist_id").agg(
@@ -50,29 +91,22 @@ def assign_cluster_ids(audiences: DataFrame) -> DataFrame:
             "artist_id", "cluster_id", "artist_cnt", "user_cnt"
         )
         members = materialize(members, "clusters")
-        if _all_equal(audiences, members, entry):
+        sharing = members.where(F.col("artist_cnt") > 1).drop("user_cnt")
+        if confirm(audiences, sharing):
             return members
 
 
-def cluster_artists(members: DataFrame) -> DataFrame:
-    """(cluster_id, artist_ids) with the artists ascending."""
-    artist_ids = F.sort_array(F.collect_list("artist_id"))
-    return members.groupBy("cluster_id").agg(artist_ids.alias("artist_ids"))
-
-
-def cluster_audiences(audiences: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of `audiences` once per cluster, with `cluster_id` for `artist_id`."""
-    first = members.where(F.col("artist_id") == F.col("cluster_id")).select("artist_id")
-    rows = join_skewed(audiences, first, "artist_id", "left_semi")
-    return rows.withColumnRenamed("artist_id", "cluster_id")
-
-
 def _fingerprint(entry: list[str], seed: int) -> Column:
     return F.bit_xor(F.xxhash64(F.lit(seed), *entry))
 
 
-def _all_equal(audiences: DataFrame, members: DataFrame, entry: list[str]) -> bool:
+def _equal_by_rows(audiences: DataFrame, sharing: DataFrame) -> bool:
     """Whether every entry of a cluster's audiences occurs once for each of its artists."""
-    rows = join_skewed(audiences, members.where(F.col("artist_cnt") > 1), "artist_id")
-    copies = rows.groupBy("cluster_id", "artist_cnt", *entry).count()
+    rows = join_skewed(audiences, sharing, "artist_id").drop("artist_id")
+    copies = rows.groupBy(*rows.columns).count()
     return copies.where(F.col("count") != F.col("artist_cnt")).isEmpty()
+
+
+def _equal_by_bitmaps(pairs: DataFrame, sharing: DataFrame) -> bool:
+    bitmaps = audience_bitmaps(narrow(pairs, sharing.select("artist_id")), "artist_id")
+    return _equal_by_rows(bitmaps, sharing)

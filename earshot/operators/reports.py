@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.model import FactorModel
-from earshot.operators.audiences import assign_cluster_ids
-from earshot.operators.clicks import candidate_pairs
+from earshot.operators.audiences import cluster_by_clicks
 from earshot.operators.scoring import with_scores
 from earshot.sources.scratch import materialize
 
@@ -71,12 +70,15 @@ def notification_report(sizes: DataFrame, notification_artist: DataFrame) -> Dat
 def cluster_report(model: FactorModel, evaluation: DataFrame, user: str = "user_key") -> DataFrame:
     """(cluster_id, clicked_cnt, predicted_cnt, ctr) for artists with equal clicked audiences.
 
-    `evaluation` has a (`user`, artist_id) for every click. The model scores the same users for all
-    artists of a cluster that it knows, and none for the others, hence the maximum.
+    `evaluation` has a (user_id, artist_id) for every click, and the model knows its users by their
+    column `user`. It scores the same users for all artists of a cluster that it knows, and none for
+    the others, hence the maximum.
     """
-    pairs = materialize(candidate_pairs(evaluation, user), "click-counts")
-    clusters = assign_cluster_ids(pairs).select("artist_id", "cluster_id")
-    sizes = audience_sizes(with_scores(model, pairs)).join(clusters, "artist_id")
+    pairs = evaluation.groupBy(*dict.fromkeys(["user_id", user]), "artist_id")
+    pairs = materialize(pairs.agg(F.count("*").alias("click_cnt")), "click-counts")
+    clusters = cluster_by_clicks(pairs).select("artist_id", "cluster_id")
+    scored = with_scores(model, pairs.select(user, "artist_id", "click_cnt"))
+    sizes = audience_sizes(scored).join(clusters, "artist_id")
     per_cluster = sizes.groupBy("cluster_id").agg(
         F.max("clicked_cnt").alias("clicked_cnt"), F.max("predicted_cnt").alias("predicted_cnt")
     )

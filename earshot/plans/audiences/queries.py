@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from earshot.operators import overlap, similarity
 from earshot.operators.audiences import (
-    assign_cluster_ids,
     audience_lists,
     cluster_artists,
     cluster_audiences,
+    cluster_by_clicks,
+)
+from earshot.operators.clicks import (
+    candidate_pairs,
+    click_counts,
+    distinct_clicks,
+    distinct_links,
+    numbered_click_counts,
 )
-from earshot.operators.clicks import candidate_pairs, click_counts, distinct_clicks, distinct_links
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.plays import credits_of, listeners
 from earshot.operators.scoring import score_pairs
@@ -46,9 +52,9 @@ def predicted_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clicked_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clusters of artists that were clicked by the same users equally often."""
     inputs = Inputs(spark, sf_dir)
-    pairs = click_counts(inputs.clicks, inputs.notification_artist)
+    pairs = numbered_click_counts(inputs.clicks, inputs.notification_artist)
     pairs = materialize(pairs, "click-counts")
-    members = assign_cluster_ids(pairs)
+    members = cluster_by_clicks(pairs)
     sizes = cluster_audiences(pairs, members).groupBy("cluster_id")
     sizes = sizes.agg(F.sum("click_cnt").alias("clicked_cnt"), F.count("*").alias("user_cnt"))
     return cluster_artists(members).join(sizes, "cluster_id")
@@ -60,7 +66,7 @@ def predicted_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     pairs = click_counts(inputs.clicks, inputs.notification_artist)
     scored = score_pairs(load_model(spark, sf_dir), pairs)
     scored = materialize(scored.select("artist_id", "user_id", "click_cnt"), "scored-clicks")
-    members = assign_cluster_ids(scored)
+    members = cluster_by_clicks(scored)
     lists = audience_lists(cluster_audiences(scored, members), "cluster_id")
     return cluster_artists(members).join(lists, "cluster_id")
 

@@ -1,6 +1,8 @@
 """The three steps of the staged job. They share nothing but the staging folder."""
 
+import json
 import logging
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,15 +27,16 @@ logger = logging.getLogger(__name__)
 TRAINING_MODE = "1"
 STAGED_SETTINGS = Settings(rating=10.0)
 
-# Folders below the staging folder, and the columns of the two CSV tables in file order.
+# Folders below the staging folder, and the columns of the two tables in file order.
 TRAINING_FOLDER = "input"
 EVALUATION_FOLDER = "output"
 DICTIONARY_FOLDER = "dictionary"
 _TRAINING = "song_id string not null, user_id bigint, user_key string not null, artist_id bigint"
 _EVALUATION = "notification_id bigint, user_id bigint, user_key string not null, artist_id bigint"
 _USERS = Table("users")
-# A file beside the evaluation table that tells that its users were numbered on their own.
-_OWN_NUMBERS = "_SEPARATE_DICTIONARIES"
+# A file, written last, that tells a staged table's form and which dictionary numbered its users.
+_MARKER = "_STAGED.json"
+_OWN_NUMBERS = "separate"
 
 
 class Staged(NamedTuple):
@@ -43,6 +46,11 @@ class Staged(NamedTuple):
     row_cnt: int
 
 
+class _Marker(NamedTuple):
+    columnar: bool
+    numbering: str
+
+
 @frees_scratch
 def prepare(
     spark: SparkSession,
@@ -50,45 +58,48 @@ def prepare(
     staging_folder: str,
     mode: str | int = TRAINING_MODE,
     separate_dictionaries: bool = False,
+    columnar: bool = False,
 ) -> Staged:
     """Stage the training table in mode 1, and the evaluation table in any other mode.
 
+    A table is headerless CSV, or with `columnar` Parquet, whose files can be split and of which the
+    last step reads only the two id columns. The two tables need not have the same form.
+
     With `separate_dictionaries` the evaluation table numbers clickers on their own, and the last
     step takes the busiest clicker for the busiest listener. That needs no stored dictionary, but is
     only good for reconciling with old reports that were made this way.
     """
     inputs = Inputs(spark, input_folder)
     if str(mode) == TRAINING_MODE:
-        return stage_training(inputs, staging_folder)
-    return stage_evaluation(inputs, staging_folder, separate_dictionaries)
+        return stage_training(inputs, staging_folder, columnar)
+    return stage_evaluation(inputs, staging_folder, separate_dictionaries, columnar)
 
 
 def stage_dictionary(inputs: Inputs, staging_folder: str) -> DataFrame:
     """Number the users of the play log and store them, so that the next step uses the same ids."""
     store = _dictionary_store(inputs.spark, staging_folder)
-    store.commit({_USERS: user_dictionary(plays=inputs.activity).drop("source")})
+    users = user_dictionary(plays=inputs.activity).drop("source")
+    store.commit({_USERS: users}, properties={"numbering": uuid.uuid4().hex})
     return store.read(_USERS)
 
 
-def stage_training(inputs: Inputs, staging_folder: str) -> Staged:
+def stage_training(inputs: Inputs, staging_folder: str, columnar: bool = False) -> Staged:
     """First step: store the dictionary, and a row for each play and artist of its song."""
     users = stage_dictionary(inputs, staging_folder)
     rows = prepare_training(inputs.activity, inputs.song_artist, users)
-    return _stage(rows, files.child(staging_folder, TRAINING_FOLDER), _TRAINING)
+    marker = _Marker(columnar, _numbering(_dictionary_store(inputs.spark, staging_folder)))
+    return _stage(rows, files.child(staging_folder, TRAINING_FOLDER), _TRAINING, marker)
 
 
 def stage_evaluation(
-    inputs: Inputs, staging_folder: str, separate_dictionaries: bool = False
+    inputs: Inputs, staging_folder: str, separate_dictionaries: bool = False, columnar: bool = False
 ) -> Staged:
     """Second step: store a row for each click and artist of its notification."""
-    spark, folder = inputs.spark, files.child(staging_folder, EVALUATION_FOLDER)
-    store = _dictionary_store(spark, staging_folder)
+    store = _dictionary_store(inputs.spark, staging_folder)
     listeners = None if separate_dictionaries else store.read(_USERS)
     rows = prepare_evaluation(inputs.clicks, inputs.notification_artist, listeners)
-    staged = _stage(rows, folder, _EVALUATION)
-    if separate_dictionaries:
-        files.create_text(spark, files.child(folder, _OWN_NUMBERS), "")
-    return staged
+    marker = _Marker(columnar, _OWN_NUMBERS if separate_dictionaries else _numbering(store))
+    return _stage(rows, files.child(staging_folder, EVALUATION_FOLDER), _EVALUATION, marker)
 
 
 @frees_scratch
@@ -100,15 +111,16 @@ def report_clusters(
 ) -> DataFrame:
     """Last step: train on the staged tables, then write and return the report by cluster.
 
-    Clickers are found by their keys, so it does no harm if the first step has been run again and
-    has numbered the users anew since the clicks were staged.
+    Clickers are found by their ids. If the first step has been run again since the clicks were
+    staged, and has numbered the users anew, they are found by their keys instead.
     """
+    folders = (files.child(staging_folder, name) for name in (TRAINING_FOLDER, EVALUATION_FOLDER))
+    of_plays, of_clicks = (_read_marker(spark, folder).numbering for folder in folders)
+    by_number = of_clicks in (of_plays, _OWN_NUMBERS)
     training = read_staged_training(spark, staging_folder)
-    pairs = training.groupBy("user_id", "user_key", "artist_id").agg(F.count("*").alias("play_cnt"))
-    pairs = materialize(pairs, "play-counts")
-    users = pairs.select("user_id", "user_key").distinct()
-    model = materialized(train_als(users, pairs.drop("user_key"), settings))
-    by_number = files.exists(spark, files.child(staging_folder, EVALUATION_FOLDER, _OWN_NUMBERS))
+    pairs = training.groupBy("user_id", "artist_id").agg(F.count("*").alias("play_cnt"))
+    users = training.select("user_id", "user_key").distinct()
+    model = materialized(train_als(users, materialize(pairs, "play-counts"), settings))
     evaluation = read_staged_evaluation(spark, staging_folder)
     report = cluster_report(model, evaluation, "user_id" if by_number else "user_key")
     return write_ctr_report(report, output_folder)
@@ -137,24 +149,43 @@ def prepare_evaluation(
 
 def read_staged_training(spark: SparkSession, staging_folder: str) -> DataFrame:
     """The table of the first step, with its types."""
-    path = files.child(staging_folder, TRAINING_FOLDER)
-    return read_csv(spark, path, StructType.fromDDL(_TRAINING))
+    return _read_staged(spark, files.child(staging_folder, TRAINING_FOLDER), _TRAINING)
 
 
 def read_staged_evaluation(spark: SparkSession, staging_folder: str) -> DataFrame:
     """The table of the second step, with its types."""
-    path = files.child(staging_folder, EVALUATION_FOLDER)
-    return read_csv(spark, path, StructType.fromDDL(_EVALUATION))
+    return _read_staged(spark, files.child(staging_folder, EVALUATION_FOLDER), _EVALUATION)
 
 
 def _dictionary_store(spark: SparkSession, staging_folder: str) -> Store:
     return Store(spark, files.child(staging_folder, DICTIONARY_FOLDER))
 
 
-def _stage(rows: DataFrame, path: str, schema: str) -> Staged:
-    written_rows = Observation()
+def _numbering(dictionary: Store) -> str:
+    return dictionary.properties.get("numbering", str(dictionary.version))
+
+
+def _stage(rows: DataFrame, path: str, columns: str, marker: _Marker) -> Staged:
+    spark, schema, written_rows = rows.sparkSession, StructType.fromDDL(columns), Observation()
     counted = rows.observe(written_rows, F.count("*").alias("row_cnt"))
-    stored = write_csv(counted, path, StructType.fromDDL(schema))
+    if marker.columnar:
+        counted.select(*schema.names).write.mode("overwrite").parquet(path)
+    else:
+        write_csv(counted, path, schema)
+    files.create_text(spark, files.child(path, _MARKER), json.dumps(marker._asdict()))
     row_cnt = written_rows.get["row_cnt"]
     logger.info("staged %d rows in %s", row_cnt, path)
-    return Staged(stored, row_cnt)
+    return Staged(_read_staged(spark, path, columns), row_cnt)
+
+
+def _read_marker(spark: SparkSession, path: str) -> _Marker:
+    if not files.exists(spark, files.child(path, _MARKER)):
+        raise FileNotFoundError(f"{path} holds no completely written table")
+    return _Marker(**json.loads(files.read_text(spark, files.child(path, _MARKER))))
+
+
+def _read_staged(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    if _read_marker(spark, path).columnar:
+        return spark.read.schema(schema).parquet(path)
+    return read_csv(spark, path, schema)

@@ -46,6 +46,14 @@ def cluster_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.report_clusters(spark, staging_folder, scratch_path(spark, "clusters"))
 
 
+def cluster_ctr_columnar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster report from tables staged as Parquet, of which only the ids are read back."""
+    staging_folder = scratch_path(spark, "staging")
+    for mode in (1, 2):
+        jobs.prepare(spark, sf_dir, staging_folder, mode, columnar=True)
+    return jobs.report_clusters(spark, staging_folder, scratch_path(spark, "clusters"))
+
+
 def cluster_ctr_separate_dictionaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cluster report with listeners and clickers numbered apart, to reconcile with old ones."""
     staging_folder = scratch_path(spark, "staging")

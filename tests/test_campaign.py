@@ -1,17 +1,20 @@
 """The main and staged jobs from the command line, on CSV files small enough to follow by hand."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from earshot.cli import COMMANDS, build_parser, main
 from earshot.plans.campaign.jobs import run_campaign
+from earshot.plans.staging import jobs as staging
 from earshot.plans.staging.jobs import prepare
 from earshot.plans.targeting.jobs import write_send_lists
 from earshot.sources.models import load_model
-from earshot.sources.scratch import scratch_path
+from earshot.sources.scratch import materialize, scratch_path
 from tests import datasets
 from tests.compare import assert_same_rows, csv_lines, rows
+from tests.limits import stop_before_file
 
 REPORT = ["102,20,4,2,2.0", "102,21,4,2,2.0", f"100,10,4,3,{4 / 3}", f"101,10,4,3,{4 / 3}"]
 
@@ -89,6 +92,37 @@ def test_the_three_steps_of_the_staged_job(spark, inputs, tmp_path, capsys):
     assert csv_lines(tmp_path / "ctr") == ["20,4,2,2.0", "10,5,4,1.25"]
 
 
+@pytest.mark.parametrize("forms", [(True, True), (True, False)], ids=["columnar", "mixed"])
+def test_columnar_staging_gives_the_same_report_from_the_ids_alone(
+    spark, inputs, tmp_path, monkeypatch, forms
+):
+    for mode, columnar in zip((1, 2), forms):
+        as_text = rows(prepare(spark, inputs, tmp_path, mode).rows)
+        assert_same_rows(prepare(spark, inputs, tmp_path, mode, columnar=columnar).rows, as_text)
+    scans = []
+
+    def noting(df, name):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans.extend(re.findall(r"Format: (\w+).*ReadSchema: struct<(.*)>", plan))
+        return materialize(df, name)
+
+    for module in ("earshot.plans.staging.jobs", "earshot.operators.reports"):
+        monkeypatch.setattr(f"{module}.materialize", noting)
+    staging.report_clusters(spark, tmp_path, tmp_path)
+    assert csv_lines(tmp_path / "ctr") == ["20,4,2,2.0", "10,5,4,1.25"]
+    ids = "user_id:bigint,artist_id:bigint"
+    assert scans == [("Parquet" if columnar else "CSV", ids) for columnar in forms]
+
+
+def test_a_table_whose_numbering_was_never_noted_is_refused(spark, inputs, tmp_path, monkeypatch):
+    prepare(spark, inputs, tmp_path, 1)
+    stop_before_file(monkeypatch, "_STAGED.json")
+    with pytest.raises(InterruptedError):
+        prepare(spark, inputs, tmp_path, 2, separate_dictionaries=True)
+    with pytest.raises(FileNotFoundError, match="output holds no completely written table"):
+        staging.report_clusters(spark, tmp_path, tmp_path)
+
+
 def test_the_first_step_may_run_again_with_new_listeners(spark, inputs, tmp_path):
     for mode in (1, 2):
         run("prepare", inputs, tmp_path / "staging", "--mode", mode)

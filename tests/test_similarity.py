@@ -11,6 +11,7 @@ from earshot.operators import audiences, similarity
 from earshot.operators.components import connected_components
 from earshot.sources.scratch import materialize
 from tests.compare import assert_same_rows
+from tests.metrics import Run
 
 
 def listeners(spark, sets: dict[int, set]):
@@ -109,3 +110,26 @@ def test_a_false_match_of_fingerprints_is_caught(spark, monkeypatch):
     table = materialize(listeners(spark, {1: {"a", "b"}, 2: {"a", "c"}, 3: {"a", "b"}}), "sets")
     clusters = audiences.assign_cluster_ids(table).select("artist_id", "cluster_id")
     assert_same_rows(clusters, [(1, 1), (2, 2), (3, 1)])
+
+
+def test_bitmaps_tell_audiences_apart_by_one_member_or_one_repeat(spark, monkeypatch):
+    sound = audiences._fingerprint
+    monkeypatch.setattr(
+        audiences, "_fingerprint", lambda entry, seed: sound(entry, seed) if seed else F.count("*")
+    )
+    members = [(-(2**63), 1), (-1, 2), (0, 1), (2**63 - 1, 1)]
+    for other in ([*members[:-1], (2**15, 1)], [*members[:-1], (2**63 - 1, 2)]):
+        lists = {1: members, 2: other, 3: members}
+        pairs = [(artist, *member) for artist in lists for member in lists[artist]]
+        table = spark.createDataFrame(pairs, "artist_id long, user_id long, click_cnt long")
+        clusters = audiences.cluster_by_clicks(materialize(table, "pairs"))
+        assert_same_rows(clusters.select("artist_id", "cluster_id"), [(1, 1), (2, 2), (3, 1)])
+
+
+def test_large_audiences_are_shuffled_as_a_few_bitmaps(spark):
+    columns = "id % 3 AS artist_id", "id div 3 AS user_id", "1 + id div 3 % 2 AS click_cnt"
+    table = materialize(spark.range(600_000).selectExpr(*columns), "members")
+    bitmaps = audiences.audience_bitmaps(table, "artist_id")
+    run = Run(bitmaps.select(F.bitmap_count("bitmap")))
+    assert sum(count for (count,) in run.rows) == 600_000 and run.rows_shuffled("members") < 600
+    assert {row.cluster_id for row in audiences.cluster_by_clicks(table).collect()} == {0}
