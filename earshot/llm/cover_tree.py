@@ -16,7 +16,9 @@ BASE = 1.3
 # Points scored in one product before the remaining leaves are tried against the new worst score.
 _CHUNK_POINTS = 2048
 # Bounds are widened by this share of their terms, far more than rounding can take away.
-_MARGIN = 1e-9
+MARGIN = 1e-9
+# Stands for every score from this size on, with its sign.
+OVERFLOW = np.iinfo(np.int64).max
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -55,10 +57,21 @@ def build(ids: np.ndarray, points: np.ndarray, leaf_size: int) -> CoverTree:
     return CoverTree(ids[order], points[order], *map(np.array, zip(*nodes)))
 
 
+def spread_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """A top level of up to `count` points, which lie at least as far apart as they cover."""
+    points, chosen = points.astype(np.float64), [0]
+    nearest = _distances(points, 0)
+    while len(chosen) < count and nearest.any():
+        chosen.append(nearest.argmax())
+        nearest = np.minimum(nearest, _distances(points, chosen[-1]))
+    return points[chosen]
+
+
 def to_bytes(tree: CoverTree) -> bytes:
     """The tree as the value of a binary column."""
     stream = io.BytesIO()
-    narrow = np.min_scalar_type(-1 - int(np.abs(tree.points).max(initial=0)))
+    largest = int(np.abs(tree.points.astype(np.float64)).max(initial=0))
+    narrow = np.min_scalar_type(-1 - largest) if largest < 2**31 else tree.points.dtype
     np.savez(stream, *tree._replace(points=tree.points.astype(narrow)))
     return stream.getvalue()
 
@@ -68,22 +81,31 @@ def from_bytes(value: bytes) -> CoverTree:
     return CoverTree(*np.load(io.BytesIO(value)).values())
 
 
+def kth_scores(queries: CoverTree, data: CoverTree | None, k: int, skip_own_id: bool) -> np.ndarray:
+    """Each query's kth best score in `data`; lower than any score if it has fewer candidates."""
+    floors = np.full(len(queries.ids), _NO_SCORE)
+    if data is not None:
+        ids, _, scores, _ = search(queries, data, k, skip_own_id)
+        starts = run_starts(ids)
+        full = starts[np.diff(starts, append=len(ids)) == k]
+        floors[np.isin(queries.ids, ids[full])] = scores[full + k - 1]
+    return floors
+
+
 def search(
-    queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool
+    queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool, floors: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Query id, data id and inner product of each query's `k` best; and the pairs that were scored.
 
     Both trees are descended together. No point under one node scores more against a point under
     another than their centres do, plus what the two covering radii allow. A pair of nodes is
-    dropped when that bound is below the worst kth score among the query node's queries.
+    dropped when that bound is below the worst kth score among the query node's queries. `floors`
+    are kth scores that the queries have already reached elsewhere; nothing below is returned.
     """
     width = min(queries.points.shape[1], data.points.shape[1])
     asked, known = (tree.points[:, :width].astype(np.float64) for tree in (queries, data))
     asked_norms, known_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(known, axis=1)
-    if asked_norms.max() * known_norms.max() < 2**52:
-        left, right = asked, known
-    else:
-        left, right = asked.astype(np.int64), known.astype(np.int64)
+    floors = np.full(len(asked), _NO_SCORE) if floors is None else floors
     scores = np.full((len(asked), k), _NO_SCORE)
     found, scored = np.zeros_like(scores), 0
 
@@ -94,12 +116,12 @@ def search(
         spread, norm = queries.radius[node], asked_norms[group.start]
         centres, radii = data.first[rivals], data.radius[rivals]
         central = known[centres] @ asked[group.start]
-        sway = (spread + _MARGIN * (norm + spread)) * known_norms[centres]
-        bounds = central + sway + (1 + _MARGIN) * (norm + spread) * radii
-        worst = scores[group, -1].min()
+        sway = (spread + MARGIN * (norm + spread)) * known_norms[centres]
+        bounds = np.maximum(central + sway + (1 + MARGIN) * (norm + spread) * radii, -OVERFLOW)
+        worst = np.maximum(scores[group, -1], floors[group]).min()
         if len(rivals) > k:
             # The centres are points, too: k + 1 of them leave every query k that are not itself.
-            worst = max(worst, np.partition(central - sway, -k - 1)[-k - 1])
+            worst = max(worst, min(np.partition(central - sway, -k - 1)[-k - 1], OVERFLOW))
         best_first = np.argsort(-bounds, kind="stable")
         rivals = rivals[best_first[bounds[best_first] >= worst]]
         if not len(rivals):
@@ -117,16 +139,25 @@ def search(
         else:
             taken = 1 + np.searchsorted(np.cumsum(data.size[rivals]), _CHUNK_POINTS)
             points = ranges(data.first[rivals[:taken]], data.size[rivals[:taken]])
-            products = (left[group] @ right[points].T).astype(np.int64)
+            if asked_norms[group].max() * known_norms[points].max() < 2**52:
+                products = (asked[group] @ known[points].T).astype(np.int64)
+            else:
+                products = _exact_products(queries.points[group, :width], data.points[points, :width])
             if skip_own_id:
                 products[queries.ids[group, None] == data.ids[points]] = _NO_SCORE
             _keep_best(scores[group], found[group], products, data.ids[points])
             scored += products.size
             pending.append((node, rivals[taken:]))
-    filled = scores != _NO_SCORE
+    filled = (scores != _NO_SCORE) & (scores >= floors[:, None])
     return queries.ids[np.nonzero(filled)[0]], found[filled], scores[filled], scored
 
 
+def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All inner products in Python's unbounded integers, for those that a double might round."""
+    unbounded = np.frompyfunc(int, 1, 1)
+    return np.clip(unbounded(left) @ unbounded(right).T, -OVERFLOW, OVERFLOW).astype(np.int64)
+
+
 def _distances(points: np.ndarray, centre: int) -> np.ndarray:
     differences = points - points[centre]
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))

@@ -1,14 +1,17 @@
 """Exact search for the largest inner products, by dual-tree descent of cover trees.
 
-Queries and data are dealt into blocks by a hash of their ids, so that equal vectors crowd no task.
-Each block is indexed once. Every query tree then meets every data tree, and Spark merges the best
-of these meetings. The trees prune where the data has clusters; on vectors that fill their space
-evenly no exact index can, and the search becomes a blocked matrix product.
+Queries and data are indexed together: both hang below one top level of cells, whose centres are
+spread over the data. A cell is cut into blocks of bounded size, so that equal vectors crowd no
+task, and each block gets a tree of its own. A block of queries first searches the most promising
+block of data, which gives every query a kth score. It is then shuffled only to the cells whose
+covering radius leaves room for a better one. The trees prune where the data has clusters; on
+vectors that fill their space evenly no exact index can, and every pair is scored.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +20,43 @@ from pyspark.sql import functions as F
 
 from earshot.llm.batches import ranges
 from earshot.llm.corpus import one_per_id, store
-from earshot.llm.cover_tree import build, from_bytes, search, to_bytes
+from earshot.llm.cover_tree import (
+    MARGIN,
+    OVERFLOW,
+    CoverTree,
+    build,
+    from_bytes,
+    kth_scores,
+    search,
+    spread_centres,
+    to_bytes,
+)
 from earshot.operators.ordering import first_per_group
 from earshot.operators.sizing import parallelism
 
-# Two vectors with squared lengths below this have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**63 * (1 - 1e-9)
+# The top level goes to every task, so it has at most this many cells.
+MAX_CELLS = 1024
+# Its centres are picked among this many rows for each cell. They decide the cost, not the result.
+_SAMPLE_PER_CELL = 16
 _QUERY_LEAF, _DATA_LEAF = 64, 256
 
 
+class _Cells(NamedTuple):
+    """The top level of the data: each cell's centre, covering radius and number of blocks."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    pieces: np.ndarray
+
+
 def quantize(vector: Column | str, scale: float) -> Column:
-    """floor(scale * x) of every component; null where x is null, not finite or out of range."""
+    """floor(scale * x) of every component, as a double; null where x is null or not finite."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        # From 2**53 on every double is whole, and floor would not get beyond 64 bits.
+        whole = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+        return whole.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, component)
 
@@ -45,67 +70,149 @@ def top_k_search(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` largest inner products, ranked from 1.
 
-    Both tables have a `vec_id` and an integer `vector` (see `quantize`); other columns are ignored.
-    Ties go to the smaller vec_id, and a query with fewer than `k` candidates gets them all. With
-    `skip_own_id`, the data row with a query's id is no candidate for it. `block_rows` bounds a
-    task's memory and never changes the result.
+    Both tables have a `vec_id` and a `vector` of whole numbers (see `quantize`); other columns are
+    ignored. Ties go to the smaller vec_id, and a query with fewer than `k` candidates gets them
+    all. With `skip_own_id`, the data row with a query's id is no candidate for it. `block_rows`
+    bounds a task's memory and never changes the result.
 
-    A shorter vector counts as filled up with zeros. These rows take no part: those without an id,
-    with a null vector or component, or so long that a score might not fit 64 bits. Of rows with the
-    same id, the smallest vector stands. If either table is empty, so is the result.
+    A shorter vector counts as filled up with zeros. Rows without an id, or with a null vector or
+    component, take no part. Vectors of any length do; it is an error only if a score that would be
+    returned does not fit 64 bits. Of rows with the same id, the smallest vector stands. If either
+    table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_trees, query_blocks = _trees(queries, block_rows, _QUERY_LEAF)
-    data_trees, data_blocks = _trees(data, block_rows, _DATA_LEAF)
-    cell = ["query_block", "data_block"]
-    tasks = min(query_blocks * data_blocks, 4 * parallelism(data.sparkSession))
-
-    def copies(trees: DataFrame, own: str, other: str, times: int) -> DataFrame:
-        others = F.explode(F.sequence(F.lit(0), F.lit(times - 1))).alias(other)
-        named = trees.select(F.col("block").alias(own), others, F.col("tree").alias(f"{own}_tree"))
-        return named.repartition(tasks, *cell)
-
-    cells = copies(query_trees, *cell, data_blocks).join(
-        copies(data_trees, *cell[::-1], query_blocks).hint("merge"), cell
-    )
-    found = cells.mapInArrow(
-        partial(_search_cells, k, skip_own_id), "query_id long, vec_id long, score long"
+    queries, data = _usable(queries), _usable(data)
+    if not (total := data.count()):
+        schema = "query_id long, rank int, vec_id long, score long"
+        return data.sparkSession.createDataFrame([], schema)
+    n_cells = min(math.ceil(2 * total / block_rows), MAX_CELLS)
+    sample = data.orderBy(F.xxhash64("vec_id")).limit(n_cells * _SAMPLE_PER_CELL).toArrow()
+    centres = spread_centres(_points(sample["vector"].combine_chunks()), n_cells)
+    data_trees, cells = _index(data, centres, block_rows, _DATA_LEAF)
+    query_trees, _ = _index(queries, centres, block_rows, _QUERY_LEAF)
+
+    visits = plan_visits(query_trees, data_trees, cells, k, skip_own_id)
+    found = _beside_data(visits, data_trees, cells).mapInArrow(
+        partial(_search_blocks, k, skip_own_id), "query_id long, vec_id long, score long"
     )
     ranked = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score"))
+    score = score.otherwise(F.raise_error("one of the best scores does not fit 64 bits"))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
-def _trees(vectors: DataFrame, block_rows: int, leaf_size: int) -> tuple[DataFrame, int]:
-    """(block, tree) for the usable rows, and the number of blocks."""
-    typed = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("vector").cast("array<long>").alias("vector"),
+def plan_visits(
+    query_trees: DataFrame, data_trees: DataFrame, cells: _Cells, k: int, skip_own_id: bool
+) -> DataFrame:
+    """A query tree and its kth scores so far, once for each data block that may improve them."""
+    likeness = np.where(cells.pieces > 0, cells.centres @ cells.centres.T, -np.inf)
+    first_choice = F.get(F.lit(likeness.argmax(axis=1).tolist()), "cell")
+    seeds = query_trees.select(first_choice.alias("cell"), F.lit(0).alias("piece"), "tree")
+    seeded = _beside_data(seeds, data_trees, cells).mapInArrow(
+        partial(_open_cells, cells, k, skip_own_id), "tree binary, floors array<long>, open array<int>"
     )
-    rows = one_per_id(typed, "vec_id", "vector")
-    blocks = max(1, math.ceil(rows.count() / block_rows))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    dealt = rows.where(squared < _MAX_SQUARED_LENGTH).withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    visits = store(seeded, "seeded").withColumn("cell", F.explode("open"))
+    pieces = F.sequence(F.lit(0), F.get(F.lit(cells.pieces.tolist()), "cell") - 1)
+    return visits.select("cell", F.explode(pieces).alias("piece"), "tree", "floors")
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    kind = "array<double>" if dict(vectors.dtypes)["vector"] == "array<double>" else "array<long>"
+    typed = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast(kind).alias("vector")
     )
+    return one_per_id(typed, "vec_id", "vector").where(F.forall("vector", F.isnotnull))
 
-    def index(block: pa.Table) -> pa.Table:
-        lists = block["vector"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        points = np.zeros((len(lengths), lengths.max()), np.int64)
-        filled = ranges(np.arange(len(lengths)) * points.shape[1], lengths)
-        points.flat[filled] = lists.flatten().to_numpy()
-        tree = build(block["vec_id"].to_numpy(), points, leaf_size)
-        return pa.table({"block": block["block"].slice(0, 1), "tree": [to_bytes(tree)]})
 
-    trees = dealt.groupBy("block").applyInArrow(index, "block int, tree binary")
-    return store(trees, "trees"), blocks
+def _index(
+    rows: DataFrame, centres: np.ndarray, block_rows: int, leaf_size: int
+) -> tuple[DataFrame, _Cells]:
+    """(cell, piece, tree) for the blocks of `rows`, each row under its nearest centre."""
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _with_width(_points(batch["vector"]), centres.shape[1])
+            nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+            yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
-def _search_cells(
+    def index(block: pa.Table) -> pa.Table:
+        points = _points(block["vector"].combine_chunks())
+        width, centre = max(points.shape[1], centres.shape[1]), centres[[block["cell"][0].as_py()]]
+        offsets = _with_width(points, width) - _with_width(centre, width)
+        tree = to_bytes(build(block["vec_id"].to_numpy(), points, leaf_size))
+        name = block.select(["cell", "piece"]).slice(0, 1).append_column("tree", [[tree]])
+        return name.append_column("radius", [[np.linalg.norm(offsets, axis=1).max()]])
+
+    placed = store(rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell int"), "placed")
+    sizes, radii = np.zeros(len(centres)), np.zeros(len(centres))
+    for cell, size in placed.groupBy("cell").count().collect():
+        sizes[cell] = size
+    pieces = np.ceil(sizes / block_rows).astype(int)
+    piece = F.pmod(F.xxhash64("vec_id"), F.get(F.lit(pieces.tolist()), "cell")).cast("int")
+    dealt = placed.withColumn("piece", piece).repartition(_tasks(rows, pieces), "cell", "piece")
+    schema = "cell int, piece int, tree binary, radius double"
+    trees = store(dealt.groupBy("cell", "piece").applyInArrow(index, schema), "trees")
+    for cell, radius in trees.groupBy("cell").agg(F.max("radius")).collect():
+        radii[cell] = radius
+    return trees.drop("radius"), _Cells(centres, radii, pieces)
+
+
+def _tasks(table: DataFrame, pieces: np.ndarray) -> int:
+    return int(np.clip(pieces.sum(), 1, 4 * parallelism(table.sparkSession)))
+
+
+def _beside_data(visits: DataFrame, data_trees: DataFrame, cells: _Cells) -> DataFrame:
+    """Each data block once, followed by the query blocks that visit it."""
+    hosts, guests = data_trees.selectExpr("*", "false AS asks"), visits.selectExpr("*", "true AS asks")
+    both = hosts.unionByName(guests, allowMissingColumns=True)
+    dealt = both.repartition(_tasks(both, cells.pieces), "cell", "piece")
+    return dealt.sortWithinPartitions("cell", "piece", "asks")
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, CoverTree | None]]:
+    """Each visit with its data tree; with none if no id happened to fall into that block."""
+    block = known = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["asks"]:
+                yield row, known if block == (row["cell"], row["piece"]) else None
+            else:
+                block, known = (row["cell"], row["piece"]), from_bytes(row["tree"])
+
+
+def _open_cells(
+    cells: _Cells, k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    reach = cells.radii + MARGIN * (cells.radii + np.linalg.norm(cells.centres, axis=1))
+    for visit, known in _meetings(batches):
+        asked = from_bytes(visit["tree"])
+        floors, points = kth_scores(asked, known, k, skip_own_id), asked.points.astype(np.float64)
+        bounds = _with_width(points, cells.centres.shape[1]) @ cells.centres.T
+        bounds += np.linalg.norm(points, axis=1)[:, None] * reach
+        is_open = (np.maximum(bounds, -OVERFLOW) >= floors[:, None]).any(axis=0) & (cells.pieces > 0)
+        wanted = pa.array([np.flatnonzero(is_open).tolist()], pa.list_(pa.int32()))
+        yield pa.record_batch({"tree": [visit["tree"]], "floors": [floors], "open": wanted})
+
+
+def _search_blocks(
     k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for asked, known in zip(batch["query_block_tree"], batch["data_block_tree"]):
-            *found, _ = search(from_bytes(asked.as_py()), from_bytes(known.as_py()), k, skip_own_id)
+    for visit, known in _meetings(batches):
+        if known is not None:
+            floors = np.array(visit["floors"], np.int64)
+            *found, _ = search(from_bytes(visit["tree"]), known, k, skip_own_id, floors)
             yield pa.record_batch(found, names=["query_id", "vec_id", "score"])
+
+
+def _points(lists: pa.Array) -> np.ndarray:
+    """The vectors as the rows of a matrix of their own type, filled up with zeros."""
+    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    points = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
+    points.flat[ranges(np.arange(len(lengths)) * points.shape[1], lengths)] = values
+    return points
+
+
+def _with_width(points: np.ndarray, width: int) -> np.ndarray:
+    missing = max(width - points.shape[1], 0)
+    return np.pad(points[:, :width].astype(np.float64), ((0, 0), (0, missing)))

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from earshot.llm import cover_tree, queries, statements
+from earshot.llm import top_k_search as operator
 from earshot.llm.top_k_search import quantize, top_k_search
 from tests.compare import assert_same_rows, rows
 
@@ -78,18 +80,45 @@ def test_many_blocks_with_a_third_of_the_vectors_equal(spark, large_scale):
 
 
 def test_odd_vectors(spark):
-    usable = {1: [1, 2], 2: [3], 3: [], 4: [2**31, 0, 5], 5: [0, 0]}
-    unusable = [(6, None), (7, [1, None]), (8, [2**40, 2**40]), (None, [9]), (1, [1, 2]), (1, [7])]
+    usable = {1: [1, 2], 2: [3], 3: [], 4: [2**31, 0, 5], 5: [0, 0], 8: [-1, 2**40]}
+    unusable = [(6, None), (7, [1, None]), (None, [9]), (1, [1, 2]), (1, [7])]
     table = vectors(spark, [*usable.items(), *unusable]).selectExpr("*", "1 AS score", "2 AS block")
     assert_same_rows(top_k_search(table, table, 10), brute_force(usable, usable, 10))
     assert top_k_search(table, table.limit(0), 1).collect() == []
     assert top_k_search(table.limit(0), table, 1).collect() == []
 
 
+def test_long_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    given = {0: [1.0, 0.0], 1: [2e7, 0.0], 2: [0.5, 3e38], 3: [-3e38, 1.0], 4: [0.25, 0.25]}
+    table = spark.createDataFrame(given.items(), "vec_id long, embedding array<float>")
+    table = table.select("vec_id", quantize("embedding", 256).alias("vector"))
+    best = [(0, 1, 1, 256 * 256 * 20_000_000), (0, 2, 2, 256 * 128), (0, 3, 4, 256 * 64)]
+    assert_same_rows(top_k_search(table.where("vec_id = 0"), table, 3), best)
+    with pytest.raises(SparkRuntimeException, match="does not fit 64 bits"):
+        top_k_search(table.where("vec_id = 0"), table, 4).collect()
+
+
+def test_most_pairs_of_blocks_of_clustered_vectors_are_never_shuffled(spark, monkeypatch):
+    shares, plan_visits = [], operator.plan_visits
+
+    def noting(query_trees, data_trees, *others):
+        visits = plan_visits(query_trees, data_trees, *others)
+        shares.append(visits.count() / query_trees.count() / data_trees.count())
+        return visits
+
+    monkeypatch.setattr(operator, "plan_visits", noting)
+    known = dict(enumerate(clustered(3000, 10).tolist()))
+    asked = {i: known[i] for i in range(0, 3000, 30)}
+    tables = vectors(spark, asked.items()), vectors(spark, known.items())
+    assert_same_rows(top_k_search(*tables, 5, block_rows=200), brute_force(asked, known, 5))
+    assert shares[0] < 0.2
+
+
 def test_components_that_are_not_finite_become_null(spark):
     values = [0.5, -0.001, None, float("nan"), float("-inf"), 3e38]
     table = spark.createDataFrame([(values,)], "embedding array<float>")
-    assert rows(table.select(quantize("embedding", 256))) == [([128, -1, None, None, None, None],)]
+    expected = [128, -1, None, None, None, 256 * float(np.float32(3e38))]
+    assert rows(table.select(quantize("embedding", 256))) == [(expected,)]
 
 
 def test_the_query_equals_its_statement(spark, sample, database):
