@@ -12,10 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import changes, slices
+from earshot.llm.batches import slices
 from earshot.llm.corpus import one_per_id, store, texts_of
 from earshot.llm.templates import Stream, streams
 from earshot.operators.skew import join_skewed
@@ -26,62 +26,72 @@ MAX_FILTER_WORDS = 1 << 21
 _FILTER_WORDS_PER_KEY = 16
 # A key sets three bits of one word, numbered by the six bits of the key at these places.
 _BIT_SHIFTS = (32, 38, 44)
-_WINDOW = "key long, templated boolean, slots array<long>"
+_WINDOW = "key long, templated boolean, is_whole boolean, slots array<long>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_words: int = 8
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_strength: int = 5
 ) -> DataFrame:
-    """(doc_id, contaminated, n_verbatim, n_templated, item_ids) for every document.
-
-    `benchmark` has an `item_id` and a `text`, and may be of any size. A document is contaminated if
-    it shares `window` consecutive words with an item, verbatim or as a consistent template of which
-    more than half are plain words. A shorter item must occur whole, and one of fewer than
-    `min_words` words is too common to tell anything. The counts are of matching windows; a window
-    that several items share is put down to the smallest item_id.
-
-    Null and empty texts are clean, and null or empty items match nothing. Rows without a doc_id are
-    left out, of rows with the same doc_id the one with the smallest text counts, and repeated items
-    count once. Other columns are ignored. With an empty benchmark every document is clean.
+    """(doc_id, contaminated, n_verbatim, n_templated, item_ids, strength) for every document.
+
+    `benchmark` has an `item_id` and a `text`, and may be of any size. A document matches an item if
+    they share `window` consecutive words, verbatim or as a consistent template; a shorter item must
+    occur whole. A match is as strong as the number of words that agree literally, and `strength` is
+    that of a document's strongest. It contaminates from `min_strength` on, or if the document is
+    the item and nothing else. The counts are of contaminating windows; one that several items share
+    is put down to the smallest item_id.
+
+    Null and empty texts are clean, a very long one is searched whole, and null or empty items match
+    nothing. Rows without a doc_id are left out, of rows with the same doc_id the one with the
+    smallest text counts, and repeated items count once. Other columns are ignored. With an empty
+    benchmark every document is clean.
     """
-    if not 1 <= min_words <= window:
-        raise ValueError("min_words must lie between 1 and the window")
+    if not 1 <= min_strength <= window:
+        raise ValueError("min_strength must lie between 1 and the window")
     texts = texts_of(one_per_id(docs))
-    known = _item_windows(benchmark, window, min_words)
+    known = _item_windows(benchmark, window)
     keys_by_size = dict(known.groupBy(F.size("pattern")).count().collect())
     bloom_filter = _bloom_filter(known, sum(keys_by_size.values()))
     sift = partial(_sift, docs.sparkSession.sparkContext.broadcast(bloom_filter), [*keys_by_size])
     suspects = texts.mapInArrow(sift, f"doc_id long, {_WINDOW}")
     joined = join_skewed(store(suspects, "suspect-windows"), known, "key")
     refilled = F.transform("pattern", lambda first: F.get("slots", first))
+    counts = (_plain_words() >= min_strength) | (F.col("is_whole") & ~F.col("templated"))
     matches = joined.where(refilled == F.col("slots")).groupBy("doc_id").agg(
-        F.count_if(~F.col("templated")).alias("n_verbatim"),
-        F.count_if("templated").alias("n_templated"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.count_if(counts & ~F.col("templated")).alias("n_verbatim"),
+        F.count_if(counts & F.col("templated")).alias("n_templated"),
+        F.sort_array(F.collect_set(F.when(counts, F.col("item_id")))).alias("item_ids"),
+        F.max(_plain_words()).alias("strength"),
     )
+    hits = F.coalesce(F.col("n_verbatim") + F.col("n_templated"), F.lit(0))
     return (
         texts.select("doc_id")
         .join(matches, "doc_id", "left")
         .select(
             "doc_id",
-            F.col("item_ids").isNotNull().alias("contaminated"),
+            (hits > 0).alias("contaminated"),
             F.coalesce("n_verbatim", F.lit(0)).alias("n_verbatim"),
             F.coalesce("n_templated", F.lit(0)).alias("n_templated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
+            F.coalesce("strength", F.lit(0)).alias("strength"),
         )
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
+def _plain_words() -> Column:
+    return F.size(F.filter("slots", lambda value: value == 0))
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """(key, pattern, item_id); `pattern` gives each token the first place that has its value."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).dropna(
         subset="text"
     )
     schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, {_WINDOW}"
-    windows = items.mapInArrow(partial(_cut_items, window, min_words), schema)
-    plain = F.size(F.filter("slots", lambda value: value == 0))
+    windows = items.mapInArrow(partial(_cut_items, window), schema)
     pattern = F.transform("slots", lambda value: (F.array_position("slots", value) - 1).cast("int"))
-    specific = windows.where(2 * plain > F.size("slots"))
+    # A template without a plain word has no strength, so its matches would change no column.
+    specific = windows.where(_plain_words() > 0)
     first_item = F.min("item_id").alias("item_id")
     distinct = specific.groupBy("key", pattern.alias("pattern")).agg(first_item)
     return store(distinct, "item-windows")
@@ -97,13 +107,11 @@ def _bloom_filter(known: DataFrame, n_keys: int) -> np.ndarray:
     return sieve
 
 
-def _cut_items(
-    window: int, min_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut_items(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for stream in streams(batch["text"]):
             sizes = np.minimum(np.bincount(stream.rows), window)[stream.rows]
-            for size in np.unique(sizes[changes(stream.rows) & (sizes >= min_words)]).tolist():
+            for size in np.unique(sizes).tolist():
                 keys, whole = stream.windows(size)
                 starts = np.flatnonzero(whole & (sizes[: len(whole)] == size))
                 yield _windows(batch, stream, size, starts, keys[starts])
@@ -134,6 +142,7 @@ def _windows(
             batch.schema.names[0]: batch.column(0).take(stream.rows[starts]),
             "key": keys.view(np.int64),
             "templated": np.full(len(starts), stream.templated),
+            "is_whole": np.bincount(stream.rows)[stream.rows[starts]] == size,
             "slots": pa.ListArray.from_arrays(bounds, slots),
         }
     )

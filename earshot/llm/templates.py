@@ -34,6 +34,19 @@ UNITS = """
     cent dollar euro yen rupee usd eur gbp percent degree celsius fahrenheit kelvin
     watt kw kwh volt joule calorie byte kb mb gb
 """.split()
+# English words that often open a sentence, and are no names however they are written.
+OPENERS = """
+    a an the this that these those each every all some any no both another
+    i you he she it we they my your his her its our their there here
+    who whom whose what which when where why how
+    is are was were do does did has have had can could shall should would must
+    and but or so if then because although while as after before since until now
+    in on at by for from to of with about during
+    find give name list write explain describe show prove solve compute calculate suppose let
+    question answer
+""".split()
+# Punctuation that ends a phrase, and the word that marks its place until the slots are found.
+_PAUSE, _MARK = r"""[.,;:!?]["')\]]*\s""", "\x01"
 
 
 class Stream(NamedTuple):
@@ -54,10 +67,14 @@ def streams(texts: pa.Array) -> Iterator[Stream]:
     """The texts as plain words without case and punctuation, and then as templates.
 
     A number is digits or a number word, a unit is a known one right after a number, and a name is
-    any other capitalised word. Neighbours of one type, as in "Mary Jane" or "1,200", are one slot.
+    any other capitalised word that is not among the `OPENERS`. Neighbours of one type, as in "Mary
+    Jane" or "1,200", are one slot, unless a phrase ends between them.
     """
     spaced = pc.replace_substring_regex(texts, "([0-9])([A-Za-z])", r"\1 \2")
-    words, rows = split_words(without_punctuation(spaced))
+    marked = pc.replace_substring_regex(spaced, _PAUSE, f" {_MARK} ")
+    words, rows = split_words(without_punctuation(marked))
+    is_word = _truth(pc.not_equal(words, _MARK))
+    words, rows, phrases = words.filter(is_word), rows[is_word], np.cumsum(~is_word)[is_word]
     lower = pc.utf8_lower(words)
     hashes = hash_strings(lower)
     yield Stream(False, rows, hashes, np.zeros_like(hashes))
@@ -65,13 +82,15 @@ def streams(texts: pa.Array) -> Iterator[Stream]:
     data, offsets = byte_buffers(words)
     initials = data[offsets[:-1]]
     kinds = np.where(_truth(pc.utf8_is_upper(pc.utf8_slice_codeunits(words, 0, 1))), NAME, WORD)
+    capitalised = np.flatnonzero(kinds)
+    kinds[capitalised[_truth(pc.is_in(lower.take(capitalised), pa.array(OPENERS)))]] = WORD
     is_digit = (initials >= ord("0")) & (initials <= ord("9"))
     kinds[is_digit | _truth(pc.is_in(lower, pa.array(NUMBER_WORDS)))] = NUMBER
     counted = 1 + np.flatnonzero((kinds[:-1] == NUMBER) & (rows[:-1] == rows[1:]))
     units = pa.array(UNITS + [f"{unit}s" for unit in UNITS])
     kinds[counted[_truth(pc.is_in(lower.take(counted), units))]] = UNIT
 
-    starts = np.flatnonzero(changes(rows, kinds) | (kinds == WORD))
+    starts = np.flatnonzero(changes(rows, phrases, kinds) | (kinds == WORD))
     filled, kinds = np.add.reduceat(hashes, starts), kinds[starts]
     is_slot = kinds != WORD
     tokens = np.where(is_slot, mix(kinds.astype(np.uint64)), filled)

@@ -17,6 +17,10 @@ ITEMS = [
     (4, "1 a 2 b 3 c 4 d 5 e 6 f 7"),
     (5, None),
     (6, ""),
+    (7, "What is the capital of Burkina Faso?"),
+    (8, "Tom drives 60 km in 2 hours. How fast is Tom?"),
+    (9, "Tom has 5 apples and Tom eats 2. How many are left?"),
+    (10, "Who wrote the first book about the history of Rome?"),
 ]
 # Each text, whether it holds an item verbatim, and the items that it holds.
 CASES = [
@@ -31,7 +35,12 @@ CASES = [
     ("Anna rides 3 ponies to the lake and then Anna rides back with Eve", False, []),
     ("what is the sum of all the odd primes", False, []),
     ("too short to tell", False, []),
-    ("9 a 8 b 7 c 6 d 5 e 4 f 3", False, []),
+    ("Herodotus wrote the first book about the history of Persia.", False, []),
+    # Short items, items that are mostly slots, and a name right after another capitalised word.
+    ("what is the capital of Burkina Faso?", True, [7]),
+    ("9 a 8 b 7 c 6 d 5 e 4 f 3", False, [4]),
+    ("Anna drives 90 miles in 3 hours. How fast is Anna?", False, [8]),
+    ("Problem: Anna has 9 apples and Anna eats 4. How many are left?", False, [9]),
 ]
 
 
@@ -54,6 +63,44 @@ def test_planted_items_among_odd_rows(spark, large_scale, monkeypatch, filter_wo
     )
 
 
+def test_a_weak_match_is_reported_and_counts_only_as_a_whole_document(spark):
+    docs = frame(spark, enumerate(["Too short to tell!", "it is too short to tell", ITEMS[7][1]]))
+    found = find_contamination(docs, benchmark(spark, ITEMS))
+    expected = [(0, True, 4), (1, False, 4), (2, True, 11)]
+    assert_same_rows(found.select("doc_id", "contaminated", "strength"), expected)
+
+
+def test_templates_against_trying_every_item_at_every_place(spark):
+    draw, kinds = random.Random(1), {"Ann": "name", "Bob": "name", "7": "number", "12": "number"}
+
+    def tokens(pairs: int) -> list[str]:
+        return [draw.choice(some) for _ in range(pairs) for some in (["x", "y"], ["x", *kinds])]
+
+    def fits(asked: list[str], found: list[str]) -> bool:
+        filled = {}
+        return all(
+            kinds.get(a, a) == kinds.get(b, b) and filled.setdefault(a, b) == b
+            for a, b in zip(asked, found)
+        )
+
+    def strength(text: list[str]) -> int:
+        strengths = [0]
+        for item in items:
+            size = min(len(item), 7)
+            for asked in (item[i : i + size] for i in range(len(item) - size + 1)):
+                for found in (text[i : i + size] for i in range(len(text) - size + 1)):
+                    plain = sum(token not in kinds for token in asked)
+                    strengths.append(size if asked == found else plain * fits(asked, found))
+        return max(strengths)
+
+    items, texts = [tokens(n) for n in (2, 3, 5, 5)], [tokens(8) for _ in range(300)]
+    docs, known = (list(enumerate(map(" ".join, some))) for some in (texts, items))
+    found = find_contamination(frame(spark, docs), benchmark(spark, known), 7, min_strength=4)
+    expected = [(i, strength(text) >= 4, strength(text)) for i, text in enumerate(texts)]
+    assert len({row[2] for row in expected}) >= 4
+    assert_same_rows(found.select("doc_id", "contaminated", "strength"), expected)
+
+
 def test_a_window_does_not_reach_across_documents(spark):
     tokens = ITEMS[0][1].split()
     docs = frame(spark, [(1, " ".join(tokens[:9])), (2, " ".join(tokens[9:]))]).coalesce(1)
@@ -63,7 +110,7 @@ def test_a_window_does_not_reach_across_documents(spark):
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), benchmark(spark, ITEMS)).collect() == []
     clean = find_contamination(frame(spark, [(1, ITEMS[0][1])]), benchmark(spark, []))
-    assert rows(clean) == [(1, False, 0, 0, [])]
+    assert rows(clean) == [(1, False, 0, 0, [], 0)]
 
 
 def test_the_query_flags_just_the_quoting_documents(spark, sample, database, sample_texts):
