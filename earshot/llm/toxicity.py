@@ -7,8 +7,13 @@ insult next to the name of a group is worse than either alone, which no sum of w
 A term is a word or the first few bytes of one, so that inflected forms share what is learnt. Its
 strength in a document is one plus the logarithm of its count, whatever the document's length. A few
 insults in a long text therefore weigh as much as in a short one, and a repeated one weighs more.
+
+Training runs in tasks, on shards of the examples with all their terms. Every parameter starts at
+zero, and a term's leave it once the gradient of its weight or of a factor is more than chance. So
+a word that means nothing alone enters as soon as its partner has. Only those terms are stored.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,22 +22,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import offsets_of, run_starts, slices
+from earshot.functions.vectors import to_lists
+from earshot.llm.batches import run_starts, slices
 from earshot.llm.corpus import one_per_id, store, texts_of
 from earshot.llm.labels import sample_by_id, usable_labels
 from earshot.llm.words import hash_strings, split_words, without_punctuation
 
 STEM_BYTES = (4, 5, 6)
-# A term is kept if its likelihood ratio against the label reaches this: about one chance in 10,000.
-MIN_EVIDENCE = 15.0
-# The most (document, term) entries that training holds in memory.
-MAX_ENTRIES = 2_000_000
+# The text that one task learns from, at some twenty times that in memory.
+SHARD_BYTES = 16 << 20
+# A gradient is more than chance from this likelihood ratio on: about one chance in 2,000.
+_BEYOND_CHANCE = 12.0
+# Added to every gradient's variance, so that a single document proves nothing.
+_LEAST_VARIANCE = 0.02
 _TERM_BITS = 44
 _SIEVE_BITS = 18
-_ENCODED = "label int, columns array<int>, counts array<int>"
+_LEARNT = "shard long, terms array<long>, bias double, weights array<double>, factors array<double>"
 
 
 class Entries(NamedTuple):
@@ -68,29 +76,49 @@ def train_toxicity(
     label: str = "toxic",
     n_factors: int = 4,
     max_examples: int = 30_000,
-    max_terms: int = 4096,
+    rounds: int = 4,
 ) -> FactorizationMachine:
     """Learn from the texts of at most `max_examples` labelled documents, chosen by a hash of ids.
 
-    Spark counts the terms of these texts, and keeps up to `max_terms` that tell the most about the
-    label. Only the examples' entries for those terms are gathered for the fit. Copies of a text are
-    one example. Labels other than 0 and 1, labels without a document and documents with both labels
-    are ignored. Without examples of both kinds, every text gets the same score.
+    Each shard of the examples takes up to `rounds` turns of summing the gradients of all its terms
+    and fitting those that have left zero. The model's log odds are the mean of the shards'. Copies
+    of a text are one example. Labels other than 0 and 1, labels without a document and documents
+    with both labels are ignored. Without examples of both kinds, every text gets the same score.
     """
     texts = texts_of(one_per_id(docs))
     present = usable_labels(labels, label).join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = store(sample_by_id(present, max_examples), "chosen-labels")
     examples = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
     examples = store(examples, "examples")
-    totals = dict(examples.groupBy("label").count().collect())
-    terms = _telling_terms(examples, totals.get(0, 0), totals.get(1, 0), max_terms)
-    # Sorted by content, so that the fit does not depend on how the examples were partitioned.
-    encoded = examples.mapInArrow(partial(_encode, terms), _ENCODED)
-    table = encoded.withColumn("digest", F.xxhash64(*encoded.columns)).toArrow().sort_by("digest")
-    columns, counts = (table[name].combine_chunks() for name in ("columns", "counts"))
-    rows = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
-    entries = Entries(rows, columns.flatten().to_numpy(), _strengths(counts.flatten().to_numpy()))
-    return _fit(terms, entries, table["label"].to_numpy(), n_factors)
+    size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    shards = math.ceil(size / SHARD_BYTES)
+    digest = F.xxhash64("text", "label")
+    dealt = examples.withColumns({"digest": digest, "shard": F.pmod(digest, F.lit(shards))})
+    dealt = dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("digest")
+    learnt = dealt.mapInArrow(partial(_learn_shard, n_factors, rounds), _LEARNT).collect()
+    machines = [
+        FactorizationMachine(
+            np.array(row.terms, np.int64),
+            row.bias,
+            np.array(row.weights),
+            np.reshape(row.factors, (len(row.terms), n_factors)),
+        )
+        for row in sorted(learnt)
+    ]
+    return mean_of(machines or [_untrained(np.zeros(0), n_factors)])
+
+
+def mean_of(machines: list[FactorizationMachine]) -> FactorizationMachine:
+    """One machine whose log odds are the mean of theirs; each keeps factors of its own."""
+    terms = np.unique(np.concatenate([machine.terms for machine in machines]))
+    weights, factors = np.zeros(len(terms)), []
+    for machine in machines:
+        places = np.searchsorted(terms, machine.terms)
+        weights[places] += machine.weights / len(machines)
+        factors.append(np.zeros((len(terms), machine.factors.shape[1])))
+        factors[-1][places] = machine.factors / math.sqrt(len(machines))
+    bias = float(np.mean([machine.bias for machine in machines]))
+    return FactorizationMachine(terms, bias, weights, np.hstack(factors))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -98,33 +126,66 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
     A null or empty text, like any without a known term, gets the model's base rate. Rows without a
     doc_id are left out, of rows with the same doc_id the one with the smallest text is scored, and
-    other columns are ignored. An empty table gives no rows.
+    other columns are ignored. A very long text is scored whole. An empty table gives no rows.
     """
     texts = texts_of(one_per_id(docs))
     return texts.mapInArrow(partial(_score, model), "doc_id long, score double")
 
 
-def _telling_terms(examples: DataFrame, clean: int, toxic: int, max_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the label, by the G-test."""
-    if not clean or not toxic:
-        return np.zeros(0, np.int64)
-    counts = (
-        examples.mapInArrow(_count_terms, "term long, seen long, in_toxic long")
-        .groupBy("term")
-        .agg(F.sum("seen").alias("seen"), F.sum("in_toxic").alias("in_toxic"))
-    )
+def _learn_shard(
+    n_factors: int, rounds: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    cells, labels = [], []
+    for batch in slices(batches):
+        rows, terms, counts = _counted(*map(np.concatenate, zip(*_term_hashes(batch["text"]))))
+        cells.append(((rows + len(labels)).astype(np.int32), terms, counts.astype(np.int32)))
+        labels += batch["label"].to_pylist()
+    if not labels:
+        return
+    rows, terms, counts = map(np.concatenate, zip(*cells))
+    del cells
+    numbered = pc.dictionary_encode(terms)
+    terms, columns = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    entries = Entries(rows, columns, _strengths(counts))
+    model = _learn(terms, entries, np.array(labels), n_factors, rounds)
+    lists = {n: to_lists(getattr(model, n).reshape(1, -1)) for n in ("terms", "weights", "factors")}
+    learnt = pa.record_batch({"shard": batch["shard"][:1], "bias": [model.bias], **lists})
+    yield learnt.select(["shard", "terms", "bias", "weights", "factors"])
+
+
+def _learn(
+    terms: np.ndarray, entries: Entries, labels: np.ndarray, n_factors: int, rounds: int
+) -> FactorizationMachine:
+    """Fit in rounds; each frees the terms whose gradients the model so far does not explain."""
+    model, free = _untrained(labels, n_factors), np.zeros(len(terms), bool)
+    fitted = Entries(*(values[:0] for values in entries))
+    for _ in range(rounds if 0 < labels.sum() < len(labels) else 0):
+        logits, sums = model.logits(fitted, len(labels))
+        chances, before = _sigmoid(logits), free.sum()
+        # A weight acts alike in every row, and a factor by the sum of that factor in the row.
+        for lever in (np.ones(len(labels)), *(s / np.abs(s).max() for s in sums if s.any())):
+            pulls, variances = (labels - chances) * lever, chances * (1 - chances) * lever**2
+            free |= _evidence(entries, pulls, variances) >= _BEYOND_CHANCE
+        if free.sum() == before:
+            break
+        chosen, kept = np.sort(terms[free]), free[entries.columns]
+        columns = np.searchsorted(chosen, terms[entries.columns[kept]])
+        fitted = Entries(entries.rows[kept], columns, entries.strengths[kept])
+        model = _fit(chosen, fitted, labels, n_factors)
+    return model
+
 
-    def entropy(part: Column, whole: Column) -> Column:
-        shares = (F.when(n > 0, -n * F.log(n / whole)).otherwise(0) for n in (part, whole - part))
-        return sum(shares)
+def _evidence(entries: Entries, pulls: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """For each term, how far the sum of its rows' `pulls` is from chance, by Bennett's bound."""
+    variance = np.bincount(entries.columns, variances[entries.rows]) + _LEAST_VARIANCE
+    excess = np.abs(np.bincount(entries.columns, pulls[entries.rows])) / variance
+    return 2 * variance * ((1 + excess) * np.log1p(excess) - excess)
 
-    seen, in_toxic, total = F.col("seen"), F.col("in_toxic"), F.lit(clean + toxic)
-    split = entropy(in_toxic, seen) + entropy(toxic - in_toxic, total - seen)
-    evidence = 2 * (entropy(F.lit(toxic), total) - split)
-    best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
-    found = best.toArrow()
-    affordable = np.cumsum(found["seen"].to_numpy()) <= MAX_ENTRIES
-    return np.sort(found["term"].to_numpy()[affordable])
+
+def _untrained(labels: np.ndarray, n_factors: int) -> FactorizationMachine:
+    """The machine that gives every text the labels' rate, drawn a little toward one in ten."""
+    bias = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 4.5))
+    return FactorizationMachine(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, n_factors)))
 
 
 def _fit(
@@ -145,12 +206,12 @@ def _fit(
     n_terms, (rows, columns, _), draw = len(terms), entries, np.random.default_rng(0)
     values = np.zeros(1 + n_terms * (1 + n_factors))
     weights, factors = values[1 : 1 + n_terms], values[1 + n_terms :].reshape(n_terms, n_factors)
-    values[0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 4.5))
+    values[0] = _untrained(labels, n_factors).bias
     factors[:] = draw.normal(0, 0.01, factors.shape)
     model = FactorizationMachine(terms, values[0], weights, factors)
     rates = np.concatenate([np.full(1 + n_terms, 0.2), np.full(factors.size, 0.04)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1 if n_terms else 0):
+    for step in range(1, steps + 1):
         shown = entries.strengths * (draw.random(len(rows)) >= dropout)
         logits, sums = model.logits(Entries(rows, columns, shown), len(labels))
         errors = _sigmoid(logits) - labels
@@ -211,28 +272,6 @@ def _occurrences(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
     return _counted(*map(np.concatenate, zip(*found)))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        rows, terms, _ = _counted(*map(np.concatenate, zip(*_term_hashes(batch["text"]))))
-        labelled = np.sort(terms << 1 | batch["label"].to_numpy()[rows])
-        starts = run_starts(labelled >> 1)
-        yield pa.record_batch(
-            {
-                "term": labelled[starts] >> 1,
-                "seen": np.diff(starts, append=len(labelled)),
-                "in_toxic": np.add.reduceat(labelled & 1, starts),
-            }
-        )
-
-
-def _encode(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        rows, *cells = _occurrences(terms, batch["text"])
-        bounds = offsets_of(np.bincount(rows, minlength=batch.num_rows)).astype(np.int32)
-        columns, counts = (pa.ListArray.from_arrays(bounds, c.astype(np.int32)) for c in cells)
-        yield pa.record_batch({"label": batch["label"], "columns": columns, "counts": counts})
-
-
 def _score(
     model: FactorizationMachine, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
