@@ -28,7 +28,7 @@ _FOUND = "user_id long, best array<struct<artist_id: long, score: double>>"
 
 
 class ArtistIndex:
-    """An index of (artist_id, features), unique in the id; built once for any number of searches."""
+    """An index of (artist_id, features), unique in the id, for any number of searches."""
 
     def __init__(self, artists: DataFrame):
         size, artists = catalogue.ARTISTS_PER_BLOCK, artists.select("artist_id", "features")
@@ -40,7 +40,8 @@ class ArtistIndex:
             ranked = numbered(measured, [F.desc("length"), "artist_id"], "place")
             firsts = ranked.where(F.col("place") % size == 0).select("place", "length").collect()
             self._ceilings = [length for _, length in sorted(firsts)[1:]]
-            self._blocks = ranked.selectExpr("artist_id", "features", f"int(place div {size}) block")
+            block = F.expr(f"int(place div {size})").alias("block")
+            self._blocks = ranked.select("artist_id", "features", block)
             self._head = self._blocks.where(F.col("block") == 0).toArrow()
 
     def top_artists(self, users: DataFrame, k: int = 5, tolerance: float = 0.0) -> DataFrame:
@@ -101,8 +102,8 @@ class ArtistIndex:
         artists = self._blocks.where(cells > 0).withColumn("cell", copies)
 
         def search(visiting: pa.Table, block: pa.Table) -> pa.Table:
-            block = block.sort_by("artist_id")
-            buckets, floors = NormBuckets(to_matrix(block["features"])), visiting["floor"].to_numpy()
+            block, floors = block.sort_by("artist_id"), visiting["floor"].to_numpy()
+            buckets = NormBuckets(to_matrix(block["features"]))
             return pa.table(_search(visiting, block, buckets, k, tolerance, floors))
 
         cell = ["block", "cell"]
@@ -120,7 +121,8 @@ def _search(
     user, artist, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if users.num_rows:
         user, artist, score, _ = buckets.search(to_matrix(users["features"]), k, tolerance, floors)
-    pairs = [artists["artist_id"].to_numpy().astype(np.int64)[artist], score]
+    artist_id = artists["artist_id"].to_numpy().astype(np.int64)[artist]
+    pairs = pa.StructArray.from_arrays([artist_id, score], ["artist_id", "score"])
     bounds = np.searchsorted(user, np.arange(users.num_rows + 1)).astype(np.int32)
-    best = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(pairs, ["artist_id", "score"]))
+    best = pa.ListArray.from_arrays(bounds, pairs)
     return pa.record_batch({"user_id": users["user_id"].to_numpy().astype(np.int64), "best": best})

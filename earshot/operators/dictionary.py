@@ -27,7 +27,7 @@ def user_dictionary(known: DataFrame | None = None, **logs: DataFrame) -> DataFr
 
 
 def number_users(counts: DataFrame, sources: list[str], first_id: int = 0) -> DataFrame:
-    """`user_dictionary` from `rows_in_first_log` of the logs named `sources`, from `first_id` on."""
+    """`user_dictionary` from `first_id` on, given `rows_in_first_log` of the logs `sources`."""
     users = numbered(counts, ["log", F.desc("row_cnt"), "user_key"], "position")
     return users.select(
         "user_key",
@@ -62,7 +62,7 @@ def encode_users(df: DataFrame, dictionary: DataFrame, log: DataFrame | None = N
 
 
 def rows_in_first_log(logs: list[DataFrame]) -> DataFrame:
-    """(user_key, log, row_cnt): the number of the first log with each user, and their rows there."""
+    """(user_key, log, row_cnt): the number of each user's first log, and their rows there."""
     tagged = [log.select("user_key", F.lit(i).alias("log")) for i, log in enumerate(logs)]
     keyed = reduce(DataFrame.union, tagged).where(F.col("user_key").isNotNull())
     counts = F.array(*(F.count_if(F.col("log") == i) for i in range(len(logs))))

@@ -23,7 +23,7 @@ _BLOCKS_PER_BUCKET = 4
 
 
 class RoutedPairs:
-    """A written table of pairs, blocked by the id column `owner` to meet the `partner`'s vectors."""
+    """A written table of pairs, blocked by the id column `owner` to meet `partner` vectors."""
 
     def __init__(self, pairs: DataFrame, owner: str, partner: str):
         self.owner, self.partner = owner, partner

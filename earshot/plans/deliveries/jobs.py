@@ -141,8 +141,8 @@ def refresh_report(
     """Bring the stored notification report up to date with delivered clicks and notifications.
 
     A new store starts from the clicks in `input_folder`. Only clicks not counted before are scored,
-    so a store belongs to one model. The stored clicks lie in buckets and are never shuffled, but for
-    those of notifications with new artists. Returns the report, a row per notification and artist.
+    so a store belongs to one model. The stored clicks lie in buckets; only those of notifications
+    with new artists are shuffled. Returns the report, one row per notification and artist.
     """
     store, model = Store(spark, store_folder), load_model(spark, model_folder)
     tables.tie_to_model(store, model)

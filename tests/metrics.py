@@ -22,7 +22,7 @@ class Run:
         return sum(_metric(node, "shuffleRecordsWritten") for node in firsts if node)
 
     def stays_in_place(self, folder: str, until: str = "Join") -> bool:
-        """Whether `folder` is scanned, and reaches a step named like `until` without an exchange."""
+        """Whether `folder` is scanned, and reaches a step named like `until` unshuffled."""
         steps = [_first(path, "Exchange", until) for path in self._scans(folder)]
         return bool(steps) and all(step and until in step.nodeName() for step in steps)
 

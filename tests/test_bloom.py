@@ -55,7 +55,7 @@ def test_plays_that_cannot_match_are_mostly_not_shuffled(spark, sample, large_sc
     run = Run(queries._played_and_clicked(Inputs(spark, sample)))
     pairs = "SELECT count(DISTINCT (user_key, song_id)) FROM"
     ((played,),) = select(sample, f"{pairs} complete_plays")
-    ((matching,),) = select(sample, f"{pairs} training_rows JOIN triples USING (user_key, artist_id)")
+    ((matching,),) = select(sample, f"{pairs} training_rows NATURAL JOIN clicked_pairs")
     assert 0 <= run.rows_shuffled("activity.parquet") - matching < 0.15 * (played - matching)
 
 

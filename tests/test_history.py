@@ -37,8 +37,9 @@ def test_one_corrected_song_reads_a_small_share_of_the_stored_counts(spark, samp
     restated = [row for row in select(sample, "FROM credits") if row[0] != song]
     schema, stored = "song_id string, artist_id bigint", store.read(history.SONG_PLAYS).count()
     run = Run(history.restatement(store, spark.createDataFrame([*restated, (song, -1)], schema)))
-    played = f"SELECT user_key, -1, count(*) FROM complete_plays WHERE song_id = '{song}' GROUP BY 1"
-    assert_same_rows([row for row in run.rows if row[2] > 0], select(sample, played))
+    played = f"FROM complete_plays WHERE song_id = '{song}' GROUP BY user_key"
+    expected = select(sample, f"SELECT user_key, -1, count(*) {played}")
+    assert_same_rows([row for row in run.rows if row[2] > 0], expected)
     assert 0 < run.rows_read("/data/song_plays") < 0.15 * stored
     assert run.rows_read("/data/activity") == 0
     unchanged = Run(history.restatement(store, spark.createDataFrame(restated, schema)))

@@ -10,7 +10,7 @@ PAIRS = "artist_id bigint, click_cnt bigint, score double"
 
 
 def audiences(draw: np.random.Generator, artists: int, users: int) -> list[tuple]:
-    """Audiences whose true ratio is 1.25: a user has one to four clicks, and one in five no score."""
+    """Audiences whose true ratio is 1.25: users click one to four times, one in five unscored."""
     return [
         (artist, int(draw.integers(1, 5)), None if draw.random() < 0.2 else 0.0)
         for artist in range(artists)
@@ -41,7 +41,8 @@ def test_bounds_are_the_quantiles_of_resampling_every_user(spark, sample):
 
 
 def test_about_95_in_100_intervals_cover_the_true_ratio(spark):
-    report = ctr_intervals(spark.createDataFrame(audiences(np.random.default_rng(1), 400, 200), PAIRS))
+    pairs = audiences(np.random.default_rng(1), 400, 200)
+    report = ctr_intervals(spark.createDataFrame(pairs, PAIRS))
     assert 0.91 * 400 <= report.where("1.25 BETWEEN ctr_low AND ctr_high").count() <= 0.98 * 400
 
 

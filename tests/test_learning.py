@@ -171,9 +171,11 @@ def test_a_routed_iteration_moves_neither_pairs_nor_routes(spark, large_scale):
     pairs = spark.range(9_000).selectExpr("id div 3 AS user_id", artist, "1 + id % 4 AS play_cnt")
     users = spark.range(3_000).selectExpr("id AS user_id", "array(sin(id), cos(id)) AS features")
     pairs, users = materialize(pairs, "pairs"), materialize(users, "users")
-    routed, settings = RoutedPairs(pairs, "artist_id", "user_id"), replace(PREFERENCE_SETTINGS, rank=2)
+    routed = RoutedPairs(pairs, "artist_id", "user_id")
+    settings = replace(PREFERENCE_SETTINGS, rank=2)
     run = Run(solve_routed(routed, users, settings))
-    assert_same_rows(run.rows, solve_vectors(pairs, "artist_id", users, settings).drop("rating_cnt"))
+    joined = solve_vectors(pairs, "artist_id", users, settings)
+    assert_same_rows(run.rows, joined.drop("rating_cnt"))
     assert run.stays_in_place("by-block", until="CoGroups") and run.stays_in_place("by-user_id")
     sizes = routed.meet(users, lambda block, _: pa.table({"n": [block.num_rows]}), "n long")
     assert max(row.n for row in sizes.collect()) < 9_000 / 10
