@@ -1,11 +1,13 @@
 """Join documents whose word shingles are nearly the same, through a MinHash LSH forest.
 
-Copies are first folded into one representative. The forest's nodes, at a prefix that meets the
-target recall, say which representatives could be linked, but they are never expanded into pairs.
-Documents are put in blocks of bounded size, with those that share nodes together. Two blocks that
-share a node make a tile, and one task walks up the tries of a tile, as far as its links call for,
-and checks each match exactly. Every pair lies in just one tile, so links are counted without being
-shuffled, and a group of very many near copies spreads over as many tasks as it has tiles.
+Copies are first folded into one representative. The forest's nodes say which representatives could
+be linked; a document with many neighbours goes on to shorter prefixes. Nodes are never expanded
+into pairs. Documents are put in blocks of bounded size, with those that share nodes together. Two
+blocks that share a node make a tile, and one task walks up the tries of a tile and checks each
+match exactly. Every pair lies in just one tile, so links are counted without being shuffled.
+
+The members of a core of near copies (`near_copies`) need no tiles among themselves, so such a
+group costs in proportion to its size. Only pairs that the bound leaves open are compared.
 """
 
 from collections.abc import Iterator
@@ -13,13 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import byte_buffers, from_buffers, run_starts, slices, whole_groups
 from earshot.llm.corpus import one_per_id, store, texts_of
 from earshot.llm.lsh_forest import LABEL_TYPE, Forest, find_links, shingle_hashes, signatures
+from earshot.llm.near_copies import core_members
 from earshot.llm.words import mix
+from earshot.operators.bloom import may_be_in
 from earshot.operators.components import connected_components
 from earshot.operators.sizing import parallelism
 from earshot.operators.skew import join_skewed
@@ -27,7 +31,6 @@ from earshot.operators.skew import join_skewed
 # A block holds about `block_documents` documents of this many shingles, or fewer longer ones.
 _DOCUMENT_SHINGLES = 1024
 _SKETCH = "doc_id long, digest long, checksum long, n_shingles long, signature binary"
-_SEATS = "doc_id long, copies long, signature binary, block long, partners array<long>"
 
 
 def jaccard_join(
@@ -39,19 +42,21 @@ def jaccard_join(
     forest's threshold. Words are what white space separates, in lower case. A class is all that
     links connect, named by its smallest doc_id. No false link is reported, and one right at the
     threshold is found with the forest's target recall; closer ones far more surely.
-    `block_documents` bounds a task's memory.
+    `block_documents` bounds a task's memory and never changes the result.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts are copies of each
     other. Rows without a doc_id are left out, of rows with the same doc_id the one with the
-    smallest text counts, and other columns are ignored. An empty table gives no rows.
+    smallest text counts, and other columns are ignored. A very long text is compared whole. An
+    empty table gives no rows.
     """
     texts = texts_of(one_per_id(docs))
     sketches, representatives = _sketches(texts, forest)
-    tiles = _tiles(texts, representatives, forest, block_documents)
-    found = store(
-        tiles.mapInArrow(partial(_count_links, forest), "doc_id long, links long, root long"),
-        "links",
-    )
+    members, sets = _candidates(texts, representatives, forest)
+    cores = core_members(members, sets, forest.threshold).withColumn("in_core", F.lit(True))
+    members = members.join(cores, "doc_id", "left").fillna({"in_core": False})
+    tiles = _tiles(members, sets, block_documents)
+    found = tiles.mapInArrow(partial(_count_links, forest), "doc_id long, links long, root long")
+    found = store(found.unionByName(_core_links(members.where("in_core"))), "links")
     roots = connected_components(found.select("doc_id", "root")).toDF("doc_id", "root")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     classes = (
@@ -77,7 +82,8 @@ def similar_pairs(
     n * n / 2 links, so prefer `jaccard_join` unless the pairs are what is wanted.
     """
     texts = texts_of(one_per_id(docs))
-    tiles = _tiles(texts, _sketches(texts, forest)[1], forest, block_documents)
+    members, sets = _candidates(texts, _sketches(texts, forest)[1], forest)
+    tiles = _tiles(members.withColumn("in_core", F.lit(False)), sets, block_documents)
     schema = "left_id long, right_id long, similarity double"
     return tiles.mapInArrow(partial(_list_links, forest), schema)
 
@@ -93,51 +99,84 @@ def _sketches(texts: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     return sketches, store(firsts.join(sketches.drop("content"), "doc_id"), "representatives")
 
 
-def _tiles(
-    texts: DataFrame, representatives: DataFrame, forest: Forest, block_documents: int
-) -> DataFrame:
-    """Each representative's shingles, once for every tile in which it may have a link."""
-    size = LABEL_TYPE.itemsize
-    prefixes = [
-        F.substring("signature", tree * forest.depth * size + 1, forest.sure_prefix() * size)
-        for tree in range(forest.trees)
-    ]
-    nodes = F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
-    leaves = representatives.select("doc_id", "n_shingles", F.explode(nodes).alias("node"))
+def _candidates(
+    texts: DataFrame, representatives: DataFrame, forest: Forest
+) -> tuple[DataFrame, DataFrame]:
+    """The representatives that share a node, with their `prefix`, `nodes` and `leader`; and sets.
+
+    A document's leader is the first that it shares a node with. The second table has the different
+    `shingles` of these documents; no other text is read into a shuffle.
+    """
+
+    def nodes_at(prefix: int) -> Column:
+        size = LABEL_TYPE.itemsize
+        starts = range(1, forest.trees * forest.depth * size, forest.depth * size)
+        nodes = (f"xxhash64({at}, substring(signature, {at}, {prefix * size}))" for at in starts)
+        return F.expr(f"array({', '.join(nodes)})")
+
+    sure = forest.sure_prefix()
+    leaves = representatives.select("doc_id", F.explode(nodes_at(sure)).alias("node"))
     forks = leaves.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    forks = store(forks.where(F.col("size") > 1).drop("size"), "forks")
-    members = (
-        join_skewed(leaves, forks, "node")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.min("leader").alias("leader"), F.collect_list("node").alias("nodes"))
+    shared = join_skewed(leaves, store(forks.where(F.col("size") > 1), "forks"), "node")
+    members = shared.groupBy("doc_id").agg(
+        F.min("leader").alias("leader"),
+        (F.max("size") - 1).alias("neighbours"),
+        F.collect_list("node").alias("nodes"),
     )
-    members = store(members, "members")
-
+    prefix, nodes = F.lit(sure), F.col("nodes")
+    for shorter, neighbours in forest.shorter_prefixes().items():
+        goes_on = F.col("neighbours") > neighbours
+        prefix = F.when(goes_on, shorter).otherwise(prefix)
+        nodes = F.concat(nodes, F.when(goes_on, nodes_at(shorter)).otherwise(F.array()))
+    members = members.join(representatives.drop("content"), "doc_id")
+    members = store(members.withColumns({"prefix": prefix, "nodes": nodes}), "members")
+    wanted = texts.where(may_be_in(members.select("doc_id")))
+    sets = wanted.mapInArrow(partial(_add_shingles, forest), "doc_id long, shingles binary")
+    return members, store(sets, "shingle-sets")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """(doc_id, links, root): each member of a core is linked to all others and to their copies."""
+    cores = store(cores.select("doc_id", "leader", "copies"), "core-members")
+    totals = F.sum("copies").alias("all"), F.min("doc_id").alias("root")
+    counted = join_skewed(cores, cores.groupBy("leader").agg(*totals), "leader")
+    return counted.select("doc_id", (F.col("all") - F.col("copies")).alias("links"), "root")
+
+
+def _tiles(members: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
+    """Each member's shingles, once for every tile in which it may have a link that needs checking.
+
+    Nodes bring parties together. A party is a single block, or else a whole core with all its
+    blocks, which does not meet itself.
+    """
     weight = F.greatest(F.col("n_shingles") / _DOCUMENT_SHINGLES, F.lit(1))
-    splits = members.groupBy("leader").agg(F.ceil(F.sum(weight) / block_documents).alias("blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    placed = join_skewed(members, store(splits, "splits"), "leader").select(
-        "doc_id", block.alias("block"), F.explode("nodes").alias("node")
-    )
-    placed = store(placed, "placed")
-    blocks = store(placed.select("node", F.col("block").alias("partner")).distinct(), "node-blocks")
-    seats = (
-        join_skewed(placed, blocks, "node")
-        .groupBy("doc_id", "block")
-        .agg(F.collect_set("partner").alias("partners"))
-        .join(representatives.select("doc_id", "copies", "signature"), "doc_id")
+    members = store(members.withColumn("group", F.xxhash64("leader", "in_core")), "grouped")
+    splits = members.groupBy("group").agg(F.ceil(F.sum(weight) / block_documents).alias("blocks"))
+    piece, in_core = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("in_core")
+    party = F.struct(
+        "group",
+        F.when(in_core, 0).otherwise(piece).alias("first"),
+        F.when(in_core, F.col("blocks") - 1).otherwise(piece).alias("last"),
     )
+    placed = join_skewed(members, store(splits, "splits"), "group")
+    placed = placed.withColumns({"block": F.xxhash64("group", piece), "party": party})
+    node = F.explode("nodes").alias("node")
+    placed = store(placed.select("doc_id", "in_core", "block", "party", node), "placed")
+    parties = store(placed.select("node", F.col("party").alias("other")).distinct(), "parties")
+    met = join_skewed(placed, parties, "node").where(~in_core | (F.col("party") != F.col("other")))
+    seats = met.groupBy("doc_id", "block").agg(F.collect_set("other").alias("others"))
+    seats = seats.join(members.select("doc_id", "copies", "signature", "prefix"), "doc_id")
     shingled = (
-        texts.join(store(seats, "seats"), "doc_id")
-        .select("doc_id", "copies", "signature", "block", "partners", "text")
-        .mapInArrow(partial(_add_shingles, forest), f"{_SEATS}, shingles binary")
-        .withColumn("partner", F.explode("partners"))
+        sets.join(store(seats, "seats"), "doc_id")
+        .select("*", F.inline("others"))
+        .withColumn("piece", F.explode(F.sequence("first", "last")))
+        .withColumn("partner", F.xxhash64("group", "piece"))
     )
     tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
     side = F.when(F.col("block") < F.col("partner"), -1).when(F.col("block") > F.col("partner"), 1)
     seated = shingled.withColumns({"tile": tile, "side": side.otherwise(0)})
-    seated = seated.select("tile", "side", "doc_id", "copies", "signature", "shingles")
-    tasks = parallelism(texts.sparkSession)
+    seated = seated.select("tile", "side", "doc_id", "copies", "signature", "prefix", "shingles")
+    tasks = parallelism(sets.sparkSession)
     return seated.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
 
 
@@ -170,7 +209,7 @@ def _verified(forest: Forest, batch: pa.RecordBatch) -> tuple[np.ndarray, np.nda
     data, offsets = byte_buffers(batch["shingles"])
     shingles, offsets = data.view(np.uint64), offsets // 8
     labels = byte_buffers(batch["signature"])[0].view(LABEL_TYPE).reshape(batch.num_rows, -1)
-    sides, sizes = batch["side"].to_numpy(), np.diff(offsets)
+    sides, prefixes, sizes = batch["side"].to_numpy(), batch["prefix"].to_numpy(), np.diff(offsets)
     starts = run_starts(batch["tile"].to_numpy())
     links = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
@@ -179,8 +218,8 @@ def _verified(forest: Forest, batch: pa.RecordBatch) -> tuple[np.ndarray, np.nda
         wanted = np.triu(side[:, None] == -side, 1)
         wanted &= np.minimum.outer(size, size) / np.maximum.outer(size, size) >= forest.threshold
         if wanted.any():
-            own = shingles[offsets[start] : offsets[stop]]
-            left, right, similarity = find_links(labels[start:stop], own, size, wanted, forest)
+            own = labels[start:stop], prefixes[start:stop], shingles[offsets[start] : offsets[stop]]
+            left, right, similarity = find_links(*own, size, wanted, forest)
             links.append((start + left, start + right, similarity))
     return tuple(map(np.concatenate, zip(*links)))
 

@@ -20,13 +20,17 @@ _WORDS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Forest:
-    """`trees` tries of `depth` MinHash labels each, over shingles of `shingle_words` words."""
+    """`trees` tries of `depth` MinHash labels each, over shingles of `shingle_words` words.
+
+    A document's prefix is shortened by up to `leeway` labels below the sure one.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     target_recall: float = 0.999
     trees: int = 24
     depth: int = 8
+    leeway: int = 2
 
     def recall(self, prefix: int, similarity: float | np.ndarray) -> float | np.ndarray:
         """The chance that two texts of that similarity share `prefix` labels in some tree."""
@@ -39,6 +43,18 @@ class Forest:
                 return prefix
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall}")
 
+    def shorter_prefixes(self) -> dict[int, float]:
+        """Each prefix below the sure one, and the number of neighbours above which it is needed.
+
+        The more links a document has, the likelier it is that one is missed. Its prefix is
+        shortened until all of them together are found with the target recall.
+        """
+        sure, allowed = self.sure_prefix(), 1 - self.target_recall
+        return {
+            prefix: allowed / max(1 - self.recall(prefix + 1, self.threshold), 1e-18)
+            for prefix in range(sure - 1, max(sure - 1 - self.leeway, 0), -1)
+        }
+
 
 def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's word shingles, and their offsets. A short text is one shingle."""
@@ -77,27 +93,28 @@ def matches(labels: np.ndarray, forest: Forest) -> Iterator[tuple[int, np.ndarra
 
 
 def find_links(
-    labels: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, forest: Forest
+    labels: np.ndarray,
+    prefixes: np.ndarray,
+    shingles: np.ndarray,
+    sizes: np.ndarray,
+    wanted: np.ndarray,
+    forest: Forest,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two rows and the exact similarity of those `wanted` pairs that reach the threshold.
 
-    The prefix is shortened, and each new match checked, until no pair is left or the target recall
-    is reached. That takes the sure prefix at least. Each link found also tells how many like it may
-    still be hidden, so rows with many links near the threshold go on to shorter prefixes.
+    Every row walks up the tries as far as its entry in `prefixes`, and a pair is checked if its
+    rows meet on the way. So whether it is found does not depend on the other rows.
     """
-    bits, found = _bit_sets(shingles, sizes), []
+    met, shortest = np.zeros_like(wanted), np.maximum.outer(prefixes, prefixes)
     for prefix, matched in matches(labels, forest):
-        left, right = np.nonzero(wanted & matched)
-        wanted = wanted & ~matched
-        common = _common_bits(bits, left, right)
-        similarity = common / (sizes[left] + sizes[right] - common)
-        linked = similarity >= forest.threshold
-        found.append((left[linked], right[linked], similarity[linked]))
-        hidden = sum((1 / forest.recall(prefix, links[2]) - 1).sum() for links in found)
-        reached = prefix <= forest.sure_prefix() and hidden <= 1 - forest.target_recall
-        if reached or not wanted.any():
+        met |= wanted & matched & (shortest <= prefix)
+        if not (wanted & ~met & (shortest < prefix)).any():
             break
-    return tuple(map(np.concatenate, zip(*found)))
+    left, right = np.nonzero(met)
+    common = _common_bits(_bit_sets(shingles, sizes), left, right)
+    similarity = common / (sizes[left] + sizes[right] - common)
+    linked = similarity >= forest.threshold
+    return left[linked], right[linked], similarity[linked]
 
 
 def _bit_sets(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Links and classes equal those of comparing every two sets of shingles."""
 
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from earshot.llm import jaccard_join as operator
 from earshot.llm import queries
 from earshot.llm.jaccard_join import jaccard_join, similar_pairs
 from earshot.llm.lsh_forest import Forest, matches, shingle_hashes, signatures
@@ -70,6 +72,32 @@ def test_tiny_blocks_change_no_link(spark, large_scale):
     assert_same_rows(similar_pairs(docs, block_documents=10), links(texts))
 
 
+def test_close_copies_are_counted_and_only_the_open_pairs_are_shuffled(spark, monkeypatch):
+    draw, seats, tiles = random.Random(3), [], operator._tiles
+    original = words(draw, 200)
+
+    def noting(*arguments):
+        seated = tiles(*arguments)
+        seats.append(seated.count())
+        return seated
+
+    monkeypatch.setattr(operator, "_tiles", noting)
+    loose = [edited(draw, original, 3) for _ in range(2)]
+    for size in (1_000, 2_000):
+        texts = [*(edited(draw, original, 1) for _ in range(size)), *loose]
+        found = jaccard_join(frame(spark, enumerate(texts)), block_documents=50)
+        assert_same_rows(found.where(f"doc_id < {size}"), [(i, 0, size + 1) for i in range(size)])
+    assert 0 < seats[1] < 2.1 * seats[0] < 2.5 * 1_000
+
+
+def test_what_a_weak_forest_misses_does_not_depend_on_the_blocks(spark):
+    texts = dict(enumerate(families(2)))
+    docs, weak = frame(spark, texts.items()), Forest(target_recall=0.4, trees=2)
+    small, large = (set(similar_pairs(docs, weak, size).collect()) for size in (7, 256))
+    fixed = set(similar_pairs(docs, replace(weak, leeway=0)).collect())
+    assert fixed < small == large < set(links(texts))
+
+
 @pytest.mark.parametrize("target", [0.9, 0.999])
 def test_pairs_right_at_the_threshold_are_found_with_the_target_recall(target):
     forest, draw, found = Forest(target_recall=target, depth=16), random.Random(2), 0
@@ -87,6 +115,7 @@ def test_pairs_right_at_the_threshold_are_found_with_the_target_recall(target):
 def test_prefixes_get_shorter_as_more_recall_is_wanted():
     assert Forest(target_recall=0.9).sure_prefix() == 8
     assert Forest().sure_prefix() == 6
+    assert Forest().shorter_prefixes() == pytest.approx({5: 1.5, 4: 13.8}, abs=0.1)
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(trees=2).sure_prefix()
 
