@@ -2,7 +2,7 @@
 
 Documents are rows with an integer `doc_id` and a `text`. All operators treat odd input alike:
 
-- A null text is an empty text.
+- A null text is an empty text. A very long one is processed whole, by one task at a time.
 - A row without an id takes no part. Rows that repeat an id are one document, for which the row
   with the smallest text stands.
 - Other columns are ignored. Operators that return documents pass them through, unless they add a

@@ -1,15 +1,21 @@
 """What the operators share on the Spark side: clean ids, stored steps, results joined back."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.bloom import may_be_in
 from earshot.sources import files
 from earshot.sources.outputs import write_parquet
 from earshot.sources.scratch import scratch_path, short_lived
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session that is storing something: how many calls are, and the setting before the first.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = threading.Lock()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,13 +48,17 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.drop(*added).join(results, "doc_id", "left")
 
 
-def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose doc_id occurs in `decisions`, with their columns unchanged.
+def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose doc_id does not occur in `rejected`, with their columns unchanged.
 
-    The kept ids grow with the corpus, so they are never broadcast: one plan serves every size.
+    The rejected ids grow with the corpus, so they are never broadcast. A Bloom filter of them, of
+    bounded size, clears most other documents where they lie; only the rest are shuffled to a join.
     """
-    kept = store(decisions.select("doc_id"), "kept").hint("merge")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    ids = store(rejected.select("doc_id"), "rejected")
+    is_suspect = may_be_in(ids)
+    suspects = docs.where(is_suspect)
+    cleared = suspects.join(ids.hint("merge"), suspects["doc_id"] == ids["doc_id"], "left_anti")
+    return docs.where(~is_suspect).union(cleared)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -58,15 +68,29 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
     """`store` what `steps` returns, and also give back whatever it has stored on the way."""
-    path, before = scratch_path(spark, name), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with short_lived(spark):
-            return write_parquet(steps(), path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    path = scratch_path(spark, name)
+    with _freeing_shuffles(spark), short_lived(spark):
+        return write_parquet(steps(), path)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once per row even where `body` uses it in a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the session remove each query's shuffle files, until the last such block ends."""
+    with _storing_lock:
+        calls, before = _storing.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _storing[spark] = calls + 1, before
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _storing_lock:
+            calls, before = _storing.pop(spark)
+            if calls > 1:
+                _storing[spark] = calls - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)

@@ -142,7 +142,8 @@ def search(
             if asked_norms[group].max() * known_norms[points].max() < 2**52:
                 products = (asked[group] @ known[points].T).astype(np.int64)
             else:
-                products = _exact_products(queries.points[group, :width], data.points[points, :width])
+                sides = queries.points[group, :width], data.points[points, :width]
+                products = _exact_products(*sides)
             if skip_own_id:
                 products[queries.ids[group, None] == data.ids[points]] = _NO_SCORE
             _keep_best(scores[group], found[group], products, data.ids[points])

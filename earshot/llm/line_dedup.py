@@ -11,6 +11,7 @@ A paragraph is often a single line, so fewer lines also make a window if they ho
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from earshot.llm.corpus import attach, bind, one_per_id, store, texts_of
 from earshot.operators.skew import join_skewed
@@ -29,7 +30,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
     Adds `n_lines_removed` and `removed_runs`, the first and last line of each maximal deleted run,
     counted from 0. A document that loses every line keeps its row, with an empty text. Null and
     empty texts, and those too short for a run, come back unchanged. Rows without a doc_id are left
-    out, and of rows with the same doc_id the one with the smallest text stays.
+    out, and of rows with the same doc_id the one with the smallest text stays. A very long text is
+    read whole by one task.
     """
     docs = one_per_id(docs)
     marked = attach(docs, _removed_runs(texts_of(docs), min_lines, min_words))
@@ -44,7 +46,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
 
 
 def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """`dedup_lines` as a filter: no column is added, and `n_chars`, if there is one, is renewed.
+    """`dedup_lines` as a filter: no column is added, and an int or long `n_chars` is renewed.
 
     A document of which the deletions leave only white space goes altogether.
     """
@@ -52,9 +54,10 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     removed = _removed_runs(texts_of(docs), min_lines, min_words)
     runs = removed["removed_runs"]
     text = _without(docs["text"], runs)
-    n_chars = F.when(runs.isNotNull(), F.length(text))
     own = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns}
-    renewed = {"text": text, "n_chars": F.coalesce(n_chars, own.get("n_chars", n_chars))}
+    renewed = {"text": text}
+    if "n_chars" in own and docs.schema["n_chars"].dataType in (IntegerType(), LongType()):
+        renewed["n_chars"] = F.when(runs.isNotNull(), F.length(text)).otherwise(own["n_chars"])
     marked = docs.join(removed, docs["doc_id"] == removed["doc_id"], "left")
     left_over = marked.where(runs.isNull() | text.rlike(r"\S"))
     return left_over.select(*(renewed.get(name, own[name]).alias(name) for name in docs.columns))

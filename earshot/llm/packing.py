@@ -62,7 +62,7 @@ def pack_sequences(
 
     A null or empty text is the end id alone. Rows without a doc_id are left out, of rows with the
     same doc_id the one with the smallest text is packed, and other columns are ignored. An empty
-    table gives no sequences.
+    table gives no sequences. Of fill levels that tie under the rule, the fuller one is taken.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

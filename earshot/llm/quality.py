@@ -70,7 +70,7 @@ def classify_quality(
     host's. Labels other than 0 and 1, labels without a document and documents with both labels are
     ignored; without any label every text gets 0.5. Rows without a doc_id are left out, of rows with
     the same doc_id the one with the smallest text counts, and other columns are ignored. An empty
-    table gives no rows.
+    table gives no rows, and a very long text is measured whole.
     """
     host, path = (F.col(level) if isinstance(level, str) else level for level in (host, path))
     located = one_per_id(docs).select(

@@ -136,8 +136,13 @@ def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`classify_quality` for documents without a URL: `source` is the host, `lang` its section."""
-    return classify_quality(docs, labels, host="source", path="lang")
+    """`classify_quality` for documents without a URL: `source` is the host, `lang` its section.
+
+    A table that lacks one of these is treated as if it were null throughout.
+    """
+    unknown = F.lit(None).cast("string")
+    levels = (name if name in docs.columns else unknown for name in ("source", "lang"))
+    return classify_quality(docs, labels, *levels)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

@@ -35,7 +35,10 @@ def assign_shards(
     A document's size is the UTF-8 bytes of its text plus `overhead`. Documents that agree in
     `group_by` stay in one shard, so a group larger than a fair share gets a shard to itself and the
     others share the rest. Slots number a shard's documents from 0 by doc_id. No task sees more than
-    about `block_items` groups, and the result does not depend on how `docs` is partitioned.
+    about `block_items` groups, or 256 for each shard if that is more. More groups than that are
+    first differenced into bundles; smaller blocks make coarser bundles and a looser balance. Groups
+    of equal size are ordered by their hash, so nothing depends on how `docs` is partitioned. A very
+    long text is one large group.
 
     A null text or group counts as an empty one. Rows without a doc_id are left out, of rows with
     the same doc_id the one with the smallest text is placed, and other columns are ignored. With

@@ -53,6 +53,7 @@ def dedup_substrings(docs: DataFrame, length: int = 100, shard_bytes: int = 1 <<
     input, `n_removed` and the remaining bytes `kept`. The new `text` is `kept` without the halves
     of characters that a cut has left. Null, empty and short texts come back unchanged. Rows without
     a doc_id are left out, and of rows with the same doc_id the one with the smallest text stays.
+    A very long text is scanned whole, and an empty table gives no rows.
     """
     if not 1 <= length <= _SCAN_WINDOWS:
         raise ValueError(f"length must lie between 1 and {_SCAN_WINDOWS}")

@@ -62,7 +62,7 @@ def write_tokens(
     A null or empty text is the end id alone. Rows without a doc_id are left out, of rows with the
     same doc_id the one with the smallest text is written, and other columns are ignored. An empty
     table gives a folder without documents. An existing folder is an error, and `parts` is written
-    last, so a folder whose job failed cannot be read.
+    last, so a folder whose job failed cannot be read. A very long text is still one row.
     """
     ordered = (
         texts_of(one_per_id(docs))

@@ -6,16 +6,19 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from earshot.llm.batches import byte_buffers, from_buffers, offsets_of, ranges, slices
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # An encoder that knows more words than this forgets half of them.
 MAX_REMEMBERED_WORDS = 1 << 20
 _SLICE_BYTES = 4 << 20
@@ -34,6 +37,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Imported only here, so that the other operators work without this optional package.
+        from tokenizers import Tokenizer
+
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -128,7 +134,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return from_buffers(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
 
-def _encode(tokenizer: Tokenizer, words: pa.Array, join: bool) -> tuple[np.ndarray, np.ndarray]:
+def _encode(tokenizer: "Tokenizer", words: pa.Array, join: bool) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, end to end, and how many each word has.
 
     Starting on a text costs the tokenizer more than a word does. So with `join`, neighbours that

@@ -109,9 +109,9 @@ def plan_visits(
     likeness = np.where(cells.pieces > 0, cells.centres @ cells.centres.T, -np.inf)
     first_choice = F.get(F.lit(likeness.argmax(axis=1).tolist()), "cell")
     seeds = query_trees.select(first_choice.alias("cell"), F.lit(0).alias("piece"), "tree")
-    seeded = _beside_data(seeds, data_trees, cells).mapInArrow(
-        partial(_open_cells, cells, k, skip_own_id), "tree binary, floors array<long>, open array<int>"
-    )
+    schema = "tree binary, floors array<long>, open array<int>"
+    open_cells = partial(_open_cells, cells, k, skip_own_id)
+    seeded = _beside_data(seeds, data_trees, cells).mapInArrow(open_cells, schema)
     visits = store(seeded, "seeded").withColumn("cell", F.explode("open"))
     pieces = F.sequence(F.lit(0), F.get(F.lit(cells.pieces.tolist()), "cell") - 1)
     return visits.select("cell", F.explode(pieces).alias("piece"), "tree", "floors")
@@ -164,8 +164,8 @@ def _tasks(table: DataFrame, pieces: np.ndarray) -> int:
 
 def _beside_data(visits: DataFrame, data_trees: DataFrame, cells: _Cells) -> DataFrame:
     """Each data block once, followed by the query blocks that visit it."""
-    hosts, guests = data_trees.selectExpr("*", "false AS asks"), visits.selectExpr("*", "true AS asks")
-    both = hosts.unionByName(guests, allowMissingColumns=True)
+    guests = visits.selectExpr("*", "true AS asks")
+    both = data_trees.selectExpr("*", "false AS asks").unionByName(guests, allowMissingColumns=True)
     dealt = both.repartition(_tasks(both, cells.pieces), "cell", "piece")
     return dealt.sortWithinPartitions("cell", "piece", "asks")
 
@@ -190,7 +190,8 @@ def _open_cells(
         floors, points = kth_scores(asked, known, k, skip_own_id), asked.points.astype(np.float64)
         bounds = _with_width(points, cells.centres.shape[1]) @ cells.centres.T
         bounds += np.linalg.norm(points, axis=1)[:, None] * reach
-        is_open = (np.maximum(bounds, -OVERFLOW) >= floors[:, None]).any(axis=0) & (cells.pieces > 0)
+        is_open = (np.maximum(bounds, -OVERFLOW) >= floors[:, None]).any(axis=0)
+        is_open &= cells.pieces > 0
         wanted = pa.array([np.flatnonzero(is_open).tolist()], pa.list_(pa.int32()))
         yield pa.record_batch({"tree": [visit["tree"]], "floors": [floors], "open": wanted})
 

@@ -52,6 +52,22 @@ def test_the_chosen_level_minimises_the_sum_of_squares(partial, size):
     assert choose_level(np.array(counts), size) == min(reversed(possible), key=squares)
 
 
+@given(st.lists(st.integers(1, 40), max_size=60))
+def test_a_whole_packing_equals_trying_every_sequence_for_every_piece(sizes):
+    fills = []
+
+    def squares(chosen: int, size: int) -> tuple[int, int]:
+        after = Counter(fill + size * (i == chosen) for i, fill in enumerate(fills))
+        return sum(n**2 for fill, n in after.items() if 0 < fill < 16), -fills[chosen]
+
+    for size in (min(total - start, 16) for total in sizes for start in range(0, total, 16)):
+        fills = [fill for fill in fills if fill] + [0]
+        possible = (i for i, fill in enumerate(fills) if fill + size <= 16)
+        fills[min(possible, key=lambda i: squares(i, size))] += size
+    packed = [sum(len(piece.ids) for piece in some) for some in pack(documents(sizes), 16, 1)]
+    assert sorted(packed) == sorted(fill for fill in fills if fill)
+
+
 @given(st.lists(st.integers(1, 40), max_size=60), st.sampled_from([0, 0.1, 1]))
 def test_a_shard_keeps_every_token_within_the_padding_asked_for(sizes, max_padding):
     sequences = list(pack(documents(sizes), 16, max_padding))

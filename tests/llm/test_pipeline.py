@@ -2,12 +2,17 @@
 
 import random
 import runpy
+import subprocess
+import sys
+import threading
 from pathlib import Path
 
 import pytest
 
-from earshot.llm.corpus import keep_documents, read_table, store
+from earshot.concurrency import run_each
+from earshot.llm.corpus import drop_documents, read_table, store, store_outcome
 from tests.llm.corpora import frame, odd_rows, prose, words
+from tests.metrics import Run
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +55,7 @@ def test_planted_cases_among_odd_rows(spark, pipeline, tmp_path):
 
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, pipeline, sample):
     given, texts = odd_rows([])
-    docs = frame(spark, given, clashing=True).selectExpr("*", "'s' source", "string(NULL) lang")
+    docs = frame(spark, given, clashing=True).selectExpr("*", "'many' n_chars")
     for _, stage in pipeline["STAGES"]:
         assert {row.doc_id for row in stage(spark, docs, sample).collect()} <= set(texts)
         assert stage(spark, docs.limit(0), sample).collect() == []
@@ -62,8 +67,44 @@ def test_the_whole_run_on_the_sample(spark, pipeline, sample):
     assert not packed & junk and 700 < len(packed) < 850
 
 
-def test_kept_ids_are_not_broadcast_however_few(spark):
-    docs = frame(spark, [(1, "a"), (2, "b")])
-    kept = keep_documents(docs, docs.where("doc_id = 2"))
-    assert [row.text for row in kept.collect()] == ["b"]
-    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("given", [[], odd_rows([])[0]], ids=["empty", "odd"])
+def test_the_whole_run_on_odd_tables(spark, pipeline, tmp_path, given):
+    tables = {
+        "documents": frame(spark, given, clashing=True),
+        "labels": spark.createDataFrame([], "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame([], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    packed = {row.doc_id for row in pipeline["run"](spark, str(tmp_path)).collect()}
+    assert packed == {i for i, text in odd_rows([])[1].items() if given and (text or "").strip()}
+
+
+def test_rejected_ids_are_not_broadcast_and_few_other_texts_are_shuffled(spark):
+    docs = store(spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text"), "corpus")
+    run = Run(drop_documents(docs, docs.where("doc_id % 20 = 0")))
+    assert sorted(run.rows) == [(i, str(i)) for i in range(20_000) if i % 20]
+    assert 1_000 <= run.rows_shuffled("/corpus-") < 1_200
+    assert not [step for step in run.steps() if "Broadcast" in step]
+
+
+def test_overlapping_stores_leave_the_session_as_it_was(spark):
+    before, both_inside, first_done = spark.conf.getAll, threading.Barrier(2), threading.Event()
+
+    def job(is_first: bool) -> None:
+        def steps():
+            both_inside.wait(60)
+            assert is_first or first_done.wait(60)
+            return spark.range(1)
+
+        store_outcome(spark, steps, "overlapping")
+        first_done.set()
+
+    run_each(spark, job, [True, False])
+    changed = {key: value for key, value in spark.conf.getAll.items() if before.get(key) != value}
+    assert set(changed.values()) <= {"false"}
+
+
+def test_the_package_imports_without_the_tokenizers():
+    program = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline"
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[2], check=True)

@@ -47,6 +47,21 @@ def test_the_prior_weight_is_recovered_from_the_data(spark):
     assert sited(spark, sites)[0].host_rate == pytest.approx(8 * 0.75 / (8 + 8), abs=0.05)
 
 
+def test_site_rates_equal_leaving_each_document_out_by_hand(spark, monkeypatch):
+    monkeypatch.setattr("earshot.llm.quality._prior_weights", lambda sites: (3.0, 2.0))
+    draw = random.Random(0)
+    sites = [(draw.choice("abcdef"), draw.choice("xyz"), draw.randrange(2)) for _ in range(60)]
+    corpus_rate = sum(label for *_, label in sites) / len(sites)
+    for doc_id, row in sited(spark, sites).items():
+        others, rates = sites[:doc_id] + sites[doc_id + 1 :], [corpus_rate]
+        for depth, weight in ((1, 3.0), (2, 2.0)):
+            labels = [other[2] for other in others if other[:depth] == sites[doc_id][:depth]]
+            rates.append((sum(labels) + weight * rates[-1]) / (len(labels) + weight))
+        text, corpus, path = (p / (1 - p) for p in (row.text_score, corpus_rate, rates[2]))
+        expected = (*rates[1:], 1 / (1 + corpus / text / path))
+        assert (row.host_rate, row.path_rate, row.score) == pytest.approx(expected)
+
+
 def test_junk_among_odd_rows(spark):
     # Made-up junk: symbols after every word, and one word over and over.
     draw = random.Random(0)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from earshot.llm import queries
 from earshot.llm.sharding import assign_shards, difference, write_shards
@@ -35,6 +36,27 @@ def test_the_textbook_case():
     assert difference([], 3).tolist() == [] and difference([1, 5], 3).tolist() == [1, 0]
 
 
+@pytest.mark.parametrize("n_parts", [1, 2, 3, 7])
+def test_differencing_equals_combining_whole_tuples(n_parts):
+    draw = random.Random(n_parts)
+    for count in range(1, 40):
+        sizes = [draw.randrange(1, 10**15) for _ in range(count)]
+        partitions = [[0] * (n_parts - 1) + [size] for size in sizes]
+        while len(partitions) > 1:
+            *partitions, second, first = sorted(partitions, key=lambda parts: parts[-1] - parts[0])
+            partitions.append(sorted(a + b for a, b in zip(first, reversed(second))))
+        parts = difference(sizes, n_parts)
+        loads = [sum(s for s, part in zip(sizes, parts) if part == n) for n in range(n_parts)]
+        assert loads[::-1] == partitions[0]
+
+
+def test_bundles_of_the_default_size_keep_the_balance(spark):
+    text = "concat(id, repeat('x', pmod(hash(id), 300))) AS text"
+    placed = assign_shards(spark.range(70_000).selectExpr("id AS doc_id", text), 24)
+    loads = [load for _, load in placed.groupBy("shard").sum("size").collect()]
+    assert len(loads) == 24 and max(loads) - min(loads) <= 2
+
+
 def test_differencing_is_tighter_than_largest_first():
     draw = random.Random(0)
     sizes, greedy = [draw.randrange(10**8, 10**9) for _ in range(500)], [0] * 6
