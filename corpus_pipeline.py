@@ -3,8 +3,8 @@
 Each stage takes the documents that the one before it kept. `run` writes every stage's result as
 Parquet and reads it back, so a lost executor costs at most part of one stage. A row without a
 doc_id takes no part, of rows with the same doc_id the one with the smallest text stays, and an
-empty table passes through all stages. The first four stages return the columns that they were
-given, whatever their names.
+empty table passes through all stages. Every stage reads a very long text whole. The first four
+stages return the columns that they were given, whatever their names.
 """
 
 from functools import partial
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import keep_documents, one_per_id, read_table, store_outcome
+from earshot.llm.corpus import drop_documents, one_per_id, read_table, store_outcome
 from earshot.llm.decontamination import find_contamination
 from earshot.llm.jaccard_join import jaccard_join
 from earshot.llm.line_dedup import without_repeated_lines
@@ -20,32 +20,44 @@ from earshot.llm.queries import judge_quality, pack_documents
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts; null, empty and blank texts go."""
+    """Keep what the quality classifier accepts; null, empty and blank texts go.
+
+    The columns `source` and `lang` tell a document's site; without them its text alone decides.
+    """
     docs = one_per_id(docs)
     judged = judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    return keep_documents(docs, judged.where("keep"))
+    return drop_documents(docs, judged.where(~F.col("keep")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of repeated lines, and the documents of which that leaves nothing."""
+    """Delete later runs of repeated lines, and the documents of which that leaves nothing.
+
+    Null and empty texts stay as they are. An integer column `n_chars` is brought up to date.
+    """
     return without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of copies and near copies."""
+    """Keep the document with the smallest doc_id of each class of copies and near copies.
+
+    Null, empty and blank texts are copies of each other, so one of them stays.
+    """
     docs = one_per_id(docs)
-    return keep_documents(docs, jaccard_join(docs).where(F.col("doc_id") == F.col("class_id")))
+    return drop_documents(docs, jaccard_join(docs).where(F.col("doc_id") != F.col("class_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item; null and empty texts hold none."""
     docs = one_per_id(docs)
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return keep_documents(docs, found.where(~F.col("contaminated")))
+    return drop_documents(docs, found.where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into several pieces.
+    """
     return pack_documents(docs)
 
 
