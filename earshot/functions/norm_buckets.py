@@ -28,9 +28,9 @@ class NormBuckets:
     def search(
         self, queries: np.ndarray, k: int, tolerance: float = 0.0, floors: np.ndarray | None = None
     ) -> Matches:
-        """The `k` best targets of each query; of equal scores that it meets, the earlier wins.
+        """The `k` best targets of each query; of equal scores the earlier target wins.
 
-        A bucket is skipped unless it might beat the k-th best by more than `tolerance` of its own
+        A bucket is skipped unless it might reach the k-th best even without `tolerance` of its own
         score. Targets below a query's entry in `floors` are not looked for.
         """
         floors = np.full(len(queries), -np.inf) if floors is None else floors
@@ -46,11 +46,13 @@ class NormBuckets:
     ) -> Matches:
         k, lengths = min(k, len(self._order)), np.linalg.norm(queries, axis=1)
         reach, slack = lengths * (1 - tolerance + SLACK), lengths * self._lengths[0] * SLACK
-        best, searching = np.full((len(queries), k), -np.inf), np.arange(len(queries))
-        query = target = np.zeros(0, np.int64)
+        best, searching = np.full((len(queries), k), -np.inf), np.flatnonzero(lengths)
+        # A zero vector ties with everything, so it needs no search.
+        zeros = np.flatnonzero(lengths == 0)
+        query, target = np.repeat(zeros, k), np.tile(np.arange(k), len(zeros))
         start = 0
         while start < len(self._order):
-            searching = searching[reach[searching] * self._lengths[start] > floors[searching]]
+            searching = searching[reach[searching] * self._lengths[start] >= floors[searching]]
             if not len(searching):
                 break
             stop = start + min(max(start, _FIRST_BUCKET), _LARGEST_BUCKET)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from earshot.functions.nearest import SLACK
 from earshot.functions.norm_buckets import NormBuckets
@@ -24,7 +25,14 @@ from earshot.sources.scratch import materialize
 
 # Against so few artists, searching for a user costs about as much as shuffling the user.
 _CHEAP_ARTISTS = 4096
-_FOUND = "user_id long, best array<struct<artist_id: long, score: double>>"
+_FOUND = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("rank", IntegerType()),
+        StructField("artist_id", LongType()),
+        StructField("score", DoubleType()),
+    ]
+)
 
 
 class ArtistIndex:
@@ -48,24 +56,21 @@ class ArtistIndex:
         """(user_id, rank, artist_id, score): the `k` best artists of each (user_id, features).
 
         Scores are true ones, and equal ones are ranked by the smaller id. No artist that is left
-        out beats a user's last one by more than `tolerance` of its own score; at 0 it can only tie.
+        out beats a user's last one by more than `tolerance` of its own score; 0 is exact.
         """
         if k < 1 or not 0 <= tolerance < 1:
             raise ValueError("k must be at least 1, and tolerance from 0 to below 1")
         found = self._search_head(users.select("user_id", "features"), k, tolerance)
         if not self._ceilings:
-            ranked = found.select("user_id", F.posexplode("best"))
-            return ranked.select("user_id", (F.col("pos") + 1).alias("rank"), "col.*")
+            return found
         found = materialize(found, "best-of-head")
         more = self._search_blocks(self._visits(found, k, tolerance), k, tolerance)
-        finalists = found.drop("features").union(more).select("user_id", F.inline("best"))
-        best = first_per_group(finalists, ["user_id"], [F.desc("score"), "artist_id"], k)
-        return best.select("user_id", "rank", "artist_id", "score")
+        finalists = found.drop("features").union(more)
+        return first_per_group(finalists, ["user_id"], [F.desc("score"), "artist_id"], k)
 
     def _search_head(self, users: DataFrame, k: int, tolerance: float) -> DataFrame:
-        """(user_id, best), and the users' `features` too if there are further blocks."""
+        """The best of the first block. If there are more, a user's last row has `features`."""
         head, goes_on = self._head.sort_by("artist_id"), bool(self._ceilings)
-        features = f", features {users.schema['features'].dataType.simpleString()}"
         if not head.num_rows:
             return users.sparkSession.createDataFrame([], _FOUND)
 
@@ -73,26 +78,35 @@ class ArtistIndex:
             buckets = NormBuckets(to_matrix(head["features"]))
             for batch in batches:
                 found = _search(batch, head, buckets, k, tolerance)
-                yield found.append_column("features", batch["features"]) if goes_on else found
+                if goes_on:
+                    user, rank = np.divmod(np.arange(1, found.num_rows + 1), min(k, head.num_rows))
+                    last_rows = pa.array(user - 1, mask=rank > 0)
+                    found = found.append_column("features", batch["features"].take(last_rows))
+                yield found
 
         dealt = users if head.num_rows <= _CHEAP_ARTISTS else spread(users, "user_id")
-        return dealt.mapInArrow(search, _FOUND + features * goes_on)
+        schema = StructType([*_FOUND, users.schema["features"]]) if goes_on else _FOUND
+        return dealt.mapInArrow(search, schema.toNullable())
 
     def _visits(self, found: DataFrame, k: int, tolerance: float) -> DataFrame:
-        """(user_id, features, floor, block) for each block that may beat a user's k-th score."""
+        """(user_id, features, floor, block) for each block that may reach a user's k-th score.
 
-        def may_beat(ceiling: Column) -> Column:
-            return F.col("reach") * ceiling > F.col("floor")
+        A zero vector ties with every artist, and so goes to the blocks of the `k` smallest ids.
+        """
+
+        def may_reach(ceiling: Column) -> Column:
+            return F.col("reach") * ceiling >= F.col("floor")
 
-        floor = F.coalesce(F.get("best", k - 1)["score"], F.lit(-math.inf))
+        smallest = {row.block for row in self._blocks.orderBy("artist_id").take(k)} - {0}
+        floor = F.when(F.col("rank") == k, F.col("score")).otherwise(-math.inf)
         reach = vector_length("features") * (1 - tolerance + SLACK)
-        bounded = found.withColumns({"floor": floor, "reach": reach})
-        open_blocks = F.filter(F.lit(self._ceilings), may_beat)
-        block = F.explode(F.transform(open_blocks, lambda _, i: i + 1)).alias("block")
-        return bounded.select("user_id", "features", "floor", block)
+        bounded = found.where(F.isnotnull("features")).withColumns({"floor": floor, "reach": reach})
+        within_reach = F.transform(F.filter(F.lit(self._ceilings), may_reach), lambda _, i: i + 1)
+        blocks = F.when(F.col("reach") > 0, within_reach).otherwise(F.lit(sorted(smallest)))
+        return bounded.select("user_id", "features", "floor", F.explode(blocks).alias("block"))
 
     def _search_blocks(self, visits: DataFrame, k: int, tolerance: float) -> DataFrame:
-        """(user_id, best) per visit. A block is copied once for each cell of its visitors."""
+        """The best of each visit. A block is copied once for each cell of its visitors."""
         visitors = dict(visits.groupBy("block").count().collect())
         blocks = range(len(self._ceilings) + 1)
         cells = [math.ceil(visitors.get(block, 0) / catalogue.USERS_PER_BLOCK) for block in blocks]
@@ -118,11 +132,7 @@ def _search(
     tolerance: float,
     floors: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    user, artist, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    if users.num_rows:
-        user, artist, score, _ = buckets.search(to_matrix(users["features"]), k, tolerance, floors)
-    artist_id = artists["artist_id"].to_numpy().astype(np.int64)[artist]
-    pairs = pa.StructArray.from_arrays([artist_id, score], ["artist_id", "score"])
-    bounds = np.searchsorted(user, np.arange(users.num_rows + 1)).astype(np.int32)
-    best = pa.ListArray.from_arrays(bounds, pairs)
-    return pa.record_batch({"user_id": users["user_id"].to_numpy().astype(np.int64), "best": best})
+    best = buckets.search(to_matrix(users["features"]), k, tolerance, floors)
+    user_id = users["user_id"].to_numpy()[best.query].astype(np.int64)
+    artist_id = artists["artist_id"].to_numpy()[best.target].astype(np.int64)
+    return pa.record_batch([user_id, best.rank, artist_id, best.score], names=_FOUND.names)

@@ -106,8 +106,8 @@ def approx_top_artists(
 ) -> DataFrame:
     """(user_id, rank, artist_id, score) through an `ArtistIndex`, which scores few of the pairs.
 
-    Scores stay true. An artist may give way to one that ties, or that scores less by at most the
-    share `tolerance`.
+    Scores stay true. An artist may give way to one that scores less by at most the share
+    `tolerance`; at 0 the rows are those of `top_artists`.
     """
     return ArtistIndex(artists).top_artists(users, k, tolerance)
 

@@ -33,9 +33,8 @@ def top_artists_for_users(
 ) -> DataFrame:
     """Find the best artists for every user, played ones included.
 
-    Given a `tolerance`, an index is searched instead of all pairs. It may miss an artist that ties
-    with a user's last one, or beats it by at most that share. Returns (user_id, rank, artist_id,
-    score).
+    Given a `tolerance`, an index is searched instead of all pairs. It may miss an artist that
+    beats a user's last one by at most that share. Returns (user_id, rank, artist_id, score).
     """
     model = load_model(spark, model_folder)
     if tolerance is not None:

@@ -29,6 +29,7 @@ def assert_true_scores(found, scores: np.ndarray, k: int, tolerance: float = 0.0
     others[user, artist] = -np.inf
     rival = others.max(axis=1)
     assert (np.minimum(rival, rival * (1 - tolerance)) <= score[:, -1]).all()
+    assert tolerance or np.array_equal(artist, np.argsort(-scores, kind="stable")[:, :k])
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -73,5 +74,7 @@ def test_users_are_shuffled_only_to_the_blocks_that_may_matter(spark, monkeypatc
     monkeypatch.setattr(catalogue, "ARTISTS_PER_BLOCK", 100)
     index = ArtistIndex(factors(spark, "artist_id", of_many_lengths(2, 2_000)))
     found = index._search_head(factors(spark, "user_id", random_vectors(1, 300)), 5, 0.0)
-    visits = [row.block for row in index._visits(found, 5, 0.0).collect()]
-    assert len(visits) < 0.05 * 300 * 19 and max(visits, default=0) < 5
+    visits = index._visits(found, 5, 0.0).collect()
+    assert len(visits) < 0.05 * 300 * 19
+    assert max(visit.block for visit in visits if any(visit.features)) < 5
+    assert len({visit.block for visit in visits if not any(visit.features)}) <= 5
