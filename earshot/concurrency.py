@@ -26,3 +26,8 @@ def run_each(
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of `steps`, which do not depend on each other, as by `run_each`."""
+    return run_each(spark, lambda step: step(), steps)

@@ -43,7 +43,8 @@ def evaluation_rows(clicks: DataFrame, notification_artist: DataFrame) -> DataFr
 
 def distinct_clicks(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
     """The click triples: each evaluation row once. No user has more than there are links."""
-    return clicks_with_artists(clickers(clicks), distinct_links(notification_artist))
+    links = distinct_links(notification_artist)
+    return join_skewed(clickers(clicks), links, "notification_id", like=clicks)
 
 
 def click_counts(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from earshot.operators.ordering import first_per_group
 from earshot.operators.plays import (
     count_by_artist,
     counted_credits,
-    credits_of,
     distinct_credits,
     drop_incomplete,
+    of_artists,
 )
 from earshot.operators.skew import join_and_reduce
 from earshot.sources.scratch import materialize
@@ -113,7 +113,7 @@ def plays_around_clicks(
     first_clicks = dated_clicks(clicks).groupBy("notification_id", "user_key")
     first_clicks = first_clicks.agg(F.min("click_day").alias("click_day"))
     links = distinct_links(notification_artist)
-    played = _user_days(activity, credits_of(song_artist, notified_artists(links)))
+    played = _user_days(*of_artists(activity, song_artist, notified_artists(links)))
     gap = F.datediff("play_day", "click_day")
     near = clicks_with_artists(first_clicks, links).join(played, ["user_key", "artist_id"])
     sums = near.groupBy("notification_id", "artist_id").agg(
@@ -138,7 +138,7 @@ def lapsed_listeners(
 
     Those are the users with at least `min_plays` plays of the artist, all before the day `cut_off`.
     """
-    days = _user_days(activity, credits_of(song_artist, notified_artists(notification_artist)))
+    days = _user_days(*of_artists(activity, song_artist, notified_artists(notification_artist)))
     pairs = days.groupBy("artist_id", "user_key").agg(
         F.sum("play_cnt").alias("play_cnt"), F.max("play_day").alias("last_play_day")
     )

@@ -7,9 +7,10 @@ Either way repeats are folded before the join, so they never multiply the rows o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.bloom import may_meet
+from earshot.operators.bloom import may_be_in, may_meet
 from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import join_and_reduce, join_skewed
+from earshot.sources.scratch import materialize
 
 
 def drop_incomplete(activity: DataFrame, need_times: bool = True) -> DataFrame:
@@ -89,6 +90,20 @@ def credits_of(song_artist: DataFrame, artists: DataFrame) -> DataFrame:
     return join_skewed(song_artist, artists.select("artist_id"), "artist_id", "left_semi")
 
 
+def of_artists(
+    activity: DataFrame, song_artist: DataFrame, artists: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The plays and the credits to join for just the artists named in `artists`.
+
+    If that join has to shuffle, a filter of the artists' songs first drops most other plays.
+    """
+    credits = credits_of(song_artist, artists)
+    if is_broadcastable(credits):
+        return activity, credits
+    credits = materialize(credits, "credits")
+    return activity.where(may_be_in(credits.select("song_id"))), credits
+
+
 def listener_counts(pairs: DataFrame) -> DataFrame:
     """(artist_id, listener_cnt) from distinct user-artist pairs."""
     return pairs.groupBy("artist_id").agg(F.count("*").alias("listener_cnt"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earshot.operators.clicks import clickers, distinct_links, usable_clicks
 from earshot.operators.listening import timed_plays
 from earshot.operators.ordering import first_per_group
-from earshot.operators.plays import count_by_artist, credits_of
+from earshot.operators.plays import count_by_artist, of_artists
 from earshot.operators.reports import ctr_ratio
 from earshot.operators.skew import join_skewed
 
@@ -108,7 +108,7 @@ def best_send_hours(
     """
     hour = F.expr("int(played_at div 3600 % 24) AS send_hour")
     plays = timed_plays(activity).select("user_key", "song_id", hour)
-    active = count_by_artist(plays, credits_of(song_artist, notification_artist))
+    active = count_by_artist(*of_artists(plays, song_artist, notification_artist))
     hours = audience_notifications(active.drop("play_cnt"), notification_artist)
     counts = hours.groupBy("notification_id", "send_hour").agg(
         F.count_distinct("user_key").alias("listener_cnt")

@@ -18,7 +18,7 @@ from earshot.operators.clicks import (
     numbered_click_counts,
 )
 from earshot.operators.dictionary import user_dictionary
-from earshot.operators.plays import credits_of, listeners
+from earshot.operators.plays import listeners, of_artists
 from earshot.operators.scoring import score_pairs
 from earshot.plans.audiences import jobs
 from earshot.sources.inputs import Inputs
@@ -79,8 +79,8 @@ def export_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listeners that each pair of notified artists shares: campaigns that would collide."""
     inputs = Inputs(spark, sf_dir)
-    credits = credits_of(inputs.song_artist, inputs.notification_artist)
-    return overlap.audience_overlap(listeners(inputs.activity, credits))
+    notified = of_artists(inputs.activity, inputs.song_artist, inputs.notification_artist)
+    return overlap.audience_overlap(listeners(*notified))
 
 
 def merge_similar_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.model import Settings
 from earshot.operators import diagnostics, evaluation, propensity
-from earshot.operators.bloom import narrow
-from earshot.operators.clicks import candidate_pairs, click_counts, clicked_pairs, distinct_clicks
+from earshot.operators.clicks import click_counts, clicked_pairs, distinct_clicks
 from earshot.operators.distributions import score_auc
-from earshot.operators.plays import credits_of, play_counts, plays_that_may_match
+from earshot.operators.plays import of_artists, play_counts
 from earshot.operators.reports import audience_sizes, ctr_ratio
 from earshot.operators.scoring import passes, score_pairs, sort_by_artist_user, with_scores
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
-from earshot.sources.scratch import materialize
 
 
 def score_clicked_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,14 +38,12 @@ def cold_start_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ratings_with_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each training rating beside each prediction for the same user and artist."""
-    pairs = _played_and_clicked(Inputs(spark, sf_dir))
-    return evaluation.ratings_with_predictions(load_model(spark, sf_dir), pairs, Settings.rating)
+    return evaluation.ratings_with_predictions(_played_and_clicked(spark, sf_dir), Settings.rating)
 
 
 def mean_squared_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's mean squared error over the pairs that were both played and clicked."""
-    pairs = _played_and_clicked(Inputs(spark, sf_dir))
-    return evaluation.mean_squared_error(load_model(spark, sf_dir), pairs, Settings.rating)
+    return evaluation.mean_squared_error(_played_and_clicked(spark, sf_dir), Settings.rating)
 
 
 def ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,16 +66,15 @@ def click_propensity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that a listener clicks on a notified artist, from their plays and the score."""
     inputs = Inputs(spark, sf_dir)
     links = inputs.notification_artist
-    pairs = play_counts(inputs.activity, credits_of(inputs.song_artist, links))
+    pairs = play_counts(*of_artists(inputs.activity, inputs.song_artist, links))
     scored = with_scores(load_model(spark, sf_dir), pairs).fillna(0.0, ["score"])
     scored = scored.select("user_key", "artist_id", "play_cnt", "score")
     examples = evaluation.with_hits(scored, clicked_pairs(inputs.clicks, links), "clicked")
     return propensity.click_propensity(examples)
 
 
-def _played_and_clicked(inputs: Inputs) -> DataFrame:
-    links = inputs.notification_artist
-    clicks = materialize(candidate_pairs(distinct_clicks(inputs.clicks, links)), "click-counts")
-    credits = narrow(inputs.song_artist, links.select("artist_id"))
-    plays = play_counts(plays_that_may_match(inputs.activity, credits, clicks), credits)
-    return evaluation.played_and_clicked(plays, clicks)
+def _played_and_clicked(spark: SparkSession, folder: str) -> DataFrame:
+    model, inputs = load_model(spark, folder), Inputs(spark, folder)
+    return evaluation.predictions_with_plays(
+        model, inputs.clicks, inputs.notification_artist, inputs.activity, inputs.song_artist
+    )

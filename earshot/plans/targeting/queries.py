@@ -8,7 +8,7 @@ from earshot.operators.clicks import clicked_pairs, distinct_links, notified_art
 from earshot.operators.distributions import score_bands, score_quantiles
 from earshot.operators.listening import favourite_artists
 from earshot.operators.ordering import running_totals
-from earshot.operators.plays import credits_of, listeners, play_counts
+from earshot.operators.plays import listeners, of_artists, play_counts
 from earshot.operators.reports import ctr_ratio
 from earshot.operators.top_k import top_artists, top_users
 from earshot.plans.targeting import jobs
@@ -31,7 +31,7 @@ def listener_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline: each notification's click rate had it gone to all who played its artists."""
     inputs = Inputs(spark, sf_dir)
     links = inputs.notification_artist
-    audiences = listeners(inputs.activity, credits_of(inputs.song_artist, links))
+    audiences = listeners(*of_artists(inputs.activity, inputs.song_artist, links))
     return targeting.audience_response(audiences, inputs.clicks, links)
 
 
@@ -59,7 +59,7 @@ def strategy_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     model, inputs = load_model(spark, sf_dir), Inputs(spark, sf_dir)
     links = distinct_links(inputs.notification_artist)
     users, artists = model.known_users, model.factors_of(links)
-    pairs = play_counts(inputs.activity, credits_of(inputs.song_artist, links))
+    pairs = play_counts(*of_artists(inputs.activity, inputs.song_artist, links))
     pairs = materialize(pairs, "play-counts")
     audiences = {
         "all_listeners": pairs,

@@ -4,6 +4,7 @@ import pytest
 
 from earshot.operators import bloom
 from earshot.operators.bloom import may_be_in, may_meet, narrow
+from earshot.operators.plays import of_artists, play_counts
 from earshot.plans.evaluation import queries
 from earshot.sources.inputs import Inputs
 from tests.compare import assert_as_stated, assert_same_rows, select
@@ -52,13 +53,22 @@ def test_narrowing_needs_no_exchange_and_no_python(spark, large_scale):
 
 
 def test_plays_that_cannot_match_are_mostly_not_shuffled(spark, sample, large_scale):
-    run = Run(queries._played_and_clicked(Inputs(spark, sample)))
+    run = Run(queries._played_and_clicked(spark, sample))
     pairs = "SELECT count(DISTINCT (user_key, song_id)) FROM"
     ((played,),) = select(sample, f"{pairs} complete_plays")
     ((matching,),) = select(sample, f"{pairs} training_rows NATURAL JOIN clicked_pairs")
     assert 0 <= run.rows_shuffled("activity.parquet") - matching < 0.15 * (played - matching)
 
 
+def test_plays_of_unnotified_artists_are_mostly_not_shuffled(spark, sample, large_scale):
+    inputs = Inputs(spark, sample)
+    notified = of_artists(inputs.activity, inputs.song_artist, inputs.notification_artist)
+    run, pairs = Run(play_counts(*notified)), "SELECT count(DISTINCT (user_key, song_id)) FROM"
+    ((played,),) = select(sample, f"{pairs} complete_plays")
+    ((matching,),) = select(sample, f"{pairs} training_rows NATURAL JOIN notified_artists")
+    assert 0 <= run.rows_shuffled("activity.parquet") - matching < 0.02 * (played - matching)
+
+
 @pytest.mark.parametrize("name", ["mean_squared_error", "ratings_with_predictions"])
 def test_pruning_changes_no_result_on_the_sample(spark, sample, name):
     session = spark.newSession()
