@@ -24,6 +24,7 @@ from earshot.sources.models import load_model, read_mllib_model
 from earshot.sources.outputs import write_parquet
 from earshot.sources.store import Store
 from earshot.streaming import clicks, conversions, plays
+from earshot.streaming.sends import PUSHED_CTR, publish_pushed_ctr
 from earshot.streaming.sinks import await_all
 
 SHOWN_ROWS = 20
@@ -51,6 +52,7 @@ STORED_TABLES = (
     plays.USER_VECTORS,
     clicks.SCORED_CLICKS,
     conversions.MATCHES,
+    PUSHED_CTR,
 )
 
 
@@ -130,6 +132,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-credits": deliveries.merge_song_credits,
     "merge-play-counts": deliveries.merge_play_counts,
     "refresh-report": deliveries.refresh_report,
+    "preview-corrections": nightly.preview_corrections,
     "apply-delivery": nightly.apply_delivery,
     "retire-plays": retention.retire_old_plays,
     "stream-ingest": plays.ingest_activity,
@@ -141,6 +144,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-report": clicks.publish_report,
     "stream-scores": clicks.score_clicks,
     "stream-conversions": conversions.match_clicks_to_plays,
+    "stream-pushed-ctr": publish_pushed_ctr,
     "read-table": read_table,
     "unused-folders": unused_folders,
     "query": run_query,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.concurrency import run_each
+from earshot.concurrency import side_by_side
 from earshot.model import Settings
 from earshot.operators.clicks import distinct_clicks
 from earshot.operators.dictionary import number_users
@@ -17,7 +17,7 @@ from earshot.plans.deliveries import history
 from earshot.plans.deliveries.history import CREDITS, PLAYS, RESTATED_COUNTS, STORE_FOLDER
 from earshot.plans.deliveries.ledger import LOADED_FILES, new_file_names, unseen_files
 from earshot.sources import feeds, files
-from earshot.sources.delivery import delivery_name, read_delivery
+from earshot.sources.delivery import delivered_lines, delivery_name, read_delivery
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import save_model
 from earshot.sources.scratch import frees_scratch, materialize
@@ -56,6 +56,34 @@ def apply_delivery(
     return store.read(ARTIST_TOTALS)
 
 
+def preview_corrections(
+    spark: SparkSession, input_folder: str, delivery_folder: str, output_folder: str
+) -> DataFrame:
+    """Tell how a delivery's credits would move past plays between artists, without applying it.
+
+    It looks up just the corrected songs in the store of apply-delivery; a new store starts from
+    `input_folder`. Returns (artist_id, gained_cnt, lost_cnt, listener_cnt) for the artists whose
+    count changes for any listener: the plays by which those counts rise and fall, and their number.
+    """
+    store = Store(spark, files.child(output_folder, STORE_FOLDER))
+    if lacking := history.first_tables(store, Inputs(spark, input_folder)):
+        store.commit(lacking)
+    feed = feeds.SONG_ARTIST
+    lines = delivered_lines(spark, delivery_folder, feed).withColumn("folder", F.lit(feed.folder))
+    delivered = materialize(distinct_credits(_accepted(classify_lines(lines), feed)), "new-credits")
+    changes = RESTATED_COUNTS.merge(history.restatement(store, delivered))
+    return changes.groupBy("artist_id").agg(
+        F.sum(F.greatest("play_cnt", F.lit(0))).alias("gained_cnt"),
+        F.sum(F.greatest(-F.col("play_cnt"), F.lit(0))).alias("lost_cnt"),
+        F.count("*").alias("listener_cnt"),
+    )
+
+
+def _accepted(lines: DataFrame, feed: feeds.Feed) -> DataFrame:
+    sound = lines.where(F.isnull("reason") & (F.col("folder") == feed.folder))
+    return feeds.parse_lines(sound, feed)
+
+
 def _merge(store: Store, lines: DataFrame, delivery: str) -> None:
     path = F.concat_ws("/", "folder", "file_name")
     unseen = unseen_files(store, lines.withColumn("file_name", path), delivery)
@@ -67,24 +95,22 @@ def _merge(store: Store, lines: DataFrame, delivery: str) -> None:
     rejected = lines.where("is_new AND reason IS NOT NULL").select(
         F.lit(delivery).alias("delivery"), "folder", "file_name", "line_no", "reason", "line_text"
     )
-
-    def accepted(some: DataFrame, feed: feeds.Feed) -> DataFrame:
-        sound = some.where(F.isnull("reason") & (F.col("folder") == feed.folder))
-        return feeds.parse_lines(sound, feed)
-
     # Credits are not added up but stated, so a file that was sent before counts again.
-    delivered = materialize(distinct_credits(accepted(lines, feeds.SONG_ARTIST)), "new-credits")
+    delivered = materialize(distinct_credits(_accepted(lines, feeds.SONG_ARTIST)), "new-credits")
     credits = store.read(CREDITS).join(delivered, "song_id", "left_anti").unionByName(delivered)
-    plays = accepted(lines.where("is_new"), feeds.ACTIVITY)
-    steps = [lambda: history.restatement(store, delivered), lambda: history.counted(plays, credits)]
-    restated, counts = run_each(store.spark, lambda step: step(), steps)
+    plays = _accepted(lines.where("is_new"), feeds.ACTIVITY)
+    restated, counts = side_by_side(
+        store.spark,
+        lambda: history.restatement(store, delivered),
+        lambda: history.counted(plays, credits),
+    )
     store.commit(
         replace={CREDITS: credits},
         add={
             **counts,
             RESTATED_COUNTS: RESTATED_COUNTS.merge(restated.unionByName(counts[RESTATED_COUNTS])),
             PLAYS: history.by_day(plays),
-            **{table: accepted(lines.where("is_new"), f) for f, table in CLICK_TABLES.items()},
+            **{table: _accepted(lines.where("is_new"), f) for f, table in CLICK_TABLES.items()},
             REJECTED_LINES: rejected,
             LOADED_FILES: unseen,
         },

@@ -57,6 +57,11 @@ def refresh_notification_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.refresh_report(spark, sf_dir, sf_dir, sf_dir, scratch_path(spark, "report"))
 
 
+def preview_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The past plays that each artist would gain or lose by the delivery's corrected credits."""
+    return nightly.preview_corrections(spark, sf_dir, sf_dir, scratch_path(spark, "nightly"))
+
+
 def apply_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each artist's totals after the nightly job has merged the delivery and retrained."""
     return nightly.apply_delivery(spark, sf_dir, sf_dir, scratch_path(spark, "nightly"))

@@ -8,6 +8,12 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _TERMS = _PACKAGE / "plans" / "terms.sql"
+# Queries that reach another one's result in a different way, and so share its statement.
+_SAME_RESULT = {
+    "approx_top_artists_for_users": "top_artists_for_users",
+    "cluster_ctr_columnar": "cluster_ctr",
+    "stream_pushed_ctr": "pushed_ctr",
+}
 
 
 def with_terms(sql: str) -> str:
@@ -18,4 +24,5 @@ def with_terms(sql: str) -> str:
 def all_statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
     paths = (path for path in sorted(_PACKAGE.rglob("*.sql")) if path != _TERMS)
-    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in paths}
+    own = {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in paths}
+    return own | {name: own[other] for name, other in _SAME_RESULT.items()}

@@ -8,7 +8,7 @@ from earshot.sources.delivery import unpacked_feed
 from earshot.sources.feeds import ACTIVITY
 from earshot.sources.scratch import scratch_path
 from earshot.sources.store import Store
-from earshot.streaming import clicks, conversions, plays
+from earshot.streaming import clicks, conversions, plays, sends
 from earshot.streaming.sinks import await_all
 
 
@@ -75,3 +75,10 @@ def stream_clicks_followed_by_plays(spark: SparkSession, sf_dir: str) -> DataFra
     folder = scratch_path(spark, "conversions")
     await_all(conversions.match_clicks_to_plays(spark, sf_dir, folder))
     return Store(spark, folder).read(conversions.MATCHES)
+
+
+def stream_pushed_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each notification's real click rate as last published, from the live sends and clicks."""
+    folder = scratch_path(spark, "pushed")
+    await_all(sends.publish_pushed_ctr(spark, sf_dir, folder))
+    return Store(spark, folder).read(sends.PUSHED_CTR)

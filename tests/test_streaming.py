@@ -10,12 +10,12 @@ import pytest
 
 from earshot.plans.deliveries import tables
 from earshot.sources.store import Store
-from earshot.streaming import clicks, conversions, plays, queries
+from earshot.streaming import clicks, conversions, plays, queries, sends
 from earshot.streaming.sinks import Pace, await_all
 from tests import datasets
 from tests.compare import assert_as_stated, assert_same_rows, rows, select
 
-LOGS = ("activity", "notification_clicks")
+LOGS = ("activity", "notification_clicks", "notification_sends")
 ONE_BY_ONE = Pace(max_files=1)
 
 # Each job, whether it takes a model folder, and the table it keeps (None for plain Parquet).
@@ -30,6 +30,7 @@ JOBS = {
         False,
         conversions.MATCHES,
     ),
+    "stream_pushed_ctr": (sends.publish_pushed_ctr, False, sends.PUSHED_CTR),
     "stream_user_vectors": (plays.update_user_vectors, True, plays.USER_VECTORS),
     "stream_user_ids": (plays.assign_user_ids, True, tables.USERS),
 }
