@@ -2,9 +2,9 @@
 
 Copies are first folded into one representative. The forest's nodes say which representatives could
 be linked; a document with many neighbours goes on to shorter prefixes. Nodes are never expanded
-into pairs. Documents are put in blocks of bounded size, with those that share nodes together. Two
-blocks that share a node make a tile, and one task walks up the tries of a tile and checks each
-match exactly. Every pair lies in just one tile, so links are counted without being shuffled.
+into pairs. They gather documents into families, which are cut into blocks of bounded size. Two
+blocks of a family, or two others that share a node, make a tile. One task walks up the tries of a
+tile and checks each match exactly. Every pair lies in just one tile, so no link is shuffled.
 
 The members of a core of near copies (`near_copies`) need no tiles among themselves, so such a
 group costs in proportion to its size. Only pairs that the bound leaves open are compared.
@@ -53,7 +53,7 @@ def jaccard_join(
     sketches, representatives = _sketches(texts, forest)
     members, sets = _candidates(texts, representatives, forest)
     cores = core_members(members, sets, forest.threshold).withColumn("in_core", F.lit(True))
-    members = members.join(cores, "doc_id", "left").fillna({"in_core": False})
+    members = store(members.join(cores, "doc_id", "left").fillna({"in_core": False}), "families")
     tiles = _tiles(members, sets, block_documents)
     found = tiles.mapInArrow(partial(_count_links, forest), "doc_id long, links long, root long")
     found = store(found.unionByName(_core_links(members.where("in_core"))), "links")
@@ -104,8 +104,8 @@ def _candidates(
 ) -> tuple[DataFrame, DataFrame]:
     """The representatives that share a node, with their `prefix`, `nodes` and `leader`; and sets.
 
-    A document's leader is the first that it shares a node with. The second table has the different
-    `shingles` of these documents; no other text is read into a shuffle.
+    A document's leader, which names its family, is the first one within two nodes' distance. The
+    second table has the different `shingles` of these documents; no other text is shuffled.
     """
 
     def nodes_at(prefix: int) -> Column:
@@ -130,14 +130,18 @@ def _candidates(
         nodes = F.concat(nodes, F.when(goes_on, nodes_at(shorter)).otherwise(F.array()))
     members = members.join(representatives.drop("content"), "doc_id")
     members = store(members.withColumns({"prefix": prefix, "nodes": nodes}), "members")
+    leaves = members.select("doc_id", "leader", F.explode("nodes").alias("node"))
+    firsts = store(leaves.groupBy("node").agg(F.min("leader").alias("first")), "first-leaders")
+    leaders = join_skewed(leaves, firsts, "node").groupBy("doc_id")
+    leaders = store(leaders.agg(F.min("first").alias("leader")), "leaders")
     wanted = texts.where(may_be_in(members.select("doc_id")))
     sets = wanted.mapInArrow(partial(_add_shingles, forest), "doc_id long, shingles binary")
-    return members, store(sets, "shingle-sets")
+    return members.drop("leader").join(leaders, "doc_id"), store(sets, "shingle-sets")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
     """(doc_id, links, root): each member of a core is linked to all others and to their copies."""
-    cores = store(cores.select("doc_id", "leader", "copies"), "core-members")
+    cores = cores.select("doc_id", "leader", "copies")
     totals = F.sum("copies").alias("all"), F.min("doc_id").alias("root")
     counted = join_skewed(cores, cores.groupBy("leader").agg(*totals), "leader")
     return counted.select("doc_id", (F.col("all") - F.col("copies")).alias("links"), "root")
@@ -146,32 +150,27 @@ def _core_links(cores: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, sets: DataFrame, block_documents: int) -> DataFrame:
     """Each member's shingles, once for every tile in which it may have a link that needs checking.
 
-    Nodes bring parties together. A party is a single block, or else a whole core with all its
-    blocks, which does not meet itself.
+    A family's blocks are numbered with those of its core last, which do not meet each other.
     """
     weight = F.greatest(F.col("n_shingles") / _DOCUMENT_SHINGLES, F.lit(1))
-    members = store(members.withColumn("group", F.xxhash64("leader", "in_core")), "grouped")
-    splits = members.groupBy("group").agg(F.ceil(F.sum(weight) / block_documents).alias("blocks"))
-    piece, in_core = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("in_core")
-    party = F.struct(
-        "group",
-        F.when(in_core, 0).otherwise(piece).alias("first"),
-        F.when(in_core, F.col("blocks") - 1).otherwise(piece).alias("last"),
-    )
-    placed = join_skewed(members, store(splits, "splits"), "group")
-    placed = placed.withColumns({"block": F.xxhash64("group", piece), "party": party})
-    node = F.explode("nodes").alias("node")
-    placed = store(placed.select("doc_id", "in_core", "block", "party", node), "placed")
-    parties = store(placed.select("node", F.col("party").alias("other")).distinct(), "parties")
-    met = join_skewed(placed, parties, "node").where(~in_core | (F.col("party") != F.col("other")))
-    seats = met.groupBy("doc_id", "block").agg(F.collect_set("other").alias("others"))
-    seats = seats.join(members.select("doc_id", "copies", "signature", "prefix"), "doc_id")
-    shingled = (
-        sets.join(store(seats, "seats"), "doc_id")
-        .select("*", F.inline("others"))
-        .withColumn("piece", F.explode(F.sequence("first", "last")))
-        .withColumn("partner", F.xxhash64("group", "piece"))
-    )
+    in_core = F.col("in_core")
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / block_documents).cast("int")
+
+    splits = blocks_for(~in_core).alias("loose"), blocks_for(in_core).alias("close")
+    splits = store(members.groupBy("leader").agg(*splits), "splits")
+    loose, close, lot = F.col("loose"), F.col("close"), F.hash("doc_id")
+    piece = F.when(in_core, loose + F.pmod(lot, close)).otherwise(F.pmod(lot, loose))
+    placed = join_skewed(members, splits, "leader").withColumn("block", F.xxhash64("leader", piece))
+    placed = store(placed, "placed")
+    met = F.array_repeat("leader", F.when(in_core, loose).otherwise(loose + close))
+    at_home = F.transform(met, lambda leader, other: F.xxhash64(leader, other))
+    partners = F.concat(at_home, F.coalesce("abroad", F.array())).alias("partners")
+    seats = placed.join(_foreign_blocks(placed), "doc_id", "left")
+    seats = seats.select("doc_id", "copies", "signature", "prefix", "block", partners)
+    seats = store(seats.where(F.size("partners") > 0), "seats")
+    shingled = sets.join(seats, "doc_id").withColumn("partner", F.explode("partners"))
     tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
     side = F.when(F.col("block") < F.col("partner"), -1).when(F.col("block") > F.col("partner"), 1)
     seated = shingled.withColumns({"tile": tile, "side": side.otherwise(0)})
@@ -180,6 +179,19 @@ def _tiles(members: DataFrame, sets: DataFrame, block_documents: int) -> DataFra
     return seated.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
 
 
+def _foreign_blocks(placed: DataFrame) -> DataFrame:
+    """(doc_id, abroad): the blocks of other families that a document shares a node with.
+
+    The families are found before their blocks, so a node never pairs a family with itself.
+    """
+    leaves = placed.select("doc_id", "leader", "block", F.explode("nodes").alias("node"))
+    hosts = leaves.selectExpr("node", "leader AS host", "xxhash64(node, leader) AS stay", "block")
+    hosts = store(hosts.distinct(), "hosts")
+    stays = join_skewed(leaves, hosts.drop("block").distinct(), "node").where("host != leader")
+    found = join_skewed(stays.select("doc_id", "stay"), hosts.select("stay", "block"), "stay")
+    return found.groupBy("doc_id").agg(F.collect_set("block").alias("abroad"))
+
+
 def _sketch(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         shingles, offsets = shingle_hashes(batch["text"], forest.shingle_words)
