@@ -10,7 +10,6 @@ rows through, and at last it is left out.
 """
 
 import logging
-from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -24,8 +23,9 @@ from earshot.operators.sizing import is_broadcastable
 
 logger = logging.getLogger(__name__)
 
-# The most 64-bit words of a filter, a power of two: 32 MB, or room for some 30 million keys.
-MAX_WORDS = 1 << 22
+# The most 64-bit words of a filter, a power of two: 16 MB. Of the rows without a partner, that
+# stops 99% with 8 million keys, and still two in three with 45 million.
+MAX_WORDS = 1 << 21
 # A filter is shrunk for as long as at most this share of its bits is set.
 _WANTED_FILL = 1 / 8
 # A filter that is fuller than this rejects too little to be worth sending.
@@ -48,8 +48,7 @@ def may_be_in(keys: DataFrame) -> Column:
     key = _hash(keys, keys.columns)
     bits = (_bit(F.shiftright(key, 32 + 6 * i)) for i in range(_BITS_PER_KEY))
     bits = reduce(lambda some, more: some.bitwiseOR(more), bits)
-    word_at = _build(keys.dropna().select(key.alias("place"), bits.alias("bits")))
-    return word_at(key).bitwiseAND(bits) == bits
+    return _bits_set(keys, [key], bits).bitwiseAND(bits) == bits
 
 
 def may_meet(left: DataFrame, right: DataFrame, via: str) -> Column:
@@ -64,9 +63,7 @@ def may_meet(left: DataFrame, right: DataFrame, via: str) -> Column:
     def groups(side: DataFrame) -> Column:
         key = _hash(side, [name for name in side.columns if name != via])
         places = [F.xxhash64(key, F.lit(i)) for i in range(_BITS_PER_KEY)]
-        entries = F.explode(F.array(*places)).alias("place"), _bit(_hash(left, [via])).alias("bits")
-        word_at = _build(side.dropna().select(*entries))
-        return reduce(lambda some, more: some.bitwiseAND(more), map(word_at, places))
+        return _bits_set(side, places, _bit(_hash(left, [via])))
 
     of_left, of_right = run_each(left.sparkSession, groups, [left, right])
     return of_left.bitwiseAND(of_right) != 0
@@ -81,22 +78,29 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 
 
-def _build(entries: DataFrame) -> Callable[[Column], Column]:
-    """Set the `bits` of each entry in the word for its `place`; returns how to find that word.
+def _bits_set(keys: DataFrame, places: list[Column], bits: Column) -> Column:
+    """The `bits` that the rows of `keys` have set at all of a row's `places`.
 
-    The filter is begun at its largest size, of which only filled words are gathered, and is then
-    folded in half as often as it can bear. So the keys need not be counted beforehand.
+    Each of `places` picks a word from an array of its own, so no array reaches a task twice. The
+    arrays are begun at their largest size, of which only filled words are gathered, and are then
+    folded in half as often as they can bear. So the keys need not be counted beforehand.
     """
-    index = F.col("place").bitwiseAND(MAX_WORDS - 1).alias("index")
-    filled = entries.groupBy(index).agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = filled["bits"].to_numpy()
-    set_bits, size = int(np.bitwise_count(bits.view(np.uint64)).sum()), MAX_WORDS
+    size = max(MAX_WORDS // len(places), 1)
+    indexes = F.array(*(place.bitwiseAND(size - 1).cast("int") for place in places))
+    entries = keys.dropna().select(F.posexplode(indexes), bits.alias("bits"))
+    filled = entries.groupBy("pos", "col").agg(F.bit_or("bits")).toArrow()
+    array, index, filling = (column.to_numpy() for column in filled.columns)
+    set_bits = np.bitwise_count(filling.view(np.uint64)).sum() / len(places)
     if set_bits > _USELESS_FILL * 64 * size:
-        logger.info("too many keys for a filter of %d words; all rows pass", size)
-        return lambda place: F.lit(-1).cast("long")
+        logger.info("too many keys for a filter of %d words; all rows pass", MAX_WORDS)
+        return F.lit(-1).cast("long")
     while size > 1 and set_bits <= _WANTED_FILL * 32 * size:
         size //= 2
-    words = np.zeros(size, np.int64)
-    np.bitwise_or.at(words, filled["index"].to_numpy() & (size - 1), bits)
-    table = entries.sparkSession.createDataFrame(pa.table({"words": to_lists(words[None])}))
-    return lambda place: F.get(table.scalar(), place.bitwiseAND(size - 1).cast("int"))
+    arrays = np.zeros((len(places), size), np.int64)
+    np.bitwise_or.at(arrays, (array, index & (size - 1)), filling)
+
+    def word(words: np.ndarray, place: Column) -> Column:
+        table = keys.sparkSession.createDataFrame(pa.table({"words": to_lists(words[None])}))
+        return F.get(table.scalar(), place.bitwiseAND(size - 1).cast("int"))
+
+    return reduce(lambda some, more: some.bitwiseAND(more), map(word, arrays, places))
