@@ -25,7 +25,7 @@ PIECE_OF_TASK = 1 / 16
 HOT_KEYS_PER_TASK = 2
 # How much of the input is counted to find the hot keys. The key column is read whole.
 SAMPLE_BYTES = 16 * 1024 * 1024
-# A stream cannot be sampled, so each of its keys is split this many ways.
+# A stream cannot be sampled, so each of its keys is split at least this many ways.
 STREAM_SALTS = 8
 # The most copies of one row that a task makes in one go.
 MAX_COPIES = 100_000
@@ -52,7 +52,7 @@ def join_skewed(
     if is_broadcastable(lookup):
         return facts.join(lookup, key, how)
     if facts.isStreaming:
-        salts = F.lit(STREAM_SALTS)
+        salts = F.lit(stream_salts(lookup))
     elif counts is not None:
         salts = _salts_per_key(counts.toDF(key, "count").rollup(key).sum("count"), key)
     else:
@@ -107,6 +107,12 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     return dealt.select(*columns, F.explode(F.array_repeat(F.lit(0), size))).select(*columns)
 
 
+def stream_salts(lookup: DataFrame) -> int:
+    """How many ways to split every key of a stream: over all tasks, if each can hold `lookup`."""
+    tasks = parallelism(lookup.sparkSession)
+    return max(STREAM_SALTS, tasks if is_hashable(lookup, partitions=1) else 0)
+
+
 def _salts_per_key(rollup: DataFrame, key: str) -> Column:
     """How many ways to split a row's key: a power of two for hot keys, and one for the others."""
     tasks = parallelism(rollup.sparkSession)

@@ -48,6 +48,17 @@ def test_no_task_gets_the_hot_third_even_if_its_rows_are_copies(session, hot_key
     assert largest_share(join_skewed(facts, lookup, "key", "left")) < 1 / 6
 
 
+def test_a_hot_key_of_a_stream_is_spread_over_all_tasks_if_the_lookup_is_small(session, tmp_path):
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    facts, lookup = session.range(6_400).selectExpr("0L AS key", "id"), session.range(9).toDF("key")
+    facts.write.parquet(str(tmp_path / "in"))
+    stream, shares = session.readStream.schema(facts.schema).parquet(str(tmp_path / "in")), []
+    writer = join_skewed(stream, lookup, "key").writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: shares.append(largest_share(batch)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert shares[0] < 0.1
+
+
 def test_facts_are_reduced_before_a_join_that_shuffles(session):
     facts = session.range(900, numPartitions=4).selectExpr("id % 3 AS key", "id AS value")
     lookup = session.range(6).selectExpr("id % 3 AS key", "id % 2 AS grp")
