@@ -108,7 +108,9 @@ def _shard_items(items: DataFrame, n_shards: int, block_items: int, level: int =
     is_loose = F.pmod(F.xxhash64(F.lit(-1 - level), "item"), F.lit(_ONE_LOOSE_IN)) == 0
     block = F.pmod(F.xxhash64(F.lit(level), "item"), F.lit(blocks))
     per_block = max(block_items // _ITEMS_PER_BUNDLE, 4 * n_shards)
-    parts = _differenced(items.where(~is_loose).withColumn("block", block), per_block)
+    # Blocks are few bytes but much work, so they must not be merged into a few tasks.
+    dealt = items.where(~is_loose).withColumn("block", block.cast("int"))
+    parts = _differenced(dealt.repartitionById(blocks, "block"), per_block)
     bundle = F.xxhash64(F.lit(level), "block", "part")
     bundled = parts.select("item", "size", bundle.alias("bundle"))
     loose = items.where(is_loose).withColumn("bundle", F.col("item"))
@@ -120,11 +122,10 @@ def _shard_items(items: DataFrame, n_shards: int, block_items: int, level: int =
 
 
 def _differenced(items: DataFrame, n_parts: int) -> DataFrame:
-    typed = items.select("item", "size", F.col("block").cast("long").alias("block"))
-    schema = "item long, size long, block long, part int"
+    schema = "item long, size long, block int, part int"
 
     def split(block: pa.Table) -> pa.Table:
         block = block.sort_by("item")
         return block.append_column("part", pa.array(difference(block["size"].to_pylist(), n_parts)))
 
-    return typed.groupBy("block").applyInArrow(split, schema)
+    return items.select("item", "size", "block").groupBy("block").applyInArrow(split, schema)
