@@ -9,6 +9,7 @@ every page. A reader who filters on doc_id decodes only the pages that match, an
 for counts or positions never touches the ids.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.corpus import one_per_id, texts_of
 from earshot.llm.tokens import Vocabulary, encode_batches
+from earshot.operators.sizing import parallelism
 from earshot.sources import files
 
 _TOKENS = "doc_id long, n_tokens long, part int, part_start long, token_ids array<int>"
@@ -28,12 +30,16 @@ _PARTS = "part int, first_doc_id long, last_doc_id long, n_documents long, token
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are encoded: ids by `dictionary` or `delta`, and the sizes of their units."""
+    """How the files are encoded: ids by `dictionary` or `delta`, and the sizes of their units.
+
+    A file holds the ids of at most about `file_text_bytes` of text.
+    """
 
     encoding: str = "dictionary"
     row_group_bytes: int = 8 << 20
     page_bytes: int = 256 << 10
     page_documents: int = 256
+    file_text_bytes: int = 512 << 20
 
     def options(self) -> dict[str, str]:
         """The same, as settings of Spark's Parquet writer."""
@@ -64,12 +70,12 @@ def write_tokens(
     table gives a folder without documents. An existing folder is an error, and `parts` is written
     last, so a folder whose job failed cannot be read. A very long text is still one row.
     """
-    ordered = (
-        texts_of(one_per_id(docs))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .withColumn("part", F.spark_partition_id())
-    )
+    texts = texts_of(one_per_id(docs))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    needed = math.ceil(size / layout.file_text_bytes)
+    ranges = [needed] if needed > parallelism(docs.sparkSession) else []
+    ordered = texts.repartitionByRange(*ranges, "doc_id").sortWithinPartitions("doc_id")
+    ordered = ordered.withColumn("part", F.spark_partition_id())
     encoded = ordered.mapInArrow(partial(_encode_part, vocabulary), _TOKENS)
     encoded.write.options(**layout.options()).parquet(files.child(path, "tokens"))
     sizes = _table(docs.sparkSession, path, "tokens", _TOKENS).groupBy("part").agg(

@@ -107,3 +107,12 @@ def test_the_query_on_the_sample(spark, sample, sample_texts):
         queries.stored_tokens(spark, sample),
         [(i, start, len(ids), checksum(ids)) for (i, ids), start in zip(expected.items(), starts)],
     )
+
+
+def test_the_number_of_files_grows_with_the_text(spark, vocabularies, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.llm.token_files.parallelism", lambda spark: 8)
+    docs = frame(spark, [(i, "x" * 99) for i in range(400)])
+    write_tokens(docs, vocabularies[NAMES[1]], str(tmp_path), Layout(file_text_bytes=2_000))
+    assert len(list((tmp_path / "tokens").glob("part-*"))) == 20
+    found = sorted(rows(read_tokens(spark, str(tmp_path))))
+    assert [row[1] for row in found] == [i * found[0][2] for i in range(400)]
