@@ -22,7 +22,8 @@ _BLANKED[list(string.punctuation.encode())] = ord(" ")
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between white space, and for each the number of the text that it is in."""
-    lists = pc.utf8_split_whitespace(texts)
+    # After trailing white space Arrow looks past the buffer, and may leave it on the last word.
+    lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
     words = lists.flatten()
     rows = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
     filled = pc.binary_length(words).to_numpy() > 0
