@@ -102,20 +102,38 @@ def _sketches(texts: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
 def _candidates(
     texts: DataFrame, representatives: DataFrame, forest: Forest
 ) -> tuple[DataFrame, DataFrame]:
-    """The representatives that share a node, with their `prefix`, `nodes` and `leader`; and sets.
+    """The `_families` with each member's `prefix` and all `nodes` down to it; and their sets.
 
-    A document's leader, which names its family, is the first one within two nodes' distance. The
-    second table has the different `shingles` of these documents; no other text is shuffled.
+    The second table has the different `shingles` of these documents; no other text is shuffled.
     """
+    prefix, nodes = F.lit(forest.sure_prefix()), F.col("nodes")
+    for shorter, neighbours in forest.shorter_prefixes().items():
+        goes_on = F.col("neighbours") > neighbours
+        prefix = F.when(goes_on, shorter).otherwise(prefix)
+        nodes = F.concat(nodes, F.when(goes_on, _nodes(forest, shorter)).otherwise(F.array()))
+    members = _families(representatives, forest).join(representatives.drop("content"), "doc_id")
+    members = store(members.withColumns({"prefix": prefix, "nodes": nodes}), "members")
+    wanted = texts.where(may_be_in(members.select("doc_id")))
+    sets = wanted.mapInArrow(partial(_add_shingles, forest), "doc_id long, shingles binary")
+    return members, store(sets, "shingle-sets")
+
+
+def _nodes(forest: Forest, prefix: int) -> Column:
+    """A name for the node of each tree that the first `prefix` labels of `signature` lead to."""
+    size = LABEL_TYPE.itemsize
+    starts = range(1, forest.trees * forest.depth * size, forest.depth * size)
+    nodes = (f"xxhash64({at}, substring(signature, {at}, {prefix * size}))" for at in starts)
+    return F.expr(f"array({', '.join(nodes)})")
 
-    def nodes_at(prefix: int) -> Column:
-        size = LABEL_TYPE.itemsize
-        starts = range(1, forest.trees * forest.depth * size, forest.depth * size)
-        nodes = (f"xxhash64({at}, substring(signature, {at}, {prefix * size}))" for at in starts)
-        return F.expr(f"array({', '.join(nodes)})")
 
-    sure = forest.sure_prefix()
-    leaves = representatives.select("doc_id", F.explode(nodes_at(sure)).alias("node"))
+def _families(representatives: DataFrame, forest: Forest) -> DataFrame:
+    """(doc_id, leader, neighbours, nodes) for those that share nodes at the sure prefix.
+
+    A document's leader, which names its family, is the first one within two nodes' distance. The
+    second step brings in the few stragglers of a large group, which would each found a family.
+    """
+    sure_nodes = F.explode(_nodes(forest, forest.sure_prefix())).alias("node")
+    leaves = representatives.select("doc_id", sure_nodes)
     forks = leaves.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     shared = join_skewed(leaves, store(forks.where(F.col("size") > 1), "forks"), "node")
     members = shared.groupBy("doc_id").agg(
@@ -123,20 +141,14 @@ def _candidates(
         (F.max("size") - 1).alias("neighbours"),
         F.collect_list("node").alias("nodes"),
     )
-    prefix, nodes = F.lit(sure), F.col("nodes")
-    for shorter, neighbours in forest.shorter_prefixes().items():
-        goes_on = F.col("neighbours") > neighbours
-        prefix = F.when(goes_on, shorter).otherwise(prefix)
-        nodes = F.concat(nodes, F.when(goes_on, nodes_at(shorter)).otherwise(F.array()))
-    members = members.join(representatives.drop("content"), "doc_id")
-    members = store(members.withColumns({"prefix": prefix, "nodes": nodes}), "members")
+    members = store(members, "neighbours")
     leaves = members.select("doc_id", "leader", F.explode("nodes").alias("node"))
-    firsts = store(leaves.groupBy("node").agg(F.min("leader").alias("first")), "first-leaders")
-    leaders = join_skewed(leaves, firsts, "node").groupBy("doc_id")
-    leaders = store(leaders.agg(F.min("first").alias("leader")), "leaders")
-    wanted = texts.where(may_be_in(members.select("doc_id")))
-    sets = wanted.mapInArrow(partial(_add_shingles, forest), "doc_id long, shingles binary")
-    return members.drop("leader").join(leaders, "doc_id"), store(sets, "shingle-sets")
+    led = leaves.groupBy("node").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
+    contested = store(led.where(F.col("first") < F.col("last")), "contested-nodes")
+    stragglers = join_skewed(leaves, contested, "node").where(F.col("first") < F.col("leader"))
+    moves = stragglers.groupBy("doc_id").agg(F.min("first").alias("first"))
+    moved = members.join(moves, "doc_id", "left")
+    return moved.withColumn("leader", F.coalesce("first", "leader")).drop("first")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
