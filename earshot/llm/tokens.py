@@ -19,8 +19,9 @@ from earshot.llm.batches import byte_buffers, from_buffers, offsets_of, ranges,
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-# An encoder that knows more words than this forgets half of them.
-MAX_REMEMBERED_WORDS = 1 << 20
+# An encoder that knows more words than this forgets half of them. With a slice's new words it
+# thus stays below 2**20, from where Arrow's hash table takes four times the memory.
+MAX_REMEMBERED_WORDS = 3 << 18
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_TEXT, _TEXTS_PER_CALL = 64, 64
 _BREAKS = np.isin(np.arange(256), list(f" {string.punctuation}".encode()))
@@ -108,6 +109,7 @@ def encode_batches(
     """
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
         ids, bounds = vocabulary.encoder().encode(batch["text"])
+        pa.default_memory_pool().release_unused()
         yield batch, np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
 
 
