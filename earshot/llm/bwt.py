@@ -49,6 +49,31 @@ def transform(symbols: np.ndarray) -> Transform:
     return Transform(symbols[order - 1], order.astype(np.int32), common)
 
 
+def pack(shard: Transform, depth: int) -> tuple[bytes, bytes]:
+    """`before` and `common`, up to `depth`, in the narrowest integers: usually a byte for each."""
+    columns = shard.before, np.minimum(shard.common, depth)
+    return tuple(values.astype(np.min_scalar_type(values.max())).tobytes() for values in columns)
+
+
+def unpack(before: bytes, common: bytes, sizes: np.ndarray) -> Transform:
+    """The transform that was packed, given the `sizes` of its strings without their ends.
+
+    Positions need not travel. The first rows are the ends of the strings, in order, and from there
+    the last-to-first mapping walks back through all strings at once.
+    """
+    at = np.cumsum(sizes + 1) - 1
+    size = int(at[-1]) + 1
+    before, common = (np.frombuffer(data, f"u{len(data) // size}") for data in (before, common))
+    longer, position = np.empty(size, np.int64), np.empty(size, np.int32)
+    longer[np.argsort(before, kind="stable")] = np.arange(size)
+    rows = np.arange(len(sizes))
+    while len(rows):
+        position[rows] = at
+        goes_on = before[rows] != 0
+        rows, at = longer[rows[goes_on]], at[goes_on] - 1
+    return Transform(before, position, common.astype(np.int32))
+
+
 def merge(shards: Sequence[Transform], depth: int) -> Transform:
     """The transform of all shards' strings, sorted by the first `depth` symbols of each suffix.
 

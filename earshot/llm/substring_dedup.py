@@ -2,9 +2,9 @@
 
 One suffix array of a whole corpus fits no task, so the corpus is first dealt out by content. Each
 window of `length` bytes has an anchor, the stretch within it that hashes lowest, and neighbouring
-windows with the same anchor form a fragment. Equal windows have equal anchors and meet in one task.
-There the fragments are cut into shards, each shard gets a Burrows-Wheeler transform, and the merge
-of the transforms (`bwt.merge`) yields the intervals of suffixes that share `length` bytes.
+windows with the same anchor form a fragment. Equal windows have equal anchors, so only fragments
+with the same anchor have to meet. `shard_merge` finds the repeats among those: some tasks build
+Burrows-Wheeler transforms of shards, and others merge them.
 
 Three steps keep this small, and none loses a match. A fragment whose anchor occurs once is never
 shuffled. Equal fragments travel as one, at their earliest position. The fragments of a crowded
@@ -20,26 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import (
-    byte_buffers,
-    changes,
-    offsets_of,
-    ranges,
-    run_starts,
-    slices,
-    whole_groups,
-)
-from earshot.llm.bwt import later_positions, merge, transform
+from earshot.llm.batches import byte_buffers, changes, offsets_of, run_starts, slices
 from earshot.llm.corpus import attach, bind, one_per_id, store, store_outcome, texts_of
+from earshot.llm.shard_merge import SHARDS_PER_MERGE, later_windows, shard_transforms
 from earshot.llm.words import eight_bytes, mix, window_hashes
-from earshot.operators.sizing import parallelism
 from earshot.operators.skew import join_skewed
 
 # Windows hashed in one go, few enough for the arrays to stay in the processor's cache.
 _SCAN_WINDOWS = 1 << 16
 _POSITION_BITS = 20
 _ANCHORED = "doc_id long, start int, size int, anchor long, places int"
-_SHARDS_PER_MERGE = 4
 
 
 def dedup_substrings(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 17) -> DataFrame:
@@ -93,17 +83,12 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
         ),
     )
     fragments = _earliest(texts.join(suspects, "doc_id").select("doc_id", F.inline(cut)))
-    groups = _bounded_groups(fragments, length, anchor_sizes[1:], shard_bytes * _SHARDS_PER_MERGE)
-    find_firsts = partial(_first_windows, length, shard_bytes)
-    firsts = (
-        groups.repartition(parallelism(texts.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(find_firsts, "doc_id long, start int, stop int")
-    )
-    windows = suspects.select("doc_id", F.inline("fragments")).select(
-        "doc_id", "start", (F.col("start") + F.col("size") - length + 1).alias("stop")
-    )
-    return store(_covered_bytes(windows, firsts, length), "repeated-spans")
+    groups = _bounded_groups(fragments, length, anchor_sizes[1:], shard_bytes * SHARDS_PER_MERGE)
+    later = later_windows(shard_transforms(groups, length, shard_bytes), length)
+    windows = "doc_id", "start", (F.col("start") + F.col("size") - length + 1).alias("stop")
+    # A suspect window goes if an earlier fragment stood in for its own, or if the merge says so.
+    counted = suspects.select("doc_id", F.inline("fragments")).select(*windows).union(later)
+    return store(_covered_bytes(counted, groups.select(*windows), length), "repeated-spans")
 
 
 def _shared_fragments(contents: DataFrame, length: int, anchor_size: int) -> DataFrame:
@@ -118,7 +103,7 @@ def _shared_fragments(contents: DataFrame, length: int, anchor_size: int) -> Dat
 
 def _earliest(fragments: DataFrame) -> DataFrame:
     """Each different fragment once, at its earliest position."""
-    first = F.min(F.struct("doc_id", "start", "places")).alias("first")
+    first = F.min(F.struct("doc_id", "start", "size", "places")).alias("first")
     distinct = fragments.groupBy("anchor", "bytes").agg(first)
     return store(distinct.select("anchor", "bytes", "first.*"), "fragments")
 
@@ -141,8 +126,8 @@ def _bounded_groups(
     return reduce(DataFrame.unionByName, settled, fragments)
 
 
-def _covered_bytes(windows: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, removed_spans): the bytes under those `windows` that are not among the `firsts`."""
+def _covered_bytes(counted: DataFrame, spared: DataFrame, length: int) -> DataFrame:
+    """(doc_id, removed_spans): the bytes under windows in more runs of `counted` than `spared`."""
 
     def steps(runs: DataFrame, sign: int) -> DataFrame:
         ends = F.stack(F.lit(2), "start", F.lit(sign), "stop", F.lit(-sign))
@@ -164,7 +149,7 @@ def _covered_bytes(windows: DataFrame, firsts: DataFrame, length: int) -> DataFr
 
         return bind(F.filter(edges, is_real), paired)
 
-    net = steps(windows, 1).union(steps(firsts, -1)).groupBy("doc_id", "offset").sum("step")
+    net = steps(counted, 1).union(steps(spared, -1)).groupBy("doc_id", "offset").sum("step")
     edges = F.sort_array(F.collect_list("offset")).alias("edges")
     per_document = net.where(F.col("sum(step)") != 0).groupBy("doc_id").agg(edges)
     return per_document.select("doc_id", bind(F.col("edges"), spans).alias("removed_spans"))
@@ -232,42 +217,3 @@ def _fragments(
     heads = run_starts(rows, anchors, (starts - offsets[rows]) // limit)
     sizes = np.diff(offsets_of(counts)[heads], append=counts.sum()) + length - 1
     return rows[heads], starts[heads], sizes, anchors[heads], np.diff(heads, append=len(starts))
-
-
-def _first_windows(
-    length: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, stop): the runs of windows that start nowhere earlier."""
-    for batch in whole_groups(slices(batches, "bytes", shard_bytes * _SHARDS_PER_MERGE), "anchor"):
-        ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
-        data, offsets = byte_buffers(batch["bytes"])
-        sizes = np.diff(offsets)
-        groups = run_starts(batch["anchor"].to_numpy())
-        places = np.add.reduceat(batch["places"].to_numpy(), groups)
-        alone = np.repeat(places == 1, np.diff(groups, append=len(ids)))
-        yield _runs(ids[alone], starts[alone], sizes[alone] - length + 1)
-        if alone.all():
-            continue
-
-        # In corpus order, the earliest of equal windows is the one at the smallest position.
-        order = np.lexsort((starts, ids))
-        order = order[~alone[order]]
-        bounds = offsets_of(sizes[order] + 1)
-        symbols = np.zeros(bounds[-1], np.uint16)
-        copied = data[ranges(offsets[order], sizes[order])]
-        symbols[ranges(bounds[:-1], sizes[order])] = copied + np.uint16(1)
-        cuts = bounds[run_starts(bounds[:-1] // shard_bytes)][1:]
-        merged = merge([transform(shard) for shard in np.split(symbols, cuts)], length)
-
-        is_first = np.zeros(len(symbols), bool)
-        is_first[ranges(bounds[:-1], sizes[order] - length + 1)] = True
-        is_first[later_positions(merged, length)] = False
-        edges = np.flatnonzero(np.diff(is_first, prepend=False))
-        owner = np.searchsorted(bounds, edges[::2], "right") - 1
-        inside = edges[::2] - bounds[owner]
-        yield _runs(ids[order[owner]], starts[order[owner]] + inside, edges[1::2] - edges[::2])
-
-
-def _runs(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    stops = (starts + counts).astype(np.int32)
-    return pa.record_batch({"doc_id": ids, "start": starts.astype(np.int32), "stop": stops})

@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from earshot.llm import queries, substring_dedup
-from earshot.llm.bwt import merge, transform
+from earshot.llm.bwt import merge, pack, transform, unpack
+from earshot.llm.corpus import store
+from earshot.llm.shard_merge import SHARDS_PER_MERGE, later_windows, shard_transforms
 from earshot.llm.substring_dedup import dedup_substrings
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import frame, odd_rows, prose
@@ -56,6 +59,29 @@ def test_the_merge_equals_sorting_all_suffixes(shards, depth):
     assert merged.before.tolist() == [symbols[start - 1] for start in merged.position]
 
 
+@given(st.lists(st.lists(st.sampled_from([1, 2, 256]), max_size=12), min_size=1, max_size=5))
+def test_a_packed_transform_gets_its_positions_back(strings):
+    shard = transform(np.array([s for string in strings for s in (*string, 0)], np.uint16))
+    restored = unpack(*pack(shard, 5), np.array([len(string) for string in strings]))
+    assert restored.before.tolist() == shard.before.tolist()
+    assert restored.position.tolist() == shard.position.tolist()
+    assert restored.common.tolist() == np.minimum(shard.common, 5).tolist()
+
+
+def test_lots_are_bounded_and_merge_what_different_tasks_built(spark):
+    # Ten documents in a row share an anchor and 32 bytes; the last one has an anchor to itself.
+    content = "binary(concat(id % 10, md5(string(id div 10)), id % 10)) AS bytes"
+    columns = "id AS doc_id", "7 AS start", "34 AS size", "id div 10 AS anchor", "1 AS places"
+    fragments = store(spark.range(2_001).selectExpr(content, *columns), "fragments")
+    built = shard_transforms(fragments, 32, shard_bytes=500)
+    built = store(built.withColumn("task", F.spark_partition_id()), "transforms")
+    held, sent = F.sum(F.size("fragments")), F.sum(F.length("before") + F.length("common"))
+    _, tasks, held, sent = zip(*rows(built.groupBy("lot").agg(F.countDistinct("task"), held, sent)))
+    assert sum(held) == 2_000 and sum(sent) == 2 * 35 * 2_000
+    assert 34 * max(held) <= SHARDS_PER_MERGE * 500 + 340 and np.median(tasks) >= 3
+    assert_same_rows(later_windows(built, 32), [(i, 8, 9) for i in range(2_000) if i % 10])
+
+
 def test_planted_passages_and_odd_rows(spark):
     draw = random.Random(1)
     passage, line = prose(draw, 80), "é" * 49
