@@ -1,11 +1,33 @@
 """Shannon entropy of sliding windows, and the stretches of strings in which it is high."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
 from earshot.llm.batches import changes, offsets_of
 
 # Running sums are kept as whole multiples of this, so that no rounding error builds up.
 _UNIT = 2.0**-24
+# Windows measured in one go, so that an embedded file of any size needs only a few megabytes.
+_WINDOWS_AT_ONCE = 1 << 16
+
+
+class _Stretches(NamedTuple):
+    """Stretches of high entropy, in the order in which they lie in the candidates."""
+
+    owners: np.ndarray  # the candidate that each one is in
+    firsts: np.ndarray  # where its first window starts, with all candidates end to end
+    lasts: np.ndarray  # and where its last one does
+    peaks: np.ndarray
+
+    def joined(self, window: int) -> "_Stretches":
+        """The same, with those of a candidate that are less than a window apart made one."""
+        opens = changes(self.owners)
+        opens[1:] |= self.firsts[1:] - self.lasts[:-1] >= 2 * window
+        heads = np.flatnonzero(opens)
+        lasts, peaks = (np.maximum.reduceat(values, heads) for values in (self.lasts, self.peaks))
+        return _Stretches(self.owners[heads], self.firsts[heads], lasts, peaks)
 
 
 def window_entropies(symbols: np.ndarray, window: int) -> np.ndarray:
@@ -38,18 +60,26 @@ def random_stretches(
     is shorter than a window, for it cannot be judged on its own.
     """
     bounds = offsets_of(np.array([len(candidate) for candidate in candidates], np.int64))
-    symbols = np.frombuffer("".join(candidates).encode("utf-32-le"), "<u4")
-    bits = window_entropies(symbols, window)
-    starts = np.flatnonzero(bits >= min_bits)
-    owners = np.searchsorted(bounds, starts, "right") - 1
-    inside = starts + window <= bounds[owners + 1]
-    starts, owners = starts[inside], owners[inside]
-    if not len(starts):
+    pieces = list(_stretches_by_piece("".join(candidates), bounds, window, min_bits))
+    if not pieces:
         return []
-    firsts = np.flatnonzero(changes(owners) | (np.diff(starts, prepend=0) >= 2 * window))
-    peaks, owners = np.maximum.reduceat(bits[starts], firsts), owners[firsts]
-    ends = np.maximum.reduceat(starts, firsts) + window - bounds[owners]
-    starts, lengths = starts[firsts] - bounds[owners], np.diff(bounds)[owners]
+    owners, firsts, lasts, peaks = _Stretches(*map(np.concatenate, zip(*pieces))).joined(window)
+    starts, ends = firsts - bounds[owners], lasts + window - bounds[owners]
+    lengths = np.diff(bounds)[owners]
     starts = np.where(starts < window, 0, starts)
     ends = np.where(lengths - ends < window, lengths, ends)
     return list(zip(*(column.tolist() for column in (owners, starts, ends, peaks))))
+
+
+def _stretches_by_piece(
+    text: str, bounds: np.ndarray, window: int, min_bits: float
+) -> Iterator[_Stretches]:
+    for skipped in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
+        piece = text[skipped : skipped + _WINDOWS_AT_ONCE + window - 1]
+        bits = window_entropies(np.frombuffer(piece.encode("utf-32-le"), "<u4"), window)
+        starts = skipped + np.flatnonzero(bits >= min_bits)
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        inside = starts + window <= bounds[owners + 1]
+        starts, owners = starts[inside], owners[inside]
+        if len(starts):
+            yield _Stretches(owners, starts, starts, bits[starts - skipped]).joined(window)

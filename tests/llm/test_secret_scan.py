@@ -5,6 +5,7 @@ import math
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,25 @@ def test_running_counts_give_the_entropy_of_every_window(symbols, window):
     assert found.tolist() == pytest.approx(expected, abs=1e-6)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aaabcd", max_size=50), max_size=5), st.integers(1, 9))
+def test_measuring_piece_by_piece_changes_no_stretch(candidates, at_once):
+    whole = random_stretches(candidates, 4, 1.5)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("earshot.llm.entropy._WINDOWS_AT_ONCE", at_once)
+        assert random_stretches(candidates, 4, 1.5) == whole
+
+
+def test_an_embedded_file_is_one_stretch_and_needs_little_memory():
+    embedded = random.Random(0).randbytes(2_000_000).hex()
+    tracemalloc.start()
+    found = random_stretches([embedded], 24, 3.0)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [stretch[:3] for stretch in found] == [(0, 0, len(embedded))]
+    assert peak_bytes < 10_000_000
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("aaaabcd", min_size=4, max_size=40), max_size=4))
 def test_stretches_are_the_passing_windows_with_short_gaps_filled(candidates):
