@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from earshot.concurrency import run_each
 from earshot.functions.vectors import flatten, to_lists, to_matrix
 from earshot.model import Settings
+from earshot.operators.layouts import PairLayouts
 from earshot.operators.routing import RoutedPairs
-from earshot.operators.sizing import spread, task_count
+from earshot.operators.sizing import task_count
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
 
@@ -77,21 +77,21 @@ def with_solutions(
 
 
 def alternate(
-    pairs: DataFrame, start: DataFrame, settings: Settings
+    layouts: PairLayouts, start: DataFrame, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """User and artist factors, in double precision, after solving each side in turn.
 
-    `pairs` is a written table of distinct (user_id, artist_id, play_cnt), and `start` has the
-    (artist_id, features) of exactly its artists.
+    `start` has the (artist_id, features) of exactly the artists of the pairs.
     """
     most_artists = MAX_HELD_TERMS // _term_count(settings.rank)
     head = start.limit(most_artists + 1).toArrow()
     if not head.num_rows:
         return start.withColumnRenamed("artist_id", "user_id"), start
     if head.num_rows <= most_artists:
-        return _alternate_with_artists_held(pairs, head.sort_by("artist_id"), settings)
-    sides = [("user_id", "artist_id"), ("artist_id", "user_id")]
-    by_user, by_artist = run_each(pairs.sparkSession, lambda ids: RoutedPairs(pairs, *ids), sides)
+        return _alternate_with_artists_held(
+            layouts.histories(), head.sort_by("artist_id"), settings
+        )
+    by_user, by_artist = layouts.routes()
     artists = start
     for _ in range(settings.iterations):
         artists = materialize(artists, "artist-factors")
@@ -121,14 +121,9 @@ def solve_routed(pairs: RoutedPairs, partners: DataFrame, settings: Settings) ->
 
 
 def _alternate_with_artists_held(
-    pairs: DataFrame, start: pa.Table, settings: Settings
+    histories: DataFrame, start: pa.Table, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """One pass per iteration: a task solves its users, then adds them to the artists' terms."""
-    plays = F.collect_list(F.struct("artist_id", "play_cnt")).alias("plays")
-    histories = spread(pairs, "user_id").groupBy("user_id").agg(plays)
-    histories = materialize(
-        histories.select("user_id", "plays.artist_id", "plays.play_cnt"), "histories"
-    )
     artist_ids = start["artist_id"].to_numpy()
     artists = to_matrix(start["features"])
     # A shuffle adds up the tasks' terms only if all of them together would be too many to hold.
@@ -144,7 +139,7 @@ def _alternate_with_artists_held(
 
     return (
         histories.mapInArrow(solve_users, "user_id bigint, features array<double>"),
-        pairs.sparkSession.createDataFrame(
+        histories.sparkSession.createDataFrame(
             pa.table({"artist_id": artist_ids, "features": to_lists(artists)})
         ),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.model import FactorModel, Settings
 from earshot.operators.dictionary import user_dictionary
+from earshot.operators.layouts import PairLayouts
 from earshot.operators.least_squares import alternate, solve_vectors
 from earshot.operators.plays import credits_of, play_counts
 from earshot.operators.skew import repeat_rows
@@ -17,6 +18,22 @@ from earshot.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 
+class Trainer:
+    """Fits models as `train_als` does, but lays the pairs out only once for all of them."""
+
+    def __init__(self, users: DataFrame, pairs: DataFrame):
+        self._users, self._layouts = users, PairLayouts(pairs)
+
+    def fit(self, settings: Settings) -> FactorModel:
+        """The model for `settings`. Several threads may call this at once."""
+        logger.info("training: %s", settings)
+        sides = alternate(self._layouts, _random_start(self._layouts.pairs, settings), settings)
+        user_factors, artist_factors = (
+            side.withColumn("features", F.col("features").cast("array<float>")) for side in sides
+        )
+        return FactorModel(self._users, user_factors, artist_factors, settings)
+
+
 def encoded_play_counts(
     activity: DataFrame, song_artist: DataFrame, need_times: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -38,12 +55,7 @@ def train_als(users: DataFrame, pairs: DataFrame, settings: Settings = Settings(
     The random start depends only on the seed and the artists' ids, and `alternate` works from the
     counts at every size. So one seed gives one model, up to rounding, on any cluster.
     """
-    logger.info("training: %s", settings)
-    sides = alternate(pairs, _random_start(pairs, settings), settings)
-    user_factors, artist_factors = (
-        side.withColumn("features", F.col("features").cast("array<float>")) for side in sides
-    )
-    return FactorModel(users, user_factors, artist_factors, settings)
+    return Trainer(users, pairs).fit(settings)
 
 
 def warm_start(
@@ -53,7 +65,7 @@ def warm_start(
     artists = pairs.select("artist_id").distinct().join(artist_factors, "artist_id", "left")
     saved, zeros = F.col("features").cast("array<double>"), F.lit([0.0] * settings.rank)
     start = artists.withColumn("features", F.coalesce(saved, zeros))
-    return FactorModel(users, *alternate(pairs, start, settings), settings)
+    return FactorModel(users, *alternate(PairLayouts(pairs), start, settings), settings)
 
 
 def fold_in(model: FactorModel, activity: DataFrame, song_artist: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from earshot.concurrency import run_each
 from earshot.model import PREFERENCE_SETTINGS, Settings
-from earshot.operators import training
+from earshot.operators import layouts, least_squares, training
 from earshot.operators.holdout import time_quantile
 from earshot.operators.least_squares import solve_routed, solve_vectors
 from earshot.operators.propensity import click_propensity
@@ -181,6 +183,23 @@ def test_a_routed_iteration_moves_neither_pairs_nor_routes(spark, large_scale):
     assert max(row.n for row in sizes.collect()) < 9_000 / 10
 
 
+def test_models_trained_side_by_side_share_their_layouts(spark, monkeypatch):
+    # The 20 artists are held in memory up to rank 2, and routed from rank 3 on.
+    monkeypatch.setattr(least_squares, "MAX_HELD_TERMS", 150)
+    columns = "id div 3 AS user_id", "id * 7 % 20 AS artist_id", "1 + id % 4 AS play_cnt"
+    pairs = materialize(spark.range(300).selectExpr(*columns), "pairs")
+    users = spark.range(100).selectExpr("id AS user_id", "string(id) AS user_key")
+    grid = [replace(PREFERENCE_SETTINGS, rank=rank, iterations=1) for rank in (1, 2, 3, 4)]
+    alone = run_each(spark, lambda settings: training.train_als(users, pairs, settings), grid)
+    for name in ("_histories", "_routes"):
+        monkeypatch.setattr(layouts, name, Mock(wraps=getattr(layouts, name)))
+    together = run_each(spark, training.Trainer(users, pairs).fit, grid)
+    assert (layouts._histories.call_count, layouts._routes.call_count) == (1, 1)
+    for shared, own in zip(together, alone):
+        assert_same_rows(shared.artist_factors, own.artist_factors)
+        assert_same_rows(shared.user_factors, own.user_factors)
+
+
 def test_a_seed_decides_the_model(spark, tmp_path):
     folder = datasets.write_csv_folders(tmp_path, datasets.HAND_SIZED)
 
