@@ -30,9 +30,9 @@ KNOWN_SHAPES = [
 ]
 # Each text with the kinds and contents of its spans.
 CASES = [
-    ("😀é PassWord' = 'hunter22' é", [("assign", "hunter22")]),
+    ("😀é PassWord' = 'hunter22' é", [("assign", "PassWord' = 'hunter22")]),
     ("token=token =longenough, secret: short, \u017fecret=abcdefg, to\u212aen=abcdefg", []),
-    (f"apikey:{HEX}", [("assign", HEX), ("hex", HEX)]),
+    (f"apikey:{HEX}", [("assign", f"apikey:{HEX}"), ("hex", HEX)]),
     (f"id {ACCESS} and {ACCESS[:-1]}.", [("access", ACCESS)]),
     (f"語 bearer {KEY}==", [("entropy_base64", KEY)]),
     (f"sum {HEX.upper()}", [("entropy_hex", HEX.upper())]),
@@ -54,7 +54,7 @@ def entropy(window) -> float:
 
 def known_shapes(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in KNOWN_SHAPES
         for match in pattern.finditer(text or "")
         if len(match.group(group)) >= least
@@ -111,6 +111,14 @@ def test_planted_secrets(spark):
     assert contents(spark, [text for text, _ in CASES]) == [spans for _, spans in CASES]
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_judged_by_its_value(spark, tmp_path):
+    docs = frame(spark, [(1, f'😀 API_KEY = "{HEX}", password=short')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:45,hex:13:45"
+    expected = (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert rows(queries.found_secrets(spark, str(tmp_path))) == [expected]
+
+
 def test_only_the_allow_list_excuses_harmless_strings_and_never_a_known_shape(spark):
     assert all(contents(spark, HARMLESS, Rules(shapes=(), allowed=())))
     assert not any(contents(spark, HARMLESS, Rules(shapes=())))
