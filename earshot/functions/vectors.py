@@ -4,6 +4,8 @@ Every dot product here is summed left to right in double precision. Spark and nu
 to the last bit, and equal vectors always tie, wherever they lie in a batch.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -48,3 +50,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of `batches` in tables of about `size` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

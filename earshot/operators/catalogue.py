@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earshot.functions.vectors import flatten, to_matrix
+from earshot.functions.vectors import flatten, regrouped, to_matrix
 from earshot.operators.sizing import spread
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
@@ -87,7 +87,7 @@ class Catalogue:
         artists, block_size = self._artists, USERS_PER_BLOCK
 
         def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _regrouped(batches, block_size):
+            for table in regrouped(batches, block_size):
                 yield from run(table, artists)
 
         return users.mapInArrow(scan_partition, schema)
@@ -150,16 +150,3 @@ def _runner(kernel: Kernel, schema: pa.Schema) -> Callable:
 def _block(rows: pa.Table, id_column: str) -> Block:
     rows = rows.sort_by(id_column)
     return Block(rows.drop_columns("features"), to_matrix(rows["features"]))
-
-
-def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The rows of `batches` in tables of about `size` rows."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= size:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if held:
-        yield pa.Table.from_batches(held)

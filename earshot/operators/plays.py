@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.bloom import may_be_in, may_meet
+from earshot.operators.codes import user_codes
 from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import join_and_reduce, join_skewed
 from earshot.sources.scratch import materialize
@@ -46,14 +47,17 @@ def count_by_artist(
     plays: DataFrame, song_artist: DataFrame, repeated_credits: bool = False
 ) -> DataFrame:
     """`plays` counted as `play_cnt` by artist and by all their columns but the song."""
-    return join_and_reduce(
-        plays.withColumn("play_cnt", F.lit(1)),
-        counted_credits(song_artist),
+    credits = counted_credits(song_artist)
+    codes = user_codes(plays, credits)
+    counts = join_and_reduce(
+        codes.encode(plays).withColumn("play_cnt", F.lit(1)),
+        credits,
         key="song_id",
         by=[*(name for name in plays.columns if name != "song_id"), "artist_id"],
         value="play_cnt",
         weight="credit_cnt" if repeated_credits else None,
     )
+    return codes.decode(counts)
 
 
 def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool = True) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_TASK_BYTES = 256 * 1024
 # This much compressed input still makes a hash table that one task can hold.
 MAX_HASHED_BYTES = 8 * 1024 * 1024
+# The rows of this much compressed input can all be groups of their own in one task's aggregation.
+MAX_GROUPED_BYTES = 8 * 1024 * 1024
+# From this size on an estimate only says that Spark does not know.
+_UNKNOWN_BYTES = 2**62
 
 
 def is_broadcastable(df: DataFrame) -> bool:
@@ -56,5 +60,13 @@ def spread(df: DataFrame, *keys: str, beside: DataFrame | None = None) -> DataFr
     return df.repartition(max(tasks, 1), *keys)
 
 
+def grouping_tasks(*tables: DataFrame) -> int:
+    """So many tasks that each one's share of `tables` is small enough to group in memory."""
+    size, wanted = sum(map(input_bytes, tables)), parallelism(tables[0].sparkSession)
+    if size >= _UNKNOWN_BYTES:
+        return wanted
+    return max(min(wanted, math.ceil(size / MIN_TASK_BYTES)), size // MAX_GROUPED_BYTES + 1)
+
+
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -3,12 +3,15 @@
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.vectors import regrouped
 from earshot.operators.sizing import (
+    grouping_tasks,
     input_bytes,
     is_broadcastable,
     is_hashable,
@@ -29,6 +32,8 @@ SAMPLE_BYTES = 16 * 1024 * 1024
 STREAM_SALTS = 8
 # The most copies of one row that a task makes in one go.
 MAX_COPIES = 100_000
+# The rows that a task holds at once to fold their copies.
+FOLDED_ROWS = 500_000
 
 
 def join_skewed(
@@ -38,6 +43,7 @@ def join_skewed(
     how: str = "inner",
     like: DataFrame | None = None,
     counts: DataFrame | None = None,
+    reduced: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Join `facts`, in which any `key` may be hot, to `lookup`; inner, left or left_semi.
 
@@ -48,6 +54,9 @@ def join_skewed(
     Hot keys are taken from `counts`, a table of (`key`, number of rows), if there is one. Else they
     are found in a sample of `like`, the raw table behind `facts`, or of `facts` itself, which is
     written down first if it would be costly to compute twice.
+
+    `reduced` gives aggregates for some columns of `facts`. Shuffled rows that agree in all other
+    columns are made one by them just before they meet the lookup, which takes no further shuffle.
     """
     if is_broadcastable(lookup):
         return facts.join(lookup, key, how)
@@ -63,6 +72,10 @@ def join_skewed(
     salted = facts.withColumn(
         "_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     )
+    if reduced:
+        dealt = salted.repartition(grouping_tasks(facts, lookup), key, "_salt")
+        groups = dealt.groupBy(*(name for name in salted.columns if name not in reduced))
+        salted = groups.agg(*(total.alias(name) for name, total in reduced.items()))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if is_hashable(lookup):
         copies = copies.hint("shuffle_hash")
@@ -81,19 +94,34 @@ def join_and_reduce(
 ) -> DataFrame:
     """(`by`, `value`): `join_skewed`, then the sum, minimum or maximum of `value` per group.
 
-    If the join has to shuffle, `facts` is reduced beforehand as well, so that no raw row is ever
-    shuffled and any number of copies travels as one row. Copies in `lookup` should come counted
-    too, in the column `weight`, which multiplies the value.
+    If the join has to shuffle, `facts` is reduced on both sides of that one shuffle as well, so
+    that copies travel and join as few rows. Copies in `lookup` should come counted too, in the
+    column `weight`, which multiplies the value.
     """
-    rows = facts
-    if not is_broadcastable(lookup):
-        others = (name for name in facts.columns if name != value)
-        rows = facts.groupBy(*others).agg(reducer(F.col(value)).alias(value))
+    rows = facts if is_broadcastable(lookup) else fold_copies(facts, value, reducer)
     weighted = F.col(value) * F.col(weight) if weight else F.col(value)
-    joined = join_skewed(rows, lookup, key, how, like=facts)
+    joined = join_skewed(rows, lookup, key, how, like=facts, reduced={value: reducer(F.col(value))})
     return joined.groupBy(*by).agg(reducer(weighted).alias(value))
 
 
+def fold_copies(
+    rows: DataFrame, value: str, reducer: Callable[[Column], Column] = F.sum
+) -> DataFrame:
+    """The sum, minimum or maximum of `value` over nearby rows that agree in all other columns.
+
+    Nothing is shuffled, so a group may still have a row for every `FOLDED_ROWS` of a task.
+    """
+    others, name = [column for column in rows.columns if column != value], reducer.__name__
+    schema = rows.groupBy(*others).agg(reducer(F.col(value)).alias(value)).schema.toNullable()
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in regrouped(batches, FOLDED_ROWS):
+            folded = table.group_by(others, use_threads=False).aggregate([(value, name)])
+            yield from folded.rename_columns({f"{value}_{name}": value}).to_batches()
+
+    return rows.mapInArrow(fold, schema)
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Undo a count: each row as often as its positive column `times` says, without that column.
 

@@ -21,6 +21,11 @@ class Run:
         firsts = (_first(path, "Exchange") for path in self._scans(folder))
         return sum(_metric(node, "shuffleRecordsWritten") for node in firsts if node)
 
+    def bytes_shuffled(self) -> int:
+        """The size, before compression, of the rows of all shuffles."""
+        nodes = {node.id(): node for path in self._paths for node in path}.values()
+        return sum(_metric(node, "dataSize") for node in nodes if node.nodeName() == "Exchange")
+
     def stays_in_place(self, folder: str, until: str = "Join") -> bool:
         """Whether `folder` is scanned, and reaches a step named like `until` unshuffled."""
         steps = [_first(path, "Exchange", until) for path in self._scans(folder)]
@@ -35,6 +40,16 @@ class Run:
         return [p for p in scans if folder in p[0].relation().location().rootPaths().toString()]
 
 
+def hash_shuffles(df: DataFrame) -> list[dict[str, str]]:
+    """The columns and their types in each shuffle by hash that is planned for `df`."""
+    paths = _paths(df._jdf.queryExecution().executedPlan())
+    return [
+        {field.name(): field.dataType().simpleString() for field in node.schema().fields()}
+        for node in {node.id(): node for path in paths for node in path}.values()
+        if node.nodeName() == "Exchange" and node.outputPartitioning().toString().startswith("hash")
+    ]
+
+
 def _paths(node) -> Iterator[list]:
     """The steps from each leaf up to `node`."""
     if node.nodeName() == "AdaptiveSparkPlan":
