@@ -62,3 +62,17 @@ def test_copies_are_folded_before_the_one_shuffle_to_the_lookup(spark, large_sca
     assert sum({"key", "who"} <= columns.keys() for columns in hash_shuffles(reduced)) == 1
     run = Run(reduced)
     assert run.rows == [(0, 900)] and run.rows_shuffled("copies") <= 6
+
+
+def test_an_artist_with_one_listener_travels_as_that_listener(spark, monkeypatch):
+    pairs = spark.range(2_000).selectExpr("id div 2 user_id", "id artist_id", "1L play_cnt")
+    pairs, added, sizes = materialize(pairs, "pairs"), least_squares.added_terms, []
+
+    def measured(*args):
+        sizes.append(Run(added(*args)).bytes_shuffled())
+        return added(*args)
+
+    monkeypatch.setattr(least_squares, "added_terms", measured)
+    monkeypatch.setattr(least_squares, "MAX_HELD_TERMS", 2_000 * 66)
+    training.train_als(pairs, pairs, Settings(rank=10, iterations=1))
+    assert 0 < sizes[0] < 2_000 * 66 * 8 / 3
