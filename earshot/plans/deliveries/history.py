@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.fields import parse_day
-from earshot.operators.plays import distinct_credits
-from earshot.operators.skew import join_skewed
+from earshot.operators.codes import user_codes
+from earshot.operators.plays import count_by_artist, distinct_credits, drop_incomplete
+from earshot.operators.skew import fold_copies, join_skewed
 from earshot.plans.deliveries.tables import summed_by
 from earshot.sources import feeds
 from earshot.sources.inputs import Inputs
@@ -54,17 +55,21 @@ def by_day(activity: DataFrame) -> DataFrame:
 
 
 def counted(activity: DataFrame, credits: DataFrame, sign: int = 1) -> dict[Table, DataFrame]:
-    """What the plays in `activity`, read once, add to each table of counts; or take, by sign -1."""
-    has_times = F.isnotnull("played_at") & F.isnotnull("play_date")
-    song = F.when(has_times, F.col("song_id")).alias("song_id")
-    plays = activity.where(F.isnotnull("user_key")).groupBy(song, "user_key")
-    plays = materialize(plays.agg((sign * F.count("*")).alias("play_cnt")), "song-plays")
-    complete = plays.where(F.isnotnull("song_id"))
-    credited = join_skewed(complete, distinct_credits(credits), "song_id")
+    """What the plays in `activity` add to each table of counts; or take, by sign -1.
+
+    The counts by song are almost as many as the plays. So they are made within the one shuffle that
+    puts them in their stored order, and the other counts start from the plays again.
+    """
+    users = activity.where(F.isnotnull("user_key")).groupBy("user_key")
+    users = materialize(users.agg((sign * F.count("*")).alias("play_cnt")), "user-plays")
+    plays = drop_incomplete(activity).select(*SONG_PLAYS.sort_by)
+    folded = fold_copies(plays.withColumn("play_cnt", F.lit(sign)), "play_cnt")
+    codes = user_codes(users, credits, distinct=True)
+    credited = codes.decode(count_by_artist(codes.encode(plays), credits))
     return {
-        SONG_PLAYS: complete,
-        USER_PLAYS: USER_PLAYS.merge(plays.drop("song_id")),
-        RESTATED_COUNTS: RESTATED_COUNTS.merge(credited.drop("song_id")),
+        SONG_PLAYS: SONG_PLAYS.merge(folded.repartitionByRange(*SONG_PLAYS.sort_by)),
+        USER_PLAYS: users,
+        RESTATED_COUNTS: credited.withColumn("play_cnt", sign * F.col("play_cnt")),
     }
 
 

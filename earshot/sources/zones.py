@@ -27,10 +27,11 @@ def small_pages() -> dict[str, int]:
 def write_sorted(rows: DataFrame, parent: str, name: str, order: Sequence[str]) -> None:
     """Write the new folder `name` below `parent`. The first column of `order` is the key.
 
-    The other columns of `order` spread a hot key over many tasks and files.
+    The other columns of `order` spread a hot key over many tasks and files. Rows that already lie
+    in ranges of `order` are not shuffled again.
     """
     path = files.child(parent, name, ROWS)
-    writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+    writer = rows.orderBy(*order).write
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **small_pages()).parquet(path)
     file = F.concat(F.lit(f"{name}/{ROWS}/"), "_metadata.file_name").alias("file")
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
