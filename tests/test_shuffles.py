@@ -20,6 +20,7 @@ from tests.metrics import Run, hash_shuffles
 QUERIES = all_queries()
 CODED = [
     "train_artist_model",
+    "apply_delivery",
     "retire_old_plays",
 ]
 
