@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.fields import parse_day, parse_epoch_seconds
+from earshot.operators.bloom import narrow
 from earshot.operators.clicks import (
     clicks_with_artists,
     distinct_links,
@@ -20,6 +21,7 @@ from earshot.operators.plays import (
     drop_incomplete,
     of_artists,
 )
+from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import join_and_reduce
 from earshot.sources.scratch import materialize
 
@@ -38,9 +40,16 @@ def favourite_artists(play_counts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def unmapped_songs(activity: DataFrame, song_artist: DataFrame) -> DataFrame:
-    """(song_id, reason, play_cnt, listener_cnt) for the played songs that have no artist."""
+    """(song_id, reason, play_cnt, listener_cnt) for the played songs that have no artist.
+
+    If the join has to shuffle, those songs are found first, so that all other plays stay in place.
+    """
     credited = song_artist.groupBy("song_id").agg((F.count("artist_id") > 0).alias("has_artist"))
     plays = drop_incomplete(activity).selectExpr("user_key", "song_id", "1 AS play_cnt")
+    if not is_broadcastable(credited):
+        played = plays.select("song_id").distinct()
+        songs = played.join(credited.where("has_artist"), "song_id", "left_anti")
+        plays = narrow(plays, materialize(songs, "unmapped-songs"))
     by = ["song_id", "user_key", "has_artist"]
     pairs = join_and_reduce(plays, credited, "song_id", by, "play_cnt", how="left")
     lost = pairs.where("has_artist IS NOT TRUE")

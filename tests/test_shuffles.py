@@ -78,3 +78,12 @@ def test_an_artist_with_one_listener_travels_as_that_listener(spark, monkeypatch
     monkeypatch.setattr(least_squares, "MAX_HELD_TERMS", 2_000 * 66)
     training.train_als(pairs, pairs, Settings(rank=10, iterations=1))
     assert 0 < sizes[0] < 2_000 * 66 * 8 / 3
+
+
+def test_plays_of_credited_songs_stay_in_place(spark, tmp_path, large_scale):
+    activity = [(f"u{i}", "1", f"s{i % 100}", "20240301") for i in range(2_000)]
+    credits = [(f"s{i}", 1) for i in range(1, 100)]
+    folder = datasets.write(tmp_path, {"activity": activity, "song_artist": credits})
+    run = Run(QUERIES["unmapped_songs"](spark, folder))
+    assert run.rows == [("s0", "no_credit", 20, 20)]
+    assert run.rows_shuffled("activity.parquet") < 200
