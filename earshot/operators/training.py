@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.model import FactorModel, Settings
+from earshot.operators.bloom import narrow
 from earshot.operators.codes import user_codes
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.layouts import PairLayouts
 from earshot.operators.least_squares import alternate, solve_vectors
 from earshot.operators.plays import counted_credits, credits_of, play_counts
+from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import repeat_rows
 from earshot.sources.scratch import materialize
 
@@ -72,8 +74,16 @@ def warm_start(
 
 
 def fold_in(model: FactorModel, activity: DataFrame, song_artist: DataFrame) -> DataFrame:
-    """(user_key, rating_cnt, features) for listeners without a vector, the artists held fixed."""
-    pairs = play_counts(activity, credits_of(song_artist, model.artist_factors))
+    """(user_key, rating_cnt, features) for listeners without a vector, the artists held fixed.
+
+    If the plays have to be shuffled to their credits, those of known users are dropped in the scan.
+    """
+    credits = credits_of(song_artist, model.artist_factors)
+    if not is_broadcastable(credits):
+        seen = activity.select("user_key").distinct()
+        unknown = seen.join(model.known_users, "user_key", "left_anti")
+        activity = narrow(activity, materialize(unknown, "unknown-users"))
+    pairs = play_counts(activity, credits)
     newcomers = pairs.join(model.known_users, "user_key", "left_anti")
     settings = model.settings or Settings(rank=model.rank)
     return solve_vectors(newcomers, "user_key", model.artist_factors, settings)

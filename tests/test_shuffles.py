@@ -87,3 +87,18 @@ def test_plays_of_credited_songs_stay_in_place(spark, tmp_path, large_scale):
     run = Run(QUERIES["unmapped_songs"](spark, folder))
     assert run.rows == [("s0", "no_credit", 20, 20)]
     assert run.rows_shuffled("activity.parquet") < 200
+
+
+def test_plays_of_known_users_stay_in_place(spark, tmp_path, large_scale):
+    tables = {
+        "activity": [(f"u{i}", "1", "s", "20240301") for i in range(2_000)],
+        "song_artist": [("s", 1)],
+        "model_users": [(i, f"u{i}") for i in range(1, 2_000)],
+        "user_factors": [(i, [1.0] * 5) for i in range(1, 2_000)],
+        "artist_factors": [(1, [1.0] * 5)],
+    }
+    counted, count = [], training.play_counts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "play_counts", lambda *a: counted.append(a[0].count()) or count(*a))
+        found = QUERIES["fold_in_new_users"](spark, datasets.write(tmp_path, tables))
+    assert rows(found.drop("features")) == [("u0", 1)] and counted[0] < 200
