@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.codes import UserCodes
 from earshot.operators.ordering import numbered
 from earshot.operators.skew import join_skewed
 
@@ -49,16 +50,26 @@ def continue_dictionary(known: DataFrame, log: DataFrame) -> DataFrame:
     return known.select("user_id", "user_key").union(added.select("user_id", "user_key"))
 
 
-def encode_users(df: DataFrame, dictionary: DataFrame, log: DataFrame | None = None) -> DataFrame:
+def encode_users(
+    df: DataFrame,
+    dictionary: DataFrame,
+    log: DataFrame | None = None,
+    codes: UserCodes = UserCodes(),
+) -> DataFrame:
     """Add `user_id` to the rows whose `user_key` is in the dictionary; any user may be hot.
 
     `log` is the raw table behind `df`, if there is one, in which hot users are cheaper to spot.
     Without it, a dictionary that was made from that table knows them by its `row_cnt`.
+    If `df` and `log` name their users by `codes`, the same join gives the rows their keys back.
     """
     counted = log is None and "row_cnt" in dictionary.columns
-    counts = dictionary.select("user_key", "row_cnt") if counted else None
+    counts = codes.encode(dictionary.select("user_key", "row_cnt")) if counted else None
     ids = dictionary.select("user_key", "user_id")
-    return join_skewed(df, ids, "user_key", like=log, counts=counts)
+    if codes.keys is None:
+        return join_skewed(df, ids, "user_key", like=log, counts=counts)
+    ids = codes.encode(ids.withColumn("_key", F.col("user_key")))
+    joined = join_skewed(df, ids, "user_key", like=log, counts=counts)
+    return joined.withColumn("user_key", F.col("_key")).drop("_key")
 
 
 def rows_in_first_log(logs: list[DataFrame]) -> DataFrame:

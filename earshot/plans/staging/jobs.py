@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from earshot.model import Settings
 from earshot.operators.clicks import evaluation_rows
+from earshot.operators.codes import user_codes
 from earshot.operators.dictionary import continue_dictionary, encode_users, user_dictionary
 from earshot.operators.plays import drop_incomplete, plays_with_artists
 from earshot.operators.reports import cluster_report
@@ -127,10 +128,14 @@ def report_clusters(
 
 
 def prepare_training(activity: DataFrame, song_artist: DataFrame, users: DataFrame) -> DataFrame:
-    """(song_id, user_id, user_key, artist_id), repeats kept. Plays without times stay."""
-    plays = drop_incomplete(activity, need_times=False).select("user_key", "song_id")
+    """(song_id, user_id, user_key, artist_id), repeats kept. Plays without times stay.
+
+    `users` is a written dictionary of all users in `activity`.
+    """
+    codes = user_codes(users, song_artist, distinct=True)
+    plays = codes.encode(drop_incomplete(activity, need_times=False).select("user_key", "song_id"))
     log = None if "row_cnt" in users.columns else plays
-    return encode_users(plays_with_artists(plays, song_artist), users, log)
+    return encode_users(plays_with_artists(plays, song_artist), users, log, codes)
 
 
 def prepare_evaluation(

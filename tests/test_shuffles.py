@@ -22,6 +22,7 @@ CODED = [
     "train_artist_model",
     "apply_delivery",
     "retire_old_plays",
+    "cluster_ctr",
 ]
 
 
