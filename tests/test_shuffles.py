@@ -23,6 +23,7 @@ CODED = [
     "apply_delivery",
     "retire_old_plays",
     "cluster_ctr",
+    "cluster_ctr_separate_dictionaries",
 ]
 
 
