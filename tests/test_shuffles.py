@@ -21,6 +21,7 @@ QUERIES = all_queries()
 CODED = [
     "train_artist_model",
     "apply_delivery",
+    "model_error_by_regularisation",
     "retire_old_plays",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
