@@ -23,6 +23,7 @@ CODED = [
     "apply_delivery",
     "model_error_by_regularisation",
     "retire_old_plays",
+    "warm_start_model",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
     "cluster_ctr_columnar",
