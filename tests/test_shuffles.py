@@ -24,6 +24,7 @@ CODED = [
     "model_error_by_regularisation",
     "retire_old_plays",
     "warm_start_model",
+    "train_implicit_model",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
     "cluster_ctr_columnar",
