@@ -25,6 +25,7 @@ CODED = [
     "retire_old_plays",
     "warm_start_model",
     "train_implicit_model",
+    "model_drift",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
     "cluster_ctr_columnar",
