@@ -26,6 +26,7 @@ CODED = [
     "warm_start_model",
     "train_implicit_model",
     "model_drift",
+    "notification_ctr",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
     "cluster_ctr_columnar",
