@@ -27,6 +27,7 @@ CODED = [
     "train_implicit_model",
     "model_drift",
     "notification_ctr",
+    "notification_ctr_separate_dictionaries",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
     "cluster_ctr_columnar",
