@@ -30,6 +30,7 @@ CODED = [
     "notification_ctr_separate_dictionaries",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
+    "learned_audiences",
     "cluster_ctr_columnar",
 ]
 
