@@ -90,6 +90,13 @@ def test_an_artist_with_one_listener_travels_as_that_listener(spark, monkeypatch
     assert 0 < sizes[0] < 2_000 * 66 * 8 / 3
 
 
+def test_hits_are_counted_without_shuffling_keys(spark, odd, large_scale):
+    inputs = Inputs(spark, odd)
+    holdout = Holdout.split(inputs.activity, inputs.song_artist, HOLDOUT_START)
+    shuffles = hash_shuffles(hit_totals(holdout.by_popularity(3)))
+    assert not [columns for columns in shuffles if {"user_key", "rank"} <= columns.keys()]
+
+
 def test_plays_of_credited_songs_stay_in_place(spark, tmp_path, large_scale):
     activity = [(f"u{i}", "1", f"s{i % 100}", "20240301") for i in range(2_000)]
     credits = [(f"s{i}", 1) for i in range(1, 100)]
