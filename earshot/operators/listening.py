@@ -13,6 +13,7 @@ from earshot.operators.clicks import (
     notified_artists,
     usable_clicks,
 )
+from earshot.operators.codes import user_codes
 from earshot.operators.ordering import first_per_group
 from earshot.operators.plays import (
     count_by_artist,
@@ -162,6 +163,8 @@ def listening_sessions(activity: DataFrame, song_artist: DataFrame, gap: int = 1
     window over a user stays small however many plays share the key.
     """
     plays = timed_plays(activity).withColumn("spell", F.floor(F.col("played_at") / max(gap, 1)))
+    codes = user_codes(plays, counted_credits(song_artist))
+    plays = codes.encode(plays)
     spells = plays.groupBy("user_key", "spell").agg(
         F.min("played_at").alias("first"),
         F.max("played_at").alias("last"),
@@ -180,7 +183,7 @@ def listening_sessions(activity: DataFrame, song_artist: DataFrame, gap: int = 1
         F.max("last").alias("session_end"), F.sum("play_cnt").alias("play_cnt")
     )
     counted = artists.agg(F.count_distinct("artist_id").alias("artist_cnt"))
-    return sessions.join(counted, session, "left").fillna(0, "artist_cnt")
+    return codes.decode(sessions.join(counted, session, "left").fillna(0, "artist_cnt"))
 
 
 def timed_plays(activity: DataFrame) -> DataFrame:
