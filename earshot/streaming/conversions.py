@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.concurrency import run_each
+from earshot.operators.bloom import may_be_in
 from earshot.operators.clicks import clicks_with_artists, distinct_links
+from earshot.operators.codes import user_codes
 from earshot.operators.listening import dated_clicks, timed_plays
 from earshot.operators.plays import credits_of, distinct_credits
+from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import join_and_reduce
 from earshot.sources.feeds import ACTIVITY, NOTIFICATION_CLICKS
 from earshot.sources.inputs import Inputs
@@ -72,7 +75,9 @@ def _first_plays(events: DataFrame, credits: DataFrame) -> DataFrame:
         "user_key", "song_id", "int(played_at div 86400) AS day", "played_at AS first_played_at"
     )
     by = ["user_key", "artist_id", "day"]
-    return join_and_reduce(plays, credits, "song_id", by, "first_played_at", F.min)
+    codes = user_codes(plays, credits)
+    firsts = join_and_reduce(codes.encode(plays), credits, "song_id", by, "first_played_at", F.min)
+    return codes.decode(firsts)
 
 
 def _day_clicks(events: DataFrame, links: DataFrame) -> DataFrame:
@@ -87,7 +92,11 @@ def _matches(clicks: DataFrame, plays: DataFrame) -> DataFrame:
     window = F.sequence("day", F.col("day") + WINDOW_DAYS - 1)
     open_days = clicks.withColumn("click_day", F.date_from_unix_date("day"))
     open_days = open_days.withColumn("day", F.explode(window))
-    return open_days.join(plays, ["user_key", "artist_id", "day"]).select(
+    keys = ["user_key", "artist_id", "day"]
+    if not (is_broadcastable(clicks) or is_broadcastable(plays)):
+        # Few plays follow a click, so a filter keeps most of them out of the shuffle.
+        plays = plays.where(may_be_in(open_days.select(*keys)))
+    return open_days.join(plays, keys).select(
         "notification_id", "user_key", "click_day", "artist_id", "first_played_at"
     )
 

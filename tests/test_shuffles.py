@@ -29,6 +29,7 @@ CODED = [
     "model_drift",
     "notification_ctr",
     "notification_ctr_separate_dictionaries",
+    "stream_clicks_followed_by_plays",
     "cluster_ctr",
     "cluster_ctr_separate_dictionaries",
     "learned_audiences",
