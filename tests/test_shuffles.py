@@ -108,6 +108,19 @@ def test_plays_of_credited_songs_stay_in_place(spark, tmp_path, large_scale):
     assert run.rows_shuffled("activity.parquet") < 200
 
 
+def test_more_plays_are_counted_by_more_tasks(spark, large_scale, monkeypatch):
+    monkeypatch.setattr("earshot.operators.sizing.MAX_GROUPED_BYTES", 4_000)
+    credits = spark.range(10).selectExpr("id AS song_id", "id AS artist_id")
+
+    def tasks(size: int) -> int:
+        log = spark.range(size).selectExpr("id AS user_id", "id % 10 AS song_id")
+        counts = plays.count_by_artist(log, credits)
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        return max(map(int, re.findall(r"hashpartitioning\(song_id#\w+, _salt#\w+, (\d+)\)", plan)))
+
+    assert tasks(100_000) > 9 * tasks(10_000)
+
+
 def test_plays_of_known_users_stay_in_place(spark, tmp_path, large_scale):
     tables = {
         "activity": [(f"u{i}", "1", "s", "20240301") for i in range(2_000)],
