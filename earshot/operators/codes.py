@@ -17,11 +17,18 @@ from earshot.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class UserCodes:
-    """Codes for the distinct `keys`. Without keys, rows are left as they are."""
+    """Codes for the distinct user_key of `keys`. Without keys, rows are left as they are."""
 
     keys: DataFrame | None = None
     seed: int = 0
 
+    @property
+    def owners(self) -> DataFrame | None:
+        """`keys` with the code in the column user_key, and the key as `_key`."""
+        if self.keys is None:
+            return None
+        return self.encode(self.keys.withColumn("_key", F.col("user_key")))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """`rows` with the code in the column user_key, which must be null or one of `keys`."""
         if self.keys is None:
@@ -32,23 +39,30 @@ class UserCodes:
         """Undo `encode`. A user may not be hot, so count repeated rows first."""
         if self.keys is None:
             return rows
-        keys = self.encode(self.keys.withColumn("_key", F.col("user_key")))
-        named = rows.join(keys, "user_key", "left").withColumn("user_key", F.col("_key"))
-        return named.select(*rows.columns)
+        named = rows.join(self.owners.select("user_key", "_key"), "user_key", "left")
+        return self.restore(named).select(*rows.columns)
+
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Undo `encode` for rows that have been joined to `owners`."""
+        if self.keys is None:
+            return rows
+        return rows.withColumn("user_key", F.col("_key")).drop("_key")
 
 
 def user_codes(rows: DataFrame, lookup: DataFrame, distinct: bool = False) -> UserCodes:
     """Codes for the users of `rows`, if their keys are text and a join to `lookup` has to shuffle.
 
-    With `distinct`, `rows` is a written table that names each user once, such as a dictionary.
+    With `distinct`, `rows` is a written table that names each user once, such as a dictionary, and
+    it serves as `keys`. Otherwise `keys` has each user's number of rows as `row_cnt`.
     """
     if dict(rows.dtypes).get("user_key") != "string" or rows.isStreaming:
         return UserCodes()
     if is_broadcastable(lookup):
         return UserCodes()
-    keys = rows.select("user_key").dropna()
-    if not distinct:
-        keys = materialize(keys.distinct(), "user-keys")
+    if distinct:
+        keys = rows.select("user_key", *rows.drop("user_key").columns).dropna(subset="user_key")
+    else:
+        keys = materialize(rows.groupBy("user_key").agg(F.count("*").alias("row_cnt")), "user-keys")
     return UserCodes(keys, next(seed for seed in count() if _tells_apart(keys, seed)))
 
 

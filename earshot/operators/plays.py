@@ -44,11 +44,17 @@ def plays_with_artists(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
 
 
 def count_by_artist(
-    plays: DataFrame, song_artist: DataFrame, repeated_credits: bool = False
+    plays: DataFrame,
+    song_artist: DataFrame,
+    repeated_credits: bool = False,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """`plays` counted as `play_cnt` by artist and by all their columns but the song."""
+    """`plays` counted as `play_cnt` by artist and by all their columns but the song.
+
+    `users` is a written (user_key, row_cnt) of all who played, if there is one; it spares a pass.
+    """
     credits = counted_credits(song_artist)
-    codes = user_codes(plays, credits)
+    codes = user_codes(plays if users is None else users, credits, distinct=users is not None)
     counts = join_and_reduce(
         codes.encode(plays).withColumn("play_cnt", F.lit(1)),
         credits,
@@ -56,8 +62,9 @@ def count_by_artist(
         by=[*(name for name in plays.columns if name != "song_id"), "artist_id"],
         value="play_cnt",
         weight="credit_cnt" if repeated_credits else None,
+        owners=codes.owners,
     )
-    return codes.decode(counts)
+    return codes.restore(counts)
 
 
 def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool = True) -> DataFrame:

@@ -44,6 +44,7 @@ def join_skewed(
     like: DataFrame | None = None,
     counts: DataFrame | None = None,
     reduced: dict[str, Column] | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `facts`, in which any `key` may be hot, to `lookup`; inner, left or left_semi.
 
@@ -57,6 +58,7 @@ def join_skewed(
 
     `reduced` gives aggregates for some columns of `facts`. Shuffled rows that agree in all other
     columns are made one by them just before they meet the lookup, which takes no further shuffle.
+    If those other columns are given as `salt_by`, they alone decide the salt, so no group is split.
     """
     if is_broadcastable(lookup):
         return facts.join(lookup, key, how)
@@ -69,15 +71,15 @@ def join_skewed(
             like = facts = materialize(facts, "facts") if needs_shuffle(facts) else facts
         fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(like), 1), 0.001))
         salts = _salts_per_key(like.select(key).sample(fraction, seed=0).rollup(key).count(), key)
-    salted = facts.withColumn(
-        "_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
-    )
+    dealt_by = salt_by or [F.spark_partition_id(), *facts.columns]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*dealt_by), salts))
+    tasks = grouping_tasks(facts, lookup) if reduced else None
     if reduced:
-        dealt = salted.repartition(grouping_tasks(facts, lookup), key, "_salt")
+        dealt = salted.repartition(tasks, key, "_salt")
         groups = dealt.groupBy(*(name for name in salted.columns if name not in reduced))
         salted = groups.agg(*(total.alias(name) for name, total in reduced.items()))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    if is_hashable(lookup):
+    if is_hashable(lookup, tasks):
         copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
@@ -91,17 +93,30 @@ def join_and_reduce(
     reducer: Callable[[Column], Column] = F.sum,
     how: str = "inner",
     weight: str | None = None,
+    owners: DataFrame | None = None,
 ) -> DataFrame:
     """(`by`, `value`): `join_skewed`, then the sum, minimum or maximum of `value` per group.
 
     If the join has to shuffle, `facts` is reduced on both sides of that one shuffle as well, so
     that copies travel and join as few rows. Copies in `lookup` should come counted too, in the
     column `weight`, which multiplies the value.
+
+    `owners` has a row for each value of its first column, which is one of `by`, and that value's
+    number of facts as `row_cnt`. Its further columns are added within the shuffle that makes the
+    groups, and an owner's groups then lie side by side, where they compress well.
     """
     rows = facts if is_broadcastable(lookup) else fold_copies(facts, value, reducer)
     weighted = F.col(value) * F.col(weight) if weight else F.col(value)
-    joined = join_skewed(rows, lookup, key, how, like=facts, reduced={value: reducer(F.col(value))})
-    return joined.groupBy(*by).agg(reducer(weighted).alias(value))
+    total = {value: reducer(F.col(value))}
+    joined = join_skewed(rows, lookup, key, how, like=facts, reduced=total)
+    groups = joined.groupBy(*by).agg(reducer(weighted).alias(value))
+    if owners is None:
+        return groups
+    owner, *added = (labels := owners.drop("row_cnt")).columns
+    parts = groups if is_broadcastable(labels) else joined.select(*by, weighted.alias(value))
+    counts = owners.select(owner, "row_cnt")
+    owned = join_skewed(parts, labels, owner, "left", counts=counts, reduced=total, salt_by=by)
+    return owned.sortWithinPartitions(owner, *by).select(*by, value, *added)
 
 
 def fold_copies(

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.fields import parse_day
-from earshot.operators.codes import user_codes
 from earshot.operators.plays import count_by_artist, distinct_credits, drop_incomplete
+from earshot.operators.sizing import grouping_tasks
 from earshot.operators.skew import fold_copies, join_skewed
 from earshot.plans.deliveries.tables import summed_by
 from earshot.sources import feeds
@@ -64,8 +64,8 @@ def counted(activity: DataFrame, credits: DataFrame, sign: int = 1) -> dict[Tabl
     users = materialize(users.agg((sign * F.count("*")).alias("play_cnt")), "user-plays")
     plays = drop_incomplete(activity).select(*SONG_PLAYS.sort_by)
     folded = fold_copies(plays.withColumn("play_cnt", F.lit(sign)), "play_cnt")
-    codes = user_codes(users, credits, distinct=True)
-    credited = codes.decode(count_by_artist(codes.encode(plays), credits))
+    row_counts = users.select("user_key", F.abs("play_cnt").alias("row_cnt"))
+    credited = count_by_artist(plays, credits, users=row_counts)
     return {
         SONG_PLAYS: SONG_PLAYS.merge(folded.repartitionByRange(*SONG_PLAYS.sort_by)),
         USER_PLAYS: users,
@@ -73,6 +73,16 @@ def counted(activity: DataFrame, credits: DataFrame, sign: int = 1) -> dict[Tabl
     }
 
 
+def numbered_counts(store: Store, users: DataFrame) -> DataFrame:
+    """`RESTATED_COUNTS` with the user_id of the dictionary `users` in place of the key.
+
+    One shuffle serves both the merge and the join. No part has more rows of a user than artists.
+    """
+    parts = store.read_unmerged(RESTATED_COUNTS)
+    counts = RESTATED_COUNTS.merge(parts.repartition(grouping_tasks(parts, users), "user_key"))
+    return counts.join(users, "user_key").drop("user_key")
+
+
 def restatement(store: Store, delivered: DataFrame) -> DataFrame:
     """The signed (user_key, artist_id, play_cnt) by which `delivered` credits move stored plays.
 

@@ -121,8 +121,7 @@ def _publish(store: Store, output_folder: str, settings: Settings) -> None:
     clicks, links = map(store.read, CLICK_TABLES.values())
     rows = store.read(history.USER_PLAYS).selectExpr("user_key", "0 AS log", "play_cnt AS row_cnt")
     users = number_users(rows, ["plays"]).select("user_id", "user_key")
-    pairs = store.read(RESTATED_COUNTS).join(users, "user_key").drop("user_key")
-    pairs = materialize(pairs, "play-counts")
+    pairs = materialize(history.numbered_counts(store, users), "play-counts")
     model_folder = files.child(output_folder, MODEL_FOLDER)
     model = save_model(train_als(users, pairs, settings), model_folder, overwrite=True)
     sizes = materialize(triple_sizes(model, distinct_clicks(clicks, links)), "artist-sizes")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 from earshot.model import Settings
 from earshot.operators import codes, least_squares, plays, skew, training
 from earshot.operators.holdout import Holdout, hit_totals
+from earshot.plans.deliveries import history
 from earshot.plans.models.queries import HOLDOUT_START
 from earshot.registry import all_queries
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import materialize
+from earshot.sources.store import Store
 from tests import datasets
 from tests.compare import assert_same_rows, rows, select
 from tests.metrics import Run, hash_shuffles
@@ -134,3 +136,33 @@ def test_plays_of_known_users_stay_in_place(spark, tmp_path, large_scale):
         patch.setattr(training, "play_counts", lambda *a: counted.append(a[0].count()) or count(*a))
         found = QUERIES["fold_in_new_users"](spark, datasets.write(tmp_path, tables))
     assert rows(found.drop("features")) == [("u0", 1)] and counted[0] < 200
+
+
+def shuffles_with(df, *names: str) -> int:
+    return sum(set(names) <= columns.keys() for columns in hash_shuffles(df))
+
+
+def test_stored_counts_are_made_in_one_shuffle_and_merged_in_one(spark, odd, large_scale, tmp_path):
+    inputs, table = Inputs(spark, odd), history.RESTATED_COUNTS
+    counts = history.counted(inputs.activity, inputs.song_artist)[table]
+    assert shuffles_with(counts, "user_key", "artist_id") == 1
+    pairs = "complete_plays JOIN (SELECT DISTINCT * FROM credits) USING (song_id) GROUP BY ALL"
+    expected = select(odd, f"SELECT user_key, artist_id, count(*) FROM {pairs}")
+    store = Store(spark, tmp_path)
+    store.commit({table: counts})
+    assert_same_rows(store.read(table), expected)
+    store.commit(add={table: store.read(table)})
+    users = store.read(table).selectExpr("user_key", "user_key AS user_id").distinct()
+    merged = history.numbered_counts(store, materialize(users, "users"))
+    assert shuffles_with(merged, "user_key", "artist_id") == 1
+    assert_same_rows(merged, [(artist, 2 * count, user) for user, artist, count in expected])
+
+
+def test_the_counts_of_a_hot_user_are_spread_but_whole(spark, large_scale):
+    user = "if(id % 10 > 0, 'hot', string(id)) AS user_key"
+    log = materialize(spark.range(4_000).selectExpr(user, "id % 400 AS song_id"), "log")
+    credits = spark.range(400).selectExpr("id AS song_id", "id % 100 AS artist_id")
+    counts = plays.count_by_artist(log, credits).selectExpr("*", "spark_partition_id()")
+    hot = [row for row in rows(counts) if row[0] == "hot"]
+    assert sorted(row[1:3] for row in hot) == [(artist, 40) for artist in range(100) if artist % 10]
+    assert len({row[3] for row in hot}) > 3
