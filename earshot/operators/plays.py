@@ -52,6 +52,7 @@ def count_by_artist(
     """`plays` counted as `play_cnt` by artist and by all their columns but the song.
 
     `users` is a written (user_key, row_cnt) of all who played, if there is one; it spares a pass.
+    If it has a `user_id` too, so has the result.
     """
     credits = counted_credits(song_artist)
     codes = user_codes(plays if users is None else users, credits, distinct=users is not None)
@@ -64,18 +65,25 @@ def count_by_artist(
         weight="credit_cnt" if repeated_credits else None,
         owners=codes.owners,
     )
+    if codes.keys is None and users is not None and "user_id" in users.columns:
+        return counts.join(users.drop("row_cnt"), "user_key")
     return codes.restore(counts)
 
 
-def play_counts(activity: DataFrame, song_artist: DataFrame, need_times: bool = True) -> DataFrame:
+def play_counts(
+    activity: DataFrame,
+    song_artist: DataFrame,
+    need_times: bool = True,
+    users: DataFrame | None = None,
+) -> DataFrame:
     """(user_key, artist_id, play_cnt): the number of training rows of each pair.
 
     A training row is a complete play and one credit of its song. Everything downstream starts from
     these counts, in which no user has more rows than there are artists, however many plays share
-    the key.
+    the key. `users` is as for `count_by_artist`.
     """
     plays = drop_incomplete(activity, need_times).select("user_key", "song_id")
-    return count_by_artist(plays, song_artist, repeated_credits=True)
+    return count_by_artist(plays, song_artist, repeated_credits=True, users=users)
 
 
 def plays_that_may_match(activity: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:

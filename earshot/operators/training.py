@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from earshot.model import FactorModel, Settings
 from earshot.operators.bloom import narrow
-from earshot.operators.codes import user_codes
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.layouts import PairLayouts
 from earshot.operators.least_squares import alternate, solve_vectors
-from earshot.operators.plays import counted_credits, credits_of, play_counts
+from earshot.operators.plays import credits_of, play_counts
 from earshot.operators.sizing import is_broadcastable
 from earshot.operators.skew import repeat_rows
 from earshot.sources.scratch import materialize
@@ -41,11 +40,9 @@ def encoded_play_counts(
     activity: DataFrame, song_artist: DataFrame, need_times: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The dictionary of all users in `activity`, and (user_id, artist_id, play_cnt) as a table."""
-    users = user_dictionary(plays=activity).select("user_id", "user_key")
-    codes = user_codes(users, counted_credits(song_artist), distinct=True)
-    counts = play_counts(codes.encode(activity), song_artist, need_times)
-    pairs = counts.join(codes.encode(users), "user_key").drop("user_key")
-    return users, materialize(pairs, "play-counts")
+    users = user_dictionary(plays=activity).drop("source")
+    pairs = play_counts(activity, song_artist, need_times, users).drop("user_key")
+    return users.select("user_id", "user_key"), materialize(pairs, "play-counts")
 
 
 def constant_ratings(pairs: DataFrame, value: float = 1.0) -> DataFrame:

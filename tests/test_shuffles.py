@@ -15,7 +15,7 @@ from earshot.registry import all_queries
 from earshot.sources.inputs import Inputs
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
-from tests import datasets
+from tests import datasets, limits
 from tests.compare import assert_same_rows, rows, select
 from tests.metrics import Run, hash_shuffles
 
@@ -166,3 +166,15 @@ def test_the_counts_of_a_hot_user_are_spread_but_whole(spark, large_scale):
     hot = [row for row in rows(counts) if row[0] == "hot"]
     assert sorted(row[1:3] for row in hot) == [(artist, 40) for artist in range(100) if artist % 10]
     assert len({row[3] for row in hot}) > 3
+
+
+def test_pairs_get_their_user_ids_in_the_shuffle_that_counts_them(spark, odd, monkeypatch):
+    inputs = Inputs(spark, odd)
+    monkeypatch.setattr(training, "materialize", lambda df, _: df)
+    with limits.shrunk(spark):
+        users, pairs = training.encoded_play_counts(inputs.activity, inputs.song_artist)
+        assert shuffles_with(pairs, "user_key", "artist_id") == 1
+        found = rows(pairs)
+    keys = dict(rows(users))
+    expected = select(odd, "SELECT user_key, artist_id, count(*) FROM training_rows GROUP BY ALL")
+    assert_same_rows([(keys[user], artist, count) for artist, count, user in found], expected)
