@@ -25,8 +25,10 @@ from earshot.operators.sizing import task_count
 from earshot.operators.skew import join_skewed
 from earshot.sources.scratch import materialize
 
-# The artists are held in memory only while all their terms are at most this many numbers (64 MB).
+# The driver holds at most this many numbers (64 MB) of the artists' terms, or of their vectors.
 MAX_HELD_TERMS = 8_000_000
+# A task may add up so many times as many.
+_TASK_SHARE = 3
 
 
 def solve_vectors(
@@ -83,7 +85,9 @@ def alternate(
 
     `start` has the (artist_id, features) of exactly the artists of the pairs.
     """
-    most_artists = MAX_HELD_TERMS // _term_count(settings.rank)
+    # An artist has an id and a vector before and after an iteration, and its terms in each task.
+    numbers = max(2 * (settings.rank + 1), _term_count(settings.rank) // _TASK_SHARE)
+    most_artists = MAX_HELD_TERMS // numbers
     head = start.limit(most_artists + 1).toArrow()
     if not head.num_rows:
         return start.withColumnRenamed("artist_id", "user_id"), start
@@ -178,12 +182,27 @@ def _next_artists(
     parts = histories.mapInArrow(add_up, "row bigint, terms array<double>")
     if shuffle:
         parts = added_terms(_as_terms(parts.repartition("row"), settings), "row", settings.rank)
+        if len(artists) * width > MAX_HELD_TERMS:
+            return _solved_in_tasks(parts, len(artists), settings)
     gathered = parts.toArrow()
     row = gathered["row"].to_numpy()
     terms = np.column_stack([np.bincount(row, term) for term in to_matrix(gathered["terms"]).T])
     return _solve(terms[:-1], terms[-1, : len(upper[0])] if settings.implicit else 0.0, settings)
 
 
+def _solved_in_tasks(summed: DataFrame, size: int, settings: Settings) -> np.ndarray:
+    """The vectors of rows 0 to `size` - 1 of `summed`, whose terms are too many to be gathered."""
+    summed, shared = summed.persist(), 0.0
+    try:
+        if settings.implicit:
+            last = summed.where(F.col("row") == size).first()["terms"]
+            shared = np.array(last[: -settings.rank - 1])
+        solved = with_solutions(summed.where(F.col("row") < size), settings, shared)
+        return to_matrix(solved.select("row", "features").toArrow().sort_by("row")["features"])
+    finally:
+        summed.unpersist()
+
+
 def _as_terms(parts: DataFrame, settings: Settings) -> DataFrame:
     """Expand the rows whose `terms` hold only one pair: the user's vector and then the plays."""
     rank = settings.rank

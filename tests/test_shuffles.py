@@ -178,3 +178,17 @@ def test_pairs_get_their_user_ids_in_the_shuffle_that_counts_them(spark, odd, mo
     keys = dict(rows(users))
     expected = select(odd, "SELECT user_key, artist_id, count(*) FROM training_rows GROUP BY ALL")
     assert_same_rows([(keys[user], artist, count) for artist, count, user in found], expected)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_artists_whose_vectors_fit_in_memory_are_not_routed(spark, monkeypatch, implicit):
+    columns = "id div 3 AS user_id", "id * 7 % 20 AS artist_id", "1 + id % 4 AS play_cnt"
+    pairs = materialize(spark.range(300).selectExpr(*columns), "pairs")
+    settings = Settings(iterations=2, regularisation=0.1, implicit=implicit)
+    expected = training.train_als(pairs, pairs, settings)
+    # Room for the vectors of the 20 artists, but not for their terms.
+    monkeypatch.setattr(least_squares, "MAX_HELD_TERMS", 300)
+    monkeypatch.setattr("earshot.operators.layouts._routes", lambda _: pytest.fail("routed"))
+    found = training.train_als(pairs, pairs, settings)
+    assert_same_rows(found.artist_factors, expected.artist_factors, tolerance=1e-6)
+    assert_same_rows(found.user_factors, expected.user_factors, tolerance=1e-6)
