@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +106,7 @@ def join_and_reduce(
     number of facts as `row_cnt`. Its further columns are added within the shuffle that makes the
     groups, and an owner's groups then lie side by side, where they compress well.
     """
-    rows = facts if is_broadcastable(lookup) else fold_copies(facts, value, reducer)
+    rows = facts if is_broadcastable(lookup) else fold_copies(facts, value, reducer, key)
     weighted = F.col(value) * F.col(weight) if weight else F.col(value)
     total = {value: reducer(F.col(value))}
     joined = join_skewed(rows, lookup, key, how, like=facts, reduced=total)
@@ -120,11 +121,15 @@ def join_and_reduce(
 
 
 def fold_copies(
-    rows: DataFrame, value: str, reducer: Callable[[Column], Column] = F.sum
+    rows: DataFrame,
+    value: str,
+    reducer: Callable[[Column], Column] = F.sum,
+    key: str | None = None,
 ) -> DataFrame:
     """The sum, minimum or maximum of `value` over nearby rows that agree in all other columns.
 
-    Nothing is shuffled, so a group may still have a row for every `FOLDED_ROWS` of a task.
+    Nothing is shuffled, so a group may still have a row for every `FOLDED_ROWS` of a task. Among
+    those, rows with one `key` come side by side, so that a shuffle by it compresses the key away.
     """
     others, name = [column for column in rows.columns if column != value], reducer.__name__
     schema = rows.groupBy(*others).agg(reducer(F.col(value)).alias(value)).schema.toNullable()
@@ -132,6 +137,9 @@ def fold_copies(
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in regrouped(batches, FOLDED_ROWS):
             folded = table.group_by(others, use_threads=False).aggregate([(value, name)])
+            if key:
+                numbers = folded[key].combine_chunks().dictionary_encode().indices
+                folded = folded.take(pc.sort_indices(numbers))
             yield from folded.rename_columns({f"{value}_{name}": value}).to_batches()
 
     return rows.mapInArrow(fold, schema)

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import suppress
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -192,3 +193,12 @@ def test_artists_whose_vectors_fit_in_memory_are_not_routed(spark, monkeypatch,
     found = training.train_als(pairs, pairs, settings)
     assert_same_rows(found.artist_factors, expected.artist_factors, tolerance=1e-6)
     assert_same_rows(found.user_factors, expected.user_factors, tolerance=1e-6)
+
+
+def test_folded_rows_travel_in_runs_of_their_key(spark, large_scale, monkeypatch):
+    columns = "nullif(string(id % 7), '0') AS key", "id AS who", "1 AS n"
+    facts, sent = spark.range(700, numPartitions=1).selectExpr(*columns), []
+    monkeypatch.setattr(skew, "join_skewed", lambda df, *_, **__: sent.extend(rows(df)) or df)
+    skew.join_and_reduce(facts, facts.select("key"), "key", ["who"], "n")
+    assert_same_rows(sent, facts)
+    assert len(list(groupby(key for key, _, _ in sent))) == 7
