@@ -1,10 +1,12 @@
 """Numbers that stand in for user keys while plays are shuffled.
 
 A key is most of a play's bytes, and keys do not compress. So plays that must be shuffled to meet
-their credits carry a 64-bit hash instead, and only the counted rows get their keys back. The hash
-is first checked against all keys at hand, so two users never share a code.
+their credits carry a hash instead, and only the counted rows get their keys back. The hash is
+first checked against all keys at hand, so two users never share a code. It has no more bytes than
+their number calls for, since the leading zeros of a code do compress.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -21,6 +23,7 @@ class UserCodes:
 
     keys: DataFrame | None = None
     seed: int = 0
+    bits: int = 64
 
     @property
     def owners(self) -> DataFrame | None:
@@ -33,7 +36,8 @@ class UserCodes:
         """`rows` with the code in the column user_key, which must be null or one of `keys`."""
         if self.keys is None:
             return rows
-        return rows.withColumn("user_key", F.when(F.isnotnull("user_key"), _code(self.seed)))
+        code = F.shiftrightunsigned(_code(self.seed), 64 - self.bits)
+        return rows.withColumn("user_key", F.when(F.isnotnull("user_key"), code))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Undo `encode`. A user may not be hot, so count repeated rows first."""
@@ -63,12 +67,14 @@ def user_codes(rows: DataFrame, lookup: DataFrame, distinct: bool = False) -> Us
         keys = rows.select("user_key", *rows.drop("user_key").columns).dropna(subset="user_key")
     else:
         keys = materialize(rows.groupBy("user_key").agg(F.count("*").alias("row_cnt")), "user-keys")
-    return UserCodes(keys, next(seed for seed in count() if _tells_apart(keys, seed)))
+    # With this many bits, at most one seed in eight gives two users one code.
+    bits = min(8 * math.ceil((2 * keys.count().bit_length() + 2) / 8), 64)
+    return next(filter(_tells_apart, (UserCodes(keys, seed, bits) for seed in count())))
 
 
 def _code(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "user_key")
 
 
-def _tells_apart(keys: DataFrame, seed: int) -> bool:
-    return keys.groupBy(_code(seed)).count().where(F.col("count") > 1).isEmpty()
+def _tells_apart(codes: UserCodes) -> bool:
+    return codes.owners.groupBy("user_key").count().where(F.col("count") > 1).isEmpty()

@@ -202,3 +202,9 @@ def test_folded_rows_travel_in_runs_of_their_key(spark, large_scale, monkeypatch
     skew.join_and_reduce(facts, facts.select("key"), "key", ["who"], "n")
     assert_same_rows(sent, facts)
     assert len(list(groupby(key for key, _, _ in sent))) == 7
+
+
+def test_codes_are_no_longer_than_the_number_of_users_calls_for(spark, large_scale):
+    users = spark.range(1_000).selectExpr("string(id) AS user_key")
+    found = {code for code, in rows(codes.user_codes(users, users).encode(users))}
+    assert len(found) == 1_000 and 0 <= min(found) and max(found) < 2**24
