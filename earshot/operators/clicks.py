@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.sizing import input_bytes
-from earshot.operators.skew import join_and_reduce, join_skewed
+from earshot.operators.sizing import grouping_tasks, input_bytes
+from earshot.operators.skew import fold_copies, join_and_reduce, join_skewed
 
 # The users of this much of the click log are numbered together.
 _NUMBERED_BYTES = 8 * 1024 * 1024
@@ -30,6 +30,17 @@ def clickers(clicks: DataFrame) -> DataFrame:
     return usable_clicks(clicks).select("notification_id", "user_key").distinct()
 
 
+def dealt_by_user(clicks: DataFrame) -> DataFrame:
+    """The (notification_id, user_key) of `clicks`, some copies dropped, partitioned by user.
+
+    Dropping the other copies and joining on the user then take no further shuffle. Copies are
+    folded before they travel, so a hot user sends no more rows at a time than notifications exist.
+    """
+    pairs = usable_clicks(clicks).selectExpr("notification_id", "user_key", "1 AS click_cnt")
+    folded = fold_copies(pairs, "click_cnt", key="user_key").drop("click_cnt")
+    return folded.repartition(grouping_tasks(clicks), "user_key")
+
+
 def clicks_with_artists(clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
     """Credit each row of `clicks` to every artist of its notification; repeats multiply."""
     return join_skewed(clicks, notification_artist.dropna(), "notification_id")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from earshot.model import FactorModel
 from earshot.operators.audiences import cluster_by_clicks
+from earshot.operators.clicks import dealt_by_user, distinct_clicks, distinct_links
 from earshot.operators.scoring import with_scores
+from earshot.operators.sizing import is_broadcastable
 from earshot.sources.scratch import materialize
 
 
@@ -46,6 +48,13 @@ def triple_sizes(model: FactorModel, triples: DataFrame, **conditions: Column) -
     return audience_sizes(with_scores(model, pairs), **conditions)
 
 
+def click_sizes(model: FactorModel, clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
+    """`triple_sizes` of a click log, which is shuffled once if the links can be joined in place."""
+    if is_broadcastable(distinct_links(notification_artist)) and not is_broadcastable(model.users):
+        clicks = dealt_by_user(clicks)
+    return triple_sizes(model, distinct_clicks(clicks, notification_artist))
+
+
 def add_sizes(*sizes: DataFrame) -> DataFrame:
     """The sums of `audience_sizes` over disjoint sets of clicks."""
     rows = sizes[0]

@@ -8,7 +8,7 @@ from earshot.model import FactorModel, Settings
 from earshot.operators.clicks import candidate_pairs, distinct_clicks
 from earshot.operators.dictionary import user_dictionary
 from earshot.operators.intervals import ctr_intervals
-from earshot.operators.reports import notification_report, sort_by_ctr, triple_sizes
+from earshot.operators.reports import click_sizes, notification_report, sort_by_ctr
 from earshot.operators.scoring import with_scores
 from earshot.plans.models.jobs import train_model
 from earshot.sources import files
@@ -76,7 +76,7 @@ def notification_ctr(
     """
     if separate_dictionaries:
         model = replace(model, users=user_dictionary(clicks=clicks).select("user_id", "user_key"))
-    sizes = triple_sizes(model, distinct_clicks(clicks, notification_artist))
+    sizes = click_sizes(model, clicks, notification_artist)
     return notification_report(sizes, notification_artist)
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from earshot.concurrency import side_by_side
 from earshot.model import Settings
-from earshot.operators.clicks import distinct_clicks
 from earshot.operators.dictionary import number_users
 from earshot.operators.plays import distinct_credits
-from earshot.operators.reports import notification_report, triple_sizes
+from earshot.operators.reports import click_sizes, notification_report
 from earshot.operators.skew import join_skewed
 from earshot.operators.training import train_als
 from earshot.operators.validation import classify_lines
@@ -124,7 +123,7 @@ def _publish(store: Store, output_folder: str, settings: Settings) -> None:
     pairs = materialize(history.numbered_counts(store, users), "play-counts")
     model_folder = files.child(output_folder, MODEL_FOLDER)
     model = save_model(train_als(users, pairs, settings), model_folder, overwrite=True)
-    sizes = materialize(triple_sizes(model, distinct_clicks(clicks, links)), "artist-sizes")
+    sizes = materialize(click_sizes(model, clicks, links), "artist-sizes")
     write_ctr_report(notification_report(sizes, links), output_folder)
     heard = pairs.groupBy("artist_id").agg(
         F.sum("play_cnt").alias("play_cnt"), F.count("*").alias("listener_cnt")

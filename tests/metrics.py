@@ -21,6 +21,12 @@ class Run:
         firsts = (_first(path, "Exchange") for path in self._scans(folder))
         return sum(_metric(node, "shuffleRecordsWritten") for node in firsts if node)
 
+    def times_shuffled(self, folder: str, least_rows: int) -> int:
+        """The shuffles above the scans of `folder` that wrote at least `least_rows` rows."""
+        nodes = {node.id(): node for path in self._scans(folder) for node in path}.values()
+        shuffles = (node for node in nodes if node.nodeName() == "Exchange")
+        return sum(_metric(node, "shuffleRecordsWritten") >= least_rows for node in shuffles)
+
     def bytes_shuffled(self) -> int:
         """The size, before compression, of the rows of all shuffles."""
         nodes = {node.id(): node for path in self._paths for node in path}.values()

@@ -3,6 +3,7 @@
 import re
 from contextlib import suppress
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrameWriter
 from earshot.model import Settings
 from earshot.operators import codes, least_squares, plays, skew, training
 from earshot.operators.holdout import Holdout, hit_totals
+from earshot.plans.campaign.jobs import notification_ctr
 from earshot.plans.deliveries import history
 from earshot.plans.models.queries import HOLDOUT_START
 from earshot.registry import all_queries
 from earshot.sources.inputs import Inputs
+from earshot.sources.models import load_model
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
 from tests import datasets, limits
@@ -208,3 +211,30 @@ def test_codes_are_no_longer_than_the_number_of_users_calls_for(spark, large_sca
     users = spark.range(1_000).selectExpr("string(id) AS user_key")
     found = {code for code, in rows(codes.user_codes(users, users).encode(users))}
     assert len(found) == 1_000 and 0 <= min(found) and max(found) < 2**24
+
+
+def report_of_many_clickers(spark, folder, artists: int, separate_dictionaries: bool) -> Run:
+    """The report when only the links are small enough to be joined in place."""
+    keys = [f"user {i:04d}" for i in range(6_000)]
+    tables = {
+        "notification_clicks": [(n, key, "20240301") for key in keys for n in (1, 1, 2)],
+        "notification_artist": [(1, 0), (2, 0), (2, -1)],
+        "model_users": list(enumerate(keys)),
+        "user_factors": [(i, [1.0] * 5) for i in range(3_000)],
+        "artist_factors": [(i, [1.0] * 5) for i in range(artists)],
+    }
+    inputs = Inputs(spark, datasets.write(folder, tables))
+    model, links = load_model(spark, inputs.folder), inputs.notification_artist
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        with mock.patch("earshot.operators.sizing.MIN_TASK_BYTES", 100):
+            run = Run(notification_ctr(model, inputs.clicks, links, separate_dictionaries))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(run.rows) == [(n, 0, 12_000, 6_000, 2.0) for n in (1, 2)]
+    return run
+
+
+def test_clicks_are_shuffled_once_for_the_report(spark, tmp_path):
+    run = report_of_many_clickers(spark, tmp_path, artists=1, separate_dictionaries=False)
+    assert run.times_shuffled("notification_clicks", least_rows=1_000) == 1
