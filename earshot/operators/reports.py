@@ -6,6 +6,8 @@ below 1 and tells how much of an audience the model misses. The click rates betw
 `earshot.operators.targeting`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,13 @@ def triple_sizes(model: FactorModel, triples: DataFrame, **conditions: Column) -
 
 
 def click_sizes(model: FactorModel, clicks: DataFrame, notification_artist: DataFrame) -> DataFrame:
-    """`triple_sizes` of a click log, which is shuffled once if the links can be joined in place."""
+    """`triple_sizes` of a click log, which is shuffled once if the links can be joined in place.
+
+    Of a large catalogue only the notified artists are looked at, so its size adds no shuffle.
+    """
+    if not is_broadcastable(model.artist_factors):
+        notified = materialize(model.factors_of(notification_artist), "notified-artists")
+        model = replace(model, artist_factors=notified)
     if is_broadcastable(distinct_links(notification_artist)) and not is_broadcastable(model.users):
         clicks = dealt_by_user(clicks)
     return triple_sizes(model, distinct_clicks(clicks, notification_artist))

@@ -238,3 +238,9 @@ def report_of_many_clickers(spark, folder, artists: int, separate_dictionaries:
 def test_clicks_are_shuffled_once_for_the_report(spark, tmp_path):
     run = report_of_many_clickers(spark, tmp_path, artists=1, separate_dictionaries=False)
     assert run.times_shuffled("notification_clicks", least_rows=1_000) == 1
+
+
+def test_a_large_catalogue_adds_no_shuffle_of_the_clicks(spark, tmp_path):
+    run = report_of_many_clickers(spark, tmp_path, artists=6_000, separate_dictionaries=True)
+    assert run.times_shuffled("notification_clicks", least_rows=1_000) == 1
+    assert run.rows_read("/facts-") == 0
