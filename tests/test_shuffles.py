@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from earshot.model import Settings
 from earshot.operators import codes, least_squares, plays, skew, training
+from earshot.operators.evaluation import exposure
 from earshot.operators.holdout import Holdout, hit_totals
 from earshot.plans.campaign.jobs import notification_ctr
 from earshot.plans.deliveries import history
@@ -244,3 +245,21 @@ def test_a_large_catalogue_adds_no_shuffle_of_the_clicks(spark, tmp_path):
     run = report_of_many_clickers(spark, tmp_path, artists=6_000, separate_dictionaries=True)
     assert run.times_shuffled("notification_clicks", least_rows=1_000) == 1
     assert run.rows_read("/facts-") == 0
+
+
+def most_tasks(df, *keys: str) -> int:
+    """The most partitions of a planned shuffle by `keys`."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return max(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\)", plan)))
+
+
+def test_more_listeners_are_matched_to_recommendations_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("earshot.operators.sizing.MAX_GROUPED_BYTES", 4_000)
+
+    def tasks(size: int) -> int:
+        pairs = spark.range(size).selectExpr("string(id) AS user_key", "id % 10 AS artist_id")
+        report = exposure(pairs, pairs, spark.range(10).toDF("artist_id"))
+        return most_tasks(report, "artist_id", "user_key")
+
+    assert tasks(100_000) > 9 * tasks(10_000)
