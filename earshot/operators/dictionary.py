@@ -65,11 +65,9 @@ def encode_users(
     counted = log is None and "row_cnt" in dictionary.columns
     counts = codes.encode(dictionary.select("user_key", "row_cnt")) if counted else None
     ids = dictionary.select("user_key", "user_id")
-    if codes.keys is None:
-        return join_skewed(df, ids, "user_key", like=log, counts=counts)
-    ids = codes.encode(ids.withColumn("_key", F.col("user_key")))
-    joined = join_skewed(df, ids, "user_key", like=log, counts=counts)
-    return joined.withColumn("user_key", F.col("_key")).drop("_key")
+    if codes.keys is not None:
+        ids = codes.encode(ids.withColumn("_key", F.col("user_key")))
+    return codes.restore(join_skewed(df, ids, "user_key", like=log, counts=counts, bulky=True))
 
 
 def rows_in_first_log(logs: list[DataFrame]) -> DataFrame:

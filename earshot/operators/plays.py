@@ -40,7 +40,7 @@ def counted_credits(song_artist: DataFrame) -> DataFrame:
 
 def plays_with_artists(plays: DataFrame, song_artist: DataFrame) -> DataFrame:
     """Credit each row of `plays` to every artist of its song; a hit song is split over tasks."""
-    return join_skewed(plays, usable_credits(song_artist), "song_id")
+    return join_skewed(plays, usable_credits(song_artist), "song_id", bulky=True)
 
 
 def count_by_artist(

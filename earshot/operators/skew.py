@@ -46,6 +46,7 @@ def join_skewed(
     counts: DataFrame | None = None,
     reduced: dict[str, Column] | None = None,
     salt_by: Sequence[str] = (),
+    bulky: bool = False,
 ) -> DataFrame:
     """Join `facts`, in which any `key` may be hot, to `lookup`; inner, left or left_semi.
 
@@ -60,6 +61,9 @@ def join_skewed(
     `reduced` gives aggregates for some columns of `facts`. Shuffled rows that agree in all other
     columns are made one by them just before they meet the lookup, which takes no further shuffle.
     If those other columns are given as `salt_by`, they alone decide the salt, so no group is split.
+
+    `bulky` facts are shuffled in runs of their key, which compresses away, and to so many tasks
+    that none has to spill its share.
     """
     if is_broadcastable(lookup):
         return facts.join(lookup, key, how)
@@ -72,12 +76,16 @@ def join_skewed(
             like = facts = materialize(facts, "facts") if needs_shuffle(facts) else facts
         fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(like), 1), 0.001))
         salts = _salts_per_key(like.select(key).sample(fraction, seed=0).rollup(key).count(), key)
+    bulky = bulky and not facts.isStreaming
+    if bulky:
+        facts = facts.sortWithinPartitions(key)
     dealt_by = salt_by or [F.spark_partition_id(), *facts.columns]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*dealt_by), salts))
-    tasks = grouping_tasks(facts, lookup) if reduced else None
+    tasks = grouping_tasks(facts, lookup) if reduced or bulky else None
+    if tasks:
+        salted = salted.repartition(tasks, key, "_salt")
     if reduced:
-        dealt = salted.repartition(tasks, key, "_salt")
-        groups = dealt.groupBy(*(name for name in salted.columns if name not in reduced))
+        groups = salted.groupBy(*(name for name in salted.columns if name not in reduced))
         salted = groups.agg(*(total.alias(name) for name, total in reduced.items()))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if is_hashable(lookup, tasks):

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrameWriter
 
 from earshot.model import Settings
 from earshot.operators import codes, least_squares, plays, skew, training
+from earshot.operators.dictionary import user_dictionary
 from earshot.operators.evaluation import exposure
 from earshot.operators.holdout import Holdout, hit_totals
 from earshot.plans.campaign.jobs import notification_ctr
 from earshot.plans.deliveries import history
 from earshot.plans.models.queries import HOLDOUT_START
+from earshot.plans.staging import jobs as staging
 from earshot.registry import all_queries
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
@@ -263,3 +265,14 @@ def test_more_listeners_are_matched_to_recommendations_by_more_tasks(spark, monk
         return most_tasks(report, "artist_id", "user_key")
 
     assert tasks(100_000) > 9 * tasks(10_000)
+
+
+def test_plays_are_staged_in_runs_of_a_song_and_by_enough_tasks(spark, large_scale, monkeypatch):
+    monkeypatch.setattr("earshot.operators.sizing.MAX_GROUPED_BYTES", 1_000)
+    log = spark.range(2_000).selectExpr("md5(string(id % 500)) user_key", "id % 10 song_id")
+    log, credits = materialize(log, "log"), spark.range(10).selectExpr("id song_id", "id artist_id")
+    users = materialize(user_dictionary(plays=log).drop("source"), "users")
+    staged = staging.prepare_training(log, credits, users)
+    assert min(most_tasks(staged, key, "_salt") for key in ("song_id", "user_key")) > 16
+    run = Run(staged)
+    assert len(run.rows) == 2_000 and run.stays_in_place("/log-", until="Sort")
