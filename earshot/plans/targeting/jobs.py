@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.model import PREFERENCE_SETTINGS, Settings
 from earshot.operators import targeting
+from earshot.operators.bloom import narrow
 from earshot.operators.clicks import clicked_pairs, distinct_links, notified_artists
 from earshot.operators.evaluation import with_hits
 from earshot.operators.sizing import parallelism
@@ -104,7 +105,10 @@ def learn_audiences(
     clicks, links = inputs.clicks, inputs.notification_artist
     model = train_model(spark, input_folder, model_folder, settings, overwrite).model
     best = top_users(model.known_users, model.factors_of(notified_artists(links)), k)
-    audiences = with_hits(best.drop("user_id"), clicked_pairs(clicks, links), "clicked")
+    best = materialize(best.drop("user_id"), "best-users")
+    # Only the members' clicks count below, so the others are dropped in the scan.
+    clicks = narrow(clicks, best.select("user_key"))
+    audiences = with_hits(best, clicked_pairs(clicks, links), "clicked")
     store = Store(spark, files.child(output_folder, "audiences"))
     store.commit({AUDIENCES: audiences})
     write_ctr_report(targeting.targeted_ctr(store.read(AUDIENCES), clicks, links), output_folder)

@@ -17,6 +17,7 @@ from earshot.plans.campaign.jobs import notification_ctr
 from earshot.plans.deliveries import history
 from earshot.plans.models.queries import HOLDOUT_START
 from earshot.plans.staging import jobs as staging
+from earshot.plans.targeting import jobs as targeting
 from earshot.registry import all_queries
 from earshot.sources.inputs import Inputs
 from earshot.sources.models import load_model
@@ -276,3 +277,20 @@ def test_plays_are_staged_in_runs_of_a_song_and_by_enough_tasks(spark, large_sca
     assert min(most_tasks(staged, key, "_salt") for key in ("song_id", "user_key")) > 16
     run = Run(staged)
     assert len(run.rows) == 2_000 and run.stays_in_place("/log-", until="Sort")
+
+
+def test_clicks_outside_the_learned_audiences_stay_in_place(spark, tmp_path, monkeypatch):
+    tables = {
+        "activity": [("u0", "1", "s", "20240301")],
+        "song_artist": [("s", 1)],
+        "notification_clicks": [(7, f"u{i}", "20240301") for i in range(2_000)],
+        "notification_artist": [(7, 1)],
+    }
+    counted, count = [], targeting.clicked_pairs
+    monkeypatch.setattr(
+        targeting, "clicked_pairs", lambda *a: counted.append(a[0].count()) or count(*a)
+    )
+    folder, settings = datasets.write(tmp_path / "in", tables), Settings(iterations=1)
+    found = targeting.learn_audiences(spark, folder, tmp_path / "out", settings)
+    assert rows(found.select("artist_id", "user_key", "clicked")) == [(1, "u0", True)]
+    assert counted[0] < 200
