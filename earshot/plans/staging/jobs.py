@@ -174,7 +174,9 @@ def _stage(rows: DataFrame, path: str, columns: str, marker: _Marker) -> Staged:
     spark, schema, written_rows = rows.sparkSession, StructType.fromDDL(columns), Observation()
     counted = rows.observe(written_rows, F.count("*").alias("row_cnt"))
     if marker.columnar:
-        counted.select(*schema.names).write.mode("overwrite").parquet(path)
+        # A key is most of a row's bytes, and Parquet stores a run of equal keys as one.
+        by_user = counted.select(*schema.names).sortWithinPartitions("user_id", "artist_id")
+        by_user.write.mode("overwrite").parquet(path)
     else:
         write_csv(counted, path, schema)
     files.create_text(spark, files.child(path, _MARKER), json.dumps(marker._asdict()))

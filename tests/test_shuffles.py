@@ -5,6 +5,7 @@ from contextlib import suppress
 from itertools import groupby
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -294,3 +295,10 @@ def test_clicks_outside_the_learned_audiences_stay_in_place(spark, tmp_path, mon
     found = targeting.learn_audiences(spark, folder, tmp_path / "out", settings)
     assert rows(found.select("artist_id", "user_key", "clicked")) == [(1, "u0", True)]
     assert counted[0] < 200
+
+
+def test_a_columnar_table_is_staged_in_runs_of_a_user(spark, odd, tmp_path):
+    staged = staging.prepare(spark, odd, tmp_path, columnar=True)
+    parts = [pq.read_table(path) for path in tmp_path.glob("input/*.parquet")]
+    assert sum(part.num_rows for part in parts) == staged.row_cnt > 0
+    assert all((ids := part["user_id"].to_pylist()) == sorted(ids) for part in parts)
