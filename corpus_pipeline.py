@@ -5,6 +5,9 @@ Parquet and reads it back, so a lost executor costs at most part of one stage. A
 doc_id takes no part, of rows with the same doc_id the one with the smallest text stays, and an
 empty table passes through all stages. Every stage reads a very long text whole. The first four
 stages return the columns that they were given, whatever their names.
+
+All stages share the same executors, whose heaps have grown to their limit by the later ones. So the
+steps that run in Python get their rows in small batches, to need little memory beside the heap.
 """
 
 from functools import partial
@@ -12,7 +15,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import drop_documents, one_per_id, read_table, store_outcome
+from earshot.llm.corpus import (
+    drop_documents,
+    one_per_id,
+    read_table,
+    small_batches,
+    store,
+    store_outcome,
+)
 from earshot.llm.decontamination import find_contamination
 from earshot.llm.jaccard_join import jaccard_join
 from earshot.llm.line_dedup import without_repeated_lines
@@ -25,8 +35,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The columns `source` and `lang` tell a document's site; without them its text alone decides.
     """
     docs = one_per_id(docs)
-    judged = judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    return drop_documents(docs, judged.where(~F.col("keep")))
+    with small_batches(spark):
+        judged = judge_quality(docs, read_table(spark, sf_dir, "labels"))
+        return drop_documents(docs, judged.where(~F.col("keep")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +54,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and blank texts are copies of each other, so one of them stays.
     """
     docs = one_per_id(docs)
-    return drop_documents(docs, jaccard_join(docs).where(F.col("doc_id") != F.col("class_id")))
+    with small_batches(spark):
+        return drop_documents(docs, jaccard_join(docs).where(F.col("doc_id") != F.col("class_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item; null and empty texts hold none."""
     docs = one_per_id(docs)
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return drop_documents(docs, found.where("contaminated"))
+    with small_batches(spark):
+        found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+        return drop_documents(docs, found.where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +71,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end id alone, and a long one is cut into several pieces.
     """
-    return pack_documents(docs)
+    # Stored here, since the size of the batches is settled only when the job runs.
+    with small_batches(spark):
+        return store(pack_documents(docs), "pieces")
 
 
 STAGES = [

@@ -15,14 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from earshot.llm.batches import byte_buffers, from_buffers, offsets_of, ranges, slices
+from earshot.llm.word_memory import WordMemory
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 # An encoder that knows more words than this forgets half of them. With a slice's new words it
-# thus stays below 2**20, from where Arrow's hash table takes four times the memory.
+# thus stays within the room of its memory, which is 48 MB whatever the texts are like.
 MAX_REMEMBERED_WORDS = 3 << 18
-_SLICE_BYTES = 4 << 20
+_ROOM_FOR_WORDS = 1 << 20
 _WORDS_PER_TEXT, _TEXTS_PER_CALL = 64, 64
 _BREAKS = np.isin(np.arange(256), list(f" {string.punctuation}".encode()))
 _LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -51,25 +52,24 @@ class Encoder:
         self._tokenizer.post_processor = None
         probed, _ = _encode(self._tokenizer, _cut_into_words(pa.array([_PROBE]))[0], join=False)
         self.by_word = probed.tolist() == self._tokenizer.encode(_PROBE).ids
-        self._known = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, int)
+        self._memory = WordMemory(_ROOM_FOR_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that bound each text's."""
         if not self.by_word:
             ids, lengths = _encode(self._tokenizer, texts, join=False)
             return ids, offsets_of(lengths)
-        known, ids, lengths = self._known
-        if len(known) > MAX_REMEMBERED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            known, lengths = known[: len(known) // 2], lengths[: len(known) // 2]
-            ids = ids[: lengths.sum()]
+        if len(self._memory) > MAX_REMEMBERED_WORDS:
+            self._memory.forget_half()
         words, firsts = _cut_into_words(texts)
-        numbered = pc.dictionary_encode(pa.concat_arrays([known, words]))
-        new_words = numbered.dictionary[len(known) :]
+        numbered = pc.dictionary_encode(words)
+        known, ids, lengths = self._memory.recall(numbered.dictionary)
+        new_words = numbered.dictionary.filter(~known)
         new_ids, new_lengths = _encode(self._tokenizer, new_words, join=True)
+        self._memory.remember(new_words, new_ids, new_lengths)
         ids, lengths = np.concatenate([ids, new_ids]), np.concatenate([lengths, new_lengths])
-        self._known = numbered.dictionary, ids, lengths
-        entries = numbered.indices.to_numpy()[len(known) :]
+        places = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        entries = places[numbered.indices.to_numpy()]
         counts = lengths[entries]
         return ids[ranges(offsets_of(lengths)[entries], counts)], offsets_of(counts)[firsts]
 
@@ -107,7 +107,7 @@ def encode_batches(
 
     No special token is added, and the spelling of one within a text is ordinary text.
     """
-    for batch in slices(batches, max_bytes=_SLICE_BYTES):
+    for batch in slices(batches):
         ids, bounds = vocabulary.encoder().encode(batch["text"])
         pa.default_memory_pool().release_unused()
         yield batch, np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))

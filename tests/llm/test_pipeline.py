@@ -80,6 +80,29 @@ def test_the_whole_run_on_odd_tables(spark, pipeline, tmp_path, given):
     assert packed == {i for i, text in odd_rows([])[1].items() if given and (text or "").strip()}
 
 
+@pytest.mark.parametrize(
+    "name", ["quality_classifier", "jaccard_join", "decontamination", "packing"]
+)
+def test_a_stage_sends_python_its_texts_in_small_batches(
+    spark, pipeline, sample, monkeypatch, name
+):
+    texts = spark.range(0, 2_000, 1, 1).selectExpr("id AS doc_id", "repeat(id || ' ab ', 300) text")
+    docs, before = store(texts, "corpus"), spark.conf.getAll
+    rows_sent, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def watched(df, function, schema):
+        def checked(batch):
+            assert batch.nbytes < 2 << 20
+            rows_sent.add(batch.num_rows)
+            return batch
+
+        return map_in_arrow(df, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    dict(pipeline["STAGES"])[name](spark, docs, sample).count()
+    assert rows_sent.value >= 2_000 and spark.conf.getAll == before
+
+
 def test_rejected_ids_are_not_broadcast_and_few_other_texts_are_shuffled(spark):
     docs = store(spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text"), "corpus")
     run = Run(drop_documents(docs, docs.where("doc_id % 20 = 0")))

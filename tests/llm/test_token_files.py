@@ -2,9 +2,11 @@
 
 import json
 import random
+import tracemalloc
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,7 @@ from pyspark.errors import AnalysisException
 from earshot.llm import queries, tokens
 from earshot.llm.token_files import Layout, read_tokens, write_tokens
 from earshot.llm.tokens import encode_batches, load_vocabulary, vocabulary_path
+from earshot.llm.word_memory import WordMemory
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import checksum, frame, odd_rows, prose, token_ids
 
@@ -52,6 +55,59 @@ def test_forgetting_words_changes_no_id(vocabularies, monkeypatch):
     assert encoded(vocabularies[NAMES[0]], texts[:3], texts[3:]) == expected
 
 
+def memory_to_encode(encoder: tokens.Encoder, *batches: list[str]) -> tuple[int, int]:
+    """The bytes that encoding leaves allocated, and the most that numpy took on the way."""
+    arrays = [pa.array(texts) for texts in batches]
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for texts in arrays:
+            encoder.encode(texts)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return kept + pa.total_allocated_bytes() - before, peak
+
+
+def test_a_short_text_takes_little_memory_however_many_words_are_known():
+    encoder = tokens.Encoder(Path(vocabulary_path(NAMES[0])).read_text(encoding="utf-8"))
+    encoder.encode(pa.array([" ".join(f"w{i}" for i in range(50_000))]))
+    assert memory_to_encode(encoder, ["A short text with w17 in it."])[1] < 100_000
+
+
+def test_texts_without_spaces_do_not_pile_up_in_memory():
+    encoder = tokens.Encoder(Path(vocabulary_path(NAMES[0])).read_text(encoding="utf-8"))
+    # Made-up Chinese, in which every text is a single word.
+    draw, signs = random.Random(0), [chr(code) for code in range(0x4E00, 0x5000)]
+    batches = [["".join(draw.choices(signs, k=200)) for _ in range(50)] for _ in range(10)]
+    assert memory_to_encode(encoder, *batches)[0] < 100_000
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.text("ab語", min_size=1, max_size=30), max_size=12), max_size=12))
+def test_a_crowded_word_memory_recalls_only_a_word_s_own_ids(batches):
+    def ids_of(words: pa.Array) -> tuple[list[int], list[int]]:
+        texts = words.to_pylist()
+        return [ord(sign) for text in texts for sign in text], [len(text) for text in texts]
+
+    memory = WordMemory(8)
+    for batch in batches * 2:
+        words = pa.array(sorted(batch), pa.string())
+        known, ids, lengths = memory.recall(words)
+        assert (ids.tolist(), lengths.tolist()) == ids_of(words.filter(known))
+        new_words = words.filter(~known)
+        memory.remember(new_words, *(np.array(values, int) for values in ids_of(new_words)))
+        assert len(memory) <= 8
+
+
+def test_a_word_memory_keeps_the_words_that_came_first():
+    memory, words = WordMemory(1000), pa.array(["the", " of", " rare", " rarer"])
+    memory.remember(words, np.arange(6), np.array([1, 1, 2, 2]))
+    assert memory.recall(words)[0].all()
+    memory.forget_half()
+    assert memory.recall(words)[0].tolist() == [True, True, False, False]
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(spark, tmp_path):
     definition = json.loads(Path(vocabulary_path(NAMES[0])).read_text(encoding="utf-8"))
     definition["normalizer"] = {"type": "Prepend", "prepend": "#"}
